@@ -1,0 +1,55 @@
+"""Dividing rows among tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SMALL_BYTES_PER_CORE = 32 << 20
+_COPIES_PER_TASK = 100_000
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is far heavier than its bytes suggest."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def _is_small(frame: DataFrame, cores: int) -> bool:
+    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) < cores * _SMALL_BYTES_PER_CORE
+
+
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a frame that is costly to parse but too small to be split.
+
+    A large frame already has a task per file split and is left alone.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *keys) if _is_small(frame, cores) else frame
+
+
+def cluster_for_write(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each output folder's rows together, so that it gets few files.
+
+    Rebalancing lets adaptive execution split a folder that is too large for one task.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if _is_small(frame, cores):
+        return frame.repartition(cores, *partition_by)
+    return frame.hint("rebalance", *partition_by)
+
+
+def repeat_rows(frame: DataFrame, times: str, number: str = "copy") -> DataFrame:
+    """Repeat each row as often as its column ``times`` says, numbering the copies from 1.
+
+    Rows with very many copies are cut into blocks that different tasks expand. The frame is read
+    twice, so it should be materialized.
+    """
+    many = F.col(times) > _COPIES_PER_TASK
+    starts = F.sequence(F.lit(1).cast("long"), F.col(times), F.lit(_COPIES_PER_TASK))
+    blocks = frame.where(many).withColumn("_start", F.explode(starts))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    pieces = frame.where(~many).withColumn("_start", F.lit(1)).union(blocks.repartition(cores))
+    last = F.least(F.col("_start") + (_COPIES_PER_TASK - 1), F.col(times))
+    return pieces.withColumn(number, F.explode(F.sequence("_start", last))).drop("_start", times)

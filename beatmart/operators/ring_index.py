@@ -1,0 +1,132 @@
+"""Polygons prepared for joins: one row per ring, and each ring's edges filed by latitude."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from beatmart.functions.evaluation import let
+from beatmart.functions.geometry import BOX, bounding_box, edges_of, mean_step, rings_of, side_of
+from beatmart.operators.box_join import box_level, levels_in_use, points_in_boxes
+from beatmart.storage.scratch import materialize
+
+RING_KEY = ["shape_id", "ring_index"]
+_EDGES_PER_STRIP = 16
+
+
+def strip_of(lat: Column) -> Column:
+    """The number of the ring's horizontal strip that holds a latitude."""
+    return F.floor((lat - F.col("strip_base")) / F.col("strip_height"))
+
+
+def _strip_height() -> Column:
+    """Low enough for few edges per strip, but high enough that an edge is in few strips."""
+    ring = F.col("ring")
+    by_count = (F.col("max_lat") - F.col("min_lat")) * _EDGES_PER_STRIP / F.size(ring)
+    by_edge = F.when(F.size(ring) > 8 * _EDGES_PER_STRIP, mean_step(ring, "lat"))
+    return F.greatest(by_count, by_edge, F.lit(1e-9))
+
+
+@dataclass(frozen=True)
+class RingIndex:
+    """The rings of a table of shapes.
+
+    ``rings`` holds the shape's own columns, ``shape_id``, ``ring_index`` (from 0, in written
+    order), the vertices as ``ring``, the ``BOX`` columns and the ring's place in the grid.
+    """
+
+    rings: DataFrame
+    levels: Sequence[int]
+
+    @classmethod
+    def build(cls, shapes: DataFrame, geometry: str) -> "RingIndex":
+        """Index a geometry column. Points and null geometries have no rings and are left out."""
+        rings = (
+            shapes.withColumn("shape_id", F.monotonically_increasing_id())
+            .select("*", F.posexplode(let(F.col(geometry), rings_of)).alias("ring_index", "ring"))
+            .drop(geometry)
+            .withColumns(bounding_box(F.col("ring")))
+            .withColumns(
+                {
+                    "level": box_level(),
+                    "strip_base": F.col("min_lat"),
+                    "strip_height": _strip_height(),
+                }
+            )
+        )
+        # Materializing also pins the generated ids.
+        rings = materialize(rings)
+        return cls(rings, levels_in_use(rings))
+
+    def where(self, condition: Column) -> "RingIndex":
+        """The index of the shapes that meet a condition on their own columns."""
+        return replace(self, rings=self.rings.where(condition))
+
+    def edges(self, *columns: Column | str) -> DataFrame:
+        """One row per edge, with its ``tail``, its ``head`` and the given columns of its ring."""
+        rings = self.rings.select(*columns, F.col("ring").alias("_vertices"))
+        return rings.select("*", F.inline(edges_of(F.col("_vertices")))).drop("_vertices")
+
+    def strips(self) -> DataFrame:
+        """One row per edge and ``strip`` that it reaches, with its ``south`` and ``north`` ends.
+
+        Neighbours run along a shared edge in opposite directions. Ordering its ends makes both
+        get the very same floating-point answer about a point.
+        """
+        tail, head = F.col("tail"), F.col("head")
+        rises = tail["lat"] <= head["lat"]
+        edges = self.edges(*RING_KEY, "strip_base", "strip_height").withColumns(
+            {
+                "south": F.when(rises, tail).otherwise(head),
+                "north": F.when(rises, head).otherwise(tail),
+            }
+        )
+        reached = F.sequence(strip_of(F.col("south.lat")), strip_of(F.col("north.lat")))
+        return edges.select(*RING_KEY, "south", "north", F.explode(reached).alias("strip"))
+
+    def boxes(self, *columns: str) -> DataFrame:
+        """The rings without their vertices, with the given columns of their shapes."""
+        return self.rings.select(*RING_KEY, *BOX, "level", "strip_base", "strip_height", *columns)
+
+    def rings_at(
+        self, points: DataFrame, columns: Sequence[str] = (), same: Sequence[str] = ()
+    ) -> DataFrame:
+        """Pair distinct points with the rings that they lie in or, if ``on_edge``, lie on.
+
+        The result has the points' columns, ``RING_KEY`` and the shapes' ``columns``; ``same``
+        names columns in which point and ring must agree. A point is inside if a ray to the east
+        crosses the ring an odd number of times. Only the edges in the point's strip can cross it,
+        so the cost per point hardly depends on how detailed the ring is.
+        """
+        lon, lat, south, north = F.col("lon"), F.col("lat"), F.col("south"), F.col("north")
+        level_with = (
+            points_in_boxes(points, self.boxes(*columns), self.levels, same)
+            .withColumn("strip", strip_of(lat))
+            .join(self.strips(), [*RING_KEY, "strip"])
+            .where(lat.between(south["lat"], north["lat"]))
+        )
+        side = side_of(south, north, F.struct(lon, lat))
+        crosses = (lat < north["lat"]) & (side > 0)
+        lons = south["lon"], north["lon"]
+        touches = (side == 0) & lon.between(F.least(*lons), F.greatest(*lons))
+        return (
+            level_with.groupBy(*dict.fromkeys([*points.columns, *RING_KEY, *columns]))
+            .agg(F.count_if(crosses).alias("_crossings"), F.bool_or(touches).alias("on_edge"))
+            .where(F.col("on_edge") | (F.col("_crossings") % 2 == 1))
+            .drop("_crossings")
+        )
+
+    def enclosing_rings(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Pair each ring (``inner_index``) with its shape's rings that enclose its first vertex."""
+        several = self.rings.where(F.col("ring_index") == 1).select("shape_id")
+        index = replace(self, rings=self.rings.join(several, "shape_id", "left_semi"))
+        first = F.col("ring")[0]
+        corners = index.rings.select(
+            "shape_id",
+            F.col("ring_index").alias("inner_index"),
+            first["lon"].alias("lon"),
+            first["lat"].alias("lat"),
+        )
+        around = index.rings_at(corners, columns, same=["shape_id"]).where(~F.col("on_edge"))
+        return around.select(*RING_KEY, "inner_index", *columns)
