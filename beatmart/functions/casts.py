@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_USUAL_ZONES = ("+00:00", "+01:00", "Z")
 
 
 def to_flag(value: Column) -> Column:
@@ -12,9 +13,10 @@ def to_flag(value: Column) -> Column:
 
 
 def to_real(value: Column) -> Column:
-    """Read a decimal number. A bare cast would also let ``NaN``, ``1d`` and ``0x1p3`` through."""
+    """Read a finite decimal. A bare cast would also let ``NaN``, ``1d`` and ``0x1p3`` through."""
     is_decimal = value.cast("string").rlike(rf"^\s*+{DECIMAL_NUMBER}\s*+$")
-    return F.when(is_decimal, value.try_cast("double"))
+    number = value.try_cast("double")
+    return F.when(is_decimal & (F.abs(number) < float("inf")), number)
 
 
 def to_whole(value: Column) -> Column:
@@ -27,7 +29,9 @@ def to_wall_clock(value: Column) -> Column:
     """Read ISO 8601 text as the time on the clock: an offset or ``Z`` is dropped, not applied."""
     text = F.ltrim(value)
     has_full_date = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
-    return F.when(has_full_date, text.try_cast("timestamp_ntz"))
+    # Looking up a zone is most of the cast's cost, so the usual ones are cut off beforehand.
+    local = F.when(text.substr(20, 7).isin(*_USUAL_ZONES), text.substr(1, 19)).otherwise(text)
+    return F.when(has_full_date, local.try_cast("timestamp_ntz"))
 
 
 def is_filled(value: Column) -> Column:

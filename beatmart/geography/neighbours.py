@@ -11,7 +11,7 @@ from beatmart.operators.ranking import top_fraction
 from beatmart.operators.ring_index import RingIndex
 from beatmart.operators.smoothing import both_ways, smooth
 from beatmart.plans.placement import coded
-from beatmart.storage.scratch import materialize
+from beatmart.storage.scratch import materialize, materialize_with
 
 PAIR = ("lsoa_code", "neighbour_code")
 _SIGNIFICANT_Z = 1.96
@@ -48,9 +48,13 @@ def area_adjacency(areas: RingIndex) -> DataFrame:
 def local_hotspot_scores(counts: DataFrame, adjacency: DataFrame) -> DataFrame:
     """The Getis-Ord Gi* score of each area with its neighbours, on ln(1 + ``searches``)."""
     value = F.col("value")
-    areas = materialize(counts.select("lsoa_code", "searches", F.log1p("searches").alias("value")))
-    spread = F.when(F.min(value) < F.max(value), F.stddev_pop(value))
-    n, mean, deviation = areas.agg(F.count("*"), F.avg(value), spread).first()
+    areas, found = materialize_with(
+        counts.select("lsoa_code", "searches", F.log1p("searches").alias("value")),
+        n=F.count("*"),
+        mean=F.avg(value),
+        deviation=F.when(F.min(value) < F.max(value), F.stddev_pop(value)),
+    )
+    n, mean, deviation = found["n"], found["mean"], found["deviation"]
     around = (
         both_ways(adjacency, *PAIR)
         .join(areas.select(F.col("lsoa_code").alias("neighbour_code"), value), "neighbour_code")

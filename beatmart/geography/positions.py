@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from beatmart.operators.columns import with_values
 from beatmart.operators.density import density_clusters
+from beatmart.operators.joins import shuffled
 from beatmart.operators.proximity import is_plausible_position
 from beatmart.operators.ring_index import RingIndex
-from beatmart.operators.spatial_join import POSITION, distances_within, locate
+from beatmart.operators.spatial_join import POSITION, distances_within, distinct_positions, locate
 from beatmart.plans.placement import coded
 from beatmart.plans.staging import is_arrest, unpack_location
 from beatmart.storage.scratch import materialize
@@ -60,7 +61,8 @@ def nearest_area_for_unmatched(
     the millimetre, the lowest code is taken.
     """
     areas = coded(areas)
-    unmatched = materialize(positions.join(locate(positions, areas, []), POSITION, "left_anti"))
+    matched = locate(distinct_positions(positions), areas, [])
+    unmatched = materialize(positions.join(shuffled(matched), POSITION, "left_anti"))
     distance, least = F.col("distance_m"), F.col("least")
     nearest = (
         distances_within(unmatched, areas, ["lsoa_code"], reach_m + _SAME_DISTANCE_M)

@@ -92,4 +92,4 @@ def search_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_repeat_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a search follows another within 200 m and a week, by force and month."""
-    return near_repeats.near_repeat_searches(Models.from_folder(spark, data_dir).searches)
+    return near_repeats.near_repeat_searches(Models.from_folder(spark, data_dir).each_search)

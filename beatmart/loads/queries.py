@@ -124,7 +124,7 @@ def export_searches_csv(spark: SparkSession, data_dir: str, target: str | None =
     """Export the raw searches as CSV, and read the files back."""
     raw = DataFolder(spark, data_dir)["searches_raw"].drop("loaded_at")
     target = target or scratch_folder(spark, "export")
-    write_csv(spread(raw), target)
+    write_csv(spread(raw, "datetime"), target)
     return read_csv(spark, target, raw.schema)
 
 
@@ -136,7 +136,7 @@ def plan_boundary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name and storage type that each feature attribute gets."""
     release = BoundaryRelease(DataFolder(spark, data_dir)["boundary_pages"])
-    return boundary_pages.attribute_types(release.features)
+    return boundary_pages.attribute_types(release.features).drop("fits_64_bits")
 
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,7 @@ def merge_boundary_release(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: BoundaryRelease(folder["boundary_pages"]),
     )
     actions = boundaries.merge_boundary_release(release, areas)
-    stored = spread(areas.read()).select(
+    stored = spread(areas.read(), "lsoa21cd").select(
         F.col("lsoa21cd").alias("lsoa_code"),
         "fid",
         F.col("lsoa21nm").alias("lsoa_name"),

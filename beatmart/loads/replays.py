@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.names import column
-from beatmart.operators.joins import broadcast_if_small
+from beatmart.operators.joins import measure
 from beatmart.sources.tables import UNIT
-from beatmart.storage.scratch import materialize
 from beatmart.storage.tables import write_table
 
 
@@ -48,8 +47,8 @@ def remove_replayed_loads(searches: DataFrame, target: str) -> DataFrame:
     ``identical`` tells whether a unit's loads were exact replays. Only loads of equal size need
     their rows compared. Rows without a force belong to no unit and are kept.
     """
-    units = materialize(_unit_loads(searches))
-    replayed = broadcast_if_small(units.where(F.col("loads") > 1))
+    units = measure(_unit_loads(searches))
+    replayed = units.for_join(units.frame.where(F.col("loads") > 1))
     latest = replayed.select(*UNIT, F.col("kept_loaded_at").alias("_latest"))
     repaired = searches.join(latest, UNIT, "left").where(
         F.col("_latest").isNull() | (F.col("loaded_at") == F.col("_latest"))
@@ -58,5 +57,5 @@ def remove_replayed_loads(searches: DataFrame, target: str) -> DataFrame:
 
     differing = _units_whose_loads_differ(searches, replayed.where("same_size"))
     identical = F.when(F.col("loads") > 1, F.col("same_size") & F.col("differs").isNull())
-    report = units.join(differing, UNIT, "left").withColumn("identical", identical)
+    report = units.frame.join(differing, UNIT, "left").withColumn("identical", identical)
     return report.drop("same_size", "differs")

@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import BOX
+from beatmart.operators.joins import shuffled
 
 _GROWTH = 8
 _CELLS_ACROSS = 3
 _FINEST_LEVEL = -4
-_CELL = ["level", "_column", "_row"]
+_CELL = ["_column", "_row", "level"]
 
 
 def box_level() -> Column:
@@ -87,5 +88,5 @@ def overlapping_boxes(boxes: DataFrame, others: DataFrame, levels: Sequence[int]
     west, east = F.greatest("min_lon", "other_min_lon"), F.least("max_lon", "other_max_lon")
     south, north = F.greatest("min_lat", "other_min_lat"), F.least("max_lat", "other_max_lat")
     in_corner_cell = (_cell_of(west) >= F.col("_column")) & (_cell_of(south) >= F.col("_row"))
-    pairs = left.join(right, [*_CELL, "_hosts"])
+    pairs = left.join(shuffled(right), [*_CELL, "_hosts"])
     return pairs.where((west < east) & (south < north) & in_corner_cell).drop(*_CELL, "_hosts")

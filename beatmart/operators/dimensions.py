@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
-from beatmart.operators.joins import fits_broadcast
+from beatmart.operators.joins import Measured, measure
 from beatmart.operators.ranking import number_rows
-from beatmart.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -37,7 +36,7 @@ class Dimension:
     def table(self, members: DataFrame) -> DataFrame:
         """This dimension's members under its own column names."""
         own = members.where(F.col("dimension") == self.name)
-        return own.select(F.col("label").alias(self.label), F.col("label_id").alias(self.key))
+        return own.select("label", "label_id").toDF(self.label, self.key)
 
     def members(self, table: DataFrame) -> DataFrame:
         """The reverse of ``table``."""
@@ -61,42 +60,40 @@ def distinct_labels(events: DataFrame, dimensions: Sequence[Dimension]) -> DataF
     return events.select(F.inline(F.array(*offers))).where("admitted").drop("admitted").distinct()
 
 
-def number_labels(labels: DataFrame, descending: Sequence[str] = ()) -> DataFrame:
+def number_labels(labels: DataFrame, descending: Sequence[str] = ()) -> Measured:
     """Add ``label_id``, from 1 in code point order with null last, to distinct labels.
 
     The dimensions named in ``descending`` are numbered from the other end.
     """
-    labels = materialize(labels)
+    distinct = measure(labels)
     label = F.col("label")
     order = [
         F.when(F.col("dimension").isin(list(descending)), label).desc_nulls_last(),
         label.asc_nulls_last(),
     ]
-    if not fits_broadcast(labels):
-        return materialize(number_rows(labels, "dimension", order, "label_id"))
+    if not distinct.is_small:
+        return measure(number_rows(distinct.frame, "dimension", order, "label_id"))
     position = F.row_number().over(Window.partitionBy("dimension").orderBy(*order))
-    return materialize(labels.withColumn("label_id", position.cast("long")))
+    return measure(distinct.frame.withColumn("label_id", position.cast("long")))
 
 
-def build_members(events: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The numbered members of all the dimensions, materialized."""
+def build_members(events: DataFrame, dimensions: Sequence[Dimension]) -> Measured:
+    """The numbered members of all the dimensions."""
     descending = [dimension.name for dimension in dimensions if dimension.descending]
     return number_labels(distinct_labels(events, dimensions), descending)
 
 
-def with_ids(events: DataFrame, members: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def with_ids(events: DataFrame, members: Measured, dimensions: Sequence[Dimension]) -> DataFrame:
     """Add each dimension's id to the events; a null or unknown label gets null."""
-    small = fits_broadcast(members)
     for dimension in dimensions:
-        table = dimension.table(members)
-        events = events.join(F.broadcast(table) if small else table, dimension.label, "left")
+        table = members.for_join(dimension.table(members.frame))
+        events = events.join(table, dimension.label, "left")
     return events
 
 
-def with_labels(facts: DataFrame, members: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+def with_labels(facts: DataFrame, members: Measured, dimensions: Sequence[Dimension]) -> DataFrame:
     """Swap each dimension's id for its label."""
-    small = fits_broadcast(members)
     for dimension in dimensions:
-        table = dimension.table(members)
-        facts = facts.join(F.broadcast(table) if small else table, dimension.key, "left")
-    return facts.drop(*(dimension.key for dimension in dimensions))
+        table = members.for_join(dimension.table(members.frame))
+        facts = facts.join(table, dimension.key, "left").drop(dimension.key)
+    return facts

@@ -1,42 +1,72 @@
-"""Joins that broadcast only what has been measured, and that survive hot keys."""
+"""Joins that broadcast only what has been measured, and that survive hot keys.
+
+Spark's own estimates go by compressed file sizes and ignore that ``explode`` adds rows, so they
+can be far too low. Wherever that could matter, a side is measured and the join is told what to do.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import add, and_
+from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType
 
-from beatmart.storage.scratch import materialize
+from beatmart.operators.partitioning import task_count
+from beatmart.storage.scratch import materialize_with
 
 BROADCAST_BYTES = ("spark.beatmart.broadcastBytes", str(64 << 20))
 HOT_KEY_ROWS = ("spark.beatmart.hotKeyRows", "100000")
 
 
-def _row_bytes(frame: DataFrame) -> Column:
-    sizes = [F.lit(16 + 8 * len(frame.columns))]
+def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+    """Whether a number of bytes is within ``spark.beatmart.broadcastBytes``."""
+    return (size or 0) <= int(spark.conf.get(*BROADCAST_BYTES))
+
+
+def _total_bytes(frame: DataFrame) -> Column:
+    sizes = [str(16 + 8 * len(frame.columns))]
     for field in frame.schema:
         if isinstance(field.dataType, StringType):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
-            sizes.append(F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)))
-    return reduce(add, sizes)
+            sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+    return F.expr(f"sum({' + '.join(sizes)})")
+
+
+def shuffled(frame: DataFrame) -> DataFrame:
+    """Have the frame's next join be a sort-merge join, which broadcasts neither side."""
+    return frame.hint("merge")
+
+
+@dataclass(frozen=True)
+class Measured:
+    """A materialized frame, its number of rows, and whether it is small enough to broadcast."""
 
+    frame: DataFrame
+    rows: int
+    is_small: bool
 
-def _setting(frame: DataFrame, name_and_default: tuple[str, str]) -> int:
-    return int(frame.sparkSession.conf.get(*name_and_default))
+    def for_join(self, part: DataFrame | None = None) -> DataFrame:
+        """The frame, or a selection from it, marked for broadcast if the whole is small."""
+        part = self.frame if part is None else part
+        return F.broadcast(part) if self.is_small else shuffled(part)
 
+    def in_order(self, part: DataFrame, *order: str) -> DataFrame:
+        """A selection from the frame, sorted; a small one needs no sampling and no shuffle."""
+        return part.coalesce(1).sortWithinPartitions(*order) if self.is_small else part.sort(*order)
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure a materialized frame against ``spark.beatmart.broadcastBytes``."""
-    size = frame.agg(F.sum(_row_bytes(frame))).first()[0] or 0
-    return size <= _setting(frame, BROADCAST_BYTES)
+
+def measure(frame: DataFrame) -> Measured:
+    """Materialize a frame and measure it on the way."""
+    frame, found = materialize_with(frame, rows=F.count("*"), size=_total_bytes(frame))
+    return Measured(frame, found["rows"], fits_broadcast(frame.sparkSession, found["size"]))
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Mark a materialized frame for broadcast if it fits; otherwise its joins shuffle."""
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    """Materialize a frame for a join, in which it is broadcast if it fits and else shuffled."""
+    return measure(frame).for_join()
 
 
 def join_null_safe(
@@ -48,38 +78,44 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], weight: str, how: str = "inner"
-) -> DataFrame:
-    """Join many ``rows`` to a materialized ``table`` that was derived from their keys.
+def join_aggregates(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Left-join frames that were all grouped by ``key``, in the partitions they already share."""
+    return reduce(lambda joined, other: joined.join(shuffled(other), key, "left"), others, first)
+
+
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """Join many ``rows`` to a ``table`` that was derived from their keys.
 
     The table's column ``weight`` tells how many rows have the key; it is not returned. A small
     table is broadcast. Otherwise both sides are shuffled, and the rows of a key that would
     overload a task are dealt out to several. Null keys match each other.
     """
-    size, total_rows, heaviest = table.agg(
-        F.sum(_row_bytes(table)), F.sum(weight), F.max(weight)
-    ).first()
-    if (size or 0) <= _setting(table, BROADCAST_BYTES):
-        return join_null_safe(rows, F.broadcast(table.drop(weight)), on, how)
-
-    shares = 4 * table.sparkSession.sparkContext.defaultParallelism
-    rows_per_salt = max(total_rows // shares, _setting(table, HOT_KEY_ROWS))
-    if heaviest <= rows_per_salt:
-        return join_null_safe(rows, table.drop(weight), on, how)
-
+    spark = table.sparkSession
+    table, found = materialize_with(
+        table, size=_total_bytes(table), rows=F.sum(weight), heaviest=F.max(weight)
+    )
+    if fits_broadcast(spark, found["size"]):
+        return join_null_safe(rows, F.broadcast(table.drop(weight)), on)
+
+    shares = 4 * task_count(spark)
+    rows_per_salt = max(found["rows"] // shares, int(spark.conf.get(*HOT_KEY_ROWS)))
     table = table.withColumn("_salts", F.ceil(F.col(weight) / rows_per_salt)).drop(weight)
-    # At most ``shares`` keys can be this heavy, which bounds the broadcast.
-    hot_keys = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts").distinct())
-    # A task that is run again has the same partition id, so a retry salts its rows alike.
-    salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0))
-    salted_rows = join_null_safe(rows, hot_keys, on, "left").withColumn("_salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted_table = table.withColumn("_salt", every_salt).drop("_salts")
-    return join_null_safe(salted_rows, salted_table, [*on, "_salt"], how).drop("_salt", "_salts")
+    salt = F.lit(0)
+    if found["heaviest"] > rows_per_salt:
+        # At most ``shares`` keys can be this heavy, which bounds the broadcast.
+        hot_keys = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts").distinct())
+        rows = join_null_safe(rows, hot_keys, on, "left")
+        # A task that is run again has the same partition id, so a retry salts its rows alike.
+        salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), salt)
+
+    # Led by a number, the sort seldom has to compare long keys that all begin alike.
+    key_hash = F.xxhash64(*on)
+    each_salt = table.withColumn("_salts", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    left = rows.withColumn("_slot", key_hash.bitwiseXOR(salt))
+    right = each_salt.withColumn("_slot", key_hash.bitwiseXOR(F.col("_salts")))
+    return join_null_safe(left, shuffled(right), ["_slot", *on]).drop("_slot", "_salts")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates over each row's group. Unlike a window, this never gathers a group."""
-    groups = materialize(frame.groupBy(*by).agg(F.count("*").alias("_rows"), *totals))
-    return lookup(frame, groups, by, "_rows")
+    return lookup(frame, frame.groupBy(*by).agg(F.count("*").alias("_rows"), *totals), by, "_rows")

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SMALL_BYTES_PER_CORE = 32 << 20
+# Spark makes no file split under 4 MB, so an input below this leaves most cores idle.
+_FEW_ROWS_BYTES_PER_CORE = 2 << 20
+_FEW_DOCUMENTS_BYTES_PER_CORE = 64 << 20
 _COPIES_PER_TASK = 100_000
 
 
@@ -15,18 +17,30 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def _is_small(frame: DataFrame, cores: int) -> bool:
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) < cores * _SMALL_BYTES_PER_CORE
+def _is_small(frame: DataFrame, bytes_per_core: int) -> bool:
+    """Whether all that the frame reads comes to less than so many bytes for each core."""
+    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return sum(int(str(size)) for size in sizes) < cores * bytes_per_core
+
+
+def _one_part_per_core(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a frame that is costly to parse but too small to be split.
+    """Give every core a share of a frame that is costly to process but too small to be split.
 
-    A large frame already has a task per file split and is left alone.
+    A larger frame already has a task per file split and is left alone.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys) if _is_small(frame, cores) else frame
+    return _one_part_per_core(frame, keys) if _is_small(frame, _FEW_ROWS_BYTES_PER_CORE) else frame
+
+
+def spread_documents(frame: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` for rows that hold whole files or responses, of which a split is minutes of work."""
+    is_small = _is_small(frame, _FEW_DOCUMENTS_BYTES_PER_CORE)
+    return _one_part_per_core(frame, keys) if is_small else frame
 
 
 def cluster_for_write(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -34,9 +48,8 @@ def cluster_for_write(frame: DataFrame, partition_by: Sequence[str]) -> DataFram
 
     Rebalancing lets adaptive execution split a folder that is too large for one task.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if _is_small(frame, cores):
-        return frame.repartition(cores, *partition_by)
+    if _is_small(frame, _FEW_ROWS_BYTES_PER_CORE):
+        return _one_part_per_core(frame, partition_by)
     return frame.hint("rebalance", *partition_by)
 
 

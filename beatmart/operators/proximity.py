@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import EARTH_RADIUS_M
+from beatmart.operators.joins import shuffled
 
 AXES = ("x", "y", "z")
 _BITS_PER_AXIS = 21
@@ -96,5 +97,5 @@ class Nearness:
 
         keys = ["_block", *same]
         equal = [F.col(key) == F.col(f"other_{key}") for key in keys]
-        pairs = own.join(as_other(offers), [*equal, F.lit(condition), self.holds()], how)
+        pairs = own.join(shuffled(as_other(offers)), [*equal, F.lit(condition), self.holds()], how)
         return pairs.drop("_block", *(f"other_{key}" for key in keys))

@@ -56,7 +56,7 @@ def with_standing(frame: DataFrame, value: str, by: Sequence[str] = ()) -> DataF
     standings = ties.join(bands, [*by, "_band"], "left").select(
         *by, value, "_rows", (F.col("_above") + in_band).alias("higher"), "ranked"
     )
-    return lookup(frame, materialize(standings), [*by, value], "_rows")
+    return lookup(frame, standings, [*by, value], "_rows")
 
 
 def top_fraction(frame: DataFrame, value: str, one_in: int, by: Sequence[str] = ()) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.evaluation import let
 from beatmart.functions.geometry import BOX, bounding_box, edges_of, mean_step, rings_of, side_of
-from beatmart.operators.box_join import box_level, levels_in_use, points_in_boxes
-from beatmart.storage.scratch import materialize
+from beatmart.operators.box_join import box_level, points_in_boxes
+from beatmart.operators.joins import fits_broadcast, shuffled
+from beatmart.storage.scratch import materialize_with
 
 RING_KEY = ["shape_id", "ring_index"]
 _EDGES_PER_STRIP = 16
+_BYTES_PER_EDGE = 160
 
 
 def strip_of(lat: Column) -> Column:
@@ -38,6 +40,7 @@ class RingIndex:
 
     rings: DataFrame
     levels: Sequence[int]
+    is_small: bool
 
     @classmethod
     def build(cls, shapes: DataFrame, geometry: str) -> "RingIndex":
@@ -56,8 +59,11 @@ class RingIndex:
             )
         )
         # Materializing also pins the generated ids.
-        rings = materialize(rings)
-        return cls(rings, levels_in_use(rings))
+        rings, found = materialize_with(
+            rings, levels=F.collect_set("level"), vertices=F.sum(F.size("ring"))
+        )
+        size = (found["vertices"] or 0) * _BYTES_PER_EDGE
+        return cls(rings, sorted(found["levels"]), fits_broadcast(rings.sparkSession, size))
 
     def where(self, condition: Column) -> "RingIndex":
         """The index of the shapes that meet a condition on their own columns."""
@@ -83,11 +89,13 @@ class RingIndex:
             }
         )
         reached = F.sequence(strip_of(F.col("south.lat")), strip_of(F.col("north.lat")))
-        return edges.select(*RING_KEY, "south", "north", F.explode(reached).alias("strip"))
+        strip = F.explode(reached).alias("strip")
+        return self._for_join(edges.select(*RING_KEY, "south", "north", strip))
 
     def boxes(self, *columns: str) -> DataFrame:
         """The rings without their vertices, with the given columns of their shapes."""
-        return self.rings.select(*RING_KEY, *BOX, "level", "strip_base", "strip_height", *columns)
+        place = [*BOX, "level", "strip_base", "strip_height"]
+        return self._for_join(self.rings.select(*RING_KEY, *place, *columns))
 
     def rings_at(
         self, points: DataFrame, columns: Sequence[str] = (), same: Sequence[str] = ()
@@ -130,3 +138,6 @@ class RingIndex:
         )
         around = index.rings_at(corners, columns, same=["shape_id"]).where(~F.col("on_edge"))
         return around.select(*RING_KEY, "inner_index", *columns)
+
+    def _for_join(self, part: DataFrame) -> DataFrame:
+        return F.broadcast(part) if self.is_small else shuffled(part)

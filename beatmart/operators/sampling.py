@@ -39,7 +39,7 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], one_in: int, seed
     )
     place = F.row_number().over(Window.partitionBy(bucket).orderBy("_ticket"))
     return (
-        join_null_safe(tickets, broadcast_if_small(materialize(with_winners)), bucket)
+        join_null_safe(tickets, broadcast_if_small(with_winners), bucket)
         .withColumn("_place", place)
         .where(F.col("_place") <= F.col("_places"))
         .select(*frame.columns, "stratum_rows", "sample_rows")

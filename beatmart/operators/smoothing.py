@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.operators.joins import broadcast_if_small
-from beatmart.storage.scratch import materialize, materialize_as_table
+from beatmart.storage.scratch import materialize, materialize_as_table, materialize_with
 
 _STEPS_PER_PLAN = 5
 
@@ -35,18 +35,23 @@ def smooth(
         arcs = arcs.join(values.select(F.col("node").alias(end)), end, "left_semi")
     arcs = materialize(arcs)
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"))
-    nodes = materialize(values.join(degrees, "node", "left").fillna(0, "neighbours"))
+    value, degree = F.col("value"), F.col("neighbours")
+    nodes, found = materialize_with(
+        values.join(degrees, "node", "left").fillna(0, "neighbours"),
+        squares=F.sum(degree * value * value),
+        lowest=F.min(value),
+        highest=F.max(value),
+    )
 
     # A loop at every node carries its own input and its earlier estimates through each step.
-    value, degree = F.col("value"), F.col("neighbours")
     own_part = F.when(degree > 0, (1 - neighbour_share) * value).otherwise(value)
     loops = nodes.select("node", F.col("node").alias("source"), own_part.alias("own_part"))
     weighted = arcs.join(nodes, "node").select(
         "node", "source", (neighbour_share / degree).alias("weight")
     )
-    flows = broadcast_if_small(materialize(loops.unionByName(weighted, allowMissingColumns=True)))
+    flows = broadcast_if_small(loops.unionByName(weighted, allowMissingColumns=True))
 
-    first_error = math.sqrt(nodes.agg(F.sum(degree * value * value)).first()[0] or 0)
+    first_error = math.sqrt(found["squares"] or 0)
     shrinkage = math.acosh(1 / neighbour_share)
     steps = math.ceil(math.acosh(max(first_error / tolerance, 1)) / shrinkage)
 
@@ -64,6 +69,5 @@ def smooth(
         momentum = 1 / (1 - neighbour_share**2 * momentum / (4 if step else 2))
 
     result = state.select(F.col("source").alias("node"), F.col("estimate").alias("smoothed"))
-    lowest, highest = nodes.agg(F.min(value), F.max(value)).first()
-    within_range = F.least(F.greatest("smoothed", F.lit(lowest)), F.lit(highest))
+    within_range = F.least(F.greatest("smoothed", F.lit(found["lowest"])), F.lit(found["highest"]))
     return nodes.join(result, "node").withColumn("smoothed", within_range)

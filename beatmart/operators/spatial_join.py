@@ -1,7 +1,7 @@
 """The point-in-polygon join, and the search for the nearest polygon.
 
 Both work in the plane of longitude and latitude. They are chains of equi-joins on narrow rows
-(grid cell, then ring and strip), so Spark may broadcast, shuffle or split them as sizes demand.
+(grid cell, then ring and strip), which broadcast a small index and shuffle a large one.
 """
 
 import math
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import METRES_PER_DEGREE, distance_to_edge_m
 from beatmart.operators.box_join import box_level, levels_in_use, points_in_boxes
-from beatmart.operators.joins import join_null_safe, lookup
+from beatmart.operators.joins import lookup, shuffled
+from beatmart.operators.partitioning import spread
 from beatmart.operators.ring_index import RING_KEY, RingIndex, strip_of
 from beatmart.storage.scratch import materialize
 
@@ -21,22 +22,29 @@ RingRule = Literal["any_ring", "even_odd"]
 POSITION = ["lon", "lat"]
 
 
+def distinct_positions(points: DataFrame, *sums: str) -> DataFrame:
+    """The distinct known pairs of ``lon`` and ``lat``, with the named columns added up."""
+    known = spread(points.select(*POSITION, *sums).dropna(subset=POSITION), *POSITION)
+    if not sums:
+        return known.distinct()
+    return known.groupBy(POSITION).agg(*(F.sum(name).alias(name) for name in sums))
+
+
 def locate(
-    points: DataFrame, index: RingIndex, columns: Sequence[str], ring_rule: RingRule = "any_ring"
+    positions: DataFrame, index: RingIndex, columns: Sequence[str], ring_rule: RingRule = "any_ring"
 ) -> DataFrame:
-    """One row per distinct ``lon``, ``lat`` and shape that contains it, with the shape's columns.
+    """Add to ``distinct_positions`` the given columns of each shape that contains them.
 
     Under ``any_ring`` a shape contains what lies strictly inside any of its rings, so holes count
     as filled. Under ``even_odd`` it contains what lies inside an odd number and on none of them.
     """
-    positions = points.select(*POSITION).dropna().distinct()
     on_edge = F.col("on_edge")
     rules = {
         "any_ring": F.bool_or(~on_edge),
         "even_odd": ~F.bool_or(on_edge) & (F.count("*") % 2 == 1),
     }
-    shapes = index.rings_at(positions, columns).groupBy(*POSITION, "shape_id", *columns)
-    return shapes.agg(rules[ring_rule].alias("_holds")).where("_holds").select(*POSITION, *columns)
+    shapes = index.rings_at(positions, columns).groupBy(*positions.columns, "shape_id", *columns)
+    return shapes.agg(rules[ring_rule].alias("_holds")).where("_holds").drop("shape_id", "_holds")
 
 
 def spatial_join(
@@ -51,9 +59,8 @@ def spatial_join(
     Geometry is tested once per distinct position, however many rows share it.
     """
     positions = materialize(rows.groupBy(*POSITION).agg(F.count("*").alias("_rows")))
-    found = locate(positions, index, columns, ring_rule)
-    answers = materialize(join_null_safe(positions, found, POSITION, how))
-    return lookup(rows, answers, POSITION, "_rows")
+    found = locate(distinct_positions(positions), index, columns, ring_rule)
+    return lookup(rows, positions.join(shuffled(found), POSITION, how), POSITION, "_rows")
 
 
 def distances_within(
@@ -81,9 +88,8 @@ def distances_within(
     lat = F.col("lat")
     lowest = F.greatest(strip_of(lat - lat_reach), F.lit(0))
     highest = F.least(strip_of(lat + lat_reach), F.col("_top_strip"))
-    positions = points.select(*POSITION).dropna().distinct()
     nearby_edges = (
-        points_in_boxes(positions, boxes, levels_in_use(boxes))
+        points_in_boxes(distinct_positions(points), boxes, levels_in_use(boxes))
         .withColumn("_lon_scale", F.cos(F.radians(lat)))
         .withColumn("strip", F.explode(F.sequence(lowest, highest)))
         .join(index.strips(), [*RING_KEY, "strip"])

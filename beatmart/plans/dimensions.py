@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from beatmart.operators.columns import literal_frame
 from beatmart.operators.dimensions import Dimension
+from beatmart.operators.joins import Measured
 from beatmart.sources.tables import SCHEMAS
 
 LABEL_DIMENSIONS = (
@@ -58,15 +59,16 @@ def broad_band(sde_id: str, bands: Mapping[str, tuple[int, int]] = BANDS) -> Col
     return F.coalesce(*(F.when(value.between(*ids), band) for band, ids in bands.items()))
 
 
-def dimension_tables(members: DataFrame) -> dict[str, DataFrame]:
+def dimension_tables(members: Measured) -> dict[str, DataFrame]:
     """All seven dimension tables by name, each in id order."""
     tables = {
-        dimension.name: dimension.table(members).orderBy(dimension.key)
+        dimension.name: members.in_order(dimension.table(members.frame), dimension.key)
         for dimension in LABEL_DIMENSIONS
     }
-    return {**tables, **dict.fromkeys(SDE_TABLES, banded_ethnicities(members).orderBy("sde_id"))}
+    ethnicities = members.in_order(banded_ethnicities(members), "sde_id")
+    return tables | dict.fromkeys(SDE_TABLES, ethnicities)
 
 
-def banded_ethnicities(members: DataFrame) -> DataFrame:
+def banded_ethnicities(members: Measured) -> DataFrame:
     """The self-defined ethnicities with ``sde_id`` and ``broad_sde``."""
-    return SDE_DIMENSION.table(members).withColumn("broad_sde", broad_band("sde_id"))
+    return SDE_DIMENSION.table(members.frame).withColumn("broad_sde", broad_band("sde_id"))

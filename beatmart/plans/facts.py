@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import make_point
 from beatmart.operators.dimensions import with_ids
+from beatmart.operators.joins import Measured
 from beatmart.operators.ring_index import RingIndex
 from beatmart.plans.dimensions import FACT_DIMENSIONS
-from beatmart.plans.placement import coded, distinct_places, place_searches
+from beatmart.plans.placement import coded, distinct_places, in_areas, once_per_copy
 
 SEARCH_FACT_COLUMNS = (
     "age_range",
@@ -47,7 +48,7 @@ def vehicle_flag(search_type: Column) -> Column:
 
 
 def search_fact(
-    searches: DataFrame, places: DataFrame, areas: RingIndex, members: DataFrame
+    searches: DataFrame, places: DataFrame, areas: RingIndex, members: Measured
 ) -> DataFrame:
     """``fact_stop_search``: a row per person search and area around it, with ids for labels.
 
@@ -57,7 +58,7 @@ def search_fact(
     keyed = with_ids(person_searches(searches), members, FACT_DIMENSIONS).withColumn(
         "vehicle_in_search", vehicle_flag(F.col("search_type"))
     )
-    placed = place_searches(keyed, places, coded(areas), ["lsoa_code"], "inner")
+    placed = once_per_copy(in_areas(keyed, places, coded(areas)))
     point = make_point(F.col("lon"), F.col("lat"))
     return placed.withColumn("location_point", point).select(*SEARCH_FACT_COLUMNS)
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatmart.operators.dimensions import distinct_labels, number_labels, with_ids, with_labels
-from beatmart.operators.joins import join_null_safe
+from beatmart.operators.joins import Measured, join_null_safe, measure
 from beatmart.operators.ring_index import RingIndex
 from beatmart.plans import facts
 from beatmart.plans.dimensions import FACT_DIMENSIONS, SDE_DIMENSION, dimension_tables
-from beatmart.plans.staging import type_searches
+from beatmart.plans.staging import type_each_search, type_searches
 from beatmart.plans.warehouse import write_tables
 from beatmart.session import run_together
 from beatmart.storage.files import Notes
@@ -32,7 +32,7 @@ def read_members(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, members)
 
 
-def _rebuilt_members(labels: DataFrame) -> DataFrame:
+def _rebuilt_members(labels: DataFrame) -> Measured:
     return number_labels(labels.select(_MEMBER).distinct(), descending=[SDE_DIMENSION.name])
 
 
@@ -47,12 +47,15 @@ def merge_dimension_labels(folder: str, raw_searches: DataFrame) -> DataFrame:
     stored = materialize(read_members(spark, folder))
     incoming = distinct_labels(type_searches(raw_searches), FACT_DIMENSIONS)
     greatest = stored.groupBy("dimension").agg(F.max("label_id").alias("greatest"))
-    new = materialize(
-        number_labels(join_null_safe(incoming, stored, _MEMBER, "left_anti"))
-        .join(greatest, "dimension", "left")
-        .select(*_MEMBER, (F.col("label_id") + F.coalesce("greatest", F.lit(0))).alias("label_id"))
+    unseen = number_labels(join_null_safe(incoming, stored, _MEMBER, "left_anti"))
+    new = measure(
+        unseen.frame.join(greatest, "dimension", "left").select(
+            *_MEMBER, (F.col("label_id") + F.coalesce("greatest", F.lit(0))).alias("label_id")
+        )
+    )
+    members = stored.withColumn("is_new", F.lit(False)).union(
+        new.frame.withColumn("is_new", F.lit(True))
     )
-    members = stored.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
     inserts = (
         partial(table.write.mode("append").parquet, f"{folder}/{name}")
         for name, table in dimension_tables(new).items()
@@ -110,7 +113,7 @@ class IncrementalFact:
         fact_side = self._renumber(state, members) if state else other_side(None)
         dimension_side = other_side(state and state["dimension_side"])
 
-        rows = facts.search_fact(searches, places, areas, members)
+        rows = facts.search_fact(type_each_search(raw_searches), places, areas, members)
         dimension_folder = f"{self._path}/dimensions/{dimension_side}"
         run_together(
             self._spark,
@@ -126,10 +129,10 @@ class IncrementalFact:
         )
         return step
 
-    def _renumber(self, state: Mapping, members: DataFrame) -> str:
+    def _renumber(self, state: Mapping, members: Measured) -> str:
         """Give the stored fact the ids of ``members``; return the side on which it then lies."""
-        earlier = self._members(state)
-        if earlier.exceptAll(members).isEmpty():
+        earlier = measure(self._members(state))
+        if earlier.frame.exceptAll(members.frame).isEmpty():
             return state["fact_side"]
         stored, side = self._fact(state), other_side(state["fact_side"])
         labelled = with_labels(stored, earlier, FACT_DIMENSIONS)

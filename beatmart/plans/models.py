@@ -6,9 +6,11 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatmart.functions.rates import total
 from beatmart.operators.dimensions import build_members
+from beatmart.operators.joins import Measured
 from beatmart.operators.ring_index import RingIndex
-from beatmart.operators.spatial_join import POSITION, locate
+from beatmart.operators.spatial_join import distinct_positions, locate
 from beatmart.plans import facts, staging
 from beatmart.plans.dimensions import (
     FACT_DIMENSIONS,
@@ -16,10 +18,9 @@ from beatmart.plans.dimensions import (
     banded_ethnicities,
     dimension_tables,
 )
-from beatmart.plans.placement import coded, index_areas
+from beatmart.plans.placement import coded, distinct_places, in_areas, index_areas
 from beatmart.session import run_together
 from beatmart.sources.tables import DataFolder
-from beatmart.storage.scratch import materialize
 
 
 class Models:
@@ -43,20 +44,26 @@ class Models:
         """The raw searches with their typed columns; ``location`` is still packed."""
         return staging.type_searches(self.raw["searches_raw"])
 
+    @cached_property
+    def each_search(self) -> DataFrame:
+        """The same rows, divided among all cores for work that is costly per row."""
+        return staging.type_each_search(self.raw["searches_raw"])
+
     @cached_property
     def areas(self) -> RingIndex:
         """The boundaries, indexed for spatial joins."""
         return index_areas(self.raw["lsoa_raw"])
 
     @cached_property
-    def members(self) -> DataFrame:
+    def members(self) -> Measured:
         """The numbered labels of all dimensions, from all searches before any filter."""
         return build_members(self.searches, FACT_DIMENSIONS)
 
     @cached_property
     def ethnic_bands(self) -> DataFrame:
         """Each self-defined ethnicity ``sde`` with its ``broad_sde``."""
-        return banded_ethnicities(build_members(self.searches, [SDE_DIMENSION])).drop("sde_id")
+        members = build_members(self.searches, [SDE_DIMENSION])
+        return members.for_join(banded_ethnicities(members).drop("sde_id"))
 
     def area_codes(self) -> DataFrame:
         """The distinct ``lsoa_code`` values of the boundary table, with or without geometry."""
@@ -88,7 +95,7 @@ class Models:
             lambda: self.areas,
             lambda: self.members,
         )
-        return facts.search_fact(searches, places, areas, members)
+        return facts.search_fact(self.each_search, places, areas, members)
 
     def fact_lsoa(self) -> DataFrame:
         """Area codes, names and shapes."""
@@ -119,37 +126,35 @@ class Models:
             "fact_demographics": self.fact_demographics(),
         }
 
-    def count_facts(
-        self,
-        *by: Column | str,
-        searches: DataFrame | None = None,
-        greatest: Mapping[str, str] | None = None,
-        **conditions: Column,
-    ) -> DataFrame:
+    def labelled_facts(self, raw_searches: DataFrame | None = None) -> DataFrame:
+        """The rows of ``fact_stop_search`` as typed searches with ``lsoa_code``, for aggregating.
+
+        Each stands for ``copies`` rows of the fact. Other raw searches may be placed instead.
+        """
+        raw = self.raw["searches_raw"] if raw_searches is None else raw_searches
+        places, areas = self._places_and_areas(staging.type_searches(raw))
+        return in_areas(facts.person_searches(staging.type_each_search(raw)), places, areas)
+
+    def count_facts(self, *by: Column | str, **conditions: Column) -> DataFrame:
         """Count the rows of ``fact_stop_search`` per ``lsoa_code`` and ``by``, without building it.
 
-        The result has ``searches``, the number of rows that meet each condition, and the maximum
-        of each column in ``greatest``. All refer to the typed searches, or to ``searches`` if it is
-        given. Counting per location comes first, so no single search is shuffled or placed.
+        The result has ``searches`` and the number of rows that meet each condition. Without keys,
+        one pass that counts per location is enough, and no single search is placed.
         """
-        greatest, tallies = greatest or {}, ["searches", *conditions]
-        persons = facts.person_searches(self.searches if searches is None else searches)
-        counts = persons.groupBy("location", *by).agg(
-            F.count("*").alias("searches"),
-            *(F.count_if(condition).alias(name) for name, condition in conditions.items()),
-            *(F.max(column).alias(name) for name, column in greatest.items()),
-        )
-        keys = counts.columns[1 : 1 + len(by)]
-        counts = staging.unpack_location(counts).select(*POSITION, *keys, *tallies, *greatest)
-        at_positions, areas = run_together(
-            self.spark, lambda: materialize(counts), lambda: self.areas
-        )
-        found = locate(at_positions, coded(areas), ["lsoa_code", "copies"])
-        return (
-            at_positions.join(found, POSITION)
-            .groupBy("lsoa_code", *keys)
-            .agg(
-                *(F.sum(F.col(name) * F.col("copies")).alias(name) for name in tallies),
-                *(F.max(name).alias(name) for name in greatest),
-            )
+        copies, tallies = F.col("copies"), ["searches", *conditions]
+        if by:
+            rows = self.labelled_facts()
+            weights = [copies, *(F.when(condition, copies) for condition in conditions.values())]
+        else:
+            places, areas = self._places_and_areas(self.searches, **conditions)
+            rows = locate(distinct_positions(places, *tallies), areas, ["lsoa_code", "copies"])
+            weights = [copies * F.col(name) for name in tallies]
+        sums = (total(weight).alias(name) for name, weight in zip(tallies, weights))
+        return rows.groupBy("lsoa_code", *by).agg(*sums)
+
+    def _places_and_areas(self, searches: DataFrame, **tallies: Column) -> list:
+        return run_together(
+            self.spark,
+            lambda: distinct_places(facts.person_searches(searches), **tallies),
+            lambda: coded(self.areas),
         )

@@ -8,21 +8,21 @@ joined to the searches by the location's text.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.operators.joins import lookup
+from beatmart.operators.joins import lookup, shuffled
 from beatmart.operators.partitioning import spread
 from beatmart.operators.ring_index import RingIndex
-from beatmart.operators.spatial_join import POSITION, locate
+from beatmart.operators.spatial_join import POSITION, distinct_positions, locate
 from beatmart.plans.staging import type_boundaries, unpack_location
 from beatmart.storage.scratch import materialize
 
 
 def distinct_boundaries(raw: DataFrame) -> DataFrame:
     """Typed boundary rows without repeats; ``copies`` tells how often each occurs."""
-    distinct = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
-    return type_boundaries(spread(distinct))
+    rows = spread(raw, "geometry_wkt").groupBy(*raw.columns)
+    return type_boundaries(rows.agg(F.count("*").alias("copies")))
 
 
 def index_areas(raw: DataFrame) -> RingIndex:
@@ -36,32 +36,47 @@ def coded(areas: RingIndex) -> RingIndex:
     return areas.where(F.col("lsoa_code").isNotNull())
 
 
-def distinct_places(searches: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Each distinct ``location`` with its ``searches``, its position and other unpacked fields."""
-    places = searches.groupBy("location").agg(F.count("*").alias("searches"))
-    return materialize(unpack_location(places).select("location", "searches", *POSITION, *fields))
+def distinct_places(searches: DataFrame, fields: Sequence[str] = (), **tallies: Column) -> DataFrame:
+    """Each distinct ``location`` with its position and other unpacked ``fields``, materialized.
+
+    It also has its number of ``searches``, and of those that meet each condition in ``tallies``.
+    """
+    places = searches.groupBy("location").agg(
+        F.count("*").alias("searches"),
+        *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
+    )
+    return materialize(unpack_location(places).select(*places.columns, *POSITION, *fields))
+
+
+def with_findings(
+    searches: DataFrame, places: DataFrame, findings: DataFrame, how: Literal["inner", "left"]
+) -> DataFrame:
+    """Give searches the fields of their place and whatever was found at its position."""
+    answers = spread(places, *POSITION).join(shuffled(findings), POSITION, how)
+    return lookup(searches, answers, ["location"], "searches")
 
 
-def place_searches(
+def in_areas(
     searches: DataFrame,
     places: DataFrame,
     areas: RingIndex,
-    columns: Sequence[str],
-    how: Literal["inner", "left"],
+    columns: Sequence[str] = ("lsoa_code",),
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """One row per search and boundary row that contains it, with holes counting as filled.
+    """One row per search and distinct boundary around it, with its ``columns`` and ``copies``."""
+    found = locate(distinct_positions(places), areas, [*columns, "copies"])
+    return with_findings(searches, places, found, how)
 
-    The searches gain the fields of ``places`` and the boundary's ``columns``.
-    """
-    answers = places.join(locate(places, areas, [*columns, "copies"]), POSITION, how)
-    placed = lookup(searches, materialize(answers), ["location"], "searches")
-    each_copy = F.explode_outer(F.sequence(F.lit(1), "copies"))
-    return placed.withColumn("_copy", each_copy).drop("_copy", "copies")
+
+def once_per_copy(placed: DataFrame) -> DataFrame:
+    """Repeat the rows of ``in_areas`` for every copy of their boundary row."""
+    each_copy = F.explode_outer(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return placed.withColumn("copies", each_copy).drop("copies")
 
 
 def locate_searches(searches: DataFrame, places: DataFrame, areas: RingIndex) -> DataFrame:
     """Match each search to every boundary row around it; one that lies in none appears once."""
-    placed = place_searches(searches, places, areas, ["fid", "lsoa_code"], "left")
+    placed = once_per_copy(in_areas(searches, places, areas, ["fid", "lsoa_code"], "left"))
     return placed.select("force_name", "search_date", *POSITION, "fid", "lsoa_code")
 
 
@@ -71,11 +86,10 @@ def assign_single_area(searches: DataFrame, places: DataFrame, areas: RingIndex)
     Where areas still overlap, the lowest code wins and ``area_count`` shows how many there were.
     """
     owners = (
-        locate(places, coded(areas), ["lsoa_code"], ring_rule="even_odd")
+        locate(distinct_positions(places), coded(areas), ["lsoa_code"], ring_rule="even_odd")
         .distinct()
         .groupBy(POSITION)
         .agg(F.min("lsoa_code").alias("lsoa_code"), F.count("*").alias("area_count"))
     )
-    answers = materialize(places.join(owners, POSITION, "left").fillna(0, "area_count"))
-    placed = lookup(searches, answers, ["location"], "searches")
+    placed = with_findings(searches, places, owners, "left").fillna(0, "area_count")
     return placed.select("force_name", "search_date", *POSITION, "lsoa_code", "area_count")

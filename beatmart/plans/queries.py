@@ -104,7 +104,7 @@ def _placement_inputs(spark: SparkSession, data_dir: str) -> tuple:
     places, areas = run_together(
         spark, lambda: placement.distinct_places(searches), lambda: models.areas
     )
-    return searches, places, areas
+    return models.each_search, places, areas
 
 
 def locate_searches(spark: SparkSession, data_dir: str) -> DataFrame:

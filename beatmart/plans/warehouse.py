@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatmart.plans.dimensions import dimension_tables
 from beatmart.plans.models import Models
 from beatmart.session import run_together
 from beatmart.storage.files import Notes

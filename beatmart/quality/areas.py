@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatmart.functions.geometry import mean_step, side_of
 from beatmart.functions.rates import total
 from beatmart.operators.columns import union_batches
+from beatmart.operators.joins import shuffled
 from beatmart.operators.ring_index import RING_KEY, RingIndex
 from beatmart.plans.placement import distinct_boundaries
 from beatmart.storage.scratch import materialize
@@ -68,7 +69,7 @@ def _self_crossing(index: RingIndex) -> DataFrame:
         .withColumn("row", cells_along("lat"))
         .select(*cell, "tail", "head")
     )
-    pairs = edges.join(edges.withColumnsRenamed({"tail": "start", "head": "end"}), cell)
+    pairs = edges.join(shuffled(edges.withColumnsRenamed({"tail": "start", "head": "end"})), cell)
     cross = separates("tail", "head", "start", "end") & separates("start", "end", "tail", "head")
     return pairs.where(cross).select("fid")
 

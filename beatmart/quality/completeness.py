@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from beatmart.functions.casts import is_filled
 from beatmart.functions.names import column
 from beatmart.functions.rates import total
-from beatmart.operators.spatial_join import POSITION, locate
+from beatmart.operators.partitioning import spread
+from beatmart.operators.spatial_join import POSITION, distinct_positions, locate
 from beatmart.plans.models import Models
-from beatmart.plans.placement import coded
-from beatmart.plans.staging import search_faults, unpack_location
+from beatmart.plans.placement import coded, distinct_places, with_findings
+from beatmart.plans.staging import search_faults
 from beatmart.session import run_together
 from beatmart.sources.tables import SEARCH_FIELDS, UNIT
-from beatmart.storage.scratch import materialize
 
 
 def column_fill(table: DataFrame) -> DataFrame:
@@ -58,8 +58,10 @@ def quarantine_searches(raw: DataFrame, target: str) -> tuple[DataFrame, DataFra
     target, and both are returned. ``bad_columns`` names what is at fault in a quarantined row.
     """
     faults = [F.when(fault, name) for name, fault in sorted(search_faults().items())]
-    judged = raw.withColumn("bad_columns", F.concat_ws(",", *faults)).withColumn(
-        "state", F.when(F.col("bad_columns") == "", "clean").otherwise("quarantined")
+    judged = (
+        spread(raw, "datetime")
+        .withColumn("bad_columns", F.concat_ws(",", *faults))
+        .withColumn("state", F.when(F.col("bad_columns") == "", "clean").otherwise("quarantined"))
     )
     writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("state").parquet(target)
@@ -72,36 +74,30 @@ def quarantine_searches(raw: DataFrame, target: str) -> tuple[DataFrame, DataFra
 
 def fact_exclusion_funnel(models: Models) -> DataFrame:
     """For each unit, how many searches the fact drops for each reason, keeps, and repeats."""
-    filtered_as = F.when(F.col("ode").isNull(), "no_ode").when(
-        ~F.col("involved_person").eqNullSafe(True), "no_person"
+    searches = models.searches
+    places, areas = run_together(
+        models.spark, lambda: distinct_places(searches), lambda: models.areas
     )
-    counts = models.searches.groupBy(
-        *UNIT,
-        filtered_as.alias("filtered_as"),
-        F.when(filtered_as.isNull(), F.col("location")).alias("location"),
-    ).count()
-    counts = unpack_location(counts).select(*UNIT, "filtered_as", *POSITION, "count")
-    at_positions, areas = run_together(
-        models.spark, lambda: materialize(counts), lambda: models.areas
-    )
-    found = locate(at_positions, coded(areas), ["copies"])
+    found = locate(distinct_positions(places), coded(areas), ["copies"])
     matches = found.groupBy(POSITION).agg(F.sum("copies").alias("matches"))
 
-    fate = F.coalesce(
-        "filtered_as",
-        F.when(F.col("lon").isNull() | F.col("lat").isNull(), "no_position")
+    fate = (
+        F.when(F.col("ode").isNull(), "no_ode")
+        .when(~F.col("involved_person").eqNullSafe(True), "no_person")
+        .when(F.col("lon").isNull() | F.col("lat").isNull(), "no_position")
         .when(F.col("matches").isNull(), "no_area")
-        .otherwise("kept"),
+        .otherwise("kept")
     )
-    rows = F.col("count")
     fates = ("no_ode", "no_person", "no_position", "no_area", "kept")
+    fact_rows = F.when(F.col("fate") == "kept", F.col("matches"))
     return (
-        at_positions.join(matches, POSITION, "left")
+        with_findings(searches, places, matches, "left")
+        .withColumn("fate", fate)
         .groupBy(UNIT)
         .agg(
-            total(rows).alias("raw_rows"),
-            *(total(F.when(fate == name, rows)).alias(name) for name in fates),
-            total(F.when(F.col("matches") > 1, rows)).alias("multiplied"),
-            total(rows * F.col("matches")).alias("fact_rows"),
+            F.count("*").alias("raw_rows"),
+            *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
+            F.count_if(fact_rows > 1).alias("multiplied"),
+            total(fact_rows).alias("fact_rows"),
         )
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.rates import per_thousand, ratio, total
+from beatmart.operators.joins import join_aggregates
 from beatmart.operators.ranking import with_standing
 from beatmart.plans.models import Models
 from beatmart.plans.staging import is_arrest
@@ -31,15 +32,15 @@ def area_searches(models: Models) -> DataFrame:
         .agg(F.min("lsoa21nm").alias("lsoa_name"))
     )
     counts = models.count_facts(arrests=is_arrest())
-    return areas.join(counts, "lsoa_code", "left").fillna(0, ["searches", "arrests"])
+    return join_aggregates("lsoa_code", areas, counts).fillna(0, ["searches", "arrests"])
 
 
 def area_rates(models: Models) -> DataFrame:
     """``area_searches`` with the ``population`` and the ``rate`` per 1,000 residents."""
     residents = counted_residents(models).groupBy("lsoa_code")
+    population = residents.agg(total("residents").alias("population"))
     return (
-        area_searches(models)
-        .join(residents.agg(total("residents").alias("population")), "lsoa_code", "left")
+        join_aggregates("lsoa_code", area_searches(models), population)
         .fillna(0, "population")
         .withColumn("rate", per_thousand("searches", "population"))
     )
@@ -47,7 +48,7 @@ def area_rates(models: Models) -> DataFrame:
 
 def area_figures(models: Models) -> DataFrame:
     """``area_rates`` with the ``imd_decile``."""
-    figures = area_rates(models).join(lowest_deciles(models.stg_imd()), "lsoa_code", "left")
+    figures = join_aggregates("lsoa_code", area_rates(models), lowest_deciles(models.stg_imd()))
     return figures.select(
         "lsoa_code", "lsoa_name", "searches", "arrests", "population", "imd_decile", "rate"
     )

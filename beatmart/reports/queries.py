@@ -109,7 +109,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str, target: str | None = None
 
 def top_streets_per_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each force's ten most searched streets."""
-    return streets.top_streets_per_force(Models.from_folder(spark, data_dir).searches)
+    return streets.top_streets_per_force(Models.from_folder(spark, data_dir).each_search)
 
 
 def operation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,25 +119,25 @@ def operation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occasions on which several people were searched together."""
-    return streets.group_encounters(Models.from_folder(spark, data_dir).searches)
+    return streets.group_encounters(Models.from_folder(spark, data_dir).each_search)
 
 
 def approx_distinct_streets(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a sketch per force and month, and estimate from those how many streets are searched."""
-    sketches = estimates.street_sketches(Models.from_folder(spark, data_dir).searches)
+    sketches = estimates.street_sketches(Models.from_folder(spark, data_dir).each_search)
     return estimates.distinct_streets(store(sketches, target))
 
 
 def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delay between a search and its arrival, by force."""
-    return estimates.reporting_lag(Models.from_folder(spark, data_dir).searches)
+    return estimates.reporting_lag(Models.from_folder(spark, data_dir).each_search)
 
 
 def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that take a notable share of a force's searches, with estimated counts."""
-    return estimates.frequent_streets(Models.from_folder(spark, data_dir).searches)
+    return estimates.frequent_streets(Models.from_folder(spark, data_dir).each_search)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

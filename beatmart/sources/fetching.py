@@ -62,9 +62,10 @@ def open_url(url: str, timeout: float) -> tuple[int, str]:
         raise OSError(f"No readable response from {url}") from broken
 
 
-def _attempts(
+def attempts_at(
     url: str, transport: Transport, read: BodyReader, policy: RetryPolicy
-) -> Iterator[tuple[int, int | None, str | None]]:
+) -> Iterator[tuple[int, int | None, list[str | None]]]:
+    """The number, status and body pieces of each attempt at a URL."""
     for attempt in range(1, policy.attempts + 1):
         time.sleep(policy.pace * policy.workers)
         status = body = pieces = None
@@ -74,9 +75,9 @@ def _attempts(
         except (OSError, ValueError):
             pass
         if pieces is not None:
-            yield from ((attempt, status, piece) for piece in pieces)
+            yield attempt, status, pieces
             return
-        yield attempt, status, body
+        yield attempt, status, [body]
         time.sleep(policy.wait_after(attempt, status))
 
 
@@ -93,19 +94,21 @@ def fetch_all(
 ) -> DataFrame:
     """Request each row's ``url`` until ``read`` accepts the body or the attempts are used up.
 
-    Every attempt gives a row, or one per piece, with ``attempt``, ``http_status`` (null if nothing
-    came back) and ``body``; a failure stops no other request. The rows are written to the shared
-    folder before they are returned, so losing an executor later repeats no request.
+    Every attempt gives a row per piece, with ``attempt``, ``http_status`` (null if nothing came
+    back), ``body``, ``attempt_id`` and ``piece_id``. A failure stops no other request. The rows are
+    stored in the shared folder first, so losing an executor later repeats no request.
     """
-    outcome = StructType.fromDDL("attempt int, http_status int, body string")
+    outcome = StructType.fromDDL("attempt int, http_status int, piece int, body string")
     schema = StructType(requests.schema.fields + outcome.fields)
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for request in batch.itertuples(index=False):
-                tries = _attempts(request.url, transport, read, policy)
-                rows = [(*request, *attempt) for attempt in tries]
-                yield pd.DataFrame(rows, columns=schema.names, dtype=object)
+                for attempt, status, pieces in attempts_at(request.url, transport, read, policy):
+                    rows = [(*request, attempt, status, *piece) for piece in enumerate(pieces)]
+                    yield pd.DataFrame(rows, columns=schema.names, dtype=object)
 
     fetched = requests.repartition(policy.workers).mapInPandas(fetch, schema)
-    return materialize_as_table(fetched.withColumn("piece_id", F.monotonically_increasing_id()))
+    stored = materialize_as_table(fetched.withColumn("piece_id", F.monotonically_increasing_id()))
+    # One task writes an attempt's pieces in a row, so they have consecutive ids.
+    return stored.withColumn("attempt_id", F.col("piece_id") - F.col("piece")).drop("piece")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from beatmart.functions.json_text import parse_records
 from beatmart.functions.rates import total
 from beatmart.operators.columns import column_list
-from beatmart.operators.joins import broadcast_if_small
-from beatmart.operators.partitioning import spread
+from beatmart.operators.joins import measure
+from beatmart.operators.partitioning import spread, spread_documents
 from beatmart.sources.search_service import SearchResponses
 from beatmart.sources.tables import SEARCH_FIELDS, UNIT
 from beatmart.storage.scratch import materialize
@@ -64,7 +64,7 @@ def fetch_statuses(responses: SearchResponses) -> DataFrame:
 
     Only the chunks' sizes are kept, so this is far cheaper than ``Answers``.
     """
-    sizes = parse_chunks(spread(_chunks_of_successes(responses))).drop("body", "records")
+    sizes = parse_chunks(spread_documents(_chunks_of_successes(responses))).drop("body", "records")
     return _choose_answers(responses, sizes.distinct())
 
 
@@ -95,10 +95,11 @@ class Answers:
     """
 
     def __init__(self, responses: SearchResponses):
-        distinct = spread(_chunks_of_successes(responses).distinct())
+        distinct = spread(_chunks_of_successes(responses), "chunk_id").distinct()
         self._chunks = materialize(parse_chunks(distinct).drop("body"))
-        self.units = materialize(_choose_answers(responses, self._chunks))
-        chosen = broadcast_if_small(self.with_records().select("fetch_id", *UNIT))
+        units = measure(_choose_answers(responses, self._chunks))
+        self.units = units.frame
+        chosen = units.for_join(self.with_records().select("fetch_id", *UNIT))
         self.records = self._chunks.join(chosen, "fetch_id").select(
             *UNIT, F.explode("records").alias("record")
         )

@@ -16,7 +16,6 @@ from beatmart.operators.columns import literal_frame
 from beatmart.session import send_with_tasks
 from beatmart.sources.fetching import RetryPolicy, Transport, fetch_all, fill_url, open_url
 from beatmart.sources.tables import UNIT, DataFolder
-from beatmart.storage.scratch import materialize
 
 send_with_tasks(__name__)
 
@@ -94,9 +93,6 @@ class LiveSearchService:
         url = fill_url(self.searches_url, force=F.col("force_name"), month=F.col("batch_month"))
         requests = units.select(*UNIT, url.alias("url"))
         pieces = fetch_all(requests, self.transport, _cut_into_chunks, self.policy)
-        attempts = pieces.groupBy(*UNIT, "attempt", "http_status")
-        fetches = materialize(attempts.agg(F.min("piece_id").alias("fetch_id")))
-        chunks = pieces.join(fetches, [*UNIT, "attempt"]).select(
-            F.col("piece_id").alias("chunk_id"), "fetch_id", "body"
-        )
+        chunks = pieces.withColumnsRenamed({"piece_id": "chunk_id", "attempt_id": "fetch_id"})
+        fetches = chunks.select("fetch_id", *UNIT, "attempt", "http_status").distinct()
         return SearchResponses(fetches, chunks, self.policy.attempts)

@@ -15,8 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from beatmart.functions.evaluation import once
 from beatmart.functions.names import distinct_names, header_column_name
 from beatmart.operators.columns import STORAGE_TYPES, column_list, storage_type
-from beatmart.operators.joins import broadcast_if_small
-from beatmart.operators.partitioning import spread
+from beatmart.operators.joins import measure
+from beatmart.operators.partitioning import spread_documents
 from beatmart.session import send_with_tasks
 from beatmart.sources import xlsx
 from beatmart.storage.scratch import materialize
@@ -106,7 +106,7 @@ def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None =
 
     if layouts:
         workbooks = workbooks.where(F.col("subject").isin(list(layouts)))
-    files = spread(workbooks.select("file_name", "subject", "file_bytes"))
+    files = spread_documents(workbooks.select("file_name", "subject", "file_bytes"))
     return files.mapInArrow(unpack, from_arrow_schema(pa.schema(_SHEET_ROW)))
 
 
@@ -159,13 +159,12 @@ class DataSheets:
 
     def without_files(self, bad_header_row: Column, problem: str) -> "DataSheets":
         """Leave out, and report, the files whose header row meets a condition."""
-        rejected = self.rows.where(F.col("is_header") & bad_header_row).select(
-            "file_name", F.lit(problem).alias("problem")
-        )
-        if rejected.count() == 0:
+        bad_files = self.rows.where(F.col("is_header") & bad_header_row)
+        rejected = measure(bad_files.select("file_name", F.lit(problem).alias("problem")))
+        if rejected.rows == 0:
             return self
-        kept = self.rows.join(broadcast_if_small(rejected), "file_name", "left_anti")
-        return replace(self, rows=kept, problems=self.problems.union(rejected))
+        kept = self.rows.join(rejected.for_join(), "file_name", "left_anti")
+        return replace(self, rows=kept, problems=self.problems.union(rejected.frame))
 
     def data_rows(self) -> DataFrame:
         """The rows below the headers."""

@@ -76,7 +76,7 @@ class MergeTable:
         changed = materialize(changes().withColumn(_PART, self._part))
         parts = self._parts(changed)
         stored = self._read(self._path).where(F.col(_PART).isin(parts))
-        keys = broadcast_if_small(materialize(changed.select(self._keys).distinct()))
+        keys = broadcast_if_small(changed.select(self._keys).distinct())
         kept = join_null_safe(stored, keys, self._keys, "left_anti")
         self._write(kept.unionByName(_upserts(changed)), self._journal, "static")
         self._notes.add(batch_id=batch_id, journaled=parts)

@@ -2,8 +2,9 @@
 
 import tempfile
 import threading
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from beatmart.storage.files import make_temporary_folder
 
@@ -33,6 +34,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize a frame and, in the same job, compute aggregates over all its rows."""
+    found = Observation()
+    observed = frame.observe(found, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize(observed), found.get
+
+
 def materialize_as_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but through Parquet, so that Spark learns the frame's true size.
 

@@ -12,7 +12,7 @@ from beatmart.functions.periods import day_of, month_label, month_start
 from beatmart.functions.rates import total
 from beatmart.operators.columns import with_values
 from beatmart.plans.models import Models
-from beatmart.plans.staging import is_arrest, type_searches, unpack_location
+from beatmart.plans.staging import is_arrest, type_each_search, type_searches, unpack_location
 from beatmart.storage.merge_table import WITHDRAWN, MergeTable
 from beatmart.storage.scratch import materialize
 from beatmart.streaming.running import drain
@@ -48,12 +48,16 @@ def area_month_counts(raw_searches: DataFrame, boundaries: DataFrame, target: st
     models = Models(spark, {"lsoa_raw": boundaries})
 
     def changes(batch: DataFrame) -> DataFrame:
-        counts = models.count_facts(
-            month_start("search_date").alias("search_month"),
-            searches=type_searches(batch),
-            greatest={"last_loaded_at": "loaded_at"},
-            arrests=is_arrest(),
-        ).withColumn("search_month", month_label("search_month"))
+        counts = (
+            models.labelled_facts(batch)
+            .groupBy("lsoa_code", month_start("search_date").alias("search_month"))
+            .agg(
+                F.sum("copies").alias("searches"),
+                total(F.when(is_arrest(), F.col("copies"))).alias("arrests"),
+                F.max("loaded_at").alias("last_loaded_at"),
+            )
+            .withColumn("search_month", month_label("search_month"))
+        )
         combine = {"searches": F.sum, "arrests": F.sum, "last_loaded_at": F.max}
         return _accumulated(table, counts, combine)
 
@@ -122,7 +126,7 @@ def street_surges(raw_searches: DataFrame, target: str) -> MergeTable:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         monday = F.trunc(day_of("search_date"), "week").alias("week_start")
-        placed = with_values(unpack_location(type_searches(batch)), ["street_id", "search_date"])
+        placed = with_values(unpack_location(type_each_search(batch)), ["street_id", "search_date"])
         arrived = materialize(placed.groupBy("street_id", monday).agg(F.count("*").alias("searches")))
         weeks.merge(batch_id, lambda: _accumulated(weeks, arrived, {"searches": F.sum}))
         alerts.merge(batch_id, lambda: alert_changes(arrived))

@@ -9,7 +9,7 @@ from beatmart.functions.periods import interval, month_label
 from beatmart.operators.columns import with_values
 from beatmart.operators.joins import broadcast_if_small
 from beatmart.operators.sessions import unite_spans
-from beatmart.plans.staging import is_arrest, type_searches, unpack_location
+from beatmart.plans.staging import is_arrest, type_each_search, unpack_location
 from beatmart.storage.merge_table import WITHDRAWN, MergeTable
 from beatmart.storage.scratch import materialize
 from beatmart.streaming.running import drain
@@ -38,7 +38,7 @@ def street_sessions(
         return unite_spans(spans, _STREET, "first_search", "last_search", gap, ["searches", "arrests"])
 
     def changes(batch: DataFrame) -> DataFrame:
-        searches = unpack_location(type_searches(batch))
+        searches = unpack_location(type_each_search(batch))
         arrived = united(
             with_values(searches, [*_STREET, "search_date"], "outcome").select(
                 *_STREET,
@@ -57,7 +57,7 @@ def street_sessions(
             (F.max("last_search") + interval(gap)).alias("until"),
         )
         in_reach = (F.col("last_search") >= F.col("since")) & (F.col("first_search") <= F.col("until"))
-        nearby = table.read().join(broadcast_if_small(materialize(reach)), _STREET).where(in_reach)
+        nearby = table.read().join(broadcast_if_small(reach), _STREET).where(in_reach)
         nearby = materialize(nearby.select(arrived.columns))
         renewed = united(arrived.union(nearby)).withColumn(WITHDRAWN, F.lit(False))
         return renewed.union(nearby.withColumn(WITHDRAWN, F.lit(True)))

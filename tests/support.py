@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows."""
 
 import math
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from beatmart.sources.tables import SCHEMAS
+from beatmart.sql import equivalent_sql
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -19,7 +21,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -54,3 +56,22 @@ def assert_same_rows(actual, expected) -> None:
     sizes = f"{len(actual)} rows, expected {len(expected)}"
     assert not differing, f"{sizes}; {len(differing)} differ, first {differing[0]}"
     assert len(actual) == len(expected), sizes
+
+
+def sql_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows of one of the library's SQL statements."""
+    return run_sql(equivalent_sql(name), data_dir).to_pylist()
+
+
+def wkt_rings(text: str) -> list[list[tuple[float, ...]]]:
+    """The coordinates of well-formed WKT, ring by ring."""
+    rings = re.findall(r"\(([^()]+)\)", text)
+    return [[tuple(map(float, pair.split())) for pair in ring.split(",")] for ring in rings]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*args, **kwargs):
+    raise Stop
