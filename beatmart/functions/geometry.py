@@ -5,14 +5,25 @@ first. A geometry is ``struct<kind, polygons>``, where ``polygons`` holds arrays
 geometry of a ``POINT`` has one ring of one vertex.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A point as a struct column, or as its two coordinates by name.
+Point = Column | Mapping[str, Column]
+
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
+POSITION = ["lon", "lat"]
 BOX = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 
+def own_point() -> Point:
+    """The point in a row's ``POSITION`` columns."""
+    return {axis: F.col(axis) for axis in POSITION}
+
+
 def make_point(lon: Column, lat: Column) -> Column:
     """A point, longitude first; null if either coordinate is."""
     return F.when(lon.isNotNull() & lat.isNotNull(), F.struct(lon.alias("lon"), lat.alias("lat")))
@@ -63,7 +74,7 @@ def edges_of(ring: Column) -> Column:
     return F.arrays_zip(tails.alias("tail"), heads.alias("head"))
 
 
-def side_of(tail: Column, head: Column, point: Column) -> Column:
+def side_of(tail: Point, head: Point, point: Point) -> Column:
     """Positive if the point lies left of the line from tail to head, negative if right, else 0.
 
     The value is twice the signed area of the triangle of the three points.
@@ -91,7 +102,7 @@ def mean_step(ring: Column, axis: str) -> Column:
     return travel / F.size(ring)
 
 
-def great_circle_m(one: Column, other: Column) -> Column:
+def great_circle_m(one: Point, other: Point) -> Column:
     """The distance in metres between two points on the sphere, by the haversine formula."""
     north = F.sin(F.radians(other["lat"] - one["lat"]) / 2)
     east = F.sin(F.radians(other["lon"] - one["lon"]) / 2)
@@ -100,7 +111,7 @@ def great_circle_m(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_M * F.asin(F.least(half_chord, F.lit(1.0)))
 
 
-def distance_to_edge_m(point: Column, tail: Column, head: Column, lon_scale: Column) -> Column:
+def distance_to_edge_m(point: Point, tail: Point, head: Point, lon_scale: Column) -> Column:
     """Metres from a point to an edge, in a plane whose longitudes shrink by ``lon_scale``."""
     x, y = (point["lon"] - tail["lon"]) * lon_scale, point["lat"] - tail["lat"]
     dx, dy = (head["lon"] - tail["lon"]) * lon_scale, head["lat"] - tail["lat"]

@@ -28,6 +28,15 @@ def parse_object(text: Column, schema: str) -> Column:
     return F.when(text.rlike(r"^\s*\{") & is_json(text), F.from_json(text, schema, STRICT))
 
 
+def parse_member(text: Column, key: str, data_type: str) -> Column:
+    """One member of a JSON object, as from ``parse_object`` but in a single pass over the text."""
+
+    def checked(parts: Column) -> Column:
+        return F.when(F.size(parts) == 2, parts[0][key])
+
+    return let(_with_marker(text, "{}", f"struct<{key}: {data_type}>"), checked)
+
+
 def parse_records(text: Column) -> Column:
     """Read a JSON array of objects as maps from key to text; null for anything else.
 

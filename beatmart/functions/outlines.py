@@ -1,0 +1,97 @@
+"""Testing points against rings, in the plane of longitude and latitude.
+
+For these tests a ring is cut into *runs* of consecutive edges. A run has its vertices as the arrays
+``lon`` and ``lat``, and the latitudes ``south`` and ``north`` that it spans. A test looks only into
+the runs that are level with the point, so a ring of n edges costs about sqrt(n) steps.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from beatmart.functions.evaluation import let
+from beatmart.functions.geometry import METRES_PER_DEGREE, Point, distance_to_edge_m, side_of
+
+_SHORTEST_RUN = 8
+
+
+def to_runs(ring: Column) -> Column:
+    """Cut a ring into runs, each of which starts at the vertex where the one before ends."""
+
+    def as_run(vertices: Column) -> Column:
+        lon, lat = vertices["lon"].alias("lon"), vertices["lat"].alias("lat")
+        return F.struct(F.array_min(lat).alias("south"), F.array_max(lat).alias("north"), lon, lat)
+
+    edges = F.size(ring) - 1
+    length = F.greatest(F.sqrt(edges).cast("int"), F.lit(_SHORTEST_RUN))
+    starts = F.when(edges > 0, F.sequence(F.lit(1), edges, length)).otherwise(F.array())
+    return F.transform(F.transform(starts, lambda start: F.slice(ring, start, length + 1)), as_run)
+
+
+def edge_numbers(run: Column) -> Column:
+    """The numbers of a run's edges. Edge n leads from vertex n - 1 to vertex n."""
+    return F.sequence(F.lit(1), F.size(run["lat"]) - 1)
+
+
+def edge_ends(run: Column, number: Column) -> tuple[Point, Point]:
+    """The tail and the head of one of a run's edges."""
+    lons, lats = run["lon"], run["lat"]
+    tail = {"lon": lons[number - 1], "lat": lats[number - 1]}
+    return tail, {"lon": lons[number], "lat": lats[number]}
+
+
+def _fold_edges(
+    runs: Column,
+    south: Column,
+    north: Column,
+    start: Column,
+    step: Callable[[Column, Point, Point], Column],
+) -> Column:
+    """Apply ``step(so_far, tail, head)`` to the edges of the runs that reach these latitudes."""
+
+    def add_run(so_far: Column, run: Column) -> Column:
+        with_edges = F.aggregate(
+            edge_numbers(run), so_far, lambda value, number: step(value, *edge_ends(run, number))
+        )
+        in_reach = (run["south"] <= north) & (run["north"] >= south)
+        return F.when(in_reach, with_edges).otherwise(so_far)
+
+    return F.aggregate(runs, start, add_run)
+
+
+def encloses(runs: Column, point: Point) -> Column:
+    """Whether a point is inside the runs of one or more rings, by the even-odd rule.
+
+    It is if a ray to the east crosses an odd number of edges. A point on an edge is not inside.
+    """
+    lon, lat = point["lon"], point["lat"]
+
+    def count_crossing(crossings: Column, tail: Point, head: Point) -> Column:
+        # Measured from the point, the side only changes its sign when an edge is reversed. Two
+        # neighbours therefore agree about a point, however close to their border it is.
+        side = side_of(point, tail, head)
+        head_is_above = head["lat"] > lat
+        misses = (tail["lat"] - lat) * (head["lat"] - lat) > 0
+        touches = (side == 0) & ((tail["lon"] - lon) * (head["lon"] - lon) <= 0)
+        crosses = ((tail["lat"] > lat) != head_is_above) & ((side > 0) == head_is_above)
+        return F.when(misses, crossings).when(~touches, crossings + crosses.cast("int"))
+
+    # Touching an edge makes the count null, and it stays so.
+    return (_fold_edges(runs, lat, lat, F.lit(0), count_crossing) % 2).eqNullSafe(1)
+
+
+def distance_m(runs: Column, point: Point, reach_m: float) -> Column:
+    """Metres from a point to the nearest edge; any greater number if none is within ``reach_m``.
+
+    Longitudes shrink with the cosine of the point's latitude.
+    """
+    lat, reach = point["lat"], reach_m / METRES_PER_DEGREE
+
+    def least_distance(lon_scale: Column) -> Column:
+        def keep_nearer(least: Column, tail: Point, head: Point) -> Column:
+            return F.least(least, distance_to_edge_m(point, tail, head, lon_scale))
+
+        return _fold_edges(runs, lat - reach, lat + reach, F.lit(float("inf")), keep_nearer)
+
+    return let(F.cos(F.radians(lat)), least_distance)

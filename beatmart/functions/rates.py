@@ -1,7 +1,5 @@
 """Shares, rates and their confidence limits."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +32,6 @@ def wilson_limits(successes: Column, trials: Column, z: float = 1.96) -> tuple[C
     return F.when(trials > 0, low), F.when(trials > 0, high)
 
 
-def number_array(values: Iterable[float]) -> Column:
-    """A literal array of doubles, sent to the JVM in one piece rather than value by value."""
-    text = ",".join(repr(float(value)) for value in values)
-    return F.split(F.lit(text), ",").cast("array<double>")
+def clamp(value: Column, lowest: Column | float, highest: Column | float) -> Column:
+    """The value, or the nearer limit if it lies outside them."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -1,14 +1,17 @@
 """The two JSON fields of a raw search: its location and its outcome.
 
-Starting a JSON parser for every row would be the largest cost of most jobs. Nearly all values
-have one flat layout without escapes, which a pattern proves well-formed and plain string functions
-take apart. Every other value goes through the parser, with the same result.
+Starting a JSON parser for every row would be the largest cost of many jobs. Nearly all values
+have one layout without escapes; a pattern proves those well-formed, and their members can then be
+picked out directly. Every other value goes through the parser, with the same result.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from beatmart.functions.casts import to_real, to_whole
+from beatmart.functions.evaluation import let
 from beatmart.functions.json_text import is_json, parse_object
 
 # Java matches a class of single characters much faster than one that holds a range.
@@ -16,77 +19,64 @@ _CONTROL_CHARACTERS = "".join(rf"\x{code:02x}" for code in range(32))
 _TEXT = rf'"[^"\\{_CONTROL_CHARACTERS}]*+"'
 _DEGREES = r"-?+(?!0\d)\d{1,3}+\.\d++"
 _COORDINATE = rf'(?:"{_DEGREES}"|{_DEGREES})'
-_PLAIN_LOCATION = (
+_USUAL_LOCATION = (
     rf'^\{{"latitude": ?+{_COORDINATE}, ?+'
     rf'"street": ?+\{{"id": ?+(?!0)\d{{1,18}}+, ?+"name": ?+{_TEXT}\}}, ?+'
     rf'"longitude": ?+{_COORDINATE}\}}\z'
 )
-_PLAIN_OUTCOME = rf'^\{{"id": ?+{_TEXT}, ?+"name": ?+{_TEXT}\}}\z'
+_USUAL_OUTCOME = rf'^\{{"id": ?+{_TEXT}, ?+"name": ?+{_TEXT}\}}\z'
 _LOCATION_SCHEMA = "latitude string, longitude string, street struct<id: string, name: string>"
 
 
-def _between(text: Column, opening: str, closing: str, nth: int) -> Column:
-    """The text that ends at the nth ``closing`` and starts after the last ``opening`` before it."""
-    return F.substring_index(F.substring_index(text, closing, nth), opening, -1)
-
-
-def _plain_degrees(value: Column) -> Column:
-    return F.replace(value, F.lit('"')).cast("double")
+def _number_member(usual: Column, key: str) -> Column:
+    return F.regexp_extract(usual, rf'"{key}": ?+"?+([^",}}]++)', 1)
 
 
-def _plain_name(text: Column) -> Column:
-    return _between(F.substring_index(text, '"name":', -1), '"', '"', 2)
+def _text_member(usual: Column, key: str) -> Column:
+    return F.regexp_extract(usual, rf'"{key}": ?+"([^"]*+)', 1)
 
 
-def is_plain_location(location: Column) -> Column:
-    """Whether a location has the usual layout; null for null."""
-    return location.rlike(_PLAIN_LOCATION)
+def location_fields(location: Column) -> dict[str, Column]:
+    """``lat``, ``lon``, ``street_id`` and ``street_name``, each null if missing or unreadable."""
+    is_usual, parsed = location.rlike(_USUAL_LOCATION), parse_object(location, _LOCATION_SCHEMA)
 
+    def field(picked_out: Column, from_parsed: Callable[[Column], Column]) -> Column:
+        return F.when(is_usual, picked_out).otherwise(let(parsed, from_parsed))
 
-def location_fields(location: Column, is_plain: Column) -> dict[str, Column]:
-    """``lat``, ``lon``, ``street_id`` and ``street_name``, each null if missing or unreadable.
+    def degrees(key: str) -> Column:
+        return field(_number_member(location, key).cast("double"), lambda at: to_real(at[key]))
 
-    ``is_plain`` is a column that holds ``is_plain_location``, so that the fields share one match.
-    """
-    last_value = F.substring_index(F.substring_index(location, ":", -1), "}", 1)
-    plain = {
-        "lat": _plain_degrees(_between(location, ":", ",", 1)),
-        "lon": _plain_degrees(last_value),
-        "street_id": _between(location, ":", ",", 2).cast("long"),
-        "street_name": _plain_name(location),
+    street_id, street_name = _number_member(location, "id"), _text_member(location, "name")
+    return {
+        "lat": degrees("latitude"),
+        "lon": degrees("longitude"),
+        "street_id": field(street_id.cast("long"), lambda at: to_whole(at["street"]["id"])),
+        "street_name": field(street_name, lambda at: at["street"]["name"]),
     }
-    parsed = parse_object(location, _LOCATION_SCHEMA)
-    general = {
-        "lat": to_real(parsed["latitude"]),
-        "lon": to_real(parsed["longitude"]),
-        "street_id": to_whole(parsed["street"]["id"]),
-        "street_name": parsed["street"]["name"],
-    }
-    return {name: F.when(is_plain, plain[name]).when(~is_plain, general[name]) for name in plain}
 
 
 def is_faulty_location(location: Column) -> Column:
     """Whether a location is malformed or holds a coordinate or street id that cannot be read."""
 
-    def has_unreadable_value(parsed: Column) -> Column:
-        lat, lon, street_id = parsed["latitude"], parsed["longitude"], parsed["street"]["id"]
+    def has_unreadable_value(place: Column) -> Column:
+        lat, lon, street_id = place["latitude"], place["longitude"], place["street"]["id"]
         return (
             (lat.isNotNull() & to_real(lat).isNull())
             | (lon.isNotNull() & to_real(lon).isNull())
             | (street_id.isNotNull() & to_whole(street_id).isNull())
         )
 
-    faulty = ~is_json(location) | has_unreadable_value(parse_object(location, _LOCATION_SCHEMA))
-    return F.when(~is_plain_location(location), faulty).otherwise(False)
+    parsed = parse_object(location, _LOCATION_SCHEMA)
+    faulty = ~is_json(location) | let(parsed, has_unreadable_value)
+    return F.when(~location.rlike(_USUAL_LOCATION), faulty).otherwise(False)
 
 
 def outcome_name(outcome_object: Column) -> Column:
     """The ``name`` member of an outcome object."""
-    return F.when(outcome_object.rlike(_PLAIN_OUTCOME), _plain_name(outcome_object)).otherwise(
-        parse_object(outcome_object, "name string")["name"]
-    )
+    picked_out = F.when(outcome_object.rlike(_USUAL_OUTCOME), _text_member(outcome_object, "name"))
+    return picked_out.otherwise(parse_object(outcome_object, "name string")["name"])
 
 
 def is_faulty_outcome(outcome_object: Column) -> Column:
     """Whether an outcome object is there but is not JSON."""
-    return F.when(~outcome_object.rlike(_PLAIN_OUTCOME), ~is_json(outcome_object)).otherwise(False)
+    return F.when(~outcome_object.rlike(_USUAL_OUTCOME), ~is_json(outcome_object)).otherwise(False)

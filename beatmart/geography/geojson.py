@@ -4,12 +4,13 @@ The boundary table writes every ring as a polygon of its own, which would paint
 over on a map. The export finds out which rings are holes and puts them back in their outlines.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import signed_area
-from beatmart.operators.ring_index import RING_KEY, RingIndex
-from beatmart.plans.placement import coded
+from beatmart.operators.ranking import first_per_key
+from beatmart.operators.spatial_join import enclosing_rings
+from beatmart.plans.placement import polygon_rings
 from beatmart.storage.scratch import materialize
 
 PROPERTIES = ("lsoa_code", "lsoa_name", "searches", "rate", "imd_decile")
@@ -19,64 +20,57 @@ _FEATURE_SCHEMA = (
 )
 
 
-def _outlines_of_holes(index: RingIndex) -> DataFrame:
+def _outlines_of_holes(polygons: DataFrame) -> DataFrame:
     """For each ring inside an odd number of others, the smallest ``outline`` around it."""
-    nesting = materialize(index.enclosing_rings())
-    inner = ["shape_id", "inner_index"]
+    nesting = materialize(enclosing_rings(polygons, "lsoa_code"))
+    inner, outer = ["lsoa_code", "inner_index"], ["lsoa_code", "outer_index"]
     holes = nesting.groupBy(inner).count().where(F.col("count") % 2 == 1).select(inner)
-    size = F.struct(F.abs(signed_area(F.col("ring"))), "ring_index")
     return (
         nesting.join(holes, inner, "left_semi")
-        .join(holes.toDF(*RING_KEY), RING_KEY, "left_anti")
-        .join(index.rings, RING_KEY)
+        .join(holes.toDF(*outer), outer, "left_anti")
         .groupBy(inner)
-        .agg(F.min(size)["ring_index"].alias("outline"))
-        .toDF(*RING_KEY, "outline")
+        .agg(F.min(F.struct("surface", "outer_index"))["outer_index"].alias("outline"))
     )
 
 
-def multipolygons(areas: RingIndex) -> DataFrame:
+def _coordinate_pairs(ring_index: Column, anticlockwise: bool) -> Column:
+    ring = F.col("rings")[ring_index]
+    wound = F.when((signed_area(ring) > 0) == anticlockwise, ring).otherwise(F.reverse(ring))
+    return F.transform(wound, lambda point: F.array(point["lon"], point["lat"]))
+
+
+def multipolygons(raw_boundaries: DataFrame) -> DataFrame:
     """GeoJSON ``coordinates`` for each ``lsoa_code``, from its polygon with the lowest ``fid``.
 
     Outlines run anticlockwise and holes clockwise, as RFC 7946 asks.
     """
-    index = coded(areas)
-    ring, is_hole = F.col("ring"), F.col("outline").isNotNull()
-    wound = F.when((signed_area(ring) > 0) == is_hole, F.reverse(ring)).otherwise(ring)
-    pairs = F.transform(wound, lambda point: F.array(point["lon"], point["lat"]))
-    parts = F.array_sort(
-        F.collect_list(
-            F.struct(
-                is_hole.alias("is_hole"),
-                "ring_index",
-                F.coalesce("outline", "ring_index").alias("polygon"),
-                pairs.alias("pairs"),
-            )
+    coded = polygon_rings(raw_boundaries).where(F.col("lsoa_code").isNotNull())
+    polygons = materialize(first_per_key(coded, ["lsoa_code"], "fid"))
+    in_order = F.sort_array(F.collect_list(F.struct("inner_index", "outline")))
+    area_holes = _outlines_of_holes(polygons).groupBy("lsoa_code").agg(in_order.alias("holes"))
+    holes = F.coalesce("holes", F.array())
+
+    def polygon(outline: Column) -> Column:
+        own_holes = F.filter(holes, lambda hole: hole["outline"] == outline)["inner_index"]
+        return F.concat(
+            F.array(_coordinate_pairs(outline, anticlockwise=True)),
+            F.transform(own_holes, lambda hole: _coordinate_pairs(hole, anticlockwise=False)),
         )
-    )
-    rings = F.col("rings")
-    coordinates = F.transform(
-        F.array_distinct(rings["polygon"]),
-        lambda polygon: F.filter(rings, lambda part: part["polygon"] == polygon)["pairs"],
-    )
-    chosen = index.rings.groupBy("lsoa_code").agg(F.min_by("shape_id", "fid").alias("shape_id"))
-    return (
-        index.rings.join(chosen, "shape_id", "left_semi")
-        .join(_outlines_of_holes(index), RING_KEY, "left")
-        .groupBy("shape_id", "lsoa_code")
-        .agg(parts.alias("rings"))
-        .select("lsoa_code", coordinates.alias("coordinates"))
+
+    outlines = F.array_except(F.sequence(F.lit(0), F.size("rings") - 1), holes["inner_index"])
+    return polygons.join(area_holes, "lsoa_code", "left").select(
+        "lsoa_code", F.transform(outlines, polygon).alias("coordinates")
     )
 
 
-def write_features(areas: RingIndex, figures: DataFrame, target: str) -> None:
+def write_features(shapes: DataFrame, figures: DataFrame, target: str) -> None:
     """Replace a folder of files with one GeoJSON Feature per line and area."""
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.struct(*PROPERTIES).alias("properties"),
         F.struct(F.lit("MultiPolygon").alias("type"), "coordinates").alias("geometry"),
     )
-    features = multipolygons(areas).join(figures, "lsoa_code")
+    features = shapes.join(figures, "lsoa_code")
     lines = features.select(F.to_json(feature, {"ignoreNullFields": "false"}))
     lines.write.mode("overwrite").text(target)
 

@@ -11,11 +11,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatmart.functions.geometry import POSITION
 from beatmart.functions.periods import interval, month_label, month_start, period_number
 from beatmart.functions.rates import total
 from beatmart.operators.columns import with_values
 from beatmart.operators.proximity import AXES, Nearness, in_space, is_plausible_position
-from beatmart.operators.spatial_join import POSITION
 from beatmart.plans.staging import unpack_location
 from beatmart.storage.scratch import materialize
 

@@ -8,8 +8,8 @@ from beatmart.functions.rates import ratio
 from beatmart.operators.components import with_component
 from beatmart.operators.joins import with_group_totals
 from beatmart.operators.ranking import top_fraction
-from beatmart.operators.ring_index import RingIndex
 from beatmart.operators.smoothing import both_ways, smooth
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.placement import coded
 from beatmart.storage.scratch import materialize, materialize_with
 
@@ -17,7 +17,7 @@ PAIR = ("lsoa_code", "neighbour_code")
 _SIGNIFICANT_Z = 1.96
 
 
-def area_adjacency(areas: RingIndex) -> DataFrame:
+def area_adjacency(areas: ShapeIndex) -> DataFrame:
     """Each pair of areas that share a segment of border, with their segments and length in metres.
 
     Neighbours share their border's vertices, so grouping equal segments finds them all without any

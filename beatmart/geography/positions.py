@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatmart.functions.geometry import POSITION
 from beatmart.operators.columns import with_values
 from beatmart.operators.density import density_clusters
 from beatmart.operators.joins import shuffled
 from beatmart.operators.proximity import is_plausible_position
-from beatmart.operators.ring_index import RingIndex
-from beatmart.operators.spatial_join import POSITION, distances_within, distinct_positions, locate
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.placement import coded
 from beatmart.plans.staging import is_arrest, unpack_location
 from beatmart.storage.scratch import materialize
@@ -53,7 +53,7 @@ def heatmap_tiles(searches: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFram
 
 
 def nearest_area_for_unmatched(
-    positions: DataFrame, areas: RingIndex, reach_m: float = 500
+    positions: DataFrame, areas: ShapeIndex, reach_m: float = 500
 ) -> DataFrame:
     """The nearest area within reach of each of the materialized positions that lie in none.
 
@@ -61,11 +61,11 @@ def nearest_area_for_unmatched(
     the millimetre, the lowest code is taken.
     """
     areas = coded(areas)
-    matched = locate(distinct_positions(positions), areas, [])
+    matched = areas.locate(positions.select(POSITION), [])
     unmatched = materialize(positions.join(shuffled(matched), POSITION, "left_anti"))
     distance, least = F.col("distance_m"), F.col("least")
     nearest = (
-        distances_within(unmatched, areas, ["lsoa_code"], reach_m + _SAME_DISTANCE_M)
+        areas.near(unmatched, ["lsoa_code"], reach_m + _SAME_DISTANCE_M)
         .withColumn("least", F.min(distance).over(Window.partitionBy(POSITION)))
         .where((least <= reach_m) & (distance <= least + _SAME_DISTANCE_M))
         .groupBy(POSITION)

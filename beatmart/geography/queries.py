@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatmart.geography import geojson, near_repeats, neighbours, positions, shapes, zones
 from beatmart.plans.models import Models
+from beatmart.plans.staging import type_searches
 from beatmart.reports.areas import area_figures, area_rates, area_searches
 from beatmart.session import run_together
 from beatmart.sources.boundary_pages import BoundaryRelease
@@ -31,8 +32,10 @@ def boundary_release_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_area_geojson(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the areas with their search rates as GeoJSON, and describe the Features written."""
     models, target = Models.from_folder(spark, data_dir), target or scratch_folder(spark, "geojson")
-    figures = area_figures(models)
-    geojson.write_features(models.areas, figures, target)
+    shapes, figures = run_together(
+        spark, lambda: geojson.multipolygons(models.raw["lsoa_raw"]), lambda: area_figures(models)
+    )
+    geojson.write_features(shapes, figures, target)
     return geojson.describe_features(spark, target)
 
 
@@ -92,4 +95,5 @@ def search_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_repeat_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a search follows another within 200 m and a week, by force and month."""
-    return near_repeats.near_repeat_searches(Models.from_folder(spark, data_dir).each_search)
+    searches = type_searches(DataFolder(spark, data_dir).spread_searches())
+    return near_repeats.near_repeat_searches(searches)

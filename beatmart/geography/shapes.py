@@ -8,19 +8,12 @@ from beatmart.functions.geometry import METRES_PER_DEGREE, edges_of, rings_of, s
 from beatmart.functions.wkt import ring_to_wkt
 from beatmart.operators.overlay import overlay_shares
 from beatmart.operators.simplify import simplify_rings
-from beatmart.plans.placement import distinct_boundaries
-from beatmart.sources.boundary_pages import BoundaryRelease, feature_attributes, feature_geometry
+from beatmart.plans.placement import polygon_rings
+from beatmart.sources.boundary_pages import BoundaryRelease, attribute_map, feature_geometry
 
 _KM_PER_DEGREE = METRES_PER_DEGREE / 1000
 
 
-def polygon_rings(raw: DataFrame, *keys: str) -> DataFrame:
-    """The distinct readable polygons, with ``lsoa_code``, the raw ``keys`` and their ``rings``."""
-    shapes = distinct_boundaries(raw.select(*keys, "lsoa21cd", "geometry_wkt"))
-    rings = let(F.col("lsoa_polygon"), rings_of).alias("rings")
-    return shapes.select(*keys, "lsoa_code", once(rings)).where(F.array_size("rings") > 0)
-
-
 def area_geometry_measures(raw: DataFrame) -> DataFrame:
     """Each feature's area, perimeter and centroid, in a plane that is true at its middle latitude.
 
@@ -28,7 +21,7 @@ def area_geometry_measures(raw: DataFrame) -> DataFrame:
     """
     lats = F.flatten("rings")["lat"]
     edges = (
-        polygon_rings(raw, "fid")
+        polygon_rings(raw)
         .select(
             "fid",
             "lsoa_code",
@@ -58,7 +51,7 @@ def area_geometry_measures(raw: DataFrame) -> DataFrame:
 
 def simplify_boundaries(raw: DataFrame, tolerance: float = 0.0002) -> DataFrame:
     """Each feature's rings thinned out to a tolerance in degrees, with no gaps between neighbours."""
-    rings = polygon_rings(raw, "fid").select("fid", F.posexplode("rings").alias("ring_index", "ring"))
+    rings = polygon_rings(raw).select("fid", F.posexplode("rings").alias("ring_index", "ring"))
     vertices = F.size("ring").cast("long")
     return simplify_rings(rings.withColumn("vertices_before", vertices), tolerance).select(
         "fid",
@@ -71,12 +64,12 @@ def simplify_boundaries(raw: DataFrame, tolerance: float = 0.0002) -> DataFrame:
 
 def boundary_release_overlay(raw: DataFrame, release: BoundaryRelease) -> DataFrame:
     """The share of each current area that falls in each area of a new release."""
-    feature, has_code = F.col("feature"), F.col("code").isNotNull()
-    current = polygon_rings(raw).withColumnRenamed("lsoa_code", "code")
+    has_code = F.col("code").isNotNull()
+    current = polygon_rings(raw).select(F.col("lsoa_code").alias("code"), "rings")
     new = release.features.select(
         once(
-            feature_attributes(feature)["LSOA21CD"].alias("code"),
-            let(feature_geometry(feature), rings_of).alias("rings"),
+            attribute_map(F.col("attributes"))["LSOA21CD"].alias("code"),
+            let(feature_geometry(F.col("geometry")), rings_of).alias("rings"),
         )
     )
     shares = overlay_shares(current.where(has_code), new.where(has_code))

@@ -6,23 +6,20 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions.geometry import great_circle_m
-from beatmart.functions.rates import ratio, total
+from beatmart.functions.geometry import POSITION, great_circle_m
+from beatmart.functions.rates import ratio
 from beatmart.geography.neighbours import PAIR, area_adjacency
 from beatmart.operators.components import connected_components, relabel, with_component
-from beatmart.operators.joins import with_group_totals
+from beatmart.operators.joins import join_aggregates, with_group_totals
 from beatmart.operators.proximity import as_other
 from beatmart.operators.smoothing import both_ways
-from beatmart.plans.dimensions import BANDS
 from beatmart.plans.models import Models
 from beatmart.plans.placement import coded
 from beatmart.reports.areas import lowest_deciles
-from beatmart.reports.ethnicity import banded_residents
+from beatmart.reports.ethnicity import BAND_RESIDENTS, residents_by_band
 from beatmart.session import run_together
 from beatmart.storage.scratch import materialize, materialize_as_table
 
-_RESIDENTS = [f"{band.lower()}_residents" for band in BANDS]
-
 
 def lookup_change_groups(lookup: DataFrame) -> DataFrame:
     """Group old and new areas into the smallest zones that both censuses can describe.
@@ -49,26 +46,23 @@ def lookup_change_groups(lookup: DataFrame) -> DataFrame:
 
 
 def _area_traits(models: Models) -> DataFrame:
-    """Each area's residents per band, decile and middle."""
-    in_band = (total(F.when(F.col("broad_sde") == band, F.col("population"))) for band in BANDS)
-    residents = banded_residents(models).groupBy("lsoa_code")
-    middles = coded(models.areas).rings.groupBy("lsoa_code")
-    middle = (((F.min(f"min_{a}") + F.max(f"max_{a}")) / 2).alias(a) for a in ("lon", "lat"))
-    return (
-        models.area_codes()
-        .join(residents.agg(*(n.alias(name) for n, name in zip(in_band, _RESIDENTS))), "lsoa_code", "left")
-        .join(lowest_deciles(models.stg_imd()), "lsoa_code", "left")
-        .join(middles.agg(*middle), "lsoa_code", "left")
-        .fillna(0, _RESIDENTS)
-    )
+    """Each area's residents per band, its decile, and its middle as ``lon`` and ``lat``."""
+    middle = [((F.min(f"min_{axis}") + F.max(f"max_{axis}")) / 2).alias(axis) for axis in POSITION]
+    return join_aggregates(
+        "lsoa_code",
+        models.area_codes(),
+        residents_by_band(models),
+        lowest_deciles(models.stg_imd()),
+        coded(models.areas).shapes.groupBy("lsoa_code").agg(*middle),
+    ).fillna(0, BAND_RESIDENTS)
 
 
 def _zone_traits() -> list[Column]:
-    sums = [F.sum(name) for name in _RESIDENTS]
+    sums = [F.sum(name) for name in BAND_RESIDENTS]
     return [
         F.count("*").alias("zone_areas"),
         reduce(add, sums).alias("population"),
-        *(value.alias(name) for value, name in zip(sums, _RESIDENTS)),
+        *(value.alias(name) for value, name in zip(sums, BAND_RESIDENTS)),
         F.avg("imd_decile").alias("mean_decile"),
     ]
 
@@ -79,7 +73,7 @@ def _merge_cost() -> Column:
     def share_gap(name: str) -> Column:
         return F.abs(ratio(name, "population") - ratio(f"other_{name}", "other_population"))
 
-    mix_gap = F.coalesce(reduce(add, map(share_gap, _RESIDENTS)) / 2, F.lit(0.0))
+    mix_gap = F.coalesce(reduce(add, map(share_gap, BAND_RESIDENTS)) / 2, F.lit(0.0))
     decile_gap = F.coalesce(F.abs(F.col("mean_decile") - F.col("other_mean_decile")) / 9, F.lit(0.0))
     sprawl = (great_circle_m(F.col("middle"), F.col("other_middle")) + 1) / (F.col("border_m") + 1)
     size = F.col("population") + F.col("other_population") + 1
@@ -102,7 +96,7 @@ def reporting_zones(
         lambda: materialize_as_table(_area_traits(models).withColumn("zone", F.col("lsoa_code"))),
         lambda: materialize_as_table(both_ways(adjacency, *PAIR).toDF("zone", "other_zone", "border_m")),
     )
-    meets_minimum = F.least(*_RESIDENTS) >= min_residents
+    meets_minimum = F.least(*BAND_RESIDENTS) >= min_residents
     middle = F.struct(F.avg("lon").alias("lon"), F.avg("lat").alias("lat")).alias("middle")
     while True:
         zones = areas.groupBy("zone").agg(*_zone_traits(), middle)

@@ -1,24 +1,22 @@
 """Models that compare each area with areas like it."""
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.rates import total
-from beatmart.operators.joins import with_group_totals
-from beatmart.operators.kmeans import kmeans, standardised
-from beatmart.operators.regression import Regression, Term, linear_predictor
-from beatmart.plans.dimensions import BANDS
+from beatmart.operators.joins import join_aggregates
+from beatmart.operators.kmeans import with_clusters
+from beatmart.operators.regression import poisson_expectation
 from beatmart.plans.models import Models
 from beatmart.reports.areas import area_figures, counted_residents
-from beatmart.reports.ethnicity import banded_residents
+from beatmart.reports.ethnicity import BAND_RESIDENTS, residents_by_band
 from beatmart.storage.scratch import materialize
 
 
-def _comparable_areas(models: Models) -> DataFrame:
-    return area_figures(models).dropna(subset=["rate", "imd_decile"])
+def _comparable_areas(models: Models, traits: DataFrame) -> DataFrame:
+    """The figures and further traits of the areas that have a search rate and a decile."""
+    areas = area_figures(models).dropna(subset=["rate", "imd_decile"])
+    return join_aggregates("lsoa_code", areas, traits)
 
 
 def area_volume_model(models: Models) -> DataFrame:
@@ -28,10 +26,9 @@ def area_volume_model(models: Models) -> DataFrame:
     maximum, as when nobody is searched, nothing is expected and the result has nulls.
     """
     young = total(F.when(F.col("age_band") == "18-24", F.col("residents"))).alias("young")
+    young_adults = counted_residents(models).groupBy("lsoa_code").agg(young)
     areas = materialize(
-        _comparable_areas(models)
-        .join(counted_residents(models).groupBy("lsoa_code").agg(young), "lsoa_code")
-        .select(
+        _comparable_areas(models, young_adults).select(
             "lsoa_code",
             F.col("searches").alias("events"),
             F.col("population").alias("size"),
@@ -39,13 +36,7 @@ def area_volume_model(models: Models) -> DataFrame:
             (F.col("young") / F.col("population")).alias("young_share"),
         )
     )
-    values = [F.lit(1.0), *standardised(areas, ["imd_decile", "young_share"]).values()]
-    terms = [Term(F.lit(index), value) for index, value in enumerate(values)]
-    expected = F.lit(None).cast("double")
-    if overall_rate := areas.agg(F.sum("events") / F.sum("size")).first()[0]:
-        start = np.array([math.log(overall_rate), 0.0, 0.0])
-        if fit := Regression(areas, terms, "poisson").minimise(start):
-            expected = F.col("size") * F.exp(linear_predictor(terms, fit.coefficients))
+    expected = poisson_expectation(areas, ["imd_decile", "young_share"])
     return areas.select(
         "lsoa_code",
         F.col("events").alias("searches"),
@@ -57,20 +48,16 @@ def area_volume_model(models: Models) -> DataFrame:
 
 def area_typology(models: Models, kinds: int = 6) -> DataFrame:
     """Group areas into kinds that are alike in ethnic mix, deprivation and search rate."""
-    in_bands = [
-        total(F.when(F.col("broad_sde") == band, F.col("population"))).alias(band) for band in BANDS
-    ]
     features = {
         "deprivation": F.col("imd_decile").cast("double"),
         "log_rate": F.log1p("rate"),
-        **{band: F.col(band) / F.col("population") for band in BANDS},
+        **{name: F.col(name) / F.col("population") for name in BAND_RESIDENTS},
     }
-    areas = materialize(
-        _comparable_areas(models)
-        .join(banded_residents(models).groupBy("lsoa_code").agg(*in_bands), "lsoa_code")
-        .select("lsoa_code", "rate", "imd_decile", *(v.alias(name) for name, v in features.items()))
+    areas = materialize(_comparable_areas(models, residents_by_band(models)).withColumns(features))
+    return with_clusters(areas, list(features), kinds).select(
+        "lsoa_code",
+        "rate",
+        "imd_decile",
+        F.col("cluster").alias("area_kind"),
+        F.col("cluster_size").alias("kind_areas"),
     )
-    scaled = areas.withColumns(standardised(areas, list(features)))
-    kind = kmeans(scaled, list(features), kinds).alias("area_kind")
-    classified = scaled.select("lsoa_code", "rate", "imd_decile", kind)
-    return with_group_totals(classified, ["area_kind"], F.count("*").alias("kind_areas"))

@@ -1,146 +1,118 @@
 """Logistic models of what a search leads to.
 
-All inputs are labels, so the searches are first counted per combination of labels, and the models
-are fitted to those counts.
+All inputs are labels, so the searches are first counted per *cell*, a combination of labels, and
+the models are fitted to those counts.
 """
 
-import json
 import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from types import MappingProxyType
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
 from beatmart.functions.periods import wall_clock
+from beatmart.functions.rates import clamp, total
 from beatmart.operators.columns import literal_frame, with_values
-from beatmart.operators.regression import MAX_TERMS, Fit, Regression, Term, linear_predictor
+from beatmart.operators.regression import LogisticModel, fit_logistic, fit_logistic_precisely
+from beatmart.plans.facts import person_searches
 from beatmart.plans.staging import is_arrest
-from beatmart.storage.scratch import materialize
+from beatmart.storage.scratch import materialize_with
 
 ARREST_FACTORS = ("ode", "force_name", "search_object", "age_range")
+ARREST_BASELINES = MappingProxyType({"ode": "White"})
 FIND_FACTORS = ("force_name", "search_object", "legislation", "search_type", "hour_of_day")
+# Expects a label to change the odds of a find by about a third, which keeps rare labels modest.
+_FIND_RIDGE = 10.0
+_LEAST_CHANCE = 1e-9
 
 
-def _levels(cells: DataFrame, factors: Sequence[str]) -> list[Row]:
-    """Each ``factor`` and ``level`` with its ``size`` and ``events``, the most frequent first."""
-    pairs = (
-        F.struct(F.lit(name).alias("factor"), F.col(name).cast("string").alias("level"))
-        for name in factors
-    )
-    levels = (
-        cells.select(F.inline(F.array(*pairs)), "size", "events")
-        .groupBy("factor", "level")
-        .agg(F.sum("size").alias("size"), F.sum("events").alias("events"))
-        .orderBy(F.desc("size"), "factor", F.asc_nulls_last("level"))
-        .take(MAX_TERMS)
-    )
-    if len(levels) == MAX_TERMS:
-        raise ValueError(f"The factors {factors} have too many levels for one model")
-    return levels
+def _term(factor: str, level: Column) -> Column:
+    """The name of a level's coefficient. A null level has the factor's bare name."""
+    return F.concat_ws("=", F.lit(factor), level)
 
 
-def _terms(levels: Sequence[Row], factors: Sequence[str]) -> list[Term]:
-    """An intercept as coefficient 0, and coefficient n for the nth of the levels."""
-    terms = [Term(F.lit(0), F.lit(1.0))]
-    for factor in factors:
-        own = {row.level: number for number, row in enumerate(levels, 1) if row.factor == factor}
-        for_null = own.pop(None, None)
-        numbers = F.from_json(F.lit(json.dumps(own)), "map<string, int>")
-        value = F.col(factor).cast("string")
-        terms.append(Term(F.when(value.isNull(), for_null).otherwise(numbers[value]), F.lit(1.0)))
-    return terms
+def _terms(factors: Sequence[str]) -> Column:
+    return F.array(*(_term(factor, F.col(factor)) for factor in factors))
 
 
-def _starting_point(levels: Sequence[Row], coefficients: int) -> np.ndarray:
-    """All effects at zero, and the intercept at the overall odds."""
-    own = [row for row in levels if row.factor == levels[0].factor]
-    events, size = sum(row.events for row in own), sum(row.size for row in own)
-    start = np.zeros(coefficients)
-    start[0] = math.log((events + 1) / (size - events + 1))
-    return start
+def _levels(cells: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Each ``factor`` and ``level`` with its ``term``, its ``size`` and its ``events``."""
+    described = (
+        F.struct(F.lit(name), F.col(name), _term(name, F.col(name))).cast(
+            "struct<factor: string, level: string, term: string>"
+        )
+        for name in factors
+    )
+    return (
+        cells.select(F.inline(F.array(*described)), "size", "events")
+        .groupBy("factor", "level", "term")
+        .agg(F.sum("size").alias("size"), F.sum("events").alias("events"))
+    )
 
 
-def _has_both_outcomes(levels: Sequence[Row]) -> bool:
-    return 0 < sum(row.events for row in levels) < sum(row.size for row in levels)
+def _baseline_terms(levels: DataFrame, chosen: Mapping[str, str]) -> Column:
+    """The term of each factor's baseline: the chosen level, or else the most frequent one."""
+    order = F.struct(-F.col("size"), F.isnull("level"), "level")
+    most_frequent = levels.groupBy("factor").agg(F.min_by("level", order)).collect()
+    baselines = {factor: level for factor, level in most_frequent} | chosen
+    return F.array(*(_term(factor, F.lit(level)) for factor, level in baselines.items()))
 
 
 def adjusted_arrest_odds(
-    searches: DataFrame, baselines: Mapping[str, str] = MappingProxyType({"ode": "White"})
+    searches: DataFrame, baselines: Mapping[str, str] = ARREST_BASELINES
 ) -> DataFrame:
     """Each label's odds of arrest against its factor's baseline, with the other factors held equal.
 
     A factor that ``baselines`` does not name has its most frequent label as the baseline. A unit
-    ridge penalty keeps the odds of rare labels finite.
+    ridge penalty keeps the odds of rare labels finite. If all searches end alike, there are none.
     """
-    cells = materialize(
-        searches.where(F.col("involved_person") & F.col("ode").isNotNull())
+    cells, found = materialize_with(
+        person_searches(searches)
         .where(is_filled(F.col("outcome")))
         .groupBy(*ARREST_FACTORS)
-        .agg(F.count("*").alias("size"), F.count_if(is_arrest()).alias("events"))
+        .agg(F.count("*").alias("size"), F.count_if(is_arrest()).alias("events")),
+        trials=total("size"),
+        arrests=total("events"),
     )
-    levels = _levels(cells, ARREST_FACTORS)
-    baselines = {row.factor: row.level for row in reversed(levels)} | baselines
-    fitted = [row for row in levels if row.level != baselines[row.factor]]
-
-    odds = dict.fromkeys(levels)
-    if _has_both_outcomes(levels):
-        model = Regression(cells, _terms(fitted, ARREST_FACTORS), "binomial")
-        penalties = np.append(0.0, np.ones(len(fitted)))
-        fit = model.minimise(_starting_point(levels, len(penalties)), penalties)
-        odds = dict.fromkeys(levels, 1.0) | dict(zip(fitted, np.exp(fit.coefficients[1:]).tolist()))
-    return literal_frame(
-        searches.sparkSession,
-        [(*row, odds[row]) for row in levels],
-        "factor string, factor_level string, searches long, arrests long, odds_ratio double",
+    levels, odds_ratio = _levels(cells, ARREST_FACTORS), F.lit(None).cast("double")
+    if 0 < found["arrests"] < found["trials"]:
+        terms = F.array_except(_terms(ARREST_FACTORS), _baseline_terms(levels, baselines))
+        model = fit_logistic_precisely(cells.withColumn("terms", terms), found["trials"])
+        levels = levels.join(model.effect_table(searches.sparkSession), "term", "left")
+        odds_ratio = F.coalesce(F.exp("effect"), F.lit(1.0))
+    return levels.select(
+        "factor",
+        F.col("level").alias("factor_level"),
+        F.col("size").alias("searches"),
+        F.col("events").alias("arrests"),
+        odds_ratio.alias("odds_ratio"),
     )
 
 
-def _penalties_by_evidence(fit: Fit, penalties: np.ndarray, factor_of: np.ndarray) -> np.ndarray:
-    """Re-estimate each factor's ridge penalty by MacKay's evidence rule, from one fit's curvature.
-
-    A factor whose levels differ no more than chance would have it is shrunk away.
-    """
-    pull = fit.hessian @ fit.coefficients - fit.gradient
-    penalties = penalties.copy()
-    for _ in range(30):
-        covariance = np.linalg.inv(fit.hessian + np.diag(penalties))
-        effects = covariance @ pull
-        determined = 1 - penalties * covariance.diagonal()
-        for factor in set(factor_of[1:]):
-            own = factor_of == factor
-            penalties[own] = (determined[own].sum() + 1e-2) / (effects[own] @ effects[own] + 1e-6)
-    return penalties
-
-
 def find_rate_model(searches: DataFrame, train_until: datetime = datetime(2025, 7, 1)) -> DataFrame:
     """The chance that a later search finds its object, learned from the earlier searches alone."""
-    found = "outcome_linked_to_object"
-    is_training = (F.col("search_date") < wall_clock(train_until)).alias("is_training")
-    cells = materialize(
-        with_values(searches, ["search_date", found], *FIND_FACTORS[:-1])
+    is_find, is_training = "outcome_linked_to_object", F.col("is_training")
+    cells, training = materialize_with(
+        with_values(searches, ["search_date", is_find], *FIND_FACTORS[:-1])
         .withColumn("hour_of_day", F.hour("search_date"))
+        .withColumn("is_training", F.col("search_date") < wall_clock(train_until))
         .groupBy(is_training, *FIND_FACTORS)
-        .agg(F.count("*").alias("size"), F.count_if(found).alias("events"))
+        .agg(F.count("*").alias("size"), F.count_if(is_find).alias("events")),
+        trials=total(F.when(is_training, F.col("size"))),
+        finds=total(F.when(is_training, F.col("events"))),
     )
-    training = cells.where("is_training")
-    levels = _levels(training, FIND_FACTORS)
-    terms = _terms(levels, FIND_FACTORS)
-    coefficients = _starting_point(levels, 1 + len(levels))
-    if _has_both_outcomes(levels):
-        model = Regression(training, terms, "binomial")
-        penalties = np.append(0.0, np.ones(len(levels)))
-        fit = model.minimise(coefficients, penalties)
-        factor_of = np.array(["intercept", *(row.factor for row in levels)])
-        coefficients = model.minimise(fit, _penalties_by_evidence(fit, penalties, factor_of)).coefficients
-
-    chance = 1 / (1 + F.exp(-linear_predictor(terms, coefficients)))
-    return cells.where(~F.col("is_training")).select(
+    cells = cells.withColumn("terms", _terms(FIND_FACTORS))
+    finds, trials = training["finds"], training["trials"]
+    if 0 < finds < trials:
+        model = fit_logistic(cells.where(is_training), trials, _FIND_RIDGE)
+    else:
+        model = LogisticModel(math.log((finds + 1) / (trials - finds + 1)), effects={})
+    return model.with_probability(cells.where(~is_training)).select(
         *FIND_FACTORS,
         F.col("size").alias("searches"),
         F.col("events").alias("finds"),
-        F.least(F.greatest(chance, F.lit(1e-9)), F.lit(1 - 1e-9)).alias("probability"),
+        clamp(F.col("probability"), _LEAST_CHANCE, 1 - _LEAST_CHANCE).alias("probability"),
     )

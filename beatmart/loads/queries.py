@@ -14,7 +14,6 @@ from beatmart.functions.wkt import from_wkt
 from beatmart.loads import boundaries, replays, searches, sheets
 from beatmart.loads.refresh import Site, refresh
 from beatmart.operators.columns import column_or_null
-from beatmart.operators.partitioning import spread
 from beatmart.plans.staging import stage_imd
 from beatmart.quality.completeness import column_fill
 from beatmart.session import run_together
@@ -33,11 +32,8 @@ from beatmart.storage.tables import SwappedTable
 def _scratch_site(folder: DataFolder) -> Site:
     """A new site that starts with the folder's searches and load log."""
     site = Site(folder.spark, scratch_folder(folder.spark, "site"))
-    run_together(
-        folder.spark,
-        lambda: site.searches.append(folder["searches_raw"]),
-        lambda: site.log.append(folder["load_log"]),
-    )
+    site.searches.start_from(folder.path_of("searches_raw"), folder["searches_raw"].schema)
+    site.log.append(folder["load_log"])
     return site
 
 
@@ -94,14 +90,10 @@ def load_summary(
 def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all answers to the raw searches; tell which columns are new and how full each is."""
     folder = DataFolder(spark, data_dir)
-    # Nothing is replaced here, so months are fine enough as folders.
-    table = RawTable(spark, scratch_folder(spark, "searches"), ["batch_month"])
-    _, answers = run_together(
-        spark,
-        lambda: table.append(folder["searches_raw"].drop("loaded_at")),
-        lambda: Answers(SearchResponses.recorded_in(folder)),
-    )
-    added = table.append(answers.all_rows())
+    table = RawTable(spark, scratch_folder(spark, "searches"))
+    text_columns = folder["searches_raw"].drop("loaded_at").schema
+    table.start_from(folder.path_of("searches_raw"), text_columns)
+    added = table.append(Answers(SearchResponses.recorded_in(folder)).all_rows())
     is_new = F.col("column_name").isin(added).alias("added")
     return column_fill(table.read()).select("column_name", is_new, "filled_rows", "null_rows")
 
@@ -110,7 +102,7 @@ def upsert_revised_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge republished months into the raw searches; tell each unit's rows before and after."""
     folder = DataFolder(spark, data_dir)
     table = searches.search_table(spark, scratch_folder(spark, "searches"))
-    table.append(folder["searches_raw"])
+    table.start_from(folder.path_of("searches_raw"), folder["searches_raw"].schema)
     return searches.upsert_revised_batches(SearchResponses.recorded_in(folder), table)
 
 
@@ -122,9 +114,9 @@ def remove_replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_searches_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the raw searches as CSV, and read the files back."""
-    raw = DataFolder(spark, data_dir)["searches_raw"].drop("loaded_at")
+    raw = DataFolder(spark, data_dir).spread_searches().drop("loaded_at")
     target = target or scratch_folder(spark, "export")
-    write_csv(spread(raw, "datetime"), target)
+    write_csv(raw, target)
     return read_csv(spark, target, raw.schema)
 
 
@@ -136,7 +128,7 @@ def plan_boundary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name and storage type that each feature attribute gets."""
     release = BoundaryRelease(DataFolder(spark, data_dir)["boundary_pages"])
-    return boundary_pages.attribute_types(release.features).drop("fits_64_bits")
+    return release.attribute_types().drop("fits_64_bits")
 
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +156,7 @@ def merge_boundary_release(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: BoundaryRelease(folder["boundary_pages"]),
     )
     actions = boundaries.merge_boundary_release(release, areas)
-    stored = spread(areas.read(), "lsoa21cd").select(
+    stored = areas.read().select(
         F.col("lsoa21cd").alias("lsoa_code"),
         "fid",
         F.col("lsoa21nm").alias("lsoa_name"),

@@ -1,7 +1,7 @@
 """Matching points and boxes with boxes, as equi-joins on a grid of several levels.
 
-One cell size cannot suit both a city block and a moor. Each box is therefore filed at the level
-whose cells are about its own size, where it covers at most four by four of them, and the other
+One cell size cannot suit both a city block and a moor. Each box is therefore filed at the finest
+level whose cells are as large as the box, where it reaches at most four of them, and the other
 side of a join looks into every level that is in use.
 """
 
@@ -13,30 +13,24 @@ from pyspark.sql import functions as F
 from beatmart.functions.geometry import BOX
 from beatmart.operators.joins import shuffled
 
-_GROWTH = 8
-_CELLS_ACROSS = 3
-_FINEST_LEVEL = -4
+MAX_CELLS_PER_BOX = 4
+_GROWTH = 4.0
+_FINEST_LEVEL = -8
 _CELL = ["_column", "_row", "level"]
 
 
 def box_level() -> Column:
-    """The grid level for a row's ``BOX`` columns. Cells at level n are 8^n degrees wide."""
+    """The grid level for a row's ``BOX`` columns. Cells at level n are 4^n degrees wide."""
     extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-    level = F.ceil(F.log(float(_GROWTH), extent / _CELLS_ACROSS))
-    return F.greatest(level, F.lit(_FINEST_LEVEL))
-
-
-def levels_in_use(boxes: DataFrame) -> list[int]:
-    """The distinct values of ``level``. They are logarithms, so there are only a few."""
-    return sorted(boxes.agg(F.collect_set("level")).first()[0])
+    return F.greatest(F.ceil(F.log(_GROWTH, extent)), F.lit(_FINEST_LEVEL))
 
 
 def _cell_of(degrees: Column) -> Column:
-    return F.floor(degrees / F.pow(F.lit(float(_GROWTH)), "level"))
+    return F.floor(degrees / F.pow(F.lit(_GROWTH), "level"))
 
 
 def _each_level(levels: Sequence[int]) -> Column:
-    return F.explode(F.lit(list(levels)).cast("array<long>"))
+    return F.explode(F.lit(sorted(levels)).cast("array<long>"))
 
 
 def _in_cells(boxes: DataFrame) -> DataFrame:
@@ -65,11 +59,13 @@ def points_in_boxes(
     )
 
 
-def overlapping_boxes(boxes: DataFrame, others: DataFrame, levels: Sequence[int]) -> DataFrame:
+def overlapping_boxes(
+    boxes: DataFrame, others: DataFrame, levels: Sequence[int], same: Sequence[str] = ()
+) -> DataFrame:
     """Pair each box once with every other box with which it has surface in common.
 
-    The columns of ``others`` get the prefix ``other_``. Two boxes meet at the level of the larger,
-    so small boxes are never compared with each other in a large cell.
+    The columns of ``others`` get the prefix ``other_``, except those that must be the ``same``.
+    Two boxes meet at the level of the larger, so small ones are never compared in a large cell.
     """
 
     def from_own_level_up(frame: DataFrame) -> DataFrame:
@@ -82,11 +78,11 @@ def overlapping_boxes(boxes: DataFrame, others: DataFrame, levels: Sequence[int]
     partners = F.when(at_home, F.lit([True, False])).otherwise(F.lit([True]))
     right = from_own_level_up(others).withColumn("_hosts", F.explode(partners)).drop("_own")
     right = right.withColumnsRenamed(
-        {name: f"other_{name}" for name in others.columns if name != "level"}
+        {name: f"other_{name}" for name in others.columns if name not in ("level", *same)}
     )
 
     west, east = F.greatest("min_lon", "other_min_lon"), F.least("max_lon", "other_max_lon")
     south, north = F.greatest("min_lat", "other_min_lat"), F.least("max_lat", "other_max_lat")
     in_corner_cell = (_cell_of(west) >= F.col("_column")) & (_cell_of(south) >= F.col("_row"))
-    pairs = left.join(shuffled(right), [*_CELL, "_hosts"])
+    pairs = left.join(shuffled(right), [*_CELL, "_hosts", *same])
     return pairs.where((west < east) & (south < north) & in_corner_cell).drop(*_CELL, "_hosts")

@@ -11,10 +11,10 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatmart.functions.geometry import POSITION
 from beatmart.operators.components import with_component
 from beatmart.operators.joins import with_group_totals
 from beatmart.operators.proximity import AXES, Nearness, as_other, in_space
-from beatmart.operators.spatial_join import POSITION
 from beatmart.storage.scratch import materialize, materialize_as_table
 
 

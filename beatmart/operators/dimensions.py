@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
+from beatmart.operators.columns import with_values
 from beatmart.operators.joins import Measured, measure
 from beatmart.operators.ranking import number_rows
 
@@ -26,9 +27,8 @@ class Dimension:
     keeps: Literal["all", "not_null", "not_blank"] = "not_null"
     descending: bool = False
 
-    def admits(self) -> Column:
-        """Whether a row's label is a member."""
-        label = F.col(self.label)
+    def admits(self, label: Column) -> Column:
+        """Whether a label is a member."""
         if self.keeps == "not_blank":
             return is_filled(label)
         return label.isNotNull() if self.keeps == "not_null" else F.lit(True)
@@ -49,15 +49,14 @@ class Dimension:
 
 def distinct_labels(events: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The ``dimension`` and ``label`` of every member that occurs in the events."""
-    offers = [
-        F.struct(
-            F.lit(dimension.name).alias("dimension"),
-            F.col(dimension.label).alias("label"),
-            dimension.admits().alias("admitted"),
-        )
-        for dimension in dimensions
+    own_labels = F.array(*(dimension.label for dimension in dimensions))
+    labels = events.select(F.posexplode(own_labels).alias("number", "label")).distinct()
+    names = [
+        F.when((F.col("number") == number) & dimension.admits(F.col("label")), dimension.name)
+        for number, dimension in enumerate(dimensions)
     ]
-    return events.select(F.inline(F.array(*offers))).where("admitted").drop("admitted").distinct()
+    named = labels.withColumn("dimension", F.coalesce(*names))
+    return with_values(named, ["dimension"], "label")
 
 
 def number_labels(labels: DataFrame, descending: Sequence[str] = ()) -> Measured:

@@ -4,35 +4,45 @@ Spark's own estimates go by compressed file sizes and ignore that ``explode`` ad
 can be far too low. Wherever that could matter, a side is measured and the join is told what to do.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from beatmart.operators.partitioning import task_count
+from beatmart.functions.names import column
+from beatmart.operators.partitioning import shuffle_partitions
 from beatmart.storage.scratch import materialize_with
 
+# Session settings and their defaults: the most bytes that a broadcast or one task's hash table may
+# hold, and the number of rows up to which a key is never split among tasks.
 BROADCAST_BYTES = ("spark.beatmart.broadcastBytes", str(64 << 20))
 HOT_KEY_ROWS = ("spark.beatmart.hotKeyRows", "100000")
 
+_WORD_BYTES = 8
 
-def fits_broadcast(spark: SparkSession, size: int | None) -> bool:
+
+def fits_in_memory(spark: SparkSession, size: float) -> bool:
     """Whether a number of bytes is within ``spark.beatmart.broadcastBytes``."""
-    return (size or 0) <= int(spark.conf.get(*BROADCAST_BYTES))
+    return size <= int(spark.conf.get(*BROADCAST_BYTES))
 
 
-def _total_bytes(frame: DataFrame) -> Column:
-    sizes = [str(16 + 8 * len(frame.columns))]
-    for field in frame.schema:
-        if isinstance(field.dataType, StringType):
-            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
-    return F.expr(f"sum({' + '.join(sizes)})")
+def _bytes_of(value: Column, data_type: DataType) -> Column | int:
+    """About the space that a value takes in one of Spark's rows."""
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(data_type, StructType):
+        fields = (_bytes_of(value[field.name], field.dataType) for field in data_type)
+        content = F.lit(sum(fields, _WORD_BYTES))
+    elif not isinstance(data_type, ArrayType):
+        return _WORD_BYTES
+    elif isinstance(element_type := data_type.elementType, NumericType):
+        content = F.array_size(value) * _WORD_BYTES
+    else:
+        content = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes_of(item, element_type))
+    return F.coalesce(content, F.lit(0)) + 2 * _WORD_BYTES
 
 
 def shuffled(frame: DataFrame) -> DataFrame:
@@ -42,11 +52,17 @@ def shuffled(frame: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Measured:
-    """A materialized frame, its number of rows, and whether it is small enough to broadcast."""
+    """A materialized frame with its number of rows, its size in bytes and other aggregates."""
 
     frame: DataFrame
     rows: int
-    is_small: bool
+    size: int
+    aggregates: Mapping[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the frame may be broadcast."""
+        return fits_in_memory(self.frame.sparkSession, self.size)
 
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The frame, or a selection from it, marked for broadcast if the whole is small."""
@@ -58,10 +74,12 @@ class Measured:
         return part.coalesce(1).sortWithinPartitions(*order) if self.is_small else part.sort(*order)
 
 
-def measure(frame: DataFrame) -> Measured:
+def measure(frame: DataFrame, **aggregates: Column) -> Measured:
     """Materialize a frame and measure it on the way."""
-    frame, found = materialize_with(frame, rows=F.count("*"), size=_total_bytes(frame))
-    return Measured(frame, found["rows"], fits_broadcast(frame.sparkSession, found["size"]))
+    row_bytes = sum((_bytes_of(column(f.name), f.dataType) for f in frame.schema), _WORD_BYTES)
+    sizes = {"rows": F.count("*"), "size": F.sum(F.lit(row_bytes))}
+    frame, found = materialize_with(frame, **sizes, **aggregates)
+    return Measured(frame, found.pop("rows"), found.pop("size") or 0, found)
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -74,46 +92,55 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on equal names, with null matching null. The result has the left side's keys."""
     theirs = {key: f"_their_{key}" for key in on}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(theirs[key])) for key in on))
-    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    conditions = [F.col(key).eqNullSafe(F.col(theirs[key])) for key in on]
+    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
 def join_aggregates(key: str, first: DataFrame, *others: DataFrame) -> DataFrame:
     """Left-join frames that were all grouped by ``key``, in the partitions they already share."""
-    return reduce(lambda joined, other: joined.join(shuffled(other), key, "left"), others, first)
+    for other in others:
+        first = first.join(shuffled(other), key, "left")
+    return first
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that was derived from their keys.
+    """Join many ``rows`` to a ``table`` that has a row or two for each of their keys.
 
     The table's column ``weight`` tells how many rows have the key; it is not returned. A small
     table is broadcast. Otherwise both sides are shuffled, and the rows of a key that would
     overload a task are dealt out to several. Null keys match each other.
     """
     spark = table.sparkSession
-    table, found = materialize_with(
-        table, size=_total_bytes(table), rows=F.sum(weight), heaviest=F.max(weight)
+    measured = measure(table, all_keys=F.sum(weight), heaviest_key=F.max(weight))
+    if measured.is_small or measured.rows == 0:
+        return join_null_safe(rows, measured.for_join().drop(weight), on)
+
+    tasks, table, keys = shuffle_partitions(spark), measured.frame, list(on)
+    rows_per_salt = max(
+        measured.aggregates["all_keys"] // (4 * tasks), int(spark.conf.get(*HOT_KEY_ROWS))
+    )
+    if measured.aggregates["heaviest_key"] > rows_per_salt:
+        rows, table = _salted(rows, table, on, salts=F.ceil(F.col(weight) / rows_per_salt))
+        keys.append("_salt")
+    # A hash join spares the many rows a sort, but each task has to hold its share of the table.
+    strategy = "shuffle_hash" if fits_in_memory(spark, measured.size / tasks) else "merge"
+    return join_null_safe(rows, table.drop(weight).hint(strategy), keys).drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], salts: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one of its key's ``salts`` as ``_salt``, and the table a row for each."""
+    table = table.withColumn("_salts", salts)
+    # Only a few keys per task can hold more than a salt's share, which bounds this broadcast.
+    hot_keys = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts").distinct())
+    # A task that is run again has the same partition id, so a retry salts its rows alike.
+    own_salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0))
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    return (
+        join_null_safe(rows, hot_keys, on, "left").withColumn("_salt", own_salt).drop("_salts"),
+        table.withColumn("_salt", each_salt).drop("_salts"),
     )
-    if fits_broadcast(spark, found["size"]):
-        return join_null_safe(rows, F.broadcast(table.drop(weight)), on)
-
-    shares = 4 * task_count(spark)
-    rows_per_salt = max(found["rows"] // shares, int(spark.conf.get(*HOT_KEY_ROWS)))
-    table = table.withColumn("_salts", F.ceil(F.col(weight) / rows_per_salt)).drop(weight)
-    salt = F.lit(0)
-    if found["heaviest"] > rows_per_salt:
-        # At most ``shares`` keys can be this heavy, which bounds the broadcast.
-        hot_keys = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts").distinct())
-        rows = join_null_safe(rows, hot_keys, on, "left")
-        # A task that is run again has the same partition id, so a retry salts its rows alike.
-        salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), salt)
-
-    # Led by a number, the sort seldom has to compare long keys that all begin alike.
-    key_hash = F.xxhash64(*on)
-    each_salt = table.withColumn("_salts", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    left = rows.withColumn("_slot", key_hash.bitwiseXOR(salt))
-    right = each_salt.withColumn("_slot", key_hash.bitwiseXOR(F.col("_salts")))
-    return join_null_safe(left, shuffled(right), ["_slot", *on]).drop("_slot", "_salts")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

@@ -1,90 +1,35 @@
-"""K-means without a random start.
-
-The k-means of ``pyspark.ml`` may leave clusters empty, and its result changes with the way that
-the rows are partitioned. Here the start is the best cut of the rows along any one feature, and an
-empty cluster is given the row that fits worst, so reruns agree and all clusters get used.
-"""
+"""Clustering rows by k-means on standardised features."""
 
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 200
-
-
-def standardised(frame: DataFrame, features: Sequence[str]) -> dict[str, Column]:
-    """Each feature of a materialized frame at mean 0 and variance 1; a constant one becomes 0."""
-    moments = frame.agg(
-        *(
-            F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
-            for name in features
-        )
-    ).first()
-    return {
-        name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(features, moments)
-    }
-
-
-def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
-    """A struct of the squared ``distance`` to the nearest centre and that ``cluster``, from 0."""
-
-    def option(cluster: int, centre: np.ndarray) -> str:
-        squares = (f"pow(`{name}` - ({value!r}D), 2)" for name, value in zip(features, centre.tolist()))
-        return f"struct({' + '.join(squares)} AS distance, {cluster} AS cluster)"
+_SEEDS = range(10)
 
-    return F.expr(f"array_min(array({', '.join(option(*each) for each in enumerate(centres))}))")
 
+def with_clusters(frame: DataFrame, features: Sequence[str], k: int) -> DataFrame:
+    """Add to a materialized frame each row's ``cluster``, from 1, and the ``cluster_size``.
 
-def _best_cut(frame: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
-    """The means of k slices of about equal size, along the feature that separates rows best."""
-    cuts = frame.approxQuantile(list(features), [part / k for part in range(1, k)], 0.001)
-    slices = (
-        sum((F.col(name) > cut).cast("int") for cut in own) for name, own in zip(features, cuts)
-    )
-    groups = (
-        frame.select(*features, F.posexplode(F.array(*slices)).alias("along", "slice"))
-        .groupBy("along", "slice")
-        .agg(F.count("*").alias("rows"), F.array(*map(F.avg, features)).alias("mean"))
-        .collect()
-    )
-    explained = np.zeros(len(features))
-    for group in groups:
-        explained[group.along] += group.rows * np.dot(group.mean, group.mean)
-    return np.array([group.mean for group in sorted(groups) if group.along == explained.argmax()])
-
-
-def kmeans(frame: DataFrame, features: Sequence[str], k: int, restless: float = 0.02) -> Column:
-    """Cluster a materialized frame, and give the expression for a row's cluster, from 1.
-
-    Lloyd's steps go on until at most the share ``restless`` of the rows is nearer to the mean of
-    another cluster than of its own.
+    There are k clusters unless fewer rows differ. Should a start end with an empty cluster, the
+    next seed is tried.
     """
     if frame.isEmpty():
-        return F.lit(1)
-    before, centres = None, _best_cut(frame, features, k)
-    for _ in range(_MAX_STEPS):
-        nearest = _nearest(features, centres)
-        moved = F.lit(True) if before is None else F.col("nearest.cluster") != before["cluster"]
-        clusters = sorted(
-            frame.withColumn("nearest", nearest)
-            .groupBy("nearest.cluster")
-            .agg(
-                F.count("*").alias("rows"),
-                F.count_if(moved).alias("moved"),
-                F.array(*map(F.avg, features)).alias("mean"),
-                F.greatest(*(F.min(name) < F.max(name) for name in features), F.lit(False)).alias("mixed"),
-            )
-            .collect()
-        )
-        centres = np.array([cluster.mean for cluster in clusters])
-        if len(clusters) < k and any(cluster.mixed for cluster in clusters):
-            misfit = F.struct(_nearest(features, centres)["distance"], F.array(*features).alias("row"))
-            before, centres = None, np.vstack([centres, frame.agg(F.max(misfit)["row"]).first()[0]])
-        elif sum(c.moved for c in clusters) <= restless * sum(c.rows for c in clusters):
-            return before["cluster"] + 1
-        else:
-            before = nearest
-    raise RuntimeError(f"K-means did not settle within {_MAX_STEPS} steps")
+        return frame.withColumns({"cluster": F.lit(1), "cluster_size": F.lit(0).cast("long")})
+    vectors = VectorAssembler(inputCols=list(features), outputCol="unscaled").transform(frame)
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+    points = scaler.fit(vectors).transform(vectors)
+    for seed in _SEEDS:
+        # Every step of the start finds at least one new candidate, even among a handful of rows.
+        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=0.01).fit(points)
+        sizes = model.summary.clusterSizes[: len(model.clusterCenters())]
+        if all(sizes):
+            break
+    nearest = F.col("prediction")
+    return model.transform(points).select(
+        *frame.columns,
+        (nearest + 1).alias("cluster"),
+        F.lit(list(sizes)).cast("array<long>")[nearest].alias("cluster_size"),
+    )

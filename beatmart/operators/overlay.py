@@ -5,6 +5,7 @@ horizontal slabs in which no edges end or cross, so that all that lies between t
 Holes, rings that cross themselves and shapes that overlap each other need no special case.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -13,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import BOX, bounding_box
-from beatmart.operators.box_join import box_level, levels_in_use, overlapping_boxes
+from beatmart.operators.box_join import box_level, overlapping_boxes
 from beatmart.operators.partitioning import task_count
 from beatmart.session import run_together, send_with_tasks
-from beatmart.storage.scratch import materialize
+from beatmart.storage.scratch import materialize, materialize_with
 
 send_with_tasks(__name__)
 
@@ -120,9 +121,14 @@ def _surfaces(cases: pa.Array, south: pa.Array, north: pa.Array) -> pa.Array:
     return pa.array(np.concatenate([np.empty(0), *measured]))
 
 
-def _numbered(shapes: DataFrame) -> DataFrame:
-    boxed = shapes.where(F.size("rings") > 0).withColumns(bounding_box(F.flatten("rings")))
-    return materialize(boxed.withColumns({"level": box_level(), "id": F.monotonically_increasing_id()}))
+def _numbered(shapes: DataFrame) -> tuple[DataFrame, list[int]]:
+    """The distinct shapes, each with its box and an ``id``, and the levels of those boxes."""
+    distinct = shapes.where(F.size("rings") > 0).distinct()
+    numbered = distinct.withColumns(bounding_box(F.flatten("rings"))).withColumns(
+        {"level": box_level(), "id": F.monotonically_increasing_id()}
+    )
+    numbered, found = materialize_with(numbered, levels=F.collect_set("level"))
+    return numbered, found["levels"]
 
 
 def _in_role(role: int) -> Column:
@@ -134,8 +140,8 @@ def _earlier_overlapping_shapes(shapes: DataFrame, levels: list[int]) -> DataFra
     several = shapes.groupBy("code").count().where(F.col("count") > 1)
     boxes = shapes.join(several, "code", "left_semi").select("id", "code", *BOX, "level")
     return (
-        overlapping_boxes(boxes, boxes, levels)
-        .where((F.col("code") == F.col("other_code")) & (F.col("other_id") < F.col("id")))
+        overlapping_boxes(boxes, boxes, levels, same=["code"])
+        .where(F.col("other_id") < F.col("id"))
         .join(shapes.select(F.col("id").alias("other_id"), "rings"), "other_id")
         .groupBy("id")
         .agg(F.collect_list(_in_role(_MASK)).alias("masks"))
@@ -149,8 +155,10 @@ def overlay_shares(areas: DataFrame, others: DataFrame) -> DataFrame:
     odd number of its rings, and an area covers the union of its shapes.
     """
     spark = areas.sparkSession
-    areas, others = run_together(spark, lambda: _numbered(areas), lambda: _numbered(others))
-    levels = levels_in_use(areas.union(others))
+    (areas, own_levels), (others, other_levels) = run_together(
+        spark, partial(_numbered, areas), partial(_numbered, others)
+    )
+    levels = list({*own_levels, *other_levels})
     covers = (
         overlapping_boxes(areas.drop("rings"), others.drop("rings"), levels)
         .join(others.select(F.col("id").alias("other_id"), "rings"), "other_id")

@@ -1,56 +1,19 @@
 """Dividing rows among tasks."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark makes no file split under 4 MB, so an input below this leaves most cores idle.
-_FEW_ROWS_BYTES_PER_CORE = 2 << 20
-_FEW_DOCUMENTS_BYTES_PER_CORE = 64 << 20
 _COPIES_PER_TASK = 100_000
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is far heavier than its bytes suggest."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
-def _is_small(frame: DataFrame, bytes_per_core: int) -> bool:
-    """Whether all that the frame reads comes to less than so many bytes for each core."""
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size()))
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return sum(int(str(size)) for size in sizes) < cores * bytes_per_core
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _one_part_per_core(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a frame that is costly to process but too small to be split.
-
-    A larger frame already has a task per file split and is left alone.
-    """
-    return _one_part_per_core(frame, keys) if _is_small(frame, _FEW_ROWS_BYTES_PER_CORE) else frame
-
-
-def spread_documents(frame: DataFrame, *keys: str) -> DataFrame:
-    """``spread`` for rows that hold whole files or responses, of which a split is minutes of work."""
-    is_small = _is_small(frame, _FEW_DOCUMENTS_BYTES_PER_CORE)
-    return _one_part_per_core(frame, keys) if is_small else frame
-
-
-def cluster_for_write(frame: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each output folder's rows together, so that it gets few files.
-
-    Rebalancing lets adaptive execution split a folder that is too large for one task.
-    """
-    if _is_small(frame, _FEW_ROWS_BYTES_PER_CORE):
-        return _one_part_per_core(frame, partition_by)
-    return frame.hint("rebalance", *partition_by)
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is far heavier than its bytes suggest."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
 
 
 def repeat_rows(frame: DataFrame, times: str, number: str = "copy") -> DataFrame:
@@ -62,7 +25,7 @@ def repeat_rows(frame: DataFrame, times: str, number: str = "copy") -> DataFrame
     many = F.col(times) > _COPIES_PER_TASK
     starts = F.sequence(F.lit(1).cast("long"), F.col(times), F.lit(_COPIES_PER_TASK))
     blocks = frame.where(many).withColumn("_start", F.explode(starts))
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    pieces = frame.where(~many).withColumn("_start", F.lit(1)).union(blocks.repartition(cores))
+    blocks = blocks.repartition(task_count(frame.sparkSession))
+    pieces = frame.where(~many).withColumn("_start", F.lit(1)).union(blocks)
     last = F.least(F.col("_start") + (_COPIES_PER_TASK - 1), F.col(times))
     return pieces.withColumn(number, F.explode(F.sequence("_start", last))).drop("_start", times)

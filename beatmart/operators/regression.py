@@ -1,125 +1,143 @@
-"""Logistic and Poisson regression by Newton's method.
+"""Logistic and Poisson regression on counted rows, fitted by Spark ML.
 
-Each step is one aggregation, which gives the loss, the gradient and the Hessian. Only those come
-back, and their size depends on the number of terms, not of rows. A handful of steps reaches the
-optimum to many digits, where the L-BFGS of ``pyspark.ml`` takes a job for each of a hundred or more.
+A row stands for ``events`` out of ``size`` trials, or at an exposure of ``size``. Fitting takes a
+pass per step, so the rows should be aggregated and materialized.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import combinations_with_replacement
-from typing import Literal, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatmart.functions.rates import number_array
+from beatmart.functions.rates import total
+from beatmart.operators.columns import literal_frame
 
-MAX_TERMS = 4096
+# The most coefficients that Spark fits by Newton's method.
+NEWTON_TERMS = 4096
+_INTERCEPT = "intercept"
+_PRIOR_SCALE = 1e-4
 _MAX_STEPS = 100
-_TOLERANCE = 1e-7
-_FLAT = 1e-11
+# Where a likelihood may have no maximum, not settling in this many steps shows that it has none.
+_STEPS_IF_IN_DOUBT = 25
+_FLAT = 1e-10
 
 
-class Term(NamedTuple):
-    """A row's entry in the design matrix: which coefficient (null for none) and with what value."""
-
-    index: Column
-    value: Column
+@dataclass(frozen=True)
+class LogisticModel:
+    """The log odds of a row are the ``intercept`` plus the ``effects`` of its ``terms``."""
 
+    intercept: float
+    effects: Mapping[str, float]
 
-class Fit(NamedTuple):
-    """Coefficients, with the unpenalised loss, gradient and Hessian at them."""
+    def effect_table(self, spark: SparkSession) -> DataFrame:
+        """Each ``term`` with its ``effect``."""
+        return literal_frame(spark, list(self.effects.items()), "term string, effect double")
 
-    coefficients: np.ndarray
-    loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
+    def with_probability(self, cells: DataFrame) -> DataFrame:
+        """Add the ``probability`` of an event to distinct rows. An unknown term has no effect."""
+        log_odds = self.intercept + total("effect")
+        return (
+            cells.withColumn("term", F.explode_outer("terms"))
+            .join(self.effect_table(cells.sparkSession), "term", "left")
+            .groupBy(cells.columns)
+            .agg((1 / (1 + F.exp(-log_odds))).alias("probability"))
+        )
 
 
-def linear_predictor(terms: Sequence[Term], coefficients: np.ndarray) -> Column:
-    """The sum of each term's coefficient times its value."""
-    values = number_array(coefficients)
-    return sum(F.coalesce(F.get(values, term.index) * term.value, F.lit(0.0)) for term in terms)
+def _fit_encoder(cells: DataFrame, most_terms: int = 2**31 - 1) -> CountVectorizerModel:
+    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=most_terms).fit(cells)
 
 
-@dataclass(frozen=True)
-class Regression:
-    """A model of the column ``events``, out of ``size`` trials or at ``size`` exposure.
+def fit_logistic(cells: DataFrame, trials: int, ridge: float = 1.0) -> LogisticModel:
+    """A logistic model with an effect for each text in the rows' ``terms``.
 
-    ``rows`` is read once per step, so it should be aggregated and materialized. A row's terms must
-    refer to different coefficients.
+    It minimises the summed log loss plus ``ridge`` times half the squared effects. ``trials`` is
+    the total ``size``.
     """
-
-    rows: DataFrame
-    terms: Sequence[Term]
-    family: Literal["binomial", "poisson"]
-
-    def evaluate(self, coefficients: np.ndarray) -> Fit:
-        """The negative log-likelihood and its derivatives."""
-        count = len(coefficients)
-        if count > MAX_TERMS:
-            raise ValueError(f"A model can have at most {MAX_TERMS} coefficients, not {count}")
-        scored = self.rows.withColumn("eta", linear_predictor(self.terms, coefficients))
-        entries = scored.withColumns(self._derivatives).select(self._entries).dropna()
-        sums = entries.groupBy("i", "j").agg(F.sum("value").alias("value")).toArrow()
-
-        # The last row and column hold the gradient, and their corner the loss.
-        matrix = np.zeros((count + 1, count + 1))
-        matrix[sums["i"].to_numpy(), sums["j"].to_numpy()] = sums["value"].to_numpy()
-        matrix += matrix.T - np.diag(matrix.diagonal())
-        return Fit(coefficients, matrix[-1, -1], matrix[-1, :-1], matrix[:-1, :-1])
-
-    def minimise(self, start: np.ndarray | Fit, penalties: np.ndarray | float = 0.0) -> Fit | None:
-        """Minimise the loss plus half of each squared coefficient times its penalty.
-
-        Gives none if the loss has no minimum, which shows as curvature that fades away.
-        """
-        fit = start if isinstance(start, Fit) else self.evaluate(start)
-        ridge = np.diag(np.broadcast_to(penalties, fit.gradient.shape))
-
-        def objective(candidate: Fit) -> float:
-            return candidate.loss + candidate.coefficients @ ridge @ candidate.coefficients / 2
-
-        # Work in units of the first curvature, leaving out directions in which terms are redundant.
-        scales, axes = np.linalg.eigh(fit.hessian + ridge)
-        informed = scales > _FLAT * scales.max()
-        basis = axes[:, informed] / np.sqrt(scales[informed])
-        for _ in range(_MAX_STEPS):
-            curvature = basis.T @ (fit.hessian + ridge) @ basis
-            if np.linalg.eigvalsh(curvature).min() < _FLAT:
-                return None
-            slope = basis.T @ (fit.gradient + ridge @ fit.coefficients)
-            step = basis @ np.linalg.solve(curvature, slope)
-            if np.abs(step).max() < _TOLERANCE:
-                return fit._replace(coefficients=fit.coefficients - step)
-            limit = objective(fit) + 1e-12 * abs(objective(fit))
-            while not objective(trial := self.evaluate(fit.coefficients - step)) <= limit:
-                step /= 2
-            fit = trial
-        return None
-
-    @cached_property
-    def _derivatives(self) -> dict[str, Column]:
-        eta, size, events = F.col("eta"), F.col("size"), F.col("events")
-        if self.family == "poisson":
-            normaliser = mean = variance = size * F.exp(eta)
-        else:
-            normaliser = size * (F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta))))
-            mean = size / (1 + F.exp(-eta))
-            variance = mean / (1 + F.exp(eta))
-        return {"loss": normaliser - events * eta, "residual": mean - events, "variance": variance}
-
-    @cached_property
-    def _entries(self) -> Column:
-        last = F.lit(-1)
-        entries = [(last, last, F.col("loss"))]
-        entries += [(term.index, last, F.col("residual") * term.value) for term in self.terms]
-        entries += [
-            (one.index, other.index, F.col("variance") * one.value * other.value)
-            for one, other in combinations_with_replacement(self.terms, 2)
-        ]
-        structs = (F.struct(i.alias("i"), j.alias("j"), v.alias("value")) for i, j, v in entries)
-        return F.inline(F.array(*structs))
+    events, size = F.col("events"), F.col("size")
+    both_outcomes = F.posexplode(F.array(size - events, events)).alias("label", "weight")
+    encoder = _fit_encoder(cells)
+    model = LogisticRegression(weightCol="weight", regParam=ridge / trials, standardization=False)
+    model = model.fit(encoder.transform(cells).select("features", both_outcomes))
+    effects = model.coefficients.toArray().tolist()
+    return LogisticModel(model.intercept, dict(zip(encoder.vocabulary, effects)))
+
+
+def fit_logistic_precisely(
+    cells: DataFrame, trials: int, newton_terms: int = NEWTON_TERMS
+) -> LogisticModel:
+    """The model of ``fit_logistic`` with a unit ridge, to about eight digits.
+
+    That takes Newton's method, whose form in Spark has no fixed penalty. The penalty is therefore
+    added as data, one heavy row per term (Sullivan and Greenland, "Bayesian regression in SAS
+    software", 2013). A model with more than ``newton_terms`` is left to ``fit_logistic``.
+    """
+    observed = cells.withColumn("terms", F.array_append("terms", _INTERCEPT))
+    encoder = _fit_encoder(observed, newton_terms + 1)
+    terms = encoder.vocabulary
+    if len(terms) > newton_terms:
+        return fit_logistic(cells, trials)
+
+    weight = round(4 / _PRIOR_SCALE**2)
+    priors = literal_frame(
+        cells.sparkSession,
+        [([term], weight, weight // 2) for term in terms if term != _INTERCEPT],
+        "terms array<string>, size long, events long",
+    ).coalesce(1)
+    shrink = ElementwiseProduct(
+        scalingVec=[_PRIOR_SCALE] * len(terms), inputCol="features", outputCol="shrunk"
+    )
+    label = (F.col("events") / F.col("size")).alias("label")
+    rows = encoder.transform(observed).select("features", "size", label)
+    rows = rows.union(shrink.transform(encoder.transform(priors)).select("shrunk", "size", label))
+    model = GeneralizedLinearRegression(
+        family="binomial", weightCol="size", fitIntercept=False, maxIter=_MAX_STEPS
+    ).fit(rows)
+    effects = dict(zip(terms, model.coefficients.toArray().tolist()))
+    return LogisticModel(effects.pop(_INTERCEPT), effects)
+
+
+def _covariances(features: Sequence[str], included: Column) -> Column:
+    own = [F.when(included, F.col(name)) for name in features]
+    return F.array(*(F.array(*(F.covar_pop(one, other) for other in own)) for one in own))
+
+
+def poisson_expectation(rows: DataFrame, features: Sequence[str]) -> Column:
+    """The expression for a row's expected ``events`` under the most likely Poisson model.
+
+    It is null if the likelihood has no maximum, as when there is no event at all.
+    """
+    no_maximum, size = F.lit(None).cast("double"), F.col("size")
+    overall_rate, of_all, of_eventful = rows.agg(
+        F.sum("events") / F.sum(size),
+        _covariances(features, F.lit(True)),
+        _covariances(features, F.col("events") > 0),
+    ).first()
+    if not overall_rate:
+        return no_maximum
+
+    # Fitting along the principal axes leaves out features that are constant or redundant.
+    variances, axes = np.linalg.eigh(of_all)
+    informative = variances > _FLAT * variances.max()
+    if not informative.any():
+        return size * overall_rate
+    axes = axes[:, informative] / np.sqrt(variances[informative])
+    scores = [sum(F.col(f) * share for f, share in zip(features, own)) for own in axes.T.tolist()]
+
+    # There is a maximum for certain if the rows with events vary along every axis.
+    is_certain = np.linalg.eigvalsh(axes.T @ of_eventful @ axes).min() > _FLAT
+    steps = _MAX_STEPS if is_certain else _STEPS_IF_IN_DOUBT
+    inputs = {"features": array_to_vector(F.array(*scores)), "exposure": F.log(size)}
+    model = GeneralizedLinearRegression(
+        family="poisson", labelCol="events", offsetCol="exposure", maxIter=steps
+    ).fit(rows.withColumns(inputs))
+    if model.summary.numIterations == steps and not is_certain:
+        return no_maximum
+    slopes = model.coefficients.toArray().tolist()
+    return size * F.exp(model.intercept + sum(x * slope for x, slope in zip(scores, slopes)))

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatmart.functions.rates import clamp
 from beatmart.operators.joins import broadcast_if_small
 from beatmart.storage.scratch import materialize, materialize_as_table, materialize_with
 
@@ -69,5 +70,5 @@ def smooth(
         momentum = 1 / (1 - neighbour_share**2 * momentum / (4 if step else 2))
 
     result = state.select(F.col("source").alias("node"), F.col("estimate").alias("smoothed"))
-    within_range = F.least(F.greatest("smoothed", F.lit(found["lowest"])), F.lit(found["highest"]))
+    within_range = clamp(F.col("smoothed"), found["lowest"], found["highest"])
     return nodes.join(result, "node").withColumn("smoothed", within_range)

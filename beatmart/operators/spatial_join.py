@@ -1,55 +1,130 @@
-"""The point-in-polygon join, and the search for the nearest polygon.
+"""Joining points to the polygons that contain them or lie near them.
 
-Both work in the plane of longitude and latitude. They are chains of equi-joins on narrow rows
-(grid cell, then ring and strip), which broadcast a small index and shuffle a large one.
+Each join is one equi-join on a grid cell, which broadcasts a small index and shuffles a large one,
+followed by a test of the bounding box and then of the edges. All of it runs in the JVM, in the
+plane of longitude and latitude.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions.geometry import METRES_PER_DEGREE, distance_to_edge_m
-from beatmart.operators.box_join import box_level, levels_in_use, points_in_boxes
-from beatmart.operators.joins import lookup, shuffled
-from beatmart.operators.partitioning import spread
-from beatmart.operators.ring_index import RING_KEY, RingIndex, strip_of
+from beatmart.functions import outlines
+from beatmart.functions.evaluation import once
+from beatmart.functions.geometry import (
+    BOX,
+    METRES_PER_DEGREE,
+    POSITION,
+    bounding_box,
+    own_point,
+    signed_area,
+)
+from beatmart.operators.box_join import MAX_CELLS_PER_BOX, box_level, points_in_boxes
+from beatmart.operators.joins import fits_in_memory, lookup, measure, shuffled
 from beatmart.storage.scratch import materialize
 
 RingRule = Literal["any_ring", "even_odd"]
-POSITION = ["lon", "lat"]
 
 
-def distinct_positions(points: DataFrame, *sums: str) -> DataFrame:
-    """The distinct known pairs of ``lon`` and ``lat``, with the named columns added up."""
-    known = spread(points.select(*POSITION, *sums).dropna(subset=POSITION), *POSITION)
-    if not sums:
-        return known.distinct()
-    return known.groupBy(POSITION).agg(*(F.sum(name).alias(name) for name in sums))
+@cache
+def _contains_point(ring_rule: RingRule) -> Column:
+    if ring_rule == "any_ring":
+        return F.exists("outline", lambda ring: outlines.encloses(ring, own_point()))
+    if ring_rule == "even_odd":
+        return outlines.encloses(F.flatten("outline"), own_point())
+    raise ValueError(f"Unknown ring rule: {ring_rule}")
 
 
-def locate(
-    positions: DataFrame, index: RingIndex, columns: Sequence[str], ring_rule: RingRule = "any_ring"
-) -> DataFrame:
-    """Add to ``distinct_positions`` the given columns of each shape that contains them.
+@dataclass(frozen=True)
+class ShapeIndex:
+    """Polygons prepared for joins.
 
-    Under ``any_ring`` a shape contains what lies strictly inside any of its rings, so holes count
-    as filled. Under ``even_odd`` it contains what lies inside an odd number and on none of them.
+    Besides its own columns, each row of ``shapes`` has the ``BOX`` columns, its ``level`` in the
+    grid, and as ``outline`` the runs of each of its rings.
     """
-    on_edge = F.col("on_edge")
-    rules = {
-        "any_ring": F.bool_or(~on_edge),
-        "even_odd": ~F.bool_or(on_edge) & (F.count("*") % 2 == 1),
-    }
-    shapes = index.rings_at(positions, columns).groupBy(*positions.columns, "shape_id", *columns)
-    return shapes.agg(rules[ring_rule].alias("_holds")).where("_holds").drop("shape_id", "_holds")
+
+    shapes: DataFrame
+    levels: Sequence[int]
+    is_small: bool
+
+    @classmethod
+    def build(cls, polygons: DataFrame) -> "ShapeIndex":
+        """Index rows that have one or more ``rings``."""
+        outline = F.transform("rings", outlines.to_runs)
+        boxed = polygons.withColumns({**bounding_box(F.flatten("rings")), "outline": outline})
+        return cls._of_boxes(boxed.drop("rings"))
+
+    @classmethod
+    def _of_boxes(cls, boxed: DataFrame) -> "ShapeIndex":
+        # Levels are logarithms of sizes, so there are only a few of them.
+        shapes = measure(boxed.withColumn("level", box_level()), levels=F.collect_set("level"))
+        is_small = fits_in_memory(boxed.sparkSession, shapes.size * MAX_CELLS_PER_BOX)
+        return cls(shapes.frame, shapes.aggregates["levels"], is_small)
+
+    def where(self, condition: Column) -> "ShapeIndex":
+        """The index of the shapes that meet a condition on their own columns."""
+        return replace(self, shapes=self.shapes.where(condition))
+
+    def edges(self, *columns: str) -> DataFrame:
+        """One row per edge, with its ``tail``, its ``head`` and the given columns of its shape."""
+        run = F.col("run")
+        ends = (
+            F.struct(*(end[axis].alias(axis) for axis in POSITION)).alias(name)
+            for name, end in zip(("tail", "head"), outlines.edge_ends(run, F.col("number")))
+        )
+        return (
+            self.shapes.select(*columns, F.explode(F.flatten("outline")).alias("run"))
+            .withColumn("number", F.explode(outlines.edge_numbers(run)))
+            .select(*columns, *ends)
+        )
+
+    def locate(
+        self,
+        points: DataFrame,
+        columns: Sequence[str],
+        ring_rule: RingRule = "any_ring",
+        same: Sequence[str] = (),
+    ) -> DataFrame:
+        """One row per point (``lon``, ``lat``) and shape around it, with the shape's ``columns``.
+
+        Under ``any_ring`` a shape contains what lies strictly inside any of its rings, so holes
+        count as filled. Under ``even_odd`` it contains what lies inside an odd number of them and
+        on none. ``same`` names columns in which point and shape must agree. Every row is tested
+        by itself, so rows that share a position should be aggregated first.
+        """
+        pairs = self._in_boxes(points, [*same, *columns], same)
+        return pairs.where(_contains_point(ring_rule)).select(*points.columns, *columns)
+
+    def near(self, points: DataFrame, columns: Sequence[str], reach_m: float) -> DataFrame:
+        """Like ``locate``, for the shapes with an edge within reach, and with its ``distance_m``."""
+        generous_m = 1.0001 * reach_m
+        lat_reach = generous_m / METRES_PER_DEGREE
+        polemost = F.greatest(F.abs("min_lat"), F.abs("max_lat")) + lat_reach
+        lon_reach = lat_reach / F.cos(F.least(F.radians(polemost), F.lit(math.pi / 2)))
+        growth = (-lon_reach, -lat_reach, lon_reach, lat_reach)
+        grown = self.shapes.withColumns({side: F.col(side) + by for side, by in zip(BOX, growth)})
+
+        distance = outlines.distance_m(F.flatten("outline"), own_point(), generous_m)
+        pairs = self._of_boxes(grown)._in_boxes(points, columns)
+        measured = pairs.select(*points.columns, *columns, once(distance.alias("distance_m")))
+        return measured.where(F.col("distance_m") <= reach_m)
+
+    def _in_boxes(
+        self, points: DataFrame, columns: Sequence[str], same: Sequence[str] = ()
+    ) -> DataFrame:
+        shapes = self.shapes.select(*columns, *BOX, "level", "outline")
+        shapes = F.broadcast(shapes) if self.is_small else shuffled(shapes)
+        return points_in_boxes(points, shapes, self.levels, same)
 
 
 def spatial_join(
     rows: DataFrame,
-    index: RingIndex,
+    index: ShapeIndex,
     columns: Sequence[str],
     how: Literal["inner", "left"] = "inner",
     ring_rule: RingRule = "any_ring",
@@ -58,44 +133,29 @@ def spatial_join(
 
     Geometry is tested once per distinct position, however many rows share it.
     """
-    positions = materialize(rows.groupBy(*POSITION).agg(F.count("*").alias("_rows")))
-    found = locate(distinct_positions(positions), index, columns, ring_rule)
-    return lookup(rows, positions.join(shuffled(found), POSITION, how), POSITION, "_rows")
+    positions = materialize(rows.groupBy(POSITION).agg(F.count("*").alias("_rows")))
+    found = index.locate(positions, columns, ring_rule)
+    if how == "left":
+        found = positions.join(shuffled(found.drop("_rows")), POSITION, "left")
+    return lookup(rows, found, POSITION, "_rows")
 
 
-def distances_within(
-    points: DataFrame, index: RingIndex, columns: Sequence[str], reach_m: float
-) -> DataFrame:
-    """``distance_m`` from each distinct position to the nearest edge, per value of ``columns``.
+def enclosing_rings(polygons: DataFrame, key: str) -> DataFrame:
+    """Pair each ring with the other rings of its shape that enclose its first vertex.
 
-    Shapes farther than ``reach_m`` are left out. Longitudes shrink with the cosine of the
-    position's latitude.
+    ``polygons`` has a unique ``key`` and ``rings``. The result has the key, the ``inner_index``
+    and ``outer_index`` of the two rings, counted from 0, and the outer ring's ``surface``.
     """
-    lat_reach = 1.0001 * reach_m / METRES_PER_DEGREE
-    polemost = F.greatest(F.abs("min_lat"), F.abs("max_lat")) + lat_reach
-    lon_reach = lat_reach / F.cos(F.least(F.radians(polemost), F.lit(math.pi / 2)))
-    boxes = index.boxes(*columns).withColumns(
-        {
-            "min_lon": F.col("min_lon") - lon_reach,
-            "max_lon": F.col("max_lon") + lon_reach,
-            "min_lat": F.col("min_lat") - lat_reach,
-            "max_lat": F.col("max_lat") + lat_reach,
-            "_top_strip": strip_of(F.col("max_lat")),
-        }
-    )
-    boxes = boxes.withColumn("level", box_level())
-
-    lat = F.col("lat")
-    lowest = F.greatest(strip_of(lat - lat_reach), F.lit(0))
-    highest = F.least(strip_of(lat + lat_reach), F.col("_top_strip"))
-    nearby_edges = (
-        points_in_boxes(distinct_positions(points), boxes, levels_in_use(boxes))
-        .withColumn("_lon_scale", F.cos(F.radians(lat)))
-        .withColumn("strip", F.explode(F.sequence(lowest, highest)))
-        .join(index.strips(), [*RING_KEY, "strip"])
-    )
-    distance = distance_to_edge_m(
-        F.struct(*POSITION), F.col("south"), F.col("north"), F.col("_lon_scale")
+    several = polygons.where(F.size("rings") > 1)
+    rings, ring = several.select(key, F.posexplode("rings").alias("index", "ring")), F.col("ring")
+    index = ShapeIndex.build(
+        rings.select(
+            key,
+            F.col("index").alias("outer_index"),
+            F.abs(signed_area(ring)).alias("surface"),
+            ring[0].alias("first_vertex"),
+            F.array(ring).alias("rings"),
+        )
     )
-    nearest = nearby_edges.groupBy(*POSITION, *columns).agg(F.min(distance).alias("distance_m"))
-    return nearest.where(F.col("distance_m") <= reach_m)
+    inner = index.shapes.select(key, F.col("outer_index").alias("inner_index"), "first_vertex.*")
+    return index.locate(inner, ["outer_index", "surface"], same=[key]).drop(*POSITION)

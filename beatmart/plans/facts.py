@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from beatmart.functions.geometry import make_point
 from beatmart.operators.dimensions import with_ids
 from beatmart.operators.joins import Measured
-from beatmart.operators.ring_index import RingIndex
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.dimensions import FACT_DIMENSIONS
-from beatmart.plans.placement import coded, distinct_places, in_areas, once_per_copy
+from beatmart.plans.placement import distinct_places, in_areas, once_per_copy
 
 SEARCH_FACT_COLUMNS = (
     "age_range",
@@ -37,7 +37,7 @@ def person_searches(searches: DataFrame) -> DataFrame:
 
 def fact_places(searches: DataFrame) -> DataFrame:
     """The distinct locations of the person searches, with the fields that the fact keeps."""
-    return distinct_places(person_searches(searches), ["street_id", "street_name"])
+    return distinct_places(person_searches(searches), fields=["street_id", "street_name"])
 
 
 def vehicle_flag(search_type: Column) -> Column:
@@ -48,7 +48,7 @@ def vehicle_flag(search_type: Column) -> Column:
 
 
 def search_fact(
-    searches: DataFrame, places: DataFrame, areas: RingIndex, members: Measured
+    searches: DataFrame, places: DataFrame, areas: ShapeIndex, members: Measured
 ) -> DataFrame:
     """``fact_stop_search``: a row per person search and area around it, with ids for labels.
 
@@ -58,7 +58,7 @@ def search_fact(
     keyed = with_ids(person_searches(searches), members, FACT_DIMENSIONS).withColumn(
         "vehicle_in_search", vehicle_flag(F.col("search_type"))
     )
-    placed = once_per_copy(in_areas(keyed, places, coded(areas)))
+    placed = once_per_copy(in_areas(keyed, places, areas))
     point = make_point(F.col("lon"), F.col("lat"))
     return placed.withColumn("location_point", point).select(*SEARCH_FACT_COLUMNS)
 

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from beatmart.operators.dimensions import distinct_labels, number_labels, with_ids, with_labels
 from beatmart.operators.joins import Measured, join_null_safe, measure
-from beatmart.operators.ring_index import RingIndex
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans import facts
 from beatmart.plans.dimensions import FACT_DIMENSIONS, SDE_DIMENSION, dimension_tables
-from beatmart.plans.staging import type_each_search, type_searches
+from beatmart.plans.staging import type_searches
 from beatmart.plans.warehouse import write_tables
 from beatmart.session import run_together
 from beatmart.storage.files import Notes
@@ -63,7 +63,7 @@ def merge_dimension_labels(folder: str, raw_searches: DataFrame) -> DataFrame:
     rebuilt, *_ = run_together(spark, partial(_rebuilt_members, members), *inserts)
     report = join_null_safe(
         members.withColumnRenamed("label_id", "stable_id"),
-        rebuilt.withColumnRenamed("label_id", "rebuilt_id"),
+        rebuilt.frame.withColumnRenamed("label_id", "rebuilt_id"),
         _MEMBER,
     )
     shifted = ~F.col("is_new") & (F.col("stable_id") != F.col("rebuilt_id"))
@@ -92,7 +92,7 @@ class IncrementalFact:
         """The members of the stored dimensions."""
         return self._members(self._state())
 
-    def refresh(self, raw_searches: DataFrame, areas: RingIndex) -> int:
+    def refresh(self, raw_searches: DataFrame, areas: ShapeIndex) -> int:
         """Apply the rows that were loaded after all those applied so far; return the last step."""
         state = self._notes.latest()
         if state and state["applied_until"]:
@@ -113,7 +113,7 @@ class IncrementalFact:
         fact_side = self._renumber(state, members) if state else other_side(None)
         dimension_side = other_side(state and state["dimension_side"])
 
-        rows = facts.search_fact(type_each_search(raw_searches), places, areas, members)
+        rows = facts.search_fact(searches, places, areas, members)
         dimension_folder = f"{self._path}/dimensions/{dimension_side}"
         run_together(
             self._spark,

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from beatmart.functions.rates import total
 from beatmart.operators.dimensions import build_members
 from beatmart.operators.joins import Measured
-from beatmart.operators.ring_index import RingIndex
-from beatmart.operators.spatial_join import distinct_positions, locate
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans import facts, staging
 from beatmart.plans.dimensions import (
     FACT_DIMENSIONS,
@@ -45,12 +44,7 @@ class Models:
         return staging.type_searches(self.raw["searches_raw"])
 
     @cached_property
-    def each_search(self) -> DataFrame:
-        """The same rows, divided among all cores for work that is costly per row."""
-        return staging.type_each_search(self.raw["searches_raw"])
-
-    @cached_property
-    def areas(self) -> RingIndex:
+    def areas(self) -> ShapeIndex:
         """The boundaries, indexed for spatial joins."""
         return index_areas(self.raw["lsoa_raw"])
 
@@ -95,7 +89,7 @@ class Models:
             lambda: self.areas,
             lambda: self.members,
         )
-        return facts.search_fact(self.each_search, places, areas, members)
+        return facts.search_fact(searches, places, areas, members)
 
     def fact_lsoa(self) -> DataFrame:
         """Area codes, names and shapes."""
@@ -126,35 +120,39 @@ class Models:
             "fact_demographics": self.fact_demographics(),
         }
 
-    def labelled_facts(self, raw_searches: DataFrame | None = None) -> DataFrame:
-        """The rows of ``fact_stop_search`` as typed searches with ``lsoa_code``, for aggregating.
+    def places_and_areas(
+        self, searches: DataFrame, *by: str, **tallies: Column
+    ) -> tuple[DataFrame, ShapeIndex]:
+        """The ``distinct_places`` of typed searches and the index of areas, prepared together."""
+        return run_together(
+            self.spark, lambda: distinct_places(searches, *by, **tallies), lambda: self.areas
+        )
+
+    def place(self, searches: DataFrame) -> DataFrame:
+        """Filter and place typed searches as the fact does, but keep their labels.
 
-        Each stands for ``copies`` rows of the fact. Other raw searches may be placed instead.
+        Each row has ``lsoa_code`` and stands for ``copies`` rows of the fact.
         """
-        raw = self.raw["searches_raw"] if raw_searches is None else raw_searches
-        places, areas = self._places_and_areas(staging.type_searches(raw))
-        return in_areas(facts.person_searches(staging.type_each_search(raw)), places, areas)
+        persons = facts.person_searches(searches)
+        return in_areas(persons, *self.places_and_areas(persons))
 
     def count_facts(self, *by: Column | str, **conditions: Column) -> DataFrame:
         """Count the rows of ``fact_stop_search`` per ``lsoa_code`` and ``by``, without building it.
 
-        The result has ``searches`` and the number of rows that meet each condition. Without keys,
-        one pass that counts per location is enough, and no single search is placed.
+        The result has ``searches`` and the number of rows that meet each condition.
         """
-        copies, tallies = F.col("copies"), ["searches", *conditions]
-        if by:
-            rows = self.labelled_facts()
-            weights = [copies, *(F.when(condition, copies) for condition in conditions.values())]
-        else:
-            places, areas = self._places_and_areas(self.searches, **conditions)
-            rows = locate(distinct_positions(places, *tallies), areas, ["lsoa_code", "copies"])
-            weights = [copies * F.col(name) for name in tallies]
-        sums = (total(weight).alias(name) for name, weight in zip(tallies, weights))
-        return rows.groupBy("lsoa_code", *by).agg(*sums)
-
-    def _places_and_areas(self, searches: DataFrame, **tallies: Column) -> list:
-        return run_together(
-            self.spark,
-            lambda: distinct_places(facts.person_searches(searches), **tallies),
-            lambda: coded(self.areas),
-        )
+        copies = F.col("copies")
+        tallies = (total(F.when(holds, copies)).alias(name) for name, holds in conditions.items())
+        groups = self.place(self.searches).groupBy("lsoa_code", *by)
+        return groups.agg(total(copies).alias("searches"), *tallies)
+
+    def count_facts_by_place(self, *by: str, **conditions: Column) -> DataFrame:
+        """``count_facts`` for keys that seldom vary at one place, such as the force.
+
+        One pass that counts per place is then enough, and no single search has to be placed.
+        """
+        persons = facts.person_searches(self.searches)
+        places, areas = self.places_and_areas(persons, *by, **conditions)
+        placed = coded(areas).locate(places.drop("location"), ["lsoa_code", "copies"])
+        sums = (total(F.col("copies") * F.col(n)).alias(n) for n in ("searches", *conditions))
+        return placed.groupBy("lsoa_code", *by).agg(*sums)

@@ -1,95 +1,103 @@
 """Placing searches in census areas.
 
-Searches are snapped to shared map points, so there are far fewer distinct locations than
-searches. Each location is parsed and tested against the boundaries once, and the answer is then
-joined to the searches by the location's text.
+Searches are snapped to shared map points, so there are far fewer *places*, the distinct values of
+``location``, than searches. Each place is parsed and tested against the boundaries once, and the
+answer is then joined to the searches by the location's text.
 """
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatmart.functions.evaluation import let, once
+from beatmart.functions.geometry import POSITION, rings_of
 from beatmart.operators.joins import lookup, shuffled
-from beatmart.operators.partitioning import spread
-from beatmart.operators.ring_index import RingIndex
-from beatmart.operators.spatial_join import POSITION, distinct_positions, locate
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.staging import type_boundaries, unpack_location
 from beatmart.storage.scratch import materialize
 
 
 def distinct_boundaries(raw: DataFrame) -> DataFrame:
     """Typed boundary rows without repeats; ``copies`` tells how often each occurs."""
-    rows = spread(raw, "geometry_wkt").groupBy(*raw.columns)
-    return type_boundaries(rows.agg(F.count("*").alias("copies")))
+    return type_boundaries(raw.groupBy(raw.columns).agg(F.count("*").alias("copies")))
 
 
-def index_areas(raw: DataFrame) -> RingIndex:
+def polygon_rings(raw: DataFrame) -> DataFrame:
+    """Each feature that is a readable polygon: ``fid``, ``lsoa_code``, ``copies`` and ``rings``."""
+    features = distinct_boundaries(raw.select("fid", "lsoa21cd", "geometry_wkt"))
+    rings = let(F.col("lsoa_polygon"), rings_of).alias("rings")
+    parsed = features.select("fid", "lsoa_code", "copies", once(rings))
+    return parsed.where(F.array_size("rings") > 0)
+
+
+def index_areas(raw: DataFrame) -> ShapeIndex:
     """Index raw boundaries. Each shape carries ``fid``, ``lsoa_code`` and ``copies``."""
-    shapes = distinct_boundaries(raw.select("fid", "lsoa21cd", "geometry_wkt"))
-    return RingIndex.build(shapes.drop("geometry_wkt"), "lsoa_polygon")
+    return ShapeIndex.build(polygon_rings(raw))
 
 
-def coded(areas: RingIndex) -> RingIndex:
+def coded(areas: ShapeIndex) -> ShapeIndex:
     """The shapes that have an area code."""
     return areas.where(F.col("lsoa_code").isNotNull())
 
 
-def distinct_places(searches: DataFrame, fields: Sequence[str] = (), **tallies: Column) -> DataFrame:
-    """Each distinct ``location`` with its position and other unpacked ``fields``, materialized.
+def distinct_places(
+    searches: DataFrame, *by: str, fields: Sequence[str] = (), **tallies: Column
+) -> DataFrame:
+    """Each place with its position and its other unpacked ``fields``, materialized.
 
     It also has its number of ``searches``, and of those that meet each condition in ``tallies``.
+    With ``by``, a place has a row for each value of those columns.
     """
-    places = searches.groupBy("location").agg(
+    places = searches.groupBy("location", *by).agg(
         F.count("*").alias("searches"),
         *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
     )
     return materialize(unpack_location(places).select(*places.columns, *POSITION, *fields))
 
 
-def with_findings(
-    searches: DataFrame, places: DataFrame, findings: DataFrame, how: Literal["inner", "left"]
-) -> DataFrame:
-    """Give searches the fields of their place and whatever was found at its position."""
-    answers = spread(places, *POSITION).join(shuffled(findings), POSITION, how)
+def positions_of(places: DataFrame) -> DataFrame:
+    """The distinct positions. Places may spell one differently or name different streets."""
+    return places.select(POSITION).dropna().distinct()
+
+
+def with_findings(searches: DataFrame, places: DataFrame, findings: DataFrame) -> DataFrame:
+    """Give every search the fields of its place, and whatever was found at its position."""
+    answers = places.join(shuffled(findings), POSITION, "left")
     return lookup(searches, answers, ["location"], "searches")
 
 
-def in_areas(
-    searches: DataFrame,
-    places: DataFrame,
-    areas: RingIndex,
-    columns: Sequence[str] = ("lsoa_code",),
-    how: Literal["inner", "left"] = "inner",
-) -> DataFrame:
-    """One row per search and distinct boundary around it, with its ``columns`` and ``copies``."""
-    found = locate(distinct_positions(places), areas, [*columns, "copies"])
-    return with_findings(searches, places, found, how)
+def in_areas(searches: DataFrame, places: DataFrame, areas: ShapeIndex) -> DataFrame:
+    """One row per search and coded feature around it, with its ``lsoa_code`` and ``copies``."""
+    answers = coded(areas).locate(places, ["lsoa_code", "copies"])
+    return lookup(searches, answers, ["location"], "searches")
 
 
 def once_per_copy(placed: DataFrame) -> DataFrame:
-    """Repeat the rows of ``in_areas`` for every copy of their boundary row."""
+    """Repeat placed searches for each of the ``copies`` of their boundary row."""
     each_copy = F.explode_outer(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
     return placed.withColumn("copies", each_copy).drop("copies")
 
 
-def locate_searches(searches: DataFrame, places: DataFrame, areas: RingIndex) -> DataFrame:
+def locate_searches(searches: DataFrame, places: DataFrame, areas: ShapeIndex) -> DataFrame:
     """Match each search to every boundary row around it; one that lies in none appears once."""
-    placed = once_per_copy(in_areas(searches, places, areas, ["fid", "lsoa_code"], "left"))
+    found = areas.locate(positions_of(places), ["fid", "lsoa_code", "copies"])
+    placed = once_per_copy(with_findings(searches, places, found))
     return placed.select("force_name", "search_date", *POSITION, "fid", "lsoa_code")
 
 
-def assign_single_area(searches: DataFrame, places: DataFrame, areas: RingIndex) -> DataFrame:
+def assign_single_area(searches: DataFrame, places: DataFrame, areas: ShapeIndex) -> DataFrame:
     """Give each search at most one area, honouring lakes and enclaves.
 
     Where areas still overlap, the lowest code wins and ``area_count`` shows how many there were.
     """
     owners = (
-        locate(distinct_positions(places), coded(areas), ["lsoa_code"], ring_rule="even_odd")
+        coded(areas)
+        .locate(positions_of(places), ["lsoa_code"], ring_rule="even_odd")
+        .repartition(*POSITION)
         .distinct()
         .groupBy(POSITION)
         .agg(F.min("lsoa_code").alias("lsoa_code"), F.count("*").alias("area_count"))
     )
-    placed = with_findings(searches, places, owners, "left").fillna(0, "area_count")
+    placed = with_findings(searches, places, owners).fillna(0, "area_count")
     return placed.select("force_name", "search_date", *POSITION, "lsoa_code", "area_count")

@@ -17,7 +17,7 @@ from beatmart.operators.dimensions import build_members
 from beatmart.plans import incremental, placement
 from beatmart.plans.dimensions import LABEL_DIMENSIONS, SDE_DIMENSION, SDE_TABLES, dimension_tables
 from beatmart.plans.models import Models
-from beatmart.plans.staging import describe_boundaries
+from beatmart.plans.staging import describe_boundaries, stage_searches
 from beatmart.plans.warehouse import STAGING_VIEWS, Warehouse, row_counts, write_tables
 from beatmart.session import run_together
 from beatmart.sources.search_answers import Answers
@@ -29,8 +29,8 @@ from beatmart.storage.tables import publish_view, store
 
 def stg_stop_search(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The raw searches typed and renamed, with their location and outcome JSON unpacked."""
-    models = Models.from_folder(spark, data_dir)
-    return publish_view(models.stg_stop_search(strict), "stg_stop_search")
+    raw = DataFolder(spark, data_dir).spread_searches()
+    return publish_view(stage_searches(raw, strict), "stg_stop_search")
 
 
 def stg_lsoa(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -74,7 +74,9 @@ def fact_lsoa(spark: SparkSession, data_dir: str, target: str | None = None) ->
     """Each boundary row's code, name and shape, the shape as WKT."""
     fact = store(Models.from_folder(spark, data_dir).fact_lsoa(), target)
     polygon = F.col("lsoa_polygon")
-    return fact.withColumns({"lsoa_polygon": to_wkt(polygon), "vertex_count": vertex_count(polygon)})
+    return fact.withColumns(
+        {"lsoa_polygon": to_wkt(polygon), "vertex_count": vertex_count(polygon)}
+    )
 
 
 def fact_imd(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -98,23 +100,16 @@ def build_warehouse(spark: SparkSession, data_dir: str, target: str | None = Non
     return counts.select("model", materialized.alias("materialized"), "row_count")
 
 
-def _placement_inputs(spark: SparkSession, data_dir: str) -> tuple:
-    models = Models.from_folder(spark, data_dir)
-    searches = models.searches
-    places, areas = run_together(
-        spark, lambda: placement.distinct_places(searches), lambda: models.areas
-    )
-    return models.each_search, places, areas
-
-
 def locate_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search with all the boundary rows that contain it, or with none."""
-    return placement.locate_searches(*_placement_inputs(spark, data_dir))
+    models = Models.from_folder(spark, data_dir)
+    return placement.locate_searches(models.searches, *models.places_and_areas(models.searches))
 
 
 def locate_searches_with_holes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search exactly once, in the area that holds it when lakes and enclaves are honoured."""
-    return placement.assign_single_area(*_placement_inputs(spark, data_dir))
+    models = Models.from_folder(spark, data_dir)
+    return placement.assign_single_area(models.searches, *models.places_and_areas(models.searches))
 
 
 def incremental_fact_refresh(

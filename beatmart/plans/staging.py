@@ -10,7 +10,6 @@ from beatmart.functions.casts import or_fail, to_flag, to_wall_clock
 from beatmart.functions.geometry import bounding_box, rings_of, vertex_count, vertices_of
 from beatmart.functions.rates import total
 from beatmart.functions.wkt import from_wkt
-from beatmart.operators.partitioning import spread
 
 STAGED_SEARCH_COLUMNS = (
     "age_range",
@@ -60,7 +59,7 @@ def _typed_columns() -> dict[str, Column]:
 
 @cache
 def _location_columns() -> dict[str, Column]:
-    return search_fields.location_fields(F.col("location"), F.col("_is_plain"))
+    return search_fields.location_fields(F.col("location"))
 
 
 def unpack_location(frame: DataFrame) -> DataFrame:
@@ -68,8 +67,7 @@ def unpack_location(frame: DataFrame) -> DataFrame:
 
     Many searches share a location, so jobs that aggregate group by the text and unpack after.
     """
-    checked = frame.withColumn("_is_plain", search_fields.is_plain_location(F.col("location")))
-    return checked.withColumns(_location_columns()).drop("_is_plain")
+    return frame.withColumns(_location_columns())
 
 
 def type_searches(raw: DataFrame) -> DataFrame:
@@ -77,11 +75,6 @@ def type_searches(raw: DataFrame) -> DataFrame:
     return raw.withColumns(_typed_columns())
 
 
-def type_each_search(raw: DataFrame) -> DataFrame:
-    """``type_searches`` for jobs that do much with every row, so that even a small input is split."""
-    return type_searches(spread(raw, "datetime"))
-
-
 def search_faults() -> dict[str, Column]:
     """For each raw column that gets typed, whether it holds a value that cannot be read."""
     readers = {"datetime": to_wall_clock, **dict.fromkeys(_FLAGS.values(), to_flag)}
@@ -104,7 +97,7 @@ def stage_searches(raw: DataFrame, strict: bool = False) -> DataFrame:
                 for name, fault in search_faults().items()
             }
         )
-    return unpack_location(type_each_search(raw)).select(*STAGED_SEARCH_COLUMNS)
+    return unpack_location(type_searches(raw)).select(*STAGED_SEARCH_COLUMNS)
 
 
 def is_arrest() -> Column:
@@ -128,7 +121,7 @@ def stage_boundaries(raw: DataFrame, strict: bool = False) -> DataFrame:
     polygon, text = F.col("lsoa_polygon"), F.col("geometry_wkt")
     if strict:
         polygon = or_fail(polygon, text.isNotNull() & polygon.isNull(), text, "geometry_wkt")
-    return type_boundaries(spread(raw, "fid")).select(
+    return type_boundaries(raw).select(
         "fid", "lsoa_code", "lsoa_name", "lat", "lon", polygon.alias("lsoa_polygon")
     )
 

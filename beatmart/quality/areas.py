@@ -3,15 +3,18 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions.geometry import mean_step, side_of
+from beatmart.functions.evaluation import let
+from beatmart.functions.geometry import POSITION, edges_of, mean_step, own_point, rings_of, side_of
+from beatmart.functions.outlines import encloses, to_runs
 from beatmart.functions.rates import total
 from beatmart.operators.columns import union_batches
 from beatmart.operators.joins import shuffled
-from beatmart.operators.ring_index import RING_KEY, RingIndex
+from beatmart.operators.spatial_join import enclosing_rings
 from beatmart.plans.placement import distinct_boundaries
 from beatmart.storage.scratch import materialize
 
 _SOURCES = ("boundary", "census", "imd", "lookup")
+_EDGES_ACROSS_CELL = 5
 
 
 def area_source_coverage(
@@ -46,67 +49,72 @@ def area_source_coverage(
     )
 
 
-def _self_crossing(index: RingIndex) -> DataFrame:
-    """The features with a ring that crosses itself. Only edges in one cell are compared."""
+def _self_crossing(polygons: DataFrame) -> DataFrame:
+    """The ``fid`` of each polygon with a ring that crosses itself.
+
+    Each ring gets a grid so fine that a cell holds a few edges, and only those are compared.
+    """
+    ring = F.col("ring")
 
     def cell_size(axis: str) -> Column:
-        extent = F.col(f"max_{axis}") - F.col(f"min_{axis}")
-        by_count = extent / F.ceil(F.sqrt(F.size("ring")) / 2)
-        return F.greatest(by_count, mean_step(F.col("ring"), axis), F.lit(1e-9))
+        return F.greatest(_EDGES_ACROSS_CELL * mean_step(ring, axis), F.lit(1e-9))
 
     def cells_along(axis: str) -> Column:
         ends = (F.floor(F.col(end)[axis] / F.col(f"{axis}_size")) for end in ("tail", "head"))
         return F.explode(F.sequence(*ends))
 
     def separates(tail: str, head: str, one: str, other: str) -> Column:
-        sides = (F.signum(side_of(F.col(tail), F.col(head), F.col(end))) for end in (one, other))
-        return next(sides) * next(sides) < 0
+        sides = [F.signum(side_of(F.col(tail), F.col(head), F.col(end))) for end in (one, other)]
+        return sides[0] * sides[1] < 0
 
-    cell = [*RING_KEY, "fid", "column", "row"]
+    sizes = (cell_size(axis).alias(f"{axis}_size") for axis in POSITION)
+    cell = ["fid", "ring_index", "column", "row"]
     edges = (
-        index.edges(*RING_KEY, "fid", *(cell_size(a).alias(f"{a}_size") for a in ("lon", "lat")))
+        polygons.select("fid", F.posexplode("rings").alias("ring_index", "ring"))
+        .select("fid", "ring_index", *sizes, "ring")
+        .select("*", F.inline(edges_of(ring)))
         .withColumn("column", cells_along("lon"))
         .withColumn("row", cells_along("lat"))
         .select(*cell, "tail", "head")
     )
     pairs = edges.join(shuffled(edges.withColumnsRenamed({"tail": "start", "head": "end"})), cell)
     cross = separates("tail", "head", "start", "end") & separates("start", "end", "tail", "head")
-    return pairs.where(cross).select("fid")
-
-
-def _label_outside(index: RingIndex) -> DataFrame:
-    labels = index.rings.where(F.col("ring_index") == 0).select("shape_id", "fid", "lon", "lat")
-    labels = labels.dropna()
-    inside = index.rings_at(labels, same=["shape_id"]).where(~F.col("on_edge"))
-    return labels.join(inside, "shape_id", "left_anti").select("fid")
+    return pairs.where(cross).select("fid").distinct()
 
 
 def boundary_defects(raw: DataFrame) -> DataFrame:
     """One row per feature and defect that would lose, misplace or double searches."""
-    code, polygon = F.col("lsoa_code"), F.col("lsoa_polygon")
+    code, rings = F.col("lsoa_code"), F.col("rings")
     features = materialize(
-        distinct_boundaries(raw.drop("lsoa21nm"))
-        .withColumn("has_text", F.col("geometry_wkt").isNotNull())
-        .drop("geometry_wkt")
+        distinct_boundaries(raw.drop("lsoa21nm")).select(
+            "fid",
+            code,
+            "copies",
+            *POSITION,
+            F.col("geometry_wkt").isNotNull().alias("has_text"),
+            let(F.col("lsoa_polygon"), rings_of).alias("rings"),
+        )
     )
-    index = RingIndex.build(features.select("fid", "lon", "lat", polygon), "lsoa_polygon")
-    shared_codes = features.groupBy(code).agg((F.min("fid") < F.max("fid")).alias("shared"))
-    afflicted = {
-        "shared_code": features.join(shared_codes.where("shared"), "lsoa_code"),
-        "self_crossing": _self_crossing(index),
-        "nested_ring": index.enclosing_rings(["fid"]),
-        "label_outside": _label_outside(index),
-    }
+    holds_label = F.exists(rings, lambda ring: encloses(to_runs(ring), own_point()))
+    has_label = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     of_one_row = {
         "repeated": F.col("copies") > 1,
         "no_code": code.isNull(),
         "no_geometry": ~F.col("has_text"),
-        "unreadable": F.col("has_text") & polygon.isNull(),
-        "not_polygon": polygon["kind"] == "POINT",
+        "unreadable": F.col("has_text") & rings.isNull(),
+        "not_polygon": F.array_size(rings) == 0,
+        "label_outside": (F.array_size(rings) > 0) & has_label & ~holds_label,
     }
     own = F.array_compact(F.array(*(F.when(found, name) for name, found in of_one_row.items())))
+
+    codes = features.groupBy(code).agg((F.min("fid") < F.max("fid")).alias("is_shared"))
+    afflicted = {
+        "shared_code": features.join(codes.where("is_shared"), "lsoa_code"),
+        "self_crossing": _self_crossing(features),
+        "nested_ring": enclosing_rings(features, "fid").select("fid").distinct(),
+    }
     defects = union_batches(
         features.select("fid", F.explode(own).alias("defect")),
         *(rows.select("fid", F.lit(name).alias("defect")) for name, rows in afflicted.items()),
     )
-    return defects.join(features.select("fid", code), "fid").distinct()
+    return defects.join(features.select("fid", code), "fid")

@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
+from beatmart.functions.geometry import POSITION
 from beatmart.functions.names import column
 from beatmart.functions.rates import total
-from beatmart.operators.partitioning import spread
-from beatmart.operators.spatial_join import POSITION, distinct_positions, locate
 from beatmart.plans.models import Models
-from beatmart.plans.placement import coded, distinct_places, with_findings
+from beatmart.plans.placement import coded, positions_of, with_findings
 from beatmart.plans.staging import search_faults
-from beatmart.session import run_together
 from beatmart.sources.tables import SEARCH_FIELDS, UNIT
 
 
@@ -58,11 +56,8 @@ def quarantine_searches(raw: DataFrame, target: str) -> tuple[DataFrame, DataFra
     target, and both are returned. ``bad_columns`` names what is at fault in a quarantined row.
     """
     faults = [F.when(fault, name) for name, fault in sorted(search_faults().items())]
-    judged = (
-        spread(raw, "datetime")
-        .withColumn("bad_columns", F.concat_ws(",", *faults))
-        .withColumn("state", F.when(F.col("bad_columns") == "", "clean").otherwise("quarantined"))
-    )
+    state = F.when(F.col("bad_columns") == "", "clean").otherwise("quarantined")
+    judged = raw.withColumn("bad_columns", F.concat_ws(",", *faults)).withColumn("state", state)
     writer = judged.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy("state").parquet(target)
 
@@ -75,10 +70,8 @@ def quarantine_searches(raw: DataFrame, target: str) -> tuple[DataFrame, DataFra
 def fact_exclusion_funnel(models: Models) -> DataFrame:
     """For each unit, how many searches the fact drops for each reason, keeps, and repeats."""
     searches = models.searches
-    places, areas = run_together(
-        models.spark, lambda: distinct_places(searches), lambda: models.areas
-    )
-    found = locate(distinct_positions(places), coded(areas), ["copies"])
+    places, areas = models.places_and_areas(searches)
+    found = coded(areas).locate(positions_of(places), ["copies"])
     matches = found.groupBy(POSITION).agg(F.sum("copies").alias("matches"))
 
     fate = (
@@ -91,7 +84,7 @@ def fact_exclusion_funnel(models: Models) -> DataFrame:
     fates = ("no_ode", "no_person", "no_position", "no_area", "kept")
     fact_rows = F.when(F.col("fate") == "kept", F.col("matches"))
     return (
-        with_findings(searches, places, matches, "left")
+        with_findings(searches, places, matches)
         .withColumn("fate", fate)
         .groupBy(UNIT)
         .agg(

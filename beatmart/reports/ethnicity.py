@@ -16,6 +16,7 @@ from beatmart.session import run_together
 from beatmart.storage.scratch import materialize
 
 AGE_RANGES = ("under 10", "10-17", "18-24", "25-34", "over 34")
+BAND_RESIDENTS = [f"{band.lower()}_residents" for band in BANDS]
 
 
 def banded_searches(models: Models, *by: str) -> DataFrame:
@@ -27,10 +28,26 @@ def banded_searches(models: Models, *by: str) -> DataFrame:
 
 
 def banded_residents(models: Models) -> DataFrame:
-    """The census fact as ``lsoa_code``, ``broad_sde`` and ``population``."""
-    return models.fact_demographics().select(
-        "lsoa_code", broad_band("sde_id").alias("broad_sde"), F.col("pop_count").alias("population")
+    """The census rows as ``lsoa_code``, ``age_range``, ``broad_sde`` and ``population``."""
+    return (
+        counted_residents(models)
+        .join(models.raw["census_groups"], "ethnic_group", "left")
+        .select(
+            "lsoa_code",
+            F.col("age_band").alias("age_range"),
+            broad_band("sde_number").alias("broad_sde"),
+            F.col("residents").alias("population"),
+        )
+    )
+
+
+def residents_by_band(models: Models) -> DataFrame:
+    """One row per ``lsoa_code`` of the census, with the columns ``BAND_RESIDENTS``."""
+    in_bands = (
+        total(F.when(F.col("broad_sde") == band, F.col("population"))).alias(name)
+        for band, name in zip(BANDS, BAND_RESIDENTS)
     )
+    return banded_residents(models).groupBy("lsoa_code").agg(*in_bands)
 
 
 def _band_totals(by: Sequence[str], *parts: DataFrame) -> DataFrame:
@@ -97,16 +114,7 @@ def deprivation_ethnicity_rates(models: Models) -> DataFrame:
 
 def age_standardised_rates(models: Models) -> DataFrame:
     """Each band's crude rate, and the rate it would have with the age structure of all bands."""
-    residents = (
-        counted_residents(models)
-        .join(models.area_codes(), "lsoa_code", "left_semi")
-        .join(models.raw["census_groups"], "ethnic_group")
-        .select(
-            F.col("age_band").alias("age_range"),
-            broad_band("sde_number").alias("broad_sde"),
-            F.col("residents").alias("population"),
-        )
-    )
+    residents = banded_residents(models).join(models.area_codes(), "lsoa_code", "left_semi")
     ages = literal_frame(models.spark, [(age,) for age in AGE_RANGES], "age_range string")
     cells = _band_totals(
         ["age_range"], banded_searches(models, "age_range"), residents, _each_band(ages)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatmart.loads.sheets import read_imd
 from beatmart.plans.models import Models
-from beatmart.plans.staging import stage_imd
+from beatmart.plans.staging import stage_imd, type_searches
 from beatmart.reports import (
     areas,
     audit,
@@ -17,9 +17,14 @@ from beatmart.reports import (
     trends,
 )
 from beatmart.session import run_together
+from beatmart.sources.tables import DataFolder
 from beatmart.storage.tables import store
 
 
+def _spread_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return type_searches(DataFolder(spark, data_dir).spread_searches())
+
+
 def area_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store and return each area's searches, residents, deprivation, search rate and rank."""
     return store(areas.area_profile(Models.from_folder(spark, data_dir)), target)
@@ -109,7 +114,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str, target: str | None = None
 
 def top_streets_per_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each force's ten most searched streets."""
-    return streets.top_streets_per_force(Models.from_folder(spark, data_dir).each_search)
+    return streets.top_streets_per_force(_spread_searches(spark, data_dir))
 
 
 def operation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,25 +124,25 @@ def operation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occasions on which several people were searched together."""
-    return streets.group_encounters(Models.from_folder(spark, data_dir).each_search)
+    return streets.group_encounters(_spread_searches(spark, data_dir))
 
 
 def approx_distinct_streets(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a sketch per force and month, and estimate from those how many streets are searched."""
-    sketches = estimates.street_sketches(Models.from_folder(spark, data_dir).each_search)
+    sketches = estimates.street_sketches(_spread_searches(spark, data_dir))
     return estimates.distinct_streets(store(sketches, target))
 
 
 def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delay between a search and its arrival, by force."""
-    return estimates.reporting_lag(Models.from_folder(spark, data_dir).each_search)
+    return estimates.reporting_lag(_spread_searches(spark, data_dir))
 
 
 def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that take a notable share of a force's searches, with estimated counts."""
-    return estimates.frequent_streets(Models.from_folder(spark, data_dir).each_search)
+    return estimates.frequent_streets(_spread_searches(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

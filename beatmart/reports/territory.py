@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.periods import quarter_label, quarter_number
+from beatmart.functions.rates import clamp
 from beatmart.operators.ranking import run_number, sum_before, top_fraction
 from beatmart.plans.models import Models
 from beatmart.storage.scratch import materialize
@@ -11,7 +12,7 @@ from beatmart.storage.scratch import materialize
 
 def force_area_counts(models: Models) -> DataFrame:
     """The fact's ``searches`` per ``lsoa_code`` and known ``force_name``."""
-    return models.count_facts("force_name").where(F.col("force_name").isNotNull())
+    return models.count_facts_by_place("force_name").where(F.col("force_name").isNotNull())
 
 
 def with_home_force(counts: DataFrame) -> DataFrame:
@@ -68,10 +69,8 @@ def search_concentration(counts: DataFrame) -> DataFrame:
             }
         )
     )
-    in_top_tenth, for_half = (
-        F.least(F.greatest(needed, F.lit(0)), tied)
-        for needed in (F.ceil(areas / 10) - busier, F.ceil((searches / 2 - above) / size))
-    )
+    in_top_tenth = clamp(F.ceil(areas / 10) - busier, 0, tied)
+    for_half = clamp(F.ceil((searches / 2 - above) / size), 0, tied)
     # In the sum of differences, a count is added for each quieter area and taken off per busier.
     differences = F.col("held").cast("double") * (areas - tied - 2 * busier)
     return steps.groupBy("force_name", "areas", "searches").agg(

@@ -29,11 +29,11 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
     """Run independent actions at once, so that small ones fill the gaps that large ones leave."""
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        return tuple(job.result() for job in running)
 
 
 def send_with_tasks(module_name: str) -> None:

@@ -4,6 +4,7 @@ A fetch is good if it succeeded and every one of its chunks is a JSON array of o
 answer is its earliest good fetch. A chunk that was delivered twice counts once.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,11 @@ from beatmart.functions.json_text import parse_records
 from beatmart.functions.rates import total
 from beatmart.operators.columns import column_list
 from beatmart.operators.joins import measure
-from beatmart.operators.partitioning import spread, spread_documents
 from beatmart.sources.search_service import SearchResponses
 from beatmart.sources.tables import SEARCH_FIELDS, UNIT
-from beatmart.storage.scratch import materialize
+from beatmart.storage.scratch import materialize_with
+
+logger = logging.getLogger(__name__)
 
 
 def parse_chunks(chunks: DataFrame) -> DataFrame:
@@ -25,6 +27,10 @@ def parse_chunks(chunks: DataFrame) -> DataFrame:
     return parsed.withColumn("record_count", F.array_size("records"))
 
 
+def _is_malformed() -> Column:
+    return F.col("record_count").isNull()
+
+
 def _succeeded(responses: SearchResponses) -> Column:
     return (F.col("http_status") == 200) & F.col("attempt").between(1, responses.max_attempts)
 
@@ -38,7 +44,7 @@ def _chunks_of_successes(responses: SearchResponses) -> DataFrame:
 def _choose_answers(responses: SearchResponses, distinct_chunks: DataFrame) -> DataFrame:
     contents = distinct_chunks.groupBy("fetch_id").agg(
         total("record_count").alias("record_count"),
-        F.count_if(F.col("record_count").isNull()).alias("malformed"),
+        F.count_if(_is_malformed()).alias("malformed"),
     )
     fetches = responses.fetches.join(contents, "fetch_id", "left")
     fetches = fetches.fillna(0, ["record_count", "malformed"])
@@ -64,11 +70,11 @@ def fetch_statuses(responses: SearchResponses) -> DataFrame:
 
     Only the chunks' sizes are kept, so this is far cheaper than ``Answers``.
     """
-    sizes = parse_chunks(spread_documents(_chunks_of_successes(responses))).drop("body", "records")
+    sizes = parse_chunks(_chunks_of_successes(responses)).drop("body", "records")
     return _choose_answers(responses, sizes.distinct())
 
 
-def unseen_keys(records: DataFrame) -> list[str]:
+def _unseen_keys(records: DataFrame) -> list[str]:
     """The lower-case keys of the ``record`` maps that are neither standard nor tag columns."""
     keys = records.select(F.explode(F.map_keys("record")).alias("key")).distinct()
     found = {row.key for row in column_list(keys.select(F.lower("key").alias("key")))}
@@ -87,6 +93,11 @@ def records_as_rows(records: DataFrame, fields: Sequence[str]) -> DataFrame:
     return entries.select(*(F.get("_values", at).alias(name) for name, at in places.items()), *tags)
 
 
+def records_with_all_keys(records: DataFrame) -> DataFrame:
+    """``records_as_rows`` with the standard columns and one for every other key that occurs."""
+    return records_as_rows(records, [*SEARCH_FIELDS, *_unseen_keys(records)])
+
+
 class Answers:
     """The parsed answers in a set of responses.
 
@@ -95,8 +106,10 @@ class Answers:
     """
 
     def __init__(self, responses: SearchResponses):
-        distinct = spread(_chunks_of_successes(responses), "chunk_id").distinct()
-        self._chunks = materialize(parse_chunks(distinct).drop("body"))
+        parsed = parse_chunks(_chunks_of_successes(responses).distinct()).drop("body")
+        self._chunks, found = materialize_with(parsed, malformed=F.count_if(_is_malformed()))
+        if found["malformed"]:
+            logger.warning("%d chunks of successful fetches are malformed", found["malformed"])
         units = measure(_choose_answers(responses, self._chunks))
         self.units = units.frame
         chosen = units.for_join(self.with_records().select("fetch_id", *UNIT))
@@ -110,7 +123,7 @@ class Answers:
 
     def malformed_chunks(self) -> DataFrame:
         """The chunks that spoiled a fetch which the service had reported as a success."""
-        return self._chunks.where(F.col("record_count").isNull()).select("fetch_id", "chunk_id")
+        return self._chunks.where(_is_malformed()).select("fetch_id", "chunk_id")
 
     def standard_rows(self) -> DataFrame:
         """The records as all-text rows with the standard columns only."""
@@ -118,8 +131,7 @@ class Answers:
 
     def all_rows(self, **tags: Column) -> DataFrame:
         """The records as all-text rows with a column for every key, plus the given columns."""
-        records = self.records.withColumns(tags)
-        return records_as_rows(records, [*SEARCH_FIELDS, *unseen_keys(records)])
+        return records_with_all_keys(self.records.withColumns(tags))
 
     def summary(self) -> DataFrame:
         """Profile each answer: its rows, its own columns as spelled, and its share of null cells."""

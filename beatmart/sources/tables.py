@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatmart.storage.files import is_file
+from beatmart.storage.files import is_file, is_file_under
 
 # The keys of a search record as the search service sends it.
 SEARCH_FIELDS = (
@@ -52,6 +52,18 @@ SCHEMAS = {
     "workbooks": "file_name string, subject string, file_bytes binary",
 }
 
+# The tables whose rows hold whole documents, which cost far more to parse than their bytes suggest,
+# and the column that identifies a document.
+_DOCUMENT_IDS = {
+    "lsoa_raw": "fid",
+    "search_chunks": "chunk_id",
+    "boundary_pages": "response_id",
+    "workbooks": "file_name",
+}
+# A single file below these sizes has too few row groups to keep several cores busy.
+_FEW_DOCUMENTS_BYTES = 512 << 20
+_FEW_SEARCHES_BYTES = 12 << 20
+
 
 class DataFolder:
     """Reads the tables of one folder by name: ``DataFolder(spark, path)["searches_raw"]``."""
@@ -61,13 +73,31 @@ class DataFolder:
         self.path = str(path).rstrip("/")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.path}/{name}.parquet")
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
+        if name in _DOCUMENT_IDS:
+            return self._spread(table, name, _FEW_DOCUMENTS_BYTES, _DOCUMENT_IDS[name])
+        return table
+
+    def path_of(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.path}/{name}.parquet"
+
+    def spread_searches(self, streaming: bool = False) -> DataFrame:
+        """``searches_raw`` for jobs that parse every row, so that even a small file is shared out."""
+        table = self.stream("searches_raw") if streaming else self["searches_raw"]
+        return self._spread(table, "searches_raw", _FEW_SEARCHES_BYTES, "datetime")
 
     def stream(self, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
         """The table as a stream of its files, in order of arrival."""
-        path = f"{self.path}/{name}.parquet"
+        path = self.path_of(name)
         if is_file(self.spark, path):
             # A stream reads folders and patterns only; this pattern matches the one file.
             path = f"{self.path}/{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+
+    def _spread(self, table: DataFrame, name: str, small: int, key: str) -> DataFrame:
+        """Deal a small single file out to all cores. Anything larger has enough tasks as it is."""
+        if not is_file_under(self.spark, self.path_of(name), small):
+            return table
+        return table.repartition(self.spark.sparkContext.defaultParallelism, key)

@@ -16,7 +16,6 @@ from beatmart.functions.evaluation import once
 from beatmart.functions.names import distinct_names, header_column_name
 from beatmart.operators.columns import STORAGE_TYPES, column_list, storage_type
 from beatmart.operators.joins import measure
-from beatmart.operators.partitioning import spread_documents
 from beatmart.session import send_with_tasks
 from beatmart.sources import xlsx
 from beatmart.storage.scratch import materialize
@@ -106,7 +105,7 @@ def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None =
 
     if layouts:
         workbooks = workbooks.where(F.col("subject").isin(list(layouts)))
-    files = spread_documents(workbooks.select("file_name", "subject", "file_bytes"))
+    files = workbooks.select("file_name", "subject", "file_bytes")
     return files.mapInArrow(unpack, from_arrow_schema(pa.schema(_SHEET_ROW)))
 
 

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(hadoop_path)
 
 
+def is_file_under(spark: SparkSession, path: str, size: int) -> bool:
+    """Whether the path is a single file of less than ``size`` bytes."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.isFile(hadoop_path) and filesystem.getFileStatus(hadoop_path).getLen() < size
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder with a new random name. It is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -1,29 +1,81 @@
-"""A plain partitioned Parquet table into which a stream merges each micro-batch exactly once."""
+"""Parquet tables that a stream changes exactly once per micro-batch, wherever it is stopped."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatmart.operators.joins import broadcast_if_small, join_null_safe
-from beatmart.operators.partitioning import cluster_for_write
+from beatmart.operators.joins import join_null_safe, measure
 from beatmart.storage.files import Notes
-from beatmart.storage.raw_table import folder_name
-from beatmart.storage.scratch import materialize
+from beatmart.storage.tables import SIDES, empty_table, folder_name
 
 WITHDRAWN = "withdrawn"
-_PART = "part"
+_FOLDER = "_folder"
 
 
-class MergeTable:
-    """Upserts and deletes by ``keys``, rewriting only the folders that change.
+class PartedTable:
+    """A table in which a batch rewrites only the parts that it changes.
 
-    ``part`` derives a row's folder, such as its month, from the keys. Rewritten folders go to a
-    journal first, because replacing a folder destroys the rows that it was computed from. If a run
-    stops while they are copied into place, the next one finishes the copy.
+    ``part`` derives a row's part, such as its month, from its columns. Like a ``SwappedTable``,
+    each part has two folders. A batch fills those that are not in use and then names them in a
+    note together with its id, so it takes effect in full or not at all, and never twice.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part: Column):
+        self._spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part = folder_name(part)
+        self._notes = Notes(spark, f"{path}/_batches")
+
+    def is_new(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return self._notes.latest() is None
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given parts."""
+        paths = [
+            f"{self._path}/{_FOLDER}={part}.{side}"
+            for part, side in self._state()["sides"].items()
+            if parts is None or part in parts
+        ]
+        if not paths:
+            return empty_table(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The parts in which rows belong: no more names than a listing of the table would give."""
+        return rows.agg(F.collect_set(self._part)).first()[0]
+
+    def replace_parts(self, batch_id: int, parts: Collection[str], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the given parts, unless this batch has been applied already."""
+        state = self._state()
+        if state["batch_id"] >= batch_id:
+            return
+        first, second = SIDES
+        on_first = [part for part, side in state["sides"].items() if side == first]
+        free_side = F.when(self._part.isin(on_first), second).otherwise(first)
+        written = Observation()
+        (
+            rows.select(*self._schema.names, F.concat_ws(".", self._part, free_side).alias(_FOLDER))
+            .observe(written, F.collect_set(_FOLDER).alias("folders"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_FOLDER)
+            .parquet(self._path)
+        )
+        kept = {part: side for part, side in state["sides"].items() if part not in parts}
+        filled = dict(folder.split(".") for folder in written.get["folders"])
+        self._notes.add(batch_id=batch_id, sides=kept | filled)
+
+    def _state(self) -> dict:
+        return self._notes.latest() or {"batch_id": -1, "sides": {}}
+
+
+class MergeTable(PartedTable):
+    """A ``PartedTable`` with one row per value of its ``keys``, from which ``part`` is derived."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -32,83 +84,41 @@ class MergeTable:
         keys: Sequence[str],
         part: Column,
     ):
-        self._spark = spark
-        self._path = path
-        self._journal = f"{path}/_journal/rows"
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema, part)
         self._keys = list(keys)
-        self._part = folder_name(part)
-        self._notes = Notes(spark, f"{path}/_batches")
-
-    def read(self) -> DataFrame:
-        """All rows."""
-        return self._read(self._path).drop(_PART)
-
-    def folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows in just the folders in which the given rows belong."""
-        parts = self._parts(rows.withColumn(_PART, self._part))
-        return self._read(self._path).where(F.col(_PART).isin(parts)).drop(_PART)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of one of the given, materialized rows."""
-        keys = broadcast_if_small(rows.select(self._keys))
-        return join_null_safe(self.folders_of(rows), keys, self._keys, "left_semi")
-
-    def is_new(self) -> bool:
-        """Whether no batch has been merged yet."""
-        return self._notes.latest() is None
-
-    def merge(self, batch_id: int, changes: Callable[[], DataFrame]) -> None:
-        """Let the changes replace all stored rows with their keys, unless this batch already has.
+    def upsert(self, batch_id: int, changes: DataFrame) -> None:
+        """Let the changes replace the stored rows with their keys.
 
         A change whose optional column ``withdrawn`` is true only deletes.
         """
-        note = self._notes.latest()
-        if note is None:
-            self._write(_upserts(changes()).withColumn(_PART, self._part), self._path, "dynamic")
-            self._notes.add(batch_id=batch_id, journaled=[])
-            return
-        if note["journaled"]:
-            self._copy_from_journal(note["batch_id"], note["journaled"])
-        if note["batch_id"] >= batch_id:
+        if self.is_new():
+            self._rewrite(batch_id, [], _not_withdrawn(changes))
             return
-
-        changed = materialize(changes().withColumn(_PART, self._part))
-        parts = self._parts(changed)
-        stored = self._read(self._path).where(F.col(_PART).isin(parts))
-        keys = broadcast_if_small(changed.select(self._keys).distinct())
-        kept = join_null_safe(stored, keys, self._keys, "left_anti")
-        self._write(kept.unionByName(_upserts(changed)), self._journal, "static")
-        self._notes.add(batch_id=batch_id, journaled=parts)
-        self._copy_from_journal(batch_id, parts)
-
-    def _copy_from_journal(self, batch_id: int, parts: Sequence[str]) -> None:
-        rows = self._read(self._journal)
-        self._write(rows, self._path, "dynamic")
-        for emptied in set(parts) - set(self._parts(rows)):
-            no_rows = rows.drop(_PART).limit(0)
-            no_rows.write.mode("overwrite").parquet(f"{self._path}/{_PART}={emptied}")
-        self._notes.add(batch_id=batch_id, journaled=[])
-
-    def _read(self, path: str) -> DataFrame:
-        schema = StructType(list(self._schema)).add(_PART, "string")
+        changed = measure(changes, parts=F.collect_set(self._part))
+        parts, keys = changed.aggregates["parts"], changed.for_join().select(self._keys)
+        kept = join_null_safe(self.read(parts), keys, self._keys, "left_anti")
+        self._rewrite(batch_id, parts, kept.unionByName(_not_withdrawn(changed.frame)))
+
+    def accumulate(
+        self, batch_id: int, counts: DataFrame, combine: Mapping[str, Callable[[str], Column]]
+    ) -> None:
+        """Combine a batch's counts with the stored ones, by an aggregate for each other column."""
         if self.is_new():
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self._spark.range(1).select(*nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(path)
-
-    def _write(self, rows: DataFrame, path: str, overwrite: str) -> None:
-        writer = cluster_for_write(rows.select(*self._schema.names, _PART), [_PART]).write
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(_PART).parquet(path)
+            self._rewrite(batch_id, [], counts)
+            return
+        arrived = measure(counts, parts=F.collect_set(self._part))
+        parts = arrived.aggregates["parts"]
+        both = self.read(parts).unionByName(arrived.frame)
+        combined = (aggregate(name).alias(name) for name, aggregate in combine.items())
+        self._rewrite(batch_id, parts, both.groupBy(self._keys).agg(*combined))
 
-    @staticmethod
-    def _parts(rows: DataFrame) -> list[str]:
-        """The names of the rows' folders: as many values as a listing of the table would give."""
-        return rows.agg(F.collect_set(_PART)).first()[0]
+    def _rewrite(self, batch_id: int, parts: Collection[str], rows: DataFrame) -> None:
+        by_part = rows.withColumn("_part", self._part).hint("rebalance", "_part")
+        self.replace_parts(batch_id, parts, by_part)
 
 
-def _upserts(changes: DataFrame) -> DataFrame:
+def _not_withdrawn(changes: DataFrame) -> DataFrame:
     if WITHDRAWN not in changes.columns:
         return changes
     return changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN)

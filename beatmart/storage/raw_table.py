@@ -1,24 +1,15 @@
-"""A partitioned Parquet table that gains columns as its batches do."""
+"""A Parquet table that gains columns as its batches do."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from beatmart.functions.names import column
-from beatmart.operators.partitioning import cluster_for_write
+from beatmart.operators.joins import broadcast_if_small, join_null_safe
 from beatmart.storage.files import Notes
-
-
-def folder_name(value: Column) -> Column:
-    """A partition value that is safe on any file system: plain values as they are, others hashed.
-
-    Spark would file empty text with null, and a long or accented name may not fit in a path.
-    """
-    text = value.cast("string")
-    plain = F.when(text.rlike(r"^[a-z0-9-]{1,64}\z"), text)
-    return F.coalesce(plain, F.concat(F.lit("x_"), F.md5(text)), F.lit("x_null"))
+from beatmart.storage.tables import folder_name
 
 
 class RawTable:
@@ -30,31 +21,58 @@ class RawTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: Sequence[str], clustered: bool = True
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        clustered: bool = True,
     ):
         self._spark = spark
         self._path = path
+        self._partition_by = list(partition_by)
         self._folders = {f"_{name}": folder_name(F.col(name)) for name in partition_by}
-        self._cluster_by = partition_by if clustered else None
-        self._notes = Notes(spark, f"{path}/_columns")
+        self._clustered = clustered and bool(partition_by)
+        self._columns = Notes(spark, f"{path}/_columns")
+        self._history = Notes(spark, f"{path}/_history")
 
     @property
     def schema(self) -> StructType:
         """The table's columns; none if it does not exist yet."""
-        note = self._notes.latest()
+        note = self._columns.latest()
         return StructType.fromJson(note["schema"]) if note else StructType()
 
+    def start_from(self, history_path: str, schema: StructType) -> None:
+        """Take an existing Parquet table as this one's first rows, without copying them.
+
+        Those files are only ever read. A partition that is written later stands in for their rows
+        of that partition.
+        """
+        self.add_columns(schema)
+        self._history.add(path=history_path, schema=schema.jsonValue())
+
     def add_columns(self, wanted: StructType) -> list[str]:
         """Create the table or add the columns that it lacks, whatever their case; name those."""
         fields = self.schema.fields
         known = {field.name.lower() for field in fields}
         added = [StructField(f.name, f.dataType) for f in wanted if f.name.lower() not in known]
         if added:
-            self._notes.add(schema=StructType(fields + added).jsonValue())
+            self._columns.add(schema=StructType(fields + added).jsonValue())
         return [field.name for field in added]
 
-    def read(self, **partition: str | int) -> DataFrame:
-        """All rows, or only the folders with the given values of partition columns."""
+    def read(self) -> DataFrame:
+        """All rows."""
+        written, history = self.read_written(), self._history.latest()
+        if history is None:
+            return written
+        reader = self._spark.read.schema(StructType.fromJson(history["schema"]))
+        earlier = reader.parquet(history["path"])
+        if self._partition_by:
+            replaced = broadcast_if_small(written.select(self._partition_by).distinct())
+            earlier = join_null_safe(earlier, replaced, self._partition_by, "left_anti")
+        return written.unionByName(earlier, allowMissingColumns=True)
+
+    def read_written(self, **partition: str | int) -> DataFrame:
+        """The rows in the table's own folders, or in those with the given partition values."""
         folders = [StructField(name, StringType()) for name in self._folders]
         rows = self._spark.read.schema(StructType(self.schema.fields + folders)).parquet(self._path)
         for name, value in partition.items():
@@ -78,6 +96,7 @@ class RawTable:
         stored = {field.name.lower(): field for field in self.schema}
         fields = [(name, stored[name.lower()]) for name in batch.columns]
         rows = batch.select([column(name).cast(to.dataType).alias(to.name) for name, to in fields])
-        if self._cluster_by:
-            rows = cluster_for_write(rows, self._cluster_by)
+        if self._clustered:
+            # Unlike a repartition, this splits a folder that is too large for one task.
+            rows = rows.hint("rebalance", *self._partition_by)
         return rows.withColumns(self._folders).write.partitionBy(*self._folders)

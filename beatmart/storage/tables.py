@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatmart.functions.names import column
@@ -11,6 +12,8 @@ from beatmart.storage.files import Notes, exists
 from beatmart.storage.scratch import scratch_folder
 
 WriteMode = Literal["overwrite", "append"]
+# The two folders of a table that is replaced all at once.
+SIDES = ("blue", "green")
 
 
 def write_table(frame: DataFrame, path: str, mode: WriteMode = "overwrite") -> DataFrame:
@@ -23,8 +26,8 @@ def write_table(frame: DataFrame, path: str, mode: WriteMode = "overwrite") -> D
         stored = spark.read.option("mergeSchema", "true").parquet(path).schema
         fields = {field.name.lower(): field for field in (*frame.schema, *stored)}
         aligned = [(name, fields[name.lower()]) for name in frame.columns]
-        frame = frame.select([column(name).cast(to.dataType).alias(to.name) for name, to in aligned])
-        frame.write.mode(mode).parquet(path)
+        typed = [column(name).cast(to.dataType).alias(to.name) for name, to in aligned]
+        frame.select(typed).write.mode(mode).parquet(path)
         return spark.read.option("mergeSchema", "true").parquet(path)
     frame.write.mode(mode).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -35,6 +38,22 @@ def store(frame: DataFrame, target: str | None) -> DataFrame:
     return write_table(frame, target or scratch_folder(frame.sparkSession, "table"))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer removes from any union or join."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
+def folder_name(value: Column) -> Column:
+    """A partition value that is safe on any file system: plain values as they are, others hashed.
+
+    Spark would file empty text with null, and a long or accented name may not fit in a path.
+    """
+    text = value.cast("string")
+    plain = F.when(text.rlike(r"^[a-z0-9-]{1,64}\z"), text)
+    return F.coalesce(plain, F.concat(F.lit("x_"), F.md5(text)), F.lit("x_null"))
+
+
 def publish_view(frame: DataFrame, name: str) -> DataFrame:
     """Make a frame available to the session's SQL under a name."""
     frame.createOrReplaceTempView(name)
@@ -81,4 +100,4 @@ class SwappedTable:
 
 def other_side(side: str | None) -> str:
     """Of a table's two folders, the one that is free while ``side`` is in use."""
-    return "green" if side == "blue" else "blue"
+    return SIDES[1] if side == SIDES[0] else SIDES[0]

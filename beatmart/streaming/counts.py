@@ -3,35 +3,24 @@
 Searches come months late and must still count, so none of these streams has a watermark.
 """
 
-from collections.abc import Callable, Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.periods import day_of, month_label, month_start
 from beatmart.functions.rates import total
 from beatmart.operators.columns import with_values
+from beatmart.operators.joins import broadcast_if_small, shuffled
 from beatmart.plans.models import Models
-from beatmart.plans.staging import is_arrest, type_each_search, type_searches, unpack_location
+from beatmart.plans.staging import is_arrest, type_searches, unpack_location
 from beatmart.storage.merge_table import WITHDRAWN, MergeTable
 from beatmart.storage.scratch import materialize
 from beatmart.streaming.running import drain
 
+TRAILING_DAYS = 7
 BASELINE_WEEKS = 4
 SURGE_MINIMUM = 5
 SURGE_FACTOR = 3
-
-
-def _accumulated(
-    table: MergeTable, counts: DataFrame, combine: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    """A batch's counts combined with the stored counts of the same keys."""
-    if table.is_new():
-        return counts
-    counts = materialize(counts)
-    both = counts.unionByName(table.matching(counts))
-    combined = (how(name).alias(name) for name, how in combine.items())
-    return both.groupBy(counts.drop(*combine).columns).agg(*combined)
+_STREET_WEEK = ["street_id", "week_start"]
 
 
 def area_month_counts(raw_searches: DataFrame, boundaries: DataFrame, target: str) -> MergeTable:
@@ -47,9 +36,9 @@ def area_month_counts(raw_searches: DataFrame, boundaries: DataFrame, target: st
     )
     models = Models(spark, {"lsoa_raw": boundaries})
 
-    def changes(batch: DataFrame) -> DataFrame:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (
-            models.labelled_facts(batch)
+            models.place(batch)
             .groupBy("lsoa_code", month_start("search_date").alias("search_month"))
             .agg(
                 F.sum("copies").alias("searches"),
@@ -59,19 +48,23 @@ def area_month_counts(raw_searches: DataFrame, boundaries: DataFrame, target: st
             .withColumn("search_month", month_label("search_month"))
         )
         combine = {"searches": F.sum, "arrests": F.sum, "last_loaded_at": F.max}
-        return _accumulated(table, counts, combine)
+        table.accumulate(batch_id, counts, combine)
 
-    drain(raw_searches, target, lambda batch, number: table.merge(number, lambda: changes(batch)))
+    needed = ["location", "ode", "involved_person", "search_date", "outcome", "loaded_at"]
+    drain(type_searches(raw_searches).select(needed), target, add_batch)
     return table
 
 
 def daily_force_counts(raw_searches: DataFrame, target: str) -> MergeTable:
-    """Count a stream's searches per force and day, and over the seven days that end with each."""
+    """Count a stream's searches per force and day, and over the seven days that end with each.
+
+    Forces and days are few, so Spark's state store holds the counts and emits those that change.
+    """
     dated = with_values(type_searches(raw_searches), ["force_name", "search_date"], "outcome")
     days_later = F.col("days_later")
     counts = (
         dated.select("force_name", day_of("search_date").alias("day"), is_arrest().alias("arrest"))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(6))))
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1))))
         .groupBy("force_name", F.date_add("day", days_later).alias("search_day"))
         .agg(
             F.count_if(days_later == 0).alias("day_searches"),
@@ -86,50 +79,58 @@ def daily_force_counts(raw_searches: DataFrame, target: str) -> MergeTable:
         keys=["force_name", "search_day"],
         part=F.year("search_day"),
     )
-    drain(counts, target, lambda changed, number: table.merge(number, lambda: changed), "update")
+    drain(counts, target, lambda changed, batch_id: table.upsert(batch_id, changed), "update")
     return table
 
 
+def _judge_weeks(counts: DataFrame) -> DataFrame:
+    """Add each busy week's ``baseline``, and withdraw the weeks that are no surge."""
+    searches = F.col("searches")
+    calendar = Window.partitionBy("street_id").orderBy(F.unix_date("week_start"))
+    recent = F.sum(searches).over(calendar.rangeBetween(-7 * BASELINE_WEEKS, -7))
+    # Counts only grow, so a week below the minimum has never had an alert to withdraw.
+    return (
+        counts.withColumn("baseline", F.coalesce(recent, F.lit(0)) / BASELINE_WEEKS)
+        .where(searches >= SURGE_MINIMUM)
+        .withColumn(WITHDRAWN, searches < SURGE_FACTOR * F.col("baseline"))
+    )
+
+
+def _weeks_from(counts: DataFrame, first: int, last: int) -> DataFrame:
+    """The street weeks that lie from ``first`` to ``last`` weeks after those of the counts."""
+    shifted = counts.withColumn("shift", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    week_start = F.date_add("week_start", 7 * F.col("shift")).alias("week_start")
+    return shifted.select("street_id", week_start)
+
+
 def street_surges(raw_searches: DataFrame, target: str) -> MergeTable:
     """Keep a list of the weeks in which a street's searches jumped above its recent level.
 
     Weekly counts are kept in a second table. A batch that changes a week's count has that week
     and the next four judged again, which may raise, update or withdraw their alerts.
     """
-    spark, week = raw_searches.sparkSession, ["street_id", "week_start"]
+    spark, month = raw_searches.sparkSession, month_start("week_start")
     schema = "street_id long, week_start date, searches long"
-    by_month = month_label("week_start")
-    weeks = MergeTable(spark, f"{target}/weeks", schema, week, by_month)
-    alerts = MergeTable(spark, f"{target}/alerts", f"{schema}, baseline double", week, by_month)
-
-    def shifted(rows: DataFrame, first: int, last: int) -> DataFrame:
-        each = rows.withColumn("shift", F.explode(F.sequence(F.lit(first), F.lit(last))))
-        return each.withColumn("week_start", F.date_add("week_start", 7 * F.col("shift")))
-
-    def judged(counts: DataFrame) -> DataFrame:
-        own, searches = F.col("shift") == 0, F.col("searches")
-        levels = shifted(counts, 0, BASELINE_WEEKS).groupBy(week)
-        levels = levels.agg(
-            total(F.when(own, searches)).alias("searches"),
-            (total(F.when(~own, searches)) / BASELINE_WEEKS).alias("baseline"),
-        )
-        surge = (searches >= SURGE_MINIMUM) & (searches >= SURGE_FACTOR * F.col("baseline"))
-        # Counts only grow, so a week below the minimum has never had an alert to withdraw.
-        return levels.where(searches >= SURGE_MINIMUM).withColumn(WITHDRAWN, ~surge)
+    weeks = MergeTable(spark, f"{target}/weeks", schema, _STREET_WEEK, month)
+    alerts = MergeTable(
+        spark, f"{target}/alerts", f"{schema}, baseline double", _STREET_WEEK, F.year("week_start")
+    )
 
-    def alert_changes(arrived: DataFrame) -> DataFrame:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy(_STREET_WEEK).agg(F.count("*").alias("searches"))
         if alerts.is_new():
-            return judged(weeks.read())
-        around = shifted(arrived, -BASELINE_WEEKS, BASELINE_WEEKS)
-        affected = shifted(arrived, 0, BASELINE_WEEKS)
-        return judged(weeks.matching(around)).join(affected, week, "left_semi")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        monday = F.trunc(day_of("search_date"), "week").alias("week_start")
-        placed = with_values(unpack_location(type_each_search(batch)), ["street_id", "search_date"])
-        arrived = materialize(placed.groupBy("street_id", monday).agg(F.count("*").alias("searches")))
-        weeks.merge(batch_id, lambda: _accumulated(weeks, arrived, {"searches": F.sum}))
-        alerts.merge(batch_id, lambda: alert_changes(arrived))
-
-    drain(raw_searches, target, handle)
+            weeks.accumulate(batch_id, arrived, {"searches": F.sum})
+            alerts.upsert(batch_id, _judge_weeks(weeks.read()))
+            return
+        arrived = materialize(arrived)
+        weeks.accumulate(batch_id, arrived, {"searches": F.sum})
+        months = weeks.parts_of(_weeks_from(arrived, -BASELINE_WEEKS, BASELINE_WEEKS))
+        streets = broadcast_if_small(arrived.select("street_id").distinct())
+        judged = _judge_weeks(weeks.read(months).join(streets, "street_id", "left_semi"))
+        affected = shuffled(_weeks_from(arrived, 0, BASELINE_WEEKS))
+        alerts.upsert(batch_id, judged.join(affected, _STREET_WEEK, "left_semi"))
+
+    located = unpack_location(type_searches(raw_searches))
+    monday = F.trunc(day_of("search_date"), "week")
+    drain(with_values(located.withColumn("week_start", monday), _STREET_WEEK), target, add_batch)
     return alerts

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from beatmart.operators.columns import union_batches
 from beatmart.operators.joins import broadcast_if_small
 from beatmart.session import run_together
-from beatmart.sources.search_answers import parse_chunks, records_as_rows, unseen_keys
-from beatmart.sources.tables import SEARCH_FIELDS, UNIT
-from beatmart.storage.merge_table import MergeTable
+from beatmart.sources.search_answers import parse_chunks, records_with_all_keys
+from beatmart.sources.tables import UNIT
+from beatmart.storage.merge_table import PartedTable
 from beatmart.storage.raw_table import RawTable
 from beatmart.storage.scratch import materialize
-from beatmart.streaming.running import drain
+from beatmart.streaming.running import MICRO_BATCH, drain, tag_batch
 
 
 class ChunkLoader:
@@ -26,7 +26,7 @@ class ChunkLoader:
         self._fetches = fetches
         self._target = target
         self.searches, self.accepted, self.quarantine = (
-            RawTable(fetches.sparkSession, f"{target}/{name}", ["micro_batch"], clustered=False)
+            RawTable(fetches.sparkSession, f"{target}/{name}", [MICRO_BATCH], clustered=False)
             for name in ("searches", "accepted", "quarantine")
         )
         for table in (self.searches, self.accepted, self.quarantine):
@@ -54,48 +54,46 @@ class ChunkLoader:
         fetches = self._fetches.select("fetch_id", *UNIT, "http_status")
         parsed = parse_chunks(chunks.join(fetches, "fetch_id", "left"))
         is_good = F.col("http_status").eqNullSafe(200) & F.col("records").isNotNull()
-        judged = materialize(
-            parsed.withColumns(
-                {
-                    "accepted": is_good,
-                    "body": F.when(~is_good, F.col("body")),
-                    "micro_batch": F.lit(batch_id).cast("long"),
-                }
-            )
-        )
+        judged = parsed.withColumns({"accepted": is_good, "body": F.when(~is_good, F.col("body"))})
+        judged = tag_batch(materialize(judged), batch_id)
         good, bad = judged.where("accepted"), judged.where(~F.col("accepted"))
-        records = good.select(*UNIT, "fetch_id", "micro_batch", F.explode("records").alias("record"))
-        rows = records_as_rows(records, [*SEARCH_FIELDS, *unseen_keys(records)])
-        chunk = ["fetch_id", "chunk_id", "landed_at", "micro_batch"]
+        records = good.select(*UNIT, "fetch_id", MICRO_BATCH, F.explode("records").alias("record"))
+        chunk = ["fetch_id", "chunk_id", "landed_at", MICRO_BATCH]
         run_together(
             chunks.sparkSession,
-            lambda: self.searches.replace_partitions(rows),
+            lambda: self.searches.replace_partitions(records_with_all_keys(records)),
             lambda: self.accepted.replace_partitions(good.select(*chunk, "record_count")),
             lambda: self.quarantine.replace_partitions(bad.select(*chunk, "http_status", "body")),
         )
 
 
-def keep_latest_loads(searches: DataFrame, target: str) -> MergeTable:
-    """Keep from a stream of raw searches just each unit's latest load, in whatever order they come.
+def _latest_loads(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(UNIT).agg(F.max("loaded_at").alias("loaded_at"))
 
-    A newer load replaces the unit, a further piece of the current one extends it, and an older one
-    is dropped.
-    """
-    unit_folder = F.concat_ws("-", "batch_month", "force_name")
-    table = MergeTable(searches.sparkSession, f"{target}/current", searches.schema, UNIT, unit_folder)
 
-    def current_rows(batch: DataFrame) -> DataFrame:
-        def latest_loads(rows: DataFrame) -> DataFrame:
-            return materialize(rows.groupBy(UNIT).agg(F.max("loaded_at").alias("loaded_at")))
+def keep_latest_loads(searches: DataFrame, target: str) -> PartedTable:
+    """Keep from a stream of raw searches just each unit's latest load, in whatever order they come.
 
-        rows, latest = batch, latest_loads(batch)
+    Each micro-batch's current rows become a part of the table without being shuffled. A small
+    ledger tells which loads each batch brought, so that a newer load has only those parts
+    rewritten that hold the load which it supersedes.
+    """
+    spark, load = searches.sparkSession, [*UNIT, "loaded_at"]
+    schema = tag_batch(searches, 0).schema
+    table = PartedTable(spark, f"{target}/current", schema, part=F.col(MICRO_BATCH))
+    ledger = RawTable(spark, f"{target}/loads", [MICRO_BATCH], clustered=False)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        ledger.replace_partitions(tag_batch(batch.select(load).distinct(), batch_id))
+        loads = ledger.read()
+        latest = broadcast_if_small(_latest_loads(loads))
+        stale = []
         if not table.is_new():
-            rows = batch.unionByName(table.matching(latest))
-            latest = latest.intersect(latest_loads(rows))
-        return rows.join(broadcast_if_small(latest), [*UNIT, "loaded_at"], "left_semi")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch_id, lambda: current_rows(batch))
+            earlier = loads.where(F.col(MICRO_BATCH) < batch_id)
+            stored = earlier.join(_latest_loads(earlier), load, "left_semi")
+            stale = table.parts_of(stored.join(latest, load, "left_anti"))
+        rows = table.read(stale).unionByName(tag_batch(batch, batch_id))
+        table.replace_parts(batch_id, stale, rows.join(latest, load, "left_semi"))
 
-    drain(searches.where(F.col("force_name").isNotNull()), target, handle)
+    drain(searches.where(F.col("force_name").isNotNull()), target, add_batch)
     return table

@@ -6,28 +6,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.periods import interval
-from beatmart.functions.rates import total
-from beatmart.operators.joins import broadcast_if_small
+from beatmart.operators.joins import measure
 from beatmart.plans.staging import type_searches
 from beatmart.storage.merge_table import MergeTable
 from beatmart.storage.raw_table import RawTable
-from beatmart.storage.scratch import materialize
-from beatmart.streaming.running import drain
+from beatmart.streaming.running import MICRO_BATCH, drain, tag_batch
 
 _LOAD = ["force_name", "loaded_at"]
 
 
+def _loads_to_count(arrived: DataFrame, reported: DataFrame) -> DataFrame:
+    """The loads that have new searches or a new frontier, with that frontier as ``seen_until``."""
+    news = arrived.groupBy(_LOAD).agg(
+        F.max("search_date").alias("latest_search"), F.lit(True).alias("has_news")
+    )
+    in_order = Window.partitionBy("force_name").orderBy("loaded_at")
+    earlier_loads = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        news.unionByName(reported, allowMissingColumns=True)
+        .groupBy(_LOAD)
+        .agg(
+            F.max("latest_search").alias("latest_search"),
+            F.max("seen_until").alias("as_reported"),
+            F.bool_or("has_news").alias("has_news"),
+        )
+        .withColumn("seen_until", F.max("latest_search").over(earlier_loads))
+        .where(F.col("has_news") | ~F.col("seen_until").eqNullSafe(F.col("as_reported")))
+        .select(*_LOAD, "seen_until")
+    )
+
+
+def _count_late(times: DataFrame, loads: DataFrame, allowance: timedelta) -> DataFrame:
+    """The report's rows for the given loads, from the search times of all loads."""
+    measured = measure(loads, first_load=F.min("loaded_at").cast("string"))
+    first_load = F.lit(measured.aggregates["first_load"]).cast("timestamp_ntz")
+    moment = F.col("search_date")
+    is_late = moment < F.col("seen_until") - interval(allowance)
+    return (
+        times.where(F.col("loaded_at") >= first_load)
+        .join(measured.for_join(), _LOAD)
+        .groupBy(*_LOAD, "seen_until")
+        .agg(
+            F.count("*").alias("searches"),
+            F.count_if(moment.isNull()).alias("undated"),
+            F.count_if(is_late).alias("late_searches"),
+            F.min(F.when(is_late, moment)).alias("oldest_late"),
+            F.max(moment).alias("latest_search"),
+        )
+    )
+
+
 def late_searches(
     raw_searches: DataFrame, target: str, allowance: timedelta = timedelta(days=31)
 ) -> MergeTable:
     """Report per load the searches that lie more than ``allowance`` behind its force's frontier.
 
     A load's frontier, ``seen_until``, is the latest search in that force's earlier loads. The
-    search times of every load are kept as tallies, so that a load which turns up out of order can
-    move the frontier of later ones and have them counted again.
+    search times of every load are kept, so that a load which turns up out of order can move the
+    frontier of later ones and have them counted again.
     """
     spark = raw_searches.sparkSession
-    tallies = RawTable(spark, f"{target}/tallies", ["micro_batch"], clustered=False)
+    times = RawTable(spark, f"{target}/search_times", [MICRO_BATCH], clustered=False)
     report = MergeTable(
         spark,
         f"{target}/loads",
@@ -37,48 +76,12 @@ def late_searches(
         keys=_LOAD,
         part=F.year("loaded_at"),
     )
-    date, rows = F.col("search_date"), F.col("count")
-
-    def loads_to_count(arrived: DataFrame) -> DataFrame:
-        """The loads that have new rows or a new frontier."""
-        news = arrived.select(*_LOAD, date.alias("latest_search"), F.lit(True).alias("is_new"))
-        earlier_loads = Window.partitionBy("force_name").orderBy("loaded_at")
-        earlier_loads = earlier_loads.rowsBetween(Window.unboundedPreceding, -1)
-        return (
-            news.unionByName(report.read(), allowMissingColumns=True)
-            .groupBy(_LOAD)
-            .agg(
-                F.max("latest_search").alias("latest_search"),
-                F.max("seen_until").alias("reported"),
-                F.bool_or("is_new").alias("is_new"),
-            )
-            .withColumn("seen_until", F.max("latest_search").over(earlier_loads))
-            .where(F.col("is_new") | ~F.col("seen_until").eqNullSafe(F.col("reported")))
-            .select(*_LOAD, "seen_until")
-        )
-
-    def changes(batch_id: int) -> DataFrame:
-        loads = materialize(loads_to_count(tallies.read(micro_batch=batch_id)))
-        since = loads.agg(F.min("loaded_at").cast("string")).first()[0]
-        is_late = date < F.col("seen_until") - interval(allowance)
-        return (
-            tallies.read()
-            .where(F.col("loaded_at") >= F.lit(since).cast("timestamp_ntz"))
-            .join(broadcast_if_small(loads), _LOAD)
-            .groupBy(*_LOAD, "seen_until")
-            .agg(
-                total(rows).alias("searches"),
-                total(F.when(date.isNull(), rows)).alias("undated"),
-                total(F.when(is_late, rows)).alias("late_searches"),
-                F.min(F.when(is_late, date)).alias("oldest_late"),
-                F.max(date).alias("latest_search"),
-            )
-        )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = type_searches(batch).groupBy(*_LOAD, date).count()
-        tallies.replace_partitions(counts.withColumn("micro_batch", F.lit(batch_id).cast("long")))
-        report.merge(batch_id, lambda: changes(batch_id))
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        times.replace_partitions(tag_batch(batch, batch_id))
+        loads = _loads_to_count(times.read_written(micro_batch=batch_id), report.read())
+        report.upsert(batch_id, _count_late(times.read(), loads, allowance))
 
-    drain(raw_searches.where(F.col("force_name").isNotNull()), target, handle)
+    with_force = type_searches(raw_searches).where(F.col("force_name").isNotNull())
+    drain(with_force.select(*_LOAD, "search_date"), target, add_batch)
     return report

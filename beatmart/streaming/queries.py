@@ -45,7 +45,8 @@ def stream_area_month_counts(
 ) -> DataFrame:
     """Keep the searches and arrests of each area and month up to date."""
     folder, target = DataFolder(spark, data_dir), _or_scratch(spark, target)
-    return counts.area_month_counts(folder.stream("searches_raw"), folder["lsoa_raw"], target).read()
+    table = counts.area_month_counts(folder.stream("searches_raw"), folder["lsoa_raw"], target)
+    return table.read()
 
 
 def stream_daily_force_counts(
@@ -59,14 +60,16 @@ def stream_street_surges(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep a list of the weeks in which a street's searches jumped above its recent level."""
-    return counts.street_surges(_searches(spark, data_dir), _or_scratch(spark, target)).read()
+    searches = DataFolder(spark, data_dir).spread_searches(streaming=True)
+    return counts.street_surges(searches, _or_scratch(spark, target)).read()
 
 
 def stream_street_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the searches grouped into spells of activity on one street."""
-    return sessions.street_sessions(_searches(spark, data_dir), _or_scratch(spark, target)).read()
+    searches = DataFolder(spark, data_dir).spread_searches(streaming=True)
+    return sessions.street_sessions(searches, _or_scratch(spark, target)).read()
 
 
 def stream_late_searches(

@@ -3,6 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MICRO_BATCH = "micro_batch"
 
 
 def drain(
@@ -14,8 +17,14 @@ def drain(
     """Hand every micro-batch that earlier runs have not finished to ``handle``, then stop.
 
     Progress is kept under the target. After a stop the last batch is handed over again with the
-    same id and rows, so ``handle`` must be safe to repeat.
+    same id and rows, so ``handle`` must be safe to repeat. Spark reads all of the stream's columns
+    whichever ones ``handle`` uses, so the stream should have no others.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
     writer = writer.option("checkpointLocation", f"{target}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def tag_batch(rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add the column ``micro_batch``, by which a batch can replace what it wrote before a stop."""
+    return rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("long"))

@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions.periods import interval, month_label
+from beatmart.functions.periods import interval, month_start
 from beatmart.operators.columns import with_values
-from beatmart.operators.joins import broadcast_if_small
+from beatmart.operators.joins import measure
 from beatmart.operators.sessions import unite_spans
-from beatmart.plans.staging import is_arrest, type_each_search, unpack_location
+from beatmart.plans.staging import is_arrest, type_searches, unpack_location
 from beatmart.storage.merge_table import WITHDRAWN, MergeTable
 from beatmart.storage.scratch import materialize
 from beatmart.streaming.running import drain
@@ -17,6 +17,23 @@ from beatmart.streaming.running import drain
 _STREET = ["force_name", "street_id"]
 
 
+def _within_reach(stored: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored sessions that those which arrived on their street may extend or unite."""
+    streets = arrived.groupBy(_STREET).agg(
+        (F.min("first_search") - interval(gap)).alias("since"),
+        (F.max("last_search") + interval(gap)).alias("until"),
+    )
+    reach = measure(streets, earliest=F.min("since").cast("string"))
+    first, last = F.col("first_search"), F.col("last_search")
+    # The limit over all streets lets the scan skip the files of older months.
+    return (
+        stored.where(last >= F.lit(reach.aggregates["earliest"]).cast("timestamp_ntz"))
+        .join(reach.for_join(), _STREET)
+        .where((last >= F.col("since")) & (first <= F.col("until")))
+        .select(arrived.columns)
+    )
+
+
 def street_sessions(
     raw_searches: DataFrame, target: str, gap: timedelta = timedelta(minutes=60)
 ) -> MergeTable:
@@ -25,42 +42,34 @@ def street_sessions(
     Spark's session windows need a watermark, which would drop late rows. Here the stored sessions
     are the state: a late search extends one or unites two, and the parts are withdrawn.
     """
+    located = unpack_location(type_searches(raw_searches))
+    single_searches = with_values(located, [*_STREET, "search_date"], "outcome").select(
+        *_STREET,
+        F.col("search_date").alias("first_search"),
+        F.col("search_date").alias("last_search"),
+        F.lit(1).cast("long").alias("searches"),
+        is_arrest().eqNullSafe(True).cast("long").alias("arrests"),
+    )
     table = MergeTable(
         raw_searches.sparkSession,
         f"{target}/sessions",
-        "force_name string, street_id long, first_search timestamp_ntz, "
-        "last_search timestamp_ntz, searches long, arrests long",
+        single_searches.schema,
         keys=[*_STREET, "first_search"],
-        part=month_label("first_search"),
+        part=month_start("first_search"),
     )
 
     def united(spans: DataFrame) -> DataFrame:
-        return unite_spans(spans, _STREET, "first_search", "last_search", gap, ["searches", "arrests"])
+        sums = ["searches", "arrests"]
+        return unite_spans(spans, _STREET, "first_search", "last_search", gap, sums)
 
-    def changes(batch: DataFrame) -> DataFrame:
-        searches = unpack_location(type_each_search(batch))
-        arrived = united(
-            with_values(searches, [*_STREET, "search_date"], "outcome").select(
-                *_STREET,
-                F.col("search_date").alias("first_search"),
-                F.col("search_date").alias("last_search"),
-                F.lit(1).alias("searches"),
-                F.when(is_arrest(), 1).otherwise(0).alias("arrests"),
-            )
-        )
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         if table.is_new():
-            return arrived
-
-        arrived = materialize(arrived)
-        reach = arrived.groupBy(_STREET).agg(
-            (F.min("first_search") - interval(gap)).alias("since"),
-            (F.max("last_search") + interval(gap)).alias("until"),
-        )
-        in_reach = (F.col("last_search") >= F.col("since")) & (F.col("first_search") <= F.col("until"))
-        nearby = table.read().join(broadcast_if_small(reach), _STREET).where(in_reach)
-        nearby = materialize(nearby.select(arrived.columns))
-        renewed = united(arrived.union(nearby)).withColumn(WITHDRAWN, F.lit(False))
-        return renewed.union(nearby.withColumn(WITHDRAWN, F.lit(True)))
+            table.upsert(batch_id, united(batch))
+            return
+        arrived = materialize(united(batch))
+        touched = materialize(_within_reach(table.read(), arrived, gap))
+        renewed = united(arrived.union(touched)).withColumn(WITHDRAWN, F.lit(False))
+        table.upsert(batch_id, renewed.union(touched.withColumn(WITHDRAWN, F.lit(True))))
 
-    drain(raw_searches, target, lambda batch, number: table.merge(number, lambda: changes(batch)))
+    drain(single_searches, target, add_batch)
     return table
