@@ -92,16 +92,6 @@ def signed_area(ring: Column) -> Column:
     )
 
 
-def mean_step(ring: Column, axis: str) -> Column:
-    """How far an edge of the ring extends along ``lon`` or ``lat``, on average."""
-    travel = F.aggregate(
-        edges_of(ring),
-        F.lit(0.0),
-        lambda so_far, edge: so_far + F.abs(edge["head"][axis] - edge["tail"][axis]),
-    )
-    return travel / F.size(ring)
-
-
 def great_circle_m(one: Point, other: Point) -> Column:
     """The distance in metres between two points on the sphere, by the haversine formula."""
     north = F.sin(F.radians(other["lat"] - one["lat"]) / 2)

@@ -37,8 +37,8 @@ def parse_member(text: Column, key: str, data_type: str) -> Column:
     return let(_with_marker(text, "{}", f"struct<{key}: {data_type}>"), checked)
 
 
-def parse_records(text: Column) -> Column:
-    """Read a JSON array of objects as maps from key to text; null for anything else.
+def parse_records(text: Column, record_type: str = "map<string, string>") -> Column:
+    """Read a JSON array of objects, by default as maps from key to text; null for anything else.
 
     Strings are unescaped, other scalars become their text and nested values stay JSON.
     """
@@ -48,4 +48,4 @@ def parse_records(text: Column) -> Column:
         complete = (F.size(parts) == 2) & (F.size(F.get(parts, 1)) == 0)
         return F.when(complete & F.forall(records, lambda record: record.isNotNull()), records)
 
-    return let(_with_marker(text, "[]", "array<map<string,string>>"), checked)
+    return let(_with_marker(text, "[]", f"array<{record_type}>"), checked)

@@ -24,14 +24,18 @@ _WELL_FORMED = (
 )
 
 
-def _parse_point(text: Column) -> Column:
-    lon, lat = (F.substring_index(F.trim(text), " ", end).cast("double") for end in (1, -1))
-    return F.struct(lon.alias("lon"), lat.alias("lat"))
+def _parse_ring(text: Column) -> Column:
+    def in_pairs(numbers: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(numbers) - 2, F.lit(2))
+        return F.transform(
+            starts, lambda at: F.struct(numbers[at].alias("lon"), numbers[at + 1].alias("lat"))
+        )
+
+    return let(F.split(F.rtrim(text), "[ ,]+").cast("array<double>"), in_pairs)
 
 
 def _parse_polygon(text: Column) -> Column:
-    rings = F.regexp_extract_all(text, F.lit(r"\( *+([^()]++)"), 1)
-    return F.transform(rings, lambda ring: F.transform(F.split(ring, ","), _parse_point))
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\( *+([^()]++)"), 1), _parse_ring)
 
 
 def _is_sound(ring: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import signed_area
 from beatmart.operators.ranking import first_per_key
-from beatmart.operators.spatial_join import enclosing_rings
+from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.placement import polygon_rings
 from beatmart.storage.scratch import materialize
 
@@ -22,14 +22,18 @@ _FEATURE_SCHEMA = (
 
 def _outlines_of_holes(polygons: DataFrame) -> DataFrame:
     """For each ring inside an odd number of others, the smallest ``outline`` around it."""
-    nesting = materialize(enclosing_rings(polygons, "lsoa_code"))
-    inner, outer = ["lsoa_code", "inner_index"], ["lsoa_code", "outer_index"]
+    several = polygons.where(F.size("rings") > 1)
+    surfaces = F.transform("rings", lambda ring: F.abs(signed_area(ring)))
+    sizes = several.select("lsoa_code", F.posexplode(surfaces).alias("ring_index", "surface"))
+    nesting = materialize(ShapeIndex.build(several).enclosing_rings(["lsoa_code"]))
+    inner, outer = ["lsoa_code", "inner_index"], ["lsoa_code", "ring_index"]
     holes = nesting.groupBy(inner).count().where(F.col("count") % 2 == 1).select(inner)
     return (
         nesting.join(holes, inner, "left_semi")
         .join(holes.toDF(*outer), outer, "left_anti")
+        .join(sizes, outer)
         .groupBy(inner)
-        .agg(F.min(F.struct("surface", "outer_index"))["outer_index"].alias("outline"))
+        .agg(F.min(F.struct("surface", "ring_index"))["ring_index"].alias("outline"))
     )
 
 

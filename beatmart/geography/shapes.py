@@ -65,7 +65,7 @@ def simplify_boundaries(raw: DataFrame, tolerance: float = 0.0002) -> DataFrame:
 def boundary_release_overlay(raw: DataFrame, release: BoundaryRelease) -> DataFrame:
     """The share of each current area that falls in each area of a new release."""
     has_code = F.col("code").isNotNull()
-    current = polygon_rings(raw).select(F.col("lsoa_code").alias("code"), "rings")
+    current = polygon_rings(raw, keys=[]).select(F.col("lsoa_code").alias("code"), "rings")
     new = release.features.select(
         once(
             attribute_map(F.col("attributes"))["LSOA21CD"].alias("code"),

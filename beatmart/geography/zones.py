@@ -53,7 +53,7 @@ def _area_traits(models: Models) -> DataFrame:
         models.area_codes(),
         residents_by_band(models),
         lowest_deciles(models.stg_imd()),
-        coded(models.areas).shapes.groupBy("lsoa_code").agg(*middle),
+        coded(models.areas).rings.groupBy("lsoa_code").agg(*middle),
     ).fillna(0, BAND_RESIDENTS)
 
 

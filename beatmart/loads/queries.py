@@ -31,10 +31,7 @@ from beatmart.storage.tables import SwappedTable
 
 def _scratch_site(folder: DataFolder) -> Site:
     """A new site that starts with the folder's searches and load log."""
-    site = Site(folder.spark, scratch_folder(folder.spark, "site"))
-    site.searches.start_from(folder.path_of("searches_raw"), folder["searches_raw"].schema)
-    site.log.append(folder["load_log"])
-    return site
+    return Site(folder.spark, scratch_folder(folder.spark, "site")).start_from(folder)
 
 
 def pending_work(
@@ -61,6 +58,11 @@ def scan_search_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Answers(SearchResponses.recorded_in(DataFolder(spark, data_dir))).standard_rows()
 
 
+def malformed_search_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks that spoiled a fetch which the service had reported as a success."""
+    return Answers(SearchResponses.recorded_in(DataFolder(spark, data_dir))).malformed_chunks()
+
+
 def load_searches(
     spark: SparkSession,
     data_dir: str,
@@ -125,6 +127,11 @@ def plan_boundary_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return boundary_pages.plan_pages(DataFolder(spark, data_dir)["boundary_pages"])
 
 
+def boundary_layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each boundary layer's features arrived, and whether it can be published."""
+    return BoundaryRelease(DataFolder(spark, data_dir)["boundary_pages"]).layers
+
+
 def boundary_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name and storage type that each feature attribute gets."""
     release = BoundaryRelease(DataFolder(spark, data_dir)["boundary_pages"])
@@ -170,6 +177,11 @@ def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbooks.cells_of(workbooks.scan_rows(DataFolder(spark, data_dir)["workbooks"]))
 
 
+def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks that cannot be read, and why."""
+    return workbooks.problems_of(workbooks.scan_rows(DataFolder(spark, data_dir)["workbooks"]))
+
+
 def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean name, storage type and fill of each column of the workbooks' data sheets."""
     files = DataFolder(spark, data_dir)["workbooks"]

@@ -1,11 +1,5 @@
--- uses: usable_responses
-WITH totals AS (
-    SELECT layer, arg_min(coalesce((document ->> 'count')::BIGINT, 0), response_id) AS total
-    FROM usable_responses
-    WHERE request_kind = 'count'
-    GROUP BY layer
-),
-pages AS (
+-- uses: usable_responses, layer_totals
+WITH pages AS (
     SELECT layer, response_id, result_offset, document -> '$.features[*]' AS features
     FROM usable_responses
     WHERE request_kind = 'page' AND json_type(document, '$.features') = 'ARRAY'
@@ -22,6 +16,6 @@ SELECT
     layer, feature_position,
     count(response_id) > 0 AS is_supplied,
     arg_min(feature, response_id) AS feature
-FROM (SELECT layer, unnest(range(total)) AS feature_position FROM totals)
+FROM (SELECT layer, unnest(range(total)) AS feature_position FROM layer_totals)
 LEFT JOIN supplied USING (layer, feature_position)
 GROUP BY layer, feature_position

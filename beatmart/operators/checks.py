@@ -1,6 +1,6 @@
 """Uniqueness, null and relationship checks.
 
-However many checks there are, each table is scanned once: all of them are answered from the
+However many checks there are, each column is read once: all of them are answered from the
 counts of the checked columns' values.
 """
 
@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.operators.columns import literal_frame
+from beatmart.operators.columns import literal_frame, union_batches
 from beatmart.storage.scratch import materialize
 
 _CHECK = ["model", "column_name", "check_name"]
@@ -24,7 +24,7 @@ class Key:
     model: str
     columns: tuple[str, ...]
 
-    def value(self) -> Column:
+    def text(self) -> Column:
         """The key as text."""
         parts = (F.col(name).cast("string") for name in self.columns)
         return reduce(lambda left, right: F.concat(left, F.lit("-"), right), parts)
@@ -70,13 +70,23 @@ def _declared(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
 
 
 def _value_counts(tables: Mapping[str, DataFrame], keys: Mapping[Key, int]) -> DataFrame:
-    cells: dict[str, list[Column]] = {}
-    for key, number in keys.items():
-        cell = F.struct(F.lit(number).alias("key"), key.value().alias("bad_value"))
-        cells.setdefault(key.model, []).append(cell)
-    values = (tables[model].select(F.inline(F.array(*own))) for model, own in cells.items())
-    stacked = reduce(DataFrame.unionByName, values)
-    return stacked.groupBy("key", "bad_value").agg(F.count("*").alias("row_count"))
+    """The ``row_count`` of each ``key`` and value. Ids are counted as numbers, which is faster."""
+    scans: dict[tuple[str, str], list[Key]] = {}
+    for key in keys:
+        types = dict(tables[key.model].dtypes)
+        kind = "number" if [types[name] for name in key.columns] == ["bigint"] else "text"
+        scans.setdefault((key.model, kind), []).append(key)
+
+    def values(model: str, kind: str, own: Sequence[Key]) -> DataFrame:
+        cells = F.array(*(key.text() if kind == "text" else key.columns[0] for key in own))
+        numbers = F.lit([keys[key] for key in own])
+        exploded = tables[model].select(F.posexplode(cells).alias("place", kind))
+        return exploded.select(numbers[F.col("place")].alias("key"), kind)
+
+    stacked = union_batches(*(values(model, kind, own) for (model, kind), own in scans.items()))
+    as_text = F.coalesce(*(F.col(kind).cast("string") for kind in stacked.drop("key").columns))
+    counts = stacked.groupBy(stacked.columns).agg(F.count("*").alias("row_count"))
+    return counts.select("key", as_text.alias("bad_value"), "row_count")
 
 
 def violations(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from beatmart.functions.names import column
-from beatmart.operators.partitioning import shuffle_partitions
+from beatmart.session import shuffle_partitions
 from beatmart.storage.scratch import materialize_with
 
 # Session settings and their defaults: the most bytes that a broadcast or one task's hash table may

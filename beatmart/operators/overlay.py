@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import BOX, bounding_box
 from beatmart.operators.box_join import box_level, overlapping_boxes
-from beatmart.operators.partitioning import task_count
-from beatmart.session import run_together, send_with_tasks
+from beatmart.session import run_together, send_with_tasks, shuffle_partitions
 from beatmart.storage.scratch import materialize, materialize_with
 
 send_with_tasks(__name__)
@@ -122,11 +121,9 @@ def _surfaces(cases: pa.Array, south: pa.Array, north: pa.Array) -> pa.Array:
 
 
 def _numbered(shapes: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The distinct shapes, each with its box and an ``id``, and the levels of those boxes."""
-    distinct = shapes.where(F.size("rings") > 0).distinct()
-    numbered = distinct.withColumns(bounding_box(F.flatten("rings"))).withColumns(
-        {"level": box_level(), "id": F.monotonically_increasing_id()}
-    )
+    """The shapes, each with its box and an ``id``, and the levels of those boxes."""
+    boxed = shapes.where(F.size("rings") > 0).withColumns(bounding_box(F.flatten("rings")))
+    numbered = boxed.withColumns({"level": box_level(), "id": F.monotonically_increasing_id()})
     numbered, found = materialize_with(numbered, levels=F.collect_set("level"))
     return numbered, found["levels"]
 
@@ -167,7 +164,7 @@ def overlay_shares(areas: DataFrame, others: DataFrame) -> DataFrame:
     # Covering each shape with itself, under a null code, gives its area's whole surface.
     cases = (
         covers.unionByName(areas.select("id", "rings"), allowMissingColumns=True)
-        .repartition(task_count(spark), "id")
+        .repartition(shuffle_partitions(spark), "id")
         .groupBy("id", "other_code")
         .agg(
             F.collect_list(_in_role(_COVER)).alias("covers"),

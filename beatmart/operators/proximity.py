@@ -17,7 +17,7 @@ from beatmart.operators.joins import shuffled
 AXES = ("x", "y", "z")
 _BITS_PER_AXIS = 21
 _SMALLEST_RADIUS_M = 11
-_BLOCK_IN_RADII = 3
+_BLOCK_IN_RADII = 5
 
 
 def is_plausible_position() -> Column:

@@ -6,38 +6,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.operators.joins import broadcast_if_small, join_null_safe
-from beatmart.operators.partitioning import repeat_rows
 from beatmart.operators.ranking import sum_before
-from beatmart.storage.scratch import materialize
 
-_BUCKET_BITS = 12
+# The ranges into which the lowest tickets, twice as many as are expected to win, are divided.
+_BUCKETS = 512
 
 
-def stratified_sample(frame: DataFrame, strata: Sequence[str], one_in: int, seed: int) -> DataFrame:
+def stratified_sample(
+    frame: DataFrame, strata: Sequence[str], row_id: str, one_in: int, seed: int
+) -> DataFrame:
     """Draw one in ``one_in`` rows of each stratum, taking fractions up, without replacement.
 
-    Adds ``stratum_rows`` and ``sample_rows``. Each row, and each copy of equal rows, gets a ticket
-    hashed from its content, and the lowest tickets win. The sample therefore does not depend on
-    the order or the partitioning of the input. No stratum is sorted: a histogram of the tickets
-    shows which ranges hold winners, and only those are ranked, each by itself.
+    Adds ``stratum_rows`` and ``sample_rows``. Each row gets a ticket hashed from its ``row_id``,
+    and the lowest tickets win, so the sample does not depend on how the rows are partitioned.
+    No stratum is sorted or shuffled: a histogram of the tickets shows which ranges hold winners,
+    and only the rows in those are ranked, each range by itself.
     """
-    distinct = materialize(frame.groupBy(frame.columns).agg(F.count("*").alias("_copies")))
-    content = [part for name in frame.columns for part in (F.col(name), F.isnull(name))]
-    tickets = (
-        repeat_rows(distinct, "_copies", "_copy")
-        .withColumn("_ticket", F.xxhash64(F.lit(seed), *content, "_copy"))
-        .withColumn("_bucket", F.shiftright("_ticket", 64 - _BUCKET_BITS))
-    )
+    from_zero_to_one = F.xxhash64(F.lit(seed), row_id) / 2.0**64 + 0.5
+    # All higher tickets share a last range, which only a small stratum ever needs.
+    own_bucket = F.least(F.floor(F.col("_ticket") * (one_in * _BUCKETS / 2)), F.lit(_BUCKETS))
+    tickets = frame.withColumn("_ticket", from_zero_to_one).withColumn("_bucket", own_bucket)
     bucket, stratum = [*strata, "_bucket"], Window.partitionBy(*strata)
+    lower_tickets = sum_before("_rows", stratum.orderBy("_bucket"))
     with_winners = (
         tickets.groupBy(bucket)
         .agg(F.count("*").alias("_rows"))
         .withColumn("stratum_rows", F.sum("_rows").over(stratum))
         .withColumn("sample_rows", F.ceil(F.col("stratum_rows") / one_in))
-        .withColumn("_places", F.col("sample_rows") - sum_before("_rows", stratum.orderBy("_bucket")))
+        .withColumn("_places", F.col("sample_rows") - lower_tickets)
         .where(F.col("_places") > 0)
     )
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy("_ticket"))
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("_ticket", *frame.columns))
     return (
         join_null_safe(tickets, broadcast_if_small(with_winners), bucket)
         .withColumn("_place", place)

@@ -1,125 +1,197 @@
 """Joining points to the polygons that contain them or lie near them.
 
-Each join is one equi-join on a grid cell, which broadcasts a small index and shuffles a large one,
-followed by a test of the bounding box and then of the edges. All of it runs in the JVM, in the
-plane of longitude and latitude.
+A join is one equi-join on a grid cell, which broadcasts a small index and shuffles a large one.
+The rings whose box holds a point are then exploded into the edges that are level with it, and an
+aggregate over those decides. All of this is generated JVM code, in the plane of longitude and
+latitude.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions import outlines
-from beatmart.functions.evaluation import once
 from beatmart.functions.geometry import (
     BOX,
     METRES_PER_DEGREE,
     POSITION,
+    Point,
     bounding_box,
+    distance_to_edge_m,
     own_point,
-    signed_area,
+    side_of,
 )
 from beatmart.operators.box_join import MAX_CELLS_PER_BOX, box_level, points_in_boxes
 from beatmart.operators.joins import fits_in_memory, lookup, measure, shuffled
 from beatmart.storage.scratch import materialize
 
 RingRule = Literal["any_ring", "even_odd"]
+RING_KEY = ["shape_id", "ring_index"]
+_SHORTEST_RUN = 32
 
 
-@cache
-def _contains_point(ring_rule: RingRule) -> Column:
-    if ring_rule == "any_ring":
-        return F.exists("outline", lambda ring: outlines.encloses(ring, own_point()))
-    if ring_rule == "even_odd":
-        return outlines.encloses(F.flatten("outline"), own_point())
-    raise ValueError(f"Unknown ring rule: {ring_rule}")
+def _runs(lats: Column) -> Column:
+    """Cut a ring's n edges into runs of about sqrt(n), each with the latitudes that it spans.
+
+    Edge k leads from vertex k - 1 to vertex k. Only the runs that are level with a point need a
+    closer look, which keeps a very detailed ring cheap.
+    """
+    edges = F.size(lats) - 1
+    length = F.greatest(F.sqrt(edges).cast("int"), F.lit(_SHORTEST_RUN))
+
+    def run_from(first: Column) -> Column:
+        spanned = F.slice(lats, first, length + 1)
+        return F.struct(
+            first.alias("first_edge"),
+            F.least(first + length - 1, edges).alias("last_edge"),
+            F.array_min(spanned).alias("south"),
+            F.array_max(spanned).alias("north"),
+        )
+
+    return F.when(edges > 0, F.transform(F.sequence(F.lit(1), edges, length), run_from))
+
+
+def _vertex(number: Column) -> Point:
+    return {"lon": F.col("lons")[number], "lat": F.col("lats")[number]}
+
+
+def _edge_ends() -> tuple[Point, Point]:
+    return _vertex(F.col("edge") - 1), _vertex(F.col("edge"))
 
 
 @dataclass(frozen=True)
 class ShapeIndex:
     """Polygons prepared for joins.
 
-    Besides its own columns, each row of ``shapes`` has the ``BOX`` columns, its ``level`` in the
-    grid, and as ``outline`` the runs of each of its rings.
+    ``rings`` has a row per ring: its shape's own columns, the ``RING_KEY``, the vertices as
+    ``lons`` and ``lats``, its ``runs``, its ``BOX`` and its ``level`` in the grid.
     """
 
-    shapes: DataFrame
+    rings: DataFrame
     levels: Sequence[int]
     is_small: bool
 
     @classmethod
     def build(cls, polygons: DataFrame) -> "ShapeIndex":
-        """Index rows that have one or more ``rings``."""
-        outline = F.transform("rings", outlines.to_runs)
-        boxed = polygons.withColumns({**bounding_box(F.flatten("rings")), "outline": outline})
-        return cls._of_boxes(boxed.drop("rings"))
+        """Index rows that have an array of ``rings``."""
+        ring, lats = F.col("ring"), F.col("lats")
+        return cls._of_boxed_rings(
+            polygons.withColumn("shape_id", F.monotonically_increasing_id())
+            .select("*", F.posexplode("rings").alias("ring_index", "ring"))
+            .withColumns({"lons": ring["lon"], "lats": ring["lat"], **bounding_box(ring)})
+            .drop("rings", "ring")
+            .withColumn("runs", _runs(lats))
+        )
 
     @classmethod
-    def _of_boxes(cls, boxed: DataFrame) -> "ShapeIndex":
-        # Levels are logarithms of sizes, so there are only a few of them.
-        shapes = measure(boxed.withColumn("level", box_level()), levels=F.collect_set("level"))
-        is_small = fits_in_memory(boxed.sparkSession, shapes.size * MAX_CELLS_PER_BOX)
-        return cls(shapes.frame, shapes.aggregates["levels"], is_small)
+    def _of_boxed_rings(cls, boxed: DataFrame) -> "ShapeIndex":
+        # Materializing pins the generated ids. Levels are logarithms, so there are only a few.
+        rings = measure(boxed.withColumn("level", box_level()), levels=F.collect_set("level"))
+        is_small = fits_in_memory(boxed.sparkSession, rings.size * MAX_CELLS_PER_BOX)
+        return cls(rings.frame, rings.aggregates["levels"], is_small)
 
     def where(self, condition: Column) -> "ShapeIndex":
         """The index of the shapes that meet a condition on their own columns."""
-        return replace(self, shapes=self.shapes.where(condition))
-
-    def edges(self, *columns: str) -> DataFrame:
-        """One row per edge, with its ``tail``, its ``head`` and the given columns of its shape."""
-        run = F.col("run")
-        ends = (
-            F.struct(*(end[axis].alias(axis) for axis in POSITION)).alias(name)
-            for name, end in zip(("tail", "head"), outlines.edge_ends(run, F.col("number")))
-        )
+        return replace(self, rings=self.rings.where(condition))
+
+    def edges(self, *columns: Column | str) -> DataFrame:
+        """One row per edge, with its ``tail``, its ``head`` and the given columns of its ring."""
+        tail, head = (F.struct(*(end[a].alias(a) for a in POSITION)) for end in _edge_ends())
+        edges = _edges_of_runs(self.rings, F.lit(True))
+        return edges.select(*columns, tail.alias("tail"), head.alias("head"))
+
+    def rings_at(
+        self, points: DataFrame, columns: Sequence[str] = (), same: Sequence[str] = ()
+    ) -> DataFrame:
+        """Pair distinct points with the rings that they lie in or, if ``on_edge``, lie on.
+
+        The result has the points' columns, the ``RING_KEY`` and the shapes' ``columns``; ``same``
+        names columns in which point and ring must agree. A point is inside a ring if a ray to the
+        east crosses it an odd number of times.
+        """
+        point, (tail, head) = own_point(), _edge_ends()
+        lon, lat = point["lon"], point["lat"]
+        # Measured from the point, the side only changes its sign when an edge is reversed. Two
+        # neighbours therefore agree about a point, however close to their border it is.
+        side, head_is_above = side_of(point, tail, head), head["lat"] > lat
+        crosses = ((tail["lat"] > lat) != head_is_above) & ((side > 0) == head_is_above)
+        touches = (side == 0) & ((tail["lon"] - lon) * (head["lon"] - lon) <= 0)
+        pair = list(dict.fromkeys([*points.columns, *RING_KEY, *columns]))
         return (
-            self.shapes.select(*columns, F.explode(F.flatten("outline")).alias("run"))
-            .withColumn("number", F.explode(outlines.edge_numbers(run)))
-            .select(*columns, *ends)
+            self._edges_level_with(points, columns, same)
+            .where((tail["lat"] - lat) * (head["lat"] - lat) <= 0)
+            .where(crosses | touches)
+            .select(*pair, touches.alias("on_edge"))
+            .repartition(*POSITION)
+            .groupBy(pair)
+            .agg(F.count("*").alias("_crossings"), F.bool_or("on_edge").alias("on_edge"))
+            .where(F.col("on_edge") | (F.col("_crossings") % 2 == 1))
+            .drop("_crossings")
         )
 
     def locate(
-        self,
-        points: DataFrame,
-        columns: Sequence[str],
-        ring_rule: RingRule = "any_ring",
-        same: Sequence[str] = (),
+        self, points: DataFrame, columns: Sequence[str], ring_rule: RingRule = "any_ring"
     ) -> DataFrame:
-        """One row per point (``lon``, ``lat``) and shape around it, with the shape's ``columns``.
+        """Add to distinct points (``lon``, ``lat``) the ``columns`` of each shape around them.
 
         Under ``any_ring`` a shape contains what lies strictly inside any of its rings, so holes
         count as filled. Under ``even_odd`` it contains what lies inside an odd number of them and
-        on none. ``same`` names columns in which point and shape must agree. Every row is tested
-        by itself, so rows that share a position should be aggregated first.
+        on none.
         """
-        pairs = self._in_boxes(points, [*same, *columns], same)
-        return pairs.where(_contains_point(ring_rule)).select(*points.columns, *columns)
+        on_edge = F.col("on_edge")
+        rules = {
+            "any_ring": F.bool_or(~on_edge),
+            "even_odd": ~F.bool_or(on_edge) & (F.count("*") % 2 == 1),
+        }
+        return (
+            self.rings_at(points, columns)
+            .groupBy(*points.columns, "shape_id", *columns)
+            .agg(rules[ring_rule].alias("_holds"))
+            .where("_holds")
+            .select(*points.columns, *columns)
+        )
 
     def near(self, points: DataFrame, columns: Sequence[str], reach_m: float) -> DataFrame:
-        """Like ``locate``, for the shapes with an edge within reach, and with its ``distance_m``."""
-        generous_m = 1.0001 * reach_m
-        lat_reach = generous_m / METRES_PER_DEGREE
+        """``distance_m`` from distinct points to the nearest edge, per value of ``columns``.
+
+        Shapes farther than ``reach_m`` are left out. Longitudes shrink with the cosine of the
+        point's latitude.
+        """
+        lat_reach = 1.0001 * reach_m / METRES_PER_DEGREE
         polemost = F.greatest(F.abs("min_lat"), F.abs("max_lat")) + lat_reach
         lon_reach = lat_reach / F.cos(F.least(F.radians(polemost), F.lit(math.pi / 2)))
         growth = (-lon_reach, -lat_reach, lon_reach, lat_reach)
-        grown = self.shapes.withColumns({side: F.col(side) + by for side, by in zip(BOX, growth)})
+        grown = self.rings.withColumns({side: F.col(side) + by for side, by in zip(BOX, growth)})
+
+        scaled = points.withColumn("_lon_scale", F.cos(F.radians("lat")))
+        edges = self._of_boxed_rings(grown)._edges_level_with(scaled, columns, margin=lat_reach)
+        distance = distance_to_edge_m(own_point(), *_edge_ends(), F.col("_lon_scale"))
+        nearest = edges.groupBy(*points.columns, *columns).agg(F.min(distance).alias("distance_m"))
+        return nearest.where(F.col("distance_m") <= reach_m)
+
+    def enclosing_rings(self, columns: Sequence[str] = ()) -> DataFrame:
+        """Pair each ring (``inner_index``) with its shape's rings that enclose its first vertex."""
+        first = (value.alias(axis) for axis, value in _vertex(F.lit(0)).items())
+        corners = self.rings.select("shape_id", F.col("ring_index").alias("inner_index"), *first)
+        around = self.rings_at(corners, columns, same=["shape_id"]).where(~F.col("on_edge"))
+        return around.select(*RING_KEY, "inner_index", *columns)
+
+    def _edges_level_with(
+        self, points: DataFrame, columns: Sequence[str], same: Sequence[str] = (), margin: float = 0
+    ) -> DataFrame:
+        """One row per point and ``edge`` of a run that comes within ``margin`` of its latitude."""
+        rings = self.rings.select(*RING_KEY, *columns, *BOX, "level", "lons", "lats", "runs")
+        rings = F.broadcast(rings) if self.is_small else shuffled(rings)
+        is_level = F.col("lat").between(F.col("south") - margin, F.col("north") + margin)
+        return _edges_of_runs(points_in_boxes(points, rings, self.levels, same), is_level)
 
-        distance = outlines.distance_m(F.flatten("outline"), own_point(), generous_m)
-        pairs = self._of_boxes(grown)._in_boxes(points, columns)
-        measured = pairs.select(*points.columns, *columns, once(distance.alias("distance_m")))
-        return measured.where(F.col("distance_m") <= reach_m)
 
-    def _in_boxes(
-        self, points: DataFrame, columns: Sequence[str], same: Sequence[str] = ()
-    ) -> DataFrame:
-        shapes = self.shapes.select(*columns, *BOX, "level", "outline")
-        shapes = F.broadcast(shapes) if self.is_small else shuffled(shapes)
-        return points_in_boxes(points, shapes, self.levels, same)
+def _edges_of_runs(rings: DataFrame, is_wanted_run: Column) -> DataFrame:
+    runs = rings.select("*", F.inline("runs")).where(is_wanted_run)
+    return runs.withColumn("edge", F.explode(F.sequence("first_edge", "last_edge")))
 
 
 def spatial_join(
@@ -138,24 +210,3 @@ def spatial_join(
     if how == "left":
         found = positions.join(shuffled(found.drop("_rows")), POSITION, "left")
     return lookup(rows, found, POSITION, "_rows")
-
-
-def enclosing_rings(polygons: DataFrame, key: str) -> DataFrame:
-    """Pair each ring with the other rings of its shape that enclose its first vertex.
-
-    ``polygons`` has a unique ``key`` and ``rings``. The result has the key, the ``inner_index``
-    and ``outer_index`` of the two rings, counted from 0, and the outer ring's ``surface``.
-    """
-    several = polygons.where(F.size("rings") > 1)
-    rings, ring = several.select(key, F.posexplode("rings").alias("index", "ring")), F.col("ring")
-    index = ShapeIndex.build(
-        rings.select(
-            key,
-            F.col("index").alias("outer_index"),
-            F.abs(signed_area(ring)).alias("surface"),
-            ring[0].alias("first_vertex"),
-            F.array(ring).alias("rings"),
-        )
-    )
-    inner = index.shapes.select(key, F.col("outer_index").alias("inner_index"), "first_vertex.*")
-    return index.locate(inner, ["outer_index", "surface"], same=[key]).drop(*POSITION)

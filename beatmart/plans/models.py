@@ -153,6 +153,6 @@ class Models:
         """
         persons = facts.person_searches(self.searches)
         places, areas = self.places_and_areas(persons, *by, **conditions)
-        placed = coded(areas).locate(places.drop("location"), ["lsoa_code", "copies"])
+        placed = coded(areas).locate(places, ["lsoa_code", "copies"])
         sums = (total(F.col("copies") * F.col(n)).alias(n) for n in ("searches", *conditions))
         return placed.groupBy("lsoa_code", *by).agg(*sums)

@@ -23,11 +23,11 @@ def distinct_boundaries(raw: DataFrame) -> DataFrame:
     return type_boundaries(raw.groupBy(raw.columns).agg(F.count("*").alias("copies")))
 
 
-def polygon_rings(raw: DataFrame) -> DataFrame:
-    """Each feature that is a readable polygon: ``fid``, ``lsoa_code``, ``copies`` and ``rings``."""
-    features = distinct_boundaries(raw.select("fid", "lsoa21cd", "geometry_wkt"))
+def polygon_rings(raw: DataFrame, keys: Sequence[str] = ("fid",)) -> DataFrame:
+    """The distinct readable polygons: their ``keys``, ``lsoa_code``, ``copies`` and ``rings``."""
+    features = distinct_boundaries(raw.select(*keys, "lsoa21cd", "geometry_wkt"))
     rings = let(F.col("lsoa_polygon"), rings_of).alias("rings")
-    parsed = features.select("fid", "lsoa_code", "copies", once(rings))
+    parsed = features.select(*keys, "lsoa_code", "copies", once(rings))
     return parsed.where(F.array_size("rings") > 0)
 
 
@@ -94,7 +94,6 @@ def assign_single_area(searches: DataFrame, places: DataFrame, areas: ShapeIndex
     owners = (
         coded(areas)
         .locate(positions_of(places), ["lsoa_code"], ring_rule="even_odd")
-        .repartition(*POSITION)
         .distinct()
         .groupBy(POSITION)
         .agg(F.min("lsoa_code").alias("lsoa_code"), F.count("*").alias("area_count"))

@@ -39,6 +39,11 @@ def stg_lsoa(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFr
     return describe_boundaries(staged)
 
 
+def stg_imd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw deprivation ranks under the marts' column names."""
+    return publish_view(Models.from_folder(spark, data_dir).stg_imd(), "stg_imd")
+
+
 def stg_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Residents per area and census ethnic group, summed over ages."""
     return publish_view(Models.from_folder(spark, data_dir).stg_demographics(), "stg_demographics")
@@ -81,7 +86,7 @@ def fact_lsoa(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def fact_imd(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Each area's deprivation rank and decile."""
-    return store(publish_view(Models.from_folder(spark, data_dir).stg_imd(), "stg_imd"), target)
+    return store(stg_imd(spark, data_dir), target)
 
 
 def fact_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -67,3 +67,11 @@ class Warehouse:
             name: read.schema(StructType.fromJson(schema)).parquet(f"{self._path}/{name}")
             for name, schema in schemas.items()
         }
+
+    def register(self, database: str) -> None:
+        """Name the stored marts in a database of the catalog, for other sessions and tools."""
+        for name in self.tables():
+            files = f"{self._path}/{name}".replace("`", "``")
+            self._spark.sql(
+                f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`"
+            )

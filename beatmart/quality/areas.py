@@ -4,17 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.evaluation import let
-from beatmart.functions.geometry import POSITION, edges_of, mean_step, own_point, rings_of, side_of
-from beatmart.functions.outlines import encloses, to_runs
+from beatmart.functions.geometry import POSITION, rings_of, side_of
 from beatmart.functions.rates import total
 from beatmart.operators.columns import union_batches
 from beatmart.operators.joins import shuffled
-from beatmart.operators.spatial_join import enclosing_rings
+from beatmart.operators.spatial_join import RING_KEY, ShapeIndex
 from beatmart.plans.placement import distinct_boundaries
 from beatmart.storage.scratch import materialize
 
 _SOURCES = ("boundary", "census", "imd", "lookup")
-_EDGES_ACROSS_CELL = 5
 
 
 def area_source_coverage(
@@ -49,15 +47,15 @@ def area_source_coverage(
     )
 
 
-def _self_crossing(polygons: DataFrame) -> DataFrame:
-    """The ``fid`` of each polygon with a ring that crosses itself.
+def _self_crossing(index: ShapeIndex) -> DataFrame:
+    """The ``fid`` of each shape with a ring that crosses itself.
 
     Each ring gets a grid so fine that a cell holds a few edges, and only those are compared.
     """
-    ring = F.col("ring")
 
     def cell_size(axis: str) -> Column:
-        return F.greatest(_EDGES_ACROSS_CELL * mean_step(ring, axis), F.lit(1e-9))
+        extent = F.col(f"max_{axis}") - F.col(f"min_{axis}")
+        return F.greatest(extent / F.ceil(F.sqrt(F.size("lats")) / 2), F.lit(1e-9))
 
     def cells_along(axis: str) -> Column:
         ends = (F.floor(F.col(end)[axis] / F.col(f"{axis}_size")) for end in ("tail", "head"))
@@ -67,12 +65,9 @@ def _self_crossing(polygons: DataFrame) -> DataFrame:
         sides = [F.signum(side_of(F.col(tail), F.col(head), F.col(end))) for end in (one, other)]
         return sides[0] * sides[1] < 0
 
-    sizes = (cell_size(axis).alias(f"{axis}_size") for axis in POSITION)
-    cell = ["fid", "ring_index", "column", "row"]
+    cell = [*RING_KEY, "fid", "column", "row"]
     edges = (
-        polygons.select("fid", F.posexplode("rings").alias("ring_index", "ring"))
-        .select("fid", "ring_index", *sizes, "ring")
-        .select("*", F.inline(edges_of(ring)))
+        index.edges(*RING_KEY, "fid", *(cell_size(axis).alias(f"{axis}_size") for axis in POSITION))
         .withColumn("column", cells_along("lon"))
         .withColumn("row", cells_along("lat"))
         .select(*cell, "tail", "head")
@@ -82,6 +77,13 @@ def _self_crossing(polygons: DataFrame) -> DataFrame:
     return pairs.where(cross).select("fid").distinct()
 
 
+def _label_outside(index: ShapeIndex) -> DataFrame:
+    """The ``fid`` of each shape whose label point lies strictly inside none of its rings."""
+    labels = index.rings.where(F.col("ring_index") == 0).select("shape_id", "fid", *POSITION)
+    inside = index.rings_at(labels, same=["shape_id"]).where(~F.col("on_edge"))
+    return labels.dropna().join(inside, "shape_id", "left_anti").select("fid")
+
+
 def boundary_defects(raw: DataFrame) -> DataFrame:
     """One row per feature and defect that would lose, misplace or double searches."""
     code, rings = F.col("lsoa_code"), F.col("rings")
@@ -95,23 +97,23 @@ def boundary_defects(raw: DataFrame) -> DataFrame:
             let(F.col("lsoa_polygon"), rings_of).alias("rings"),
         )
     )
-    holds_label = F.exists(rings, lambda ring: encloses(to_runs(ring), own_point()))
-    has_label = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    index = ShapeIndex.build(features.select("fid", *POSITION, rings, F.size(rings).alias("parts")))
     of_one_row = {
         "repeated": F.col("copies") > 1,
         "no_code": code.isNull(),
         "no_geometry": ~F.col("has_text"),
         "unreadable": F.col("has_text") & rings.isNull(),
         "not_polygon": F.array_size(rings) == 0,
-        "label_outside": (F.array_size(rings) > 0) & has_label & ~holds_label,
     }
     own = F.array_compact(F.array(*(F.when(found, name) for name, found in of_one_row.items())))
 
     codes = features.groupBy(code).agg((F.min("fid") < F.max("fid")).alias("is_shared"))
+    nested = index.where(F.col("parts") > 1).enclosing_rings(["fid"])
     afflicted = {
         "shared_code": features.join(codes.where("is_shared"), "lsoa_code"),
-        "self_crossing": _self_crossing(features),
-        "nested_ring": enclosing_rings(features, "fid").select("fid").distinct(),
+        "self_crossing": _self_crossing(index),
+        "nested_ring": nested.select("fid").distinct(),
+        "label_outside": _label_outside(index),
     }
     defects = union_batches(
         features.select("fid", F.explode(own).alias("defect")),

@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.operators.sampling import stratified_sample
+from beatmart.plans.staging import type_searches
 
 _STRATA = ("force_name", "ode")
 _SHOWN = ("batch_month", "datetime", "location", "object_of_search", "outcome")
 
 
-def audit_sample(searches: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """A repeatable sample that covers every force and ethnicity; weights add up to all searches."""
-    drawn = stratified_sample(searches.select(*_STRATA, *_SHOWN), _STRATA, one_in, seed)
+def audit_sample(raw_files: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
+    """A repeatable sample that covers every force and ethnicity; weights add up to all searches.
+
+    Searches have no key, and equal ones are separate candidates. A search is therefore known by
+    its place in the Parquet files, from which ``raw_files`` must come directly.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    searches = type_searches(raw_files.withColumn("place", place))
+    drawn = stratified_sample(
+        searches.select(*_STRATA, *_SHOWN, "place"), _STRATA, "place", one_in, seed
+    )
     weight = (F.col("stratum_rows") / F.col("sample_rows")).alias("weight")
     return drawn.select(*_STRATA, "stratum_rows", "sample_rows", weight, *_SHOWN)

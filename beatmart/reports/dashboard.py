@@ -41,6 +41,8 @@ def dashboard_cube(models: Models) -> DataFrame:
     return (
         counts.join(bands, "sde", "left")
         .repartition("lsoa_code")
+        .groupBy("lsoa_code", *ATTRIBUTES)
+        .agg(*sums)
         .withColumn("totalled", subsets)
         .groupBy("lsoa_code", "totalled", *shown)
         .agg(*sums)

@@ -27,27 +27,25 @@ def banded_searches(models: Models, *by: str) -> DataFrame:
     return counts.join(bands, "sde", "left").drop("sde")
 
 
-def banded_residents(models: Models) -> DataFrame:
-    """The census rows as ``lsoa_code``, ``age_range``, ``broad_sde`` and ``population``."""
-    return (
-        counted_residents(models)
-        .join(models.raw["census_groups"], "ethnic_group", "left")
-        .select(
-            "lsoa_code",
-            F.col("age_band").alias("age_range"),
-            broad_band("sde_number").alias("broad_sde"),
-            F.col("residents").alias("population"),
-        )
-    )
+def _banded_census(models: Models) -> DataFrame:
+    census = counted_residents(models).withColumnRenamed("age_band", "age_range")
+    bands = models.raw["census_groups"].withColumn("broad_sde", broad_band("sde_number"))
+    return census.join(bands, "ethnic_group", "left")
+
+
+def banded_residents(models: Models, *by: str) -> DataFrame:
+    """The ``population`` per ``lsoa_code`` and ``broad_sde``, and if asked per ``age_range``."""
+    groups = _banded_census(models).groupBy("lsoa_code", "broad_sde", *by)
+    return groups.agg(total("residents").alias("population"))
 
 
 def residents_by_band(models: Models) -> DataFrame:
     """One row per ``lsoa_code`` of the census, with the columns ``BAND_RESIDENTS``."""
     in_bands = (
-        total(F.when(F.col("broad_sde") == band, F.col("population"))).alias(name)
+        total(F.when(F.col("broad_sde") == band, F.col("residents"))).alias(name)
         for band, name in zip(BANDS, BAND_RESIDENTS)
     )
-    return banded_residents(models).groupBy("lsoa_code").agg(*in_bands)
+    return _banded_census(models).groupBy("lsoa_code").agg(*in_bands)
 
 
 def _band_totals(by: Sequence[str], *parts: DataFrame) -> DataFrame:
@@ -114,7 +112,8 @@ def deprivation_ethnicity_rates(models: Models) -> DataFrame:
 
 def age_standardised_rates(models: Models) -> DataFrame:
     """Each band's crude rate, and the rate it would have with the age structure of all bands."""
-    residents = banded_residents(models).join(models.area_codes(), "lsoa_code", "left_semi")
+    residents = banded_residents(models, "age_range")
+    residents = residents.join(models.area_codes(), "lsoa_code", "left_semi")
     ages = literal_frame(models.spark, [(age,) for age in AGE_RANGES], "age_range string")
     cells = _band_totals(
         ["age_range"], banded_searches(models, "age_range"), residents, _each_band(ages)

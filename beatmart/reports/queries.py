@@ -114,7 +114,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str, target: str | None = None
 
 def top_streets_per_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each force's ten most searched streets."""
-    return streets.top_streets_per_force(_spread_searches(spark, data_dir))
+    return streets.top_streets_per_force(Models.from_folder(spark, data_dir).searches)
 
 
 def operation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,4 +147,4 @@ def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted 1% sample of the searches of every force and ethnicity."""
-    return audit.audit_sample(Models.from_folder(spark, data_dir).searches, seed=seed)
+    return audit.audit_sample(DataFolder(spark, data_dir)["searches_raw"], seed=seed)

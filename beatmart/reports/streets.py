@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
 from beatmart.functions.periods import day_of, is_midnight
-from beatmart.functions.rates import total
 from beatmart.operators.columns import with_values
+from beatmart.operators.joins import broadcast_if_small, lookup
 from beatmart.plans.staging import is_arrest, unpack_location
 from beatmart.storage.scratch import materialize
 
@@ -14,41 +14,35 @@ CHILD_AGES = ("under 10", "10-17")
 
 
 def top_streets_per_force(searches: DataFrame, streets: int = 10) -> DataFrame:
-    """Each force's most searched streets. A street is its id, since streets share names."""
-    street = ["force_name", "street_id"]
-    day = F.unix_date(day_of("search_date"))
-    # A street's days are bits in words of 64, so they combine before the shuffle as counts do.
-    day_bit = F.expr("shiftleft(1L, pmod(day, 64))")
-    words = materialize(
-        with_values(unpack_location(searches), street, "street_name", day.alias("day"))
-        .groupBy(*street, "street_name", F.floor(F.col("day") / 64).alias("word"))
-        .agg(F.count("*").alias("searches"), F.bit_or(day_bit).alias("days"))
+    """Each force's most searched streets. A street is its id, since streets share names.
+
+    The streets are ranked from counts per location. Only the winners' searches are read again, for
+    their dates.
+    """
+    street, place = ["force_name", "street_id"], ["force_name", "location"]
+    counts = searches.groupBy(place).agg(F.count("*").alias("searches"))
+    places = materialize(
+        with_values(unpack_location(counts), street, "location", "street_name", "searches")
     )
     busiest_first = Window.partitionBy("force_name").orderBy(F.desc("searches"), "street_id")
-    leaders = (
-        words.groupBy(street)
+    leaders = broadcast_if_small(
+        places.groupBy(street)
         .agg(F.sum("searches").alias("searches"))
         .withColumn("street_rank", F.row_number().over(busiest_first))
         .where(F.col("street_rank") <= streets)
     )
-    forces = words.groupBy("force_name").agg(F.sum("searches").alias("force_searches"))
-    name = F.min("street_name").alias("street_name")
-    return (
-        leaders.join(words.drop("searches"), street)
-        .groupBy(*leaders.columns, "word")
-        .agg(name, F.bit_count(F.bit_or("days")).alias("days"))
-        .groupBy(leaders.columns)
-        .agg(name, total("days").alias("active_days"))
-        .join(forces, "force_name")
-        .select(
-            "force_name",
-            "street_rank",
-            "street_id",
-            "street_name",
-            "searches",
-            "active_days",
-            (F.col("searches") / F.col("force_searches")).alias("share"),
-        )
+    their_places = places.join(leaders, street, "left_semi")
+    names = their_places.groupBy(street).agg(F.min("street_name").alias("street_name"))
+    days = (
+        lookup(searches, their_places.drop("street_name"), place, "searches")
+        .groupBy(street)
+        .agg(F.count_distinct(day_of("search_date")).alias("active_days"))
+    )
+    forces = places.groupBy("force_name").agg(F.sum("searches").alias("force_searches"))
+    share = (F.col("searches") / F.col("force_searches")).alias("share")
+    described = days.join(names, street).join(leaders, street).join(forces, "force_name")
+    return described.select(
+        "force_name", "street_rank", "street_id", "street_name", "searches", "active_days", share
     )
 
 

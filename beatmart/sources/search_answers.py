@@ -2,6 +2,9 @@
 
 A fetch is good if it succeeded and every one of its chunks is a JSON array of objects. A unit's
 answer is its earliest good fetch. A chunk that was delivered twice counts once.
+
+The bodies are read twice. The first pass keeps only each chunk's size and keys, which decide the
+answers and the columns; the second parses the chosen chunks straight into those columns.
 """
 
 import logging
@@ -9,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from beatmart.functions.json_text import parse_records
+from beatmart.functions.json_text import STRICT, parse_records
 from beatmart.functions.rates import total
 from beatmart.operators.columns import column_list
 from beatmart.operators.joins import measure
@@ -21,10 +25,46 @@ from beatmart.storage.scratch import materialize_with
 logger = logging.getLogger(__name__)
 
 
-def parse_chunks(chunks: DataFrame) -> DataFrame:
-    """Add ``records`` and ``record_count``, which are null if the ``body`` is malformed."""
-    parsed = chunks.withColumn("records", parse_records(F.col("body")))
-    return parsed.withColumn("record_count", F.array_size("records"))
+def describe_chunks(chunks: DataFrame) -> DataFrame:
+    """Add the ``record_count`` and the distinct ``keys`` of each ``body``; null if it is malformed."""
+    keys = F.flatten(F.transform("_records", lambda record: F.map_keys(record)))
+    return (
+        chunks.withColumn("_records", parse_records(F.col("body")))
+        .withColumns({"record_count": F.array_size("_records"), "keys": F.array_distinct(keys)})
+        .drop("_records")
+    )
+
+
+def keys_in(described_chunks: DataFrame, standard_only: bool = False) -> list[str]:
+    """The records' distinct keys as they are spelled, or just those that name a standard column."""
+    keys = described_chunks.select(F.explode("keys").alias("key")).distinct()
+    if standard_only:
+        keys = keys.where(F.col("key").rlike(rf"(?i)^({'|'.join(SEARCH_FIELDS)})\z"))
+    return [row.key for row in column_list(keys)]
+
+
+def _spread_records(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """One row per record of each well-formed ``body``, and the column that holds each key's text."""
+    keys = list(dict.fromkeys([*SEARCH_FIELDS, *keys]))
+    schema = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
+    # Keys may differ only in case, which column names cannot.
+    names = [f"_value_{number}" for number in range(len(keys))]
+    records = chunks.select("*", F.inline(F.from_json("body", schema, STRICT)).alias(*names))
+    return records, {key: F.col(name) for key, name in zip(keys, names)}
+
+
+def records_as_rows(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The records in each well-formed ``body`` as text rows, tagged with the other columns.
+
+    The standard columns come first, followed by one for each of the other ``keys``. Keys match
+    columns whatever their case. Strings are unescaped and nested values stay JSON.
+    """
+    tags = chunks.drop("body").columns
+    records, values = _spread_records(chunks, [key for key in keys if key.lower() not in tags])
+    spellings: dict[str, list[Column]] = {}
+    for key, value in values.items():
+        spellings.setdefault(key.lower(), []).append(value)
+    return records.select(*(F.coalesce(*own).alias(name) for name, own in spellings.items()), *tags)
 
 
 def _is_malformed() -> Column:
@@ -43,8 +83,7 @@ def _chunks_of_successes(responses: SearchResponses) -> DataFrame:
 
 def _choose_answers(responses: SearchResponses, distinct_chunks: DataFrame) -> DataFrame:
     contents = distinct_chunks.groupBy("fetch_id").agg(
-        total("record_count").alias("record_count"),
-        F.count_if(_is_malformed()).alias("malformed"),
+        total("record_count").alias("record_count"), F.count_if(_is_malformed()).alias("malformed")
     )
     fetches = responses.fetches.join(contents, "fetch_id", "left")
     fetches = fetches.fillna(0, ["record_count", "malformed"])
@@ -68,54 +107,25 @@ def _choose_answers(responses: SearchResponses, distinct_chunks: DataFrame) -> D
 def fetch_statuses(responses: SearchResponses) -> DataFrame:
     """Tell for each unit whether it was answered with records (``ok``), ``empty`` or ``failed``.
 
-    Only the chunks' sizes are kept, so this is far cheaper than ``Answers``.
+    Records are only counted, not read, so this is cheaper than ``Answers``.
     """
-    sizes = parse_chunks(_chunks_of_successes(responses)).drop("body", "records")
-    return _choose_answers(responses, sizes.distinct())
-
-
-def _unseen_keys(records: DataFrame) -> list[str]:
-    """The lower-case keys of the ``record`` maps that are neither standard nor tag columns."""
-    keys = records.select(F.explode(F.map_keys("record")).alias("key")).distinct()
-    found = {row.key for row in column_list(keys.select(F.lower("key").alias("key")))}
-    return sorted(found - {*SEARCH_FIELDS, *records.drop("record").columns})
-
-
-def records_as_rows(records: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Spread the ``record`` maps over text columns, matching keys whatever their case."""
-    tags = records.drop("record").columns
-    entries = records.select(
-        *tags,
-        F.transform(F.map_keys("record"), lambda key: F.lower(key)).alias("_keys"),
-        F.map_values("record").alias("_values"),
-    )
-    places = {name: F.array_position("_keys", name).cast("int") - 1 for name in fields}
-    return entries.select(*(F.get("_values", at).alias(name) for name, at in places.items()), *tags)
-
-
-def records_with_all_keys(records: DataFrame) -> DataFrame:
-    """``records_as_rows`` with the standard columns and one for every other key that occurs."""
-    return records_as_rows(records, [*SEARCH_FIELDS, *_unseen_keys(records)])
+    record_count = F.array_size(parse_records(F.col("body"), "struct<>"))
+    sizes = _chunks_of_successes(responses).withColumn("record_count", record_count)
+    return _choose_answers(responses, sizes.drop("body").distinct())
 
 
 class Answers:
-    """The parsed answers in a set of responses.
-
-    ``units`` is as from ``fetch_statuses``, and ``records`` has a row per record of each answer,
-    with its unit and a map ``record`` from key to text.
-    """
+    """The answers in a set of responses. ``units`` is as from ``fetch_statuses``."""
 
     def __init__(self, responses: SearchResponses):
-        parsed = parse_chunks(_chunks_of_successes(responses).distinct()).drop("body")
-        self._chunks, found = materialize_with(parsed, malformed=F.count_if(_is_malformed()))
+        described = describe_chunks(_chunks_of_successes(responses)).drop("body").distinct()
+        self._described, found = materialize_with(described, malformed=F.count_if(_is_malformed()))
         if found["malformed"]:
             logger.warning("%d chunks of successful fetches are malformed", found["malformed"])
-        units = measure(_choose_answers(responses, self._chunks))
+        units = measure(_choose_answers(responses, self._described))
         self.units = units.frame
-        chosen = units.for_join(self.with_records().select("fetch_id", *UNIT))
-        self.records = self._chunks.join(chosen, "fetch_id").select(
-            *UNIT, F.explode("records").alias("record")
-        )
+        self._chosen = units.for_join(self.with_records().select("fetch_id", *UNIT))
+        self._chunks = responses.chunks.select("chunk_id", "fetch_id", "body")
 
     def with_records(self) -> DataFrame:
         """The units whose answer holds at least one record."""
@@ -123,41 +133,49 @@ class Answers:
 
     def malformed_chunks(self) -> DataFrame:
         """The chunks that spoiled a fetch which the service had reported as a success."""
-        return self._chunks.where(_is_malformed()).select("fetch_id", "chunk_id")
+        return self._described.where(_is_malformed()).select("fetch_id", "chunk_id")
 
     def standard_rows(self) -> DataFrame:
-        """The records as all-text rows with the standard columns only."""
-        return records_as_rows(self.records, SEARCH_FIELDS)
+        """The records as all-text rows with their unit and the standard columns only."""
+        keys = keys_in(self._of_answers(self._described), standard_only=True)
+        return records_as_rows(self._bodies(), keys)
 
     def all_rows(self, **tags: Column) -> DataFrame:
-        """The records as all-text rows with a column for every key, plus the given columns."""
-        return records_with_all_keys(self.records.withColumns(tags))
+        """The records with their unit, a text column for every key, and the given columns."""
+        keys = keys_in(self._of_answers(self._described))
+        return records_as_rows(self._bodies().withColumns(tags), keys)
 
     def summary(self) -> DataFrame:
-        """Profile each answer: its rows, its own columns as spelled, and its share of null cells."""
-        key = F.col("key")
-        cells = self.records.select(*UNIT, F.map_keys("record").alias("keys"), F.posexplode("record"))
-        first_of_its_name = F.array_position("keys", key) == F.col("pos") + 1
+        """Profile each answer: its rows, its own columns as spelled, and its share of null cells.
+
+        Every row also gets the force's name, which counts as a column that is never null.
+        """
+        described = self._of_answers(self._described)
         columns = (
-            cells.where(first_of_its_name & (key != "force_name"))
-            .groupBy(*UNIT, key)
-            .agg(F.count("value").alias("filled"))
+            described.select(*UNIT, F.explode(F.array_append("keys", "force_name")).alias("key"))
+            .distinct()
             .groupBy(UNIT)
-            .agg(F.collect_list(key).alias("keys"), F.sum("filled").alias("filled"))
+            .agg(F.sort_array(F.collect_list("key")).alias("names"))
+        )
+        keys = [key for key in keys_in(described) if key != "force_name"]
+        records, values = _spread_records(self._bodies(), keys)
+        filled_by_column = F.array(F.count("*"), *(F.count(value) for value in values.values()))
+        cells = records.groupBy(UNIT).agg(
+            F.count("*").alias("row_count"),
+            F.aggregate(filled_by_column, F.lit(0.0), lambda a, b: a + b).alias("filled"),
         )
-        # Every row also gets the force's name, which is never null.
-        names = F.array_sort(F.array_append(F.coalesce("keys", F.array()), "force_name"))
-        filled = F.coalesce("filled", F.lit(0)) + F.col("record_count")
-        all_cells = F.col("record_count") * F.size(names)
-        return (
-            self.with_records()
-            .join(columns, UNIT, "left")
-            .select(
-                *UNIT,
-                F.col("record_count").alias("row_count"),
-                F.array_join(names, ",").alias("column_names"),
-                F.size(names).cast("long").alias("column_count"),
-                (100.0 * (all_cells - filled) / all_cells).alias("null_percentage"),
-            )
-            .orderBy(UNIT)
+        all_cells = F.col("row_count") * F.size("names")
+        profiles = cells.join(columns, UNIT).select(
+            *UNIT,
+            "row_count",
+            F.array_join("names", ",").alias("column_names"),
+            F.size("names").cast("long").alias("column_count"),
+            (100 * (all_cells - F.col("filled")) / all_cells).alias("null_percentage"),
         )
+        return profiles.orderBy(UNIT)
+
+    def _of_answers(self, chunks: DataFrame) -> DataFrame:
+        return chunks.join(self._chosen, "fetch_id")
+
+    def _bodies(self) -> DataFrame:
+        return self._of_answers(self._chunks).dropDuplicates(["chunk_id"]).select(*UNIT, "body")

@@ -1,7 +1,8 @@
 """The service that lists police forces and gives each one's searches month by month.
 
-A load can ask the live service or replay what it once answered. Both give the same two tables:
-``fetches``, a row per attempt at a unit, and ``chunks``, the pieces of those attempts' bodies.
+A load can ask the live service, replay what it once answered, or read answers that were saved as
+files. All give the same two tables: ``fetches``, a row per attempt at a unit, and ``chunks``, the
+pieces of those attempts' bodies.
 """
 
 import json
@@ -16,6 +17,7 @@ from beatmart.operators.columns import literal_frame
 from beatmart.session import send_with_tasks
 from beatmart.sources.fetching import RetryPolicy, Transport, fetch_all, fill_url, open_url
 from beatmart.sources.tables import UNIT, DataFolder
+from beatmart.storage.scratch import materialize
 
 send_with_tasks(__name__)
 
@@ -66,6 +68,39 @@ def parse_force_list(bodies: DataFrame) -> DataFrame:
     return listed.select(F.col("force")["id"].alias("force_name")).dropna().distinct()
 
 
+@dataclass(frozen=True)
+class LandedSearchService:
+    """Reads answers that were saved as JSON files.
+
+    The folder holds the force list as ``forces.json``, and each unit's answer as one or more
+    arrays in ``FORCE/YYYY-MM/*.json``.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def forces(self) -> DataFrame:
+        listing = self.spark.read.text(f"{self.folder}/forces.json", wholetext=True)
+        return parse_force_list(listing.toDF("body"))
+
+    def fetch(self, units: DataFrame) -> SearchResponses:
+        files = self.spark.read.text(
+            self.folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
+        )
+        path = F.col("_metadata.file_path")
+        force, month = (F.url_decode(F.split_part(path, F.lit("/"), F.lit(at))) for at in (-3, -2))
+        chunks = files.select(
+            path.alias("chunk_id"),
+            F.concat_ws("/", force, month).alias("fetch_id"),
+            force.alias("force_name"),
+            month.alias("batch_month"),
+            F.col("value").alias("body"),
+        )
+        fetches = chunks.select("fetch_id", *UNIT).distinct().join(units, UNIT, "left_semi")
+        succeeded = {"attempt": F.lit(1), "http_status": F.lit(200)}
+        return SearchResponses(materialize(fetches.withColumns(succeeded)), chunks)
+
+
 def _cut_into_chunks(body: str) -> list[str]:
     records = json.loads(body)
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):

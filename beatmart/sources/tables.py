@@ -53,13 +53,8 @@ SCHEMAS = {
 }
 
 # The tables whose rows hold whole documents, which cost far more to parse than their bytes suggest,
-# and the column that identifies a document.
-_DOCUMENT_IDS = {
-    "lsoa_raw": "fid",
-    "search_chunks": "chunk_id",
-    "boundary_pages": "response_id",
-    "workbooks": "file_name",
-}
+# and the columns by which jobs first group them.
+_DOCUMENT_TABLES = {"lsoa_raw": ["fid"], "search_chunks": [], "boundary_pages": [], "workbooks": []}
 # A single file below these sizes has too few row groups to keep several cores busy.
 _FEW_DOCUMENTS_BYTES = 512 << 20
 _FEW_SEARCHES_BYTES = 12 << 20
@@ -74,8 +69,8 @@ class DataFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
-        if name in _DOCUMENT_IDS:
-            return self._spread(table, name, _FEW_DOCUMENTS_BYTES, _DOCUMENT_IDS[name])
+        if name in _DOCUMENT_TABLES:
+            return self._spread(table, name, _FEW_DOCUMENTS_BYTES, *_DOCUMENT_TABLES[name])
         return table
 
     def path_of(self, name: str) -> str:
@@ -96,8 +91,8 @@ class DataFolder:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
 
-    def _spread(self, table: DataFrame, name: str, small: int, key: str) -> DataFrame:
+    def _spread(self, table: DataFrame, name: str, small: int, *keys: str) -> DataFrame:
         """Deal a small single file out to all cores. Anything larger has enough tasks as it is."""
         if not is_file_under(self.spark, self.path_of(name), small):
             return table
-        return table.repartition(self.spark.sparkContext.defaultParallelism, key)
+        return table.repartition(self.spark.sparkContext.defaultParallelism, *keys)

@@ -4,6 +4,7 @@ Executors unpack one file at a time into sheet rows. Lining files up by header,
 and pivoting are DataFrame operations over all files together.
 """
 
+import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 
@@ -20,6 +21,7 @@ from beatmart.session import send_with_tasks
 from beatmart.sources import xlsx
 from beatmart.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
 send_with_tasks(__name__)
 send_with_tasks(xlsx.__name__)
 
@@ -98,6 +100,7 @@ def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None =
                     found = _sheet_rows(content, layouts[subject] if layouts else None)
                     rows = [(name, subject, None, *row) for row in found]
                 except xlsx.UNREADABLE as error:
+                    logger.warning("Cannot read the workbook %s: %r", name, error)
                     rows = [(name, subject, repr(error), None, None, None, None, None)]
                 for start in range(0, len(rows), _ROWS_PER_BATCH):
                     some = pa.array(rows[start : start + _ROWS_PER_BATCH], _SHEET_ROW)
@@ -162,6 +165,7 @@ class DataSheets:
         rejected = measure(bad_files.select("file_name", F.lit(problem).alias("problem")))
         if rejected.rows == 0:
             return self
+        logger.warning("%d workbooks are left out: %s", rejected.rows, problem)
         kept = self.rows.join(rejected.for_join(), "file_name", "left_anti")
         return replace(self, rows=kept, problems=self.problems.union(rejected.frame))
 

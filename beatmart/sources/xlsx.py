@@ -2,9 +2,11 @@
 
 import io
 import posixpath
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from xml.etree import ElementTree
 
 # What a cut-off, corrupt or foreign file raises.
@@ -22,11 +24,13 @@ UNREADABLE = (
 # A cell's column from 1, and either its text or its number.
 Cell = tuple[int, str | None, float | None]
 
+_BLOCK_BYTES = 1 << 16
 
-def _column_number(address: str) -> int:
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
+    for letter in letters:
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
     return number
 
 
@@ -43,51 +47,55 @@ class Workbook:
             member = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
             members[link.attrib["Id"]] = member
             if link.attrib["Type"].endswith("/sharedStrings"):
-                self._shared_texts = [self._text(item) for item in self._elements(member, "si")]
+                self._shared_texts = [self._text(item) for item in self._children(member, "sst")]
         tabs = [tab.attrib for tab in book.iter(f"{self._namespace}sheet")]
         self.sheet_names = [tab["name"] for tab in tabs]
         self._sheets = [members[tab[key]] for tab in tabs for key in tab if key.endswith("}id")]
 
     def rows(self, sheet_index: int) -> Iterator[tuple[int, list[Cell]]]:
         """The number and the non-empty cells of each row that has any."""
-        number = 0
-        for row in self._elements(self._sheets[sheet_index], "row"):
+        cell_tag, value_tag = f"{self._namespace}c", f"{self._namespace}v"
+        number, column_number = 0, cache(_column_number)
+        for row in self._children(self._sheets[sheet_index], "sheetData"):
             number = int(row.get("r", number + 1))
             column, address, cells = 0, None, []
-            for cell in row.iter(f"{self._namespace}c"):
-                address = cell.get("r")
-                column = _column_number(address) if address else column + 1
-                value = self._value(cell)
-                if isinstance(value, float):
-                    cells.append((column, None, value))
-                elif value:
-                    cells.append((column, value, None))
+            for cell in row.findall(cell_tag):
+                address, kind, value = cell.get("r"), cell.get("t", "n"), cell.findtext(value_tag)
+                column = column_number(address.rstrip(string.digits)) if address else column + 1
+                if kind == "n" and value:
+                    cells.append((column, None, float(value)))
+                elif text := self._cell_text(cell, kind, value):
+                    cells.append((column, text, None))
             if address:
-                number = int(address.lstrip("ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+                number = int(address.lstrip(string.ascii_uppercase))
             if cells:
                 yield number, cells
 
-    def _elements(self, member: str, name: str) -> Iterator[ElementTree.Element]:
-        tag = self._namespace + name
+    def _children(self, member: str, parent_name: str) -> Iterator[ElementTree.Element]:
+        """The children of an element, read block by block so that no large tree builds up."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+        parent = []
         with self._archive.open(member) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while block := stream.read(_BLOCK_BYTES):
+                parser.feed(block)
+                parent = next(document.iter(self._namespace + parent_name), [])
+                # The last child may go on in the next block.
+                yield from parent[:-1]
+                del parent[:-1]
+        parser.close()
+        yield from parent
 
     def _text(self, item: ElementTree.Element) -> str:
+        text_tag = f"{self._namespace}t"
         runs = item.findall(f"{self._namespace}r")
-        return "".join(part.findtext(f"{self._namespace}t", "") for part in (item, *runs))
+        return "".join([part.findtext(text_tag, "") for part in (item, *runs)])
 
-    def _value(self, cell: ElementTree.Element) -> str | float | None:
-        kind = cell.get("t", "n")
+    def _cell_text(self, cell: ElementTree.Element, kind: str, value: str | None) -> str | None:
+        if kind == "s" and value:
+            return self._shared_texts[int(value)]
         if kind == "inlineStr":
             return "".join(map(self._text, cell.findall(f"{self._namespace}is")))
-        value = cell.findtext(f"{self._namespace}v")
-        if not value:
-            return None
-        if kind == "s":
-            return self._shared_texts[int(value)]
-        if kind == "b":
+        if kind == "b" and value:
             return "FALSE" if value == "0" else "TRUE"
-        return float(value) if kind == "n" else value
+        return value

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatmart.operators.columns import union_batches
 from beatmart.operators.joins import broadcast_if_small
 from beatmart.session import run_together
-from beatmart.sources.search_answers import parse_chunks, records_with_all_keys
+from beatmart.sources.search_answers import describe_chunks, keys_in, records_as_rows
 from beatmart.sources.tables import UNIT
 from beatmart.storage.merge_table import PartedTable
 from beatmart.storage.raw_table import RawTable
@@ -52,16 +52,15 @@ class ChunkLoader:
 
     def _load(self, chunks: DataFrame, batch_id: int) -> None:
         fetches = self._fetches.select("fetch_id", *UNIT, "http_status")
-        parsed = parse_chunks(chunks.join(fetches, "fetch_id", "left"))
-        is_good = F.col("http_status").eqNullSafe(200) & F.col("records").isNotNull()
-        judged = parsed.withColumns({"accepted": is_good, "body": F.when(~is_good, F.col("body"))})
-        judged = tag_batch(materialize(judged), batch_id)
-        good, bad = judged.where("accepted"), judged.where(~F.col("accepted"))
-        records = good.select(*UNIT, "fetch_id", MICRO_BATCH, F.explode("records").alias("record"))
+        described = describe_chunks(chunks.join(fetches, "fetch_id", "left"))
+        described = tag_batch(materialize(described), batch_id)
+        is_good = F.col("http_status").eqNullSafe(200) & F.col("record_count").isNotNull()
+        good, bad = described.where(is_good), described.where(~is_good)
+        bodies = good.select(*UNIT, "fetch_id", MICRO_BATCH, "body")
         chunk = ["fetch_id", "chunk_id", "landed_at", MICRO_BATCH]
         run_together(
             chunks.sparkSession,
-            lambda: self.searches.replace_partitions(records_with_all_keys(records)),
+            lambda: self.searches.replace_partitions(records_as_rows(bodies, keys_in(good))),
             lambda: self.accepted.replace_partitions(good.select(*chunk, "record_count")),
             lambda: self.quarantine.replace_partitions(bad.select(*chunk, "http_status", "body")),
         )

@@ -6,14 +6,20 @@ import pytest
 from pyspark.sql import SparkSession
 
 from beatmart.session import get_spark
+from tests.awkward import awkward_tables
+from tests.builders import write_folder
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving time shows up any code that treats wall-clock times as instants.
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # The jobs are too short for the JVM's optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # A zone with daylight saving time shows up code that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "Europe/London",
     }
     session = get_spark("local[*]", settings)
@@ -45,3 +51,13 @@ def tiny_data() -> str:
 @pytest.fixture(scope="session")
 def data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory, tiny_data) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(tiny_data))
+
+
+@pytest.fixture(params=["data", "awkward_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -89,20 +89,33 @@ def test_only_arrays_of_objects_are_records(spark):
     assert_maps(spark, lambda text: F.array_size(json_text.parse_records(text)), cases)
 
 
-def test_the_shortcut_for_plain_locations_changes_nothing(spark):
-    tricky = ["a, b: {c}", "name", '"name":', "Tŷ", "", "back\\slash"]
-    texts = damaged(location(-0.5, 51.25, 2**40), 2500) + [location(1.5, 2.5, 3, n) for n in tricky]
-    texts += [text.replace(": ", ":").replace('"1.5"', "1.5") for text in texts[-len(tricky) :]]
+def test_the_shortcut_for_usual_locations_changes_nothing(spark):
+    tricky = ["a, b: {c}", "name", "longitude", '"name":', "Tŷ", "", "back\\slash"]
+    named = [location(1.5, 2.5, 3, name) for name in tricky]
+    compact = [text.replace(": ", ":").replace('"1.5"', "1.5") for text in named]
+    texts = damaged(location(-0.5, 51.25, 2**40), 2500) + named + compact
 
-    def fields(is_plain):
-        def read(text):
-            found = search_fields.location_fields(text, is_plain(text))
-            return F.struct(*(value.alias(name) for name, value in found.items()))
+    def fields(text):
+        found = search_fields.location_fields(text)
+        return F.struct(*(value.alias(name) for name, value in found.items()))
 
-        return evaluate(spark, read, texts)
+    # A leading space means nothing in JSON, but it is not the usual layout.
+    as_sent, padded = (evaluate(spark, fields, [pad + text for text in texts]) for pad in ("", " "))
+    assert sum(place["street_id"] == 2**40 for place in as_sent) > 100
+    assert as_sent == padded
 
-    assert sum(evaluate(spark, search_fields.is_plain_location, texts)) > 100
-    assert fields(search_fields.is_plain_location) == fields(lambda text: F.lit(False))
+
+def test_a_member_is_read_only_from_a_well_formed_object(spark):
+    texts = [*damaged('{"a": {"b": "c"}, "items": [1, {"d": 2}], "e": 3}', 1500), "[]", "null"]
+
+    def size(document):
+        items = document.get("items") if isinstance(document, dict) else None
+        return len(items) if isinstance(items, list) else None
+
+    def read(text):
+        return F.array_size(json_text.parse_member(text, "items", "array<string>"))
+
+    assert_maps(spark, read, {text: size(parsed_or(None, text)) for text in texts})
 
 
 def test_outcome_names_agree_with_a_strict_parser(spark):

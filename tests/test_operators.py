@@ -9,10 +9,7 @@ from beatmart.operators import checks
 from beatmart.operators.columns import as_text, literal_frame, union_batches
 from beatmart.operators.components import connected_components
 from beatmart.operators.joins import lookup, measure
-from beatmart.operators.kmeans import kmeans
-from beatmart.operators.partitioning import repeat_rows
 from beatmart.operators.ranking import number_rows, with_standing
-from beatmart.operators.regression import Regression, Term
 from beatmart.operators.sampling import stratified_sample
 from beatmart.operators.smoothing import smooth
 from tests.support import assert_same_rows, rows_of
@@ -59,13 +56,6 @@ def test_standing_counts_greater_values(either_spark):
     assert_same_rows(with_standing(rows, "value"), expected)
 
 
-def test_many_copies_are_numbered_once_each(spark):
-    rows = literal_frame(spark, [("few", 2), ("many", 250_001)], "name string, times long")
-    copies = repeat_rows(rows, "times").groupBy("name")
-    found = copies.agg(F.count("*"), F.count_distinct("copy"), F.max("copy"))
-    assert_same_rows(found, [("few", 2, 2, 2), ("many", 250_001, 250_001, 250_001)])
-
-
 @pytest.mark.parametrize("edges_per_task", [0, 40, 10_000])
 def test_components_of_a_chain_a_star_and_a_pair(spark, edges_per_task):
     chain = random.Random(2).sample(range(150), 150)
@@ -95,35 +85,20 @@ def test_smoothing_solves_the_linear_system(either_spark):
 
 def test_samples_are_exact_repeatable_and_treat_copies_separately(spark):
     rows = spark.range(60_001).select(
+        "id",
         F.when(F.col("id") > 0, "large").alias("stratum"),
         F.when(F.col("id") % 3 != 0, F.col("id")).alias("value"),
     )
-    drawn = rows_of(stratified_sample(rows, ["stratum"], 100, seed=1))
+
+    def sample(frame, seed: int) -> list[tuple]:
+        return rows_of(stratified_sample(frame, ["stratum"], "id", 100, seed).drop("id"))
+
+    drawn = sample(rows, seed=1)
     assert Counter(row[2:] for row in drawn) == {(60_000, 600): 600, (1, 1): 1}
     frequencies = Counter(row[1] for row in drawn)
     assert 140 < frequencies.pop(None) < 260 and set(frequencies.values()) == {1}
-    assert rows_of(stratified_sample(rows.repartition(5), ["stratum"], 100, seed=1)) == drawn
-    assert rows_of(stratified_sample(rows, ["stratum"], 100, seed=2)) != drawn
-
-
-@pytest.mark.parametrize(("distinct", "used"), [(1, 1), (4, 4), (6, 6), (9, 6)])
-def test_kmeans_uses_as_many_clusters_as_it_can(spark, distinct, used):
-    points = [(0.1, 0.7)] * 100 + [(float(n), 0.7) for n in range(1, distinct)]
-    rows = literal_frame(spark, points, "x double, y double").coalesce(1)
-    clusters = rows_of(rows.select(kmeans(rows, ["x", "y"], 6)).distinct())
-    assert clusters == [(n,) for n in range(1, used + 1)]
-
-
-@pytest.mark.parametrize(
-    ("events", "slope"), [((1, 2, 4), np.log(2)), ((0, 5, 0), 0.0), ((0, 0, 5), None)]
-)
-def test_poisson_regression_finds_the_maximum_if_there_is_one(spark, events, slope):
-    rows = [(x, count, 10) for x, count in enumerate(events)]
-    cells = literal_frame(spark, rows, "x double, events long, size long").coalesce(1)
-    values = [F.lit(1.0), F.col("x"), F.lit(0.0)]
-    terms = [Term(F.lit(index), value) for index, value in enumerate(values)]
-    fit = Regression(cells, terms, "poisson").minimise(np.zeros(3))
-    assert fit is None if slope is None else fit.coefficients[1] == pytest.approx(slope, abs=1e-9)
+    assert sample(rows.repartition(5), seed=1) == drawn
+    assert sample(rows, seed=2) != drawn
 
 
 def test_batches_are_stacked_by_name_and_turned_into_text(spark):

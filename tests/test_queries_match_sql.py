@@ -1,61 +1,28 @@
 """Every query that SQL can state gives the rows of that SQL, on ordinary and on awkward tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import datetime
 
 import pytest
 
 from beatmart.catalog import all_queries
-from beatmart.sources.tables import SCHEMAS
 from beatmart.sql import equivalent_sql, sql_names
-from tests.builders import area, box, chunk, location, read_rows, search, write_folder
+from tests.builders import write_folder
 from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql_names()]
 
 
-def awkward_tables(data_dir: str) -> dict[str, list[dict]]:
-    """The tables with nulls, repeats, a spot that has a third of the searches, and made-up oddities."""
-    tables = {name: read_rows(data_dir, name) for name in SCHEMAS}
-    for name in ("searches_raw", "census_raw", "imd_raw", "lsoa_lookup", "load_log"):
-        rows = tables[name]
-        nullable = [column for column in rows[0] if column not in ("batch_month", "loaded_at")]
-        rows += [row | {nullable[n % len(nullable)]: None} for n, row in enumerate(rows[::7])]
-        rows += rows[::11]
-    searches = tables["searches_raw"]
-    hot = {"location": searches[0]["location"], "force_name": searches[0]["force_name"]}
-    searches += [row | hot for row in searches[::2]]
-    searches += [
-        search(location=location(10.5, 10.5), force_name=force, outcome="\t")
-        for force in ("", "North", "north ", "tŷ/=%", "x" * 300, "__HIVE_DEFAULT_PARTITION__", "😀")
-    ]
-    searches += [
-        search(location=location(*position), datetime=moment, loaded_at=datetime(2025, 3, 30, 1, 30))
-        for position in [(10.5, 10.5), (10.4, 10.5), (10.1, 10.1), (179.9999, 5), (-179.9999, 5)]
-        for moment in ("2025-03-30T01:30:00Z", "2025-03-30 02:30:00", "2025-04-06T02:30:00+05:00")
-    ]
-    tables["lsoa_raw"] += [
-        *tables["lsoa_raw"][:3] * 2,
-        area(9001, "lake", box(10, 10, 11, 11), box(10.4, 10.4, 10.6, 10.6)[::-1]),
-        area(9002, "enclave", box(10.4, 10.4, 10.6, 10.6)),
-        area(9003, "enclave", box(10, 10, 10.2, 10.2)),
-        area(9004, None, box(9, 9, 12, 12)),
-    ]
-    tables["search_chunks"] += [
-        *tables["search_chunks"][::3],
-        chunk(9001, 1, [{}, {"Force_Name": "other", "a.b": None, "GENDER": ""}]),
-        chunk(9002, 3, [{"gender": "Male"}, 5]),
-        chunk(9003, 9003, [{"gender": "Male"}]),
-    ]
-    return tables
-
-
 def start_queries(request, spark, data_dir: str):
     """Run the selected tests' queries a few at a time, since each leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda q: q(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
+    own_tests = [item for item in request.session.items if item.cls is request.cls]
+    names = [item.callspec.params["name"] for item in own_tests]
+    pool = ThreadPoolExecutor(6)
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
@@ -71,16 +38,12 @@ class TestOrdinaryTables:
 
 class TestAwkwardTablesWithoutBroadcasts:
     @pytest.fixture(scope="class")
-    def folder(self, tmp_path_factory, tiny_data):
-        return write_folder(tmp_path_factory.mktemp("awkward"), **awkward_tables(tiny_data))
-
-    @pytest.fixture(scope="class")
-    def results(self, request, shuffling_spark, folder):
-        yield from start_queries(request, shuffling_spark, folder)
+    def results(self, request, shuffling_spark, awkward_data):
+        yield from start_queries(request, shuffling_spark, awkward_data)
 
     @pytest.mark.parametrize("name", STATED)
-    def test_query_matches_sql(self, name, results, folder):
-        assert_same_rows(results[name].result(), run_sql(equivalent_sql(name), folder))
+    def test_query_matches_sql(self, name, results, awkward_data):
+        assert_same_rows(results[name].result(), run_sql(equivalent_sql(name), awkward_data))
 
 
 class TestEmptyTables:

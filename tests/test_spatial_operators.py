@@ -6,13 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatmart.geography.shapes import polygon_rings
-from beatmart.operators.box_join import box_level, levels_in_use, overlapping_boxes
+from beatmart.operators.box_join import box_level, overlapping_boxes
 from beatmart.operators.columns import literal_frame
 from beatmart.operators.density import density_clusters
 from beatmart.operators.overlay import overlay_shares
-from beatmart.operators.spatial_join import locate, spatial_join
-from beatmart.plans.placement import index_areas
+from beatmart.operators.spatial_join import spatial_join
+from beatmart.plans.placement import index_areas, polygon_rings
 from tests.builders import area, box, frame
 from tests.support import assert_same_rows, rows_of
 
@@ -62,7 +61,7 @@ def test_spatial_join_matches_brute_force(either_spark, ring_rule):
 
 def test_locating_uses_only_equi_joins_and_no_python(either_spark, capsys):
     index = index_areas(frame(either_spark, "lsoa_raw", [area(1, "A", box(0, 0, 1, 1))]))
-    locate(literal_frame(either_spark, [(0.5, 0.5)], "lon double, lat double"), index, []).explain()
+    index.locate(literal_frame(either_spark, [(0.5, 0.5)], "lon double, lat double"), []).explain()
     plan = capsys.readouterr().out
     assert not any(slow in plan for slow in ("NestedLoop", "Cartesian", "Python", "lambdafunction"))
     assert ("BroadcastHashJoin" in plan) == index.is_small
@@ -81,13 +80,13 @@ def test_boxes_of_all_sizes_meet_exactly_once(spark):
     ]
     schema = "id long, min_lon double, min_lat double, max_lon double, max_lat double"
     rows = literal_frame(spark, boxes, schema).withColumn("level", box_level())
-    pairs = overlapping_boxes(rows, rows, levels_in_use(rows))
+    pairs = overlapping_boxes(rows, rows, {row.level for row in rows.collect()})
     assert_same_rows(pairs.select("id", "other_id"), expected)
 
 
 def shapes_of(spark, *areas):
     rings = polygon_rings(frame(spark, "lsoa_raw", areas))
-    return rings.withColumnRenamed("lsoa_code", "code")
+    return rings.select(F.col("lsoa_code").alias("code"), "rings")
 
 
 def test_overlay_honours_holes_unions_and_crossings(spark):

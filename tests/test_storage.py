@@ -53,7 +53,20 @@ def test_a_raw_table_gains_columns_and_replaces_only_its_batchs_folders(spark, t
     reopened = RawTable(spark, str(tmp_path), ["force"])
     expected = [("a", "1", None), ("", "5", "x"), (None, "3", None), ("A", "4", None)]
     assert_same_rows(reopened.read(), expected)
-    assert_same_rows(reopened.read(force="A"), expected[-1:])
+    assert_same_rows(reopened.read_written(force="A"), expected[-1:])
+
+
+def test_a_raw_table_starts_from_files_that_it_never_changes(spark, tmp_path):
+    rows = [("a", "1"), ("b", "2"), (None, "3")]
+    history = str(tmp_path / "history")
+    stored = write_table(literal_frame(spark, rows, "force string, outcome string"), history)
+    RawTable(spark, str(tmp_path / "table"), ["force"]).start_from(history, stored.schema)
+
+    table = RawTable(spark, str(tmp_path / "table"), ["force"])
+    assert_same_rows(table.read(), rows)
+    table.replace_partitions(spark.sql("SELECT 'a' AS force, 'x' AS camera"))
+    assert_same_rows(table.read(), [("a", None, "x"), ("b", "2", None), (None, "3", None)])
+    assert_same_rows(spark.read.parquet(history), rows)
 
 
 def test_a_stopped_replacement_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
@@ -68,21 +81,23 @@ def test_a_stopped_replacement_leaves_the_earlier_table(spark, tmp_path, monkeyp
     assert_same_rows(table.read(), [(1,)])
 
 
-@pytest.mark.parametrize("notes_before_stop", [0, 1])
-def test_a_merge_is_applied_once_wherever_it_stops(spark, tmp_path, monkeypatch, notes_before_stop):
+def test_a_merge_is_applied_once_wherever_it_stops(spark, tmp_path, monkeypatch):
     table = MergeTable(spark, str(tmp_path), "id long, n long", ["id"], F.col("id") % 3)
-    table.merge(0, lambda: spark.range(5).withColumn("n", F.lit(1).cast("long")))
+    ones = spark.range(5).withColumn("n", F.lit(1).cast("long"))
+    table.upsert(0, ones)
 
     def changes():
         changed = table.read().where("id IN (0, 2)")
         return changed.withColumns({"n": F.col("n") + 1, "withdrawn": F.col("id") == 2})
 
-    writers = iter([Notes.add] * notes_before_stop + [stop])
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Notes, "add", lambda self, **content: next(writers)(self, **content))
-        table.merge(1, changes)
-    table.merge(1, changes)
-    table.merge(1, changes)
-    expected = [(0, 2), (1, 1), (3, 1), (4, 1)]
-    assert_same_rows(table.read(), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).select("id", "n"), expected)
+        patch.setattr(Notes, "add", stop)
+        table.upsert(1, changes())
+    assert_same_rows(table.read(), ones)
+    for _ in range(2):
+        table.upsert(1, changes())
+    assert_same_rows(table.read(), [(0, 2), (1, 1), (3, 1), (4, 1)])
+    for _ in range(2):
+        table.accumulate(2, ones.where("id IN (0, 2)"), {"n": F.sum})
+    table.upsert(3, ones.limit(0))
+    assert_same_rows(table.read(), [(0, 3), (1, 1), (2, 1), (3, 1), (4, 1)])
