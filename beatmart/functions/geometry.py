@@ -19,9 +19,9 @@ POSITION = ["lon", "lat"]
 BOX = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 
-def own_point() -> Point:
-    """The point in a row's ``POSITION`` columns."""
-    return {axis: F.col(axis) for axis in POSITION}
+def own_point(prefix: str = "") -> Point:
+    """The point in a row's ``POSITION`` columns, whose names may have a prefix."""
+    return {axis: F.col(prefix + axis) for axis in POSITION}
 
 
 def make_point(lon: Column, lat: Column) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import signed_area
-from beatmart.operators.ranking import first_per_key
-from beatmart.operators.spatial_join import ShapeIndex
-from beatmart.plans.placement import polygon_rings
+from beatmart.operators.joins import broadcast_if_small, shuffled
+from beatmart.operators.spatial_join import RING_KEY, ShapeIndex
+from beatmart.plans.placement import coded
 from beatmart.storage.scratch import materialize
 
 PROPERTIES = ("lsoa_code", "lsoa_name", "searches", "rate", "imd_decile")
@@ -20,50 +20,50 @@ _FEATURE_SCHEMA = (
 )
 
 
-def _outlines_of_holes(polygons: DataFrame) -> DataFrame:
+def _vertices() -> Column:
+    return F.arrays_zip(F.col("lons").alias("lon"), F.col("lats").alias("lat"))
+
+
+def _outlines_of_holes(index: ShapeIndex) -> DataFrame:
     """For each ring inside an odd number of others, the smallest ``outline`` around it."""
-    several = polygons.where(F.size("rings") > 1)
-    surfaces = F.transform("rings", lambda ring: F.abs(signed_area(ring)))
-    sizes = several.select("lsoa_code", F.posexplode(surfaces).alias("ring_index", "surface"))
-    nesting = materialize(ShapeIndex.build(several).enclosing_rings(["lsoa_code"]))
-    inner, outer = ["lsoa_code", "inner_index"], ["lsoa_code", "ring_index"]
+    nesting, inner = materialize(index.enclosing_rings()), ["shape_id", "inner_index"]
     holes = nesting.groupBy(inner).count().where(F.col("count") % 2 == 1).select(inner)
+    surface = F.abs(signed_area(_vertices())).alias("surface")
+    surfaces = index.rings.where(F.col("ring_count") > 1).select(*RING_KEY, surface)
     return (
         nesting.join(holes, inner, "left_semi")
-        .join(holes.toDF(*outer), outer, "left_anti")
-        .join(sizes, outer)
+        .join(holes.toDF(*RING_KEY), RING_KEY, "left_anti")
+        .join(surfaces, RING_KEY)
         .groupBy(inner)
-        .agg(F.min(F.struct("surface", "ring_index"))["ring_index"].alias("outline"))
+        .agg(F.min(F.struct("surface", "ring_index"))["ring_index"])
+        .toDF(*RING_KEY, "outline")
     )
 
 
-def _coordinate_pairs(ring_index: Column, anticlockwise: bool) -> Column:
-    ring = F.col("rings")[ring_index]
-    wound = F.when((signed_area(ring) > 0) == anticlockwise, ring).otherwise(F.reverse(ring))
-    return F.transform(wound, lambda point: F.array(point["lon"], point["lat"]))
+def _in_order(value: str, *order: Column | str) -> Column:
+    """The aggregate that lists a group's values in the given order."""
+    listed = F.collect_list(F.struct(*order, F.col(value).alias("value")))
+    return F.sort_array(listed)["value"]
 
 
-def multipolygons(raw_boundaries: DataFrame) -> DataFrame:
+def multipolygons(areas: ShapeIndex) -> DataFrame:
     """GeoJSON ``coordinates`` for each ``lsoa_code``, from its polygon with the lowest ``fid``.
 
     Outlines run anticlockwise and holes clockwise, as RFC 7946 asks.
     """
-    coded = polygon_rings(raw_boundaries).where(F.col("lsoa_code").isNotNull())
-    polygons = materialize(first_per_key(coded, ["lsoa_code"], "fid"))
-    in_order = F.sort_array(F.collect_list(F.struct("inner_index", "outline")))
-    area_holes = _outlines_of_holes(polygons).groupBy("lsoa_code").agg(in_order.alias("holes"))
-    holes = F.coalesce("holes", F.array())
-
-    def polygon(outline: Column) -> Column:
-        own_holes = F.filter(holes, lambda hole: hole["outline"] == outline)["inner_index"]
-        return F.concat(
-            F.array(_coordinate_pairs(outline, anticlockwise=True)),
-            F.transform(own_holes, lambda hole: _coordinate_pairs(hole, anticlockwise=False)),
-        )
-
-    outlines = F.array_except(F.sequence(F.lit(0), F.size("rings") - 1), holes["inner_index"])
-    return polygons.join(area_holes, "lsoa_code", "left").select(
-        "lsoa_code", F.transform(outlines, polygon).alias("coordinates")
+    index, is_hole = coded(areas), F.col("outline").isNotNull()
+    chosen = index.rings.groupBy("lsoa_code").agg(F.min_by("shape_id", "fid").alias("shape_id"))
+    pairs = F.zip_with("lons", "lats", lambda lon, lat: F.array(lon, lat))
+    wound = F.when((signed_area(_vertices()) > 0) == is_hole, F.reverse(pairs)).otherwise(pairs)
+    return (
+        index.rings.join(shuffled(chosen), "shape_id", "left_semi")
+        .join(broadcast_if_small(_outlines_of_holes(index)), RING_KEY, "left")
+        .withColumn("ring", wound)
+        .groupBy("shape_id", "lsoa_code", F.coalesce("outline", "ring_index").alias("number"))
+        .agg(_in_order("ring", is_hole, "ring_index").alias("polygon"))
+        .groupBy("shape_id", "lsoa_code")
+        .agg(_in_order("polygon", "number").alias("coordinates"))
+        .drop("shape_id")
     )
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions.geometry import great_circle_m
+from beatmart.functions.geometry import POSITION, great_circle_m, own_point
 from beatmart.functions.rates import ratio
-from beatmart.operators.components import with_component
+from beatmart.operators.components import both_ways, with_component
 from beatmart.operators.joins import with_group_totals
 from beatmart.operators.ranking import top_fraction
-from beatmart.operators.smoothing import both_ways, smooth
+from beatmart.operators.smoothing import smooth
 from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.placement import coded
 from beatmart.storage.scratch import materialize, materialize_with
@@ -23,11 +23,10 @@ def area_adjacency(areas: ShapeIndex) -> DataFrame:
     Neighbours share their border's vertices, so grouping equal segments finds them all without any
     geometric test.
     """
-    ends = {"start": F.least("tail", "head"), "end": F.greatest("tail", "head")}
-    segment = [end[axis].alias(f"{name}_{axis}") for name, end in ends.items() for axis in ("lon", "lat")]
-    start, end = (
-        F.struct(F.col(f"{name}_lon").alias("lon"), F.col(f"{name}_lat").alias("lat")) for name in ends
-    )
+    start, end = F.least("tail", "head"), F.greatest("tail", "head")
+    segment = [start[axis].alias(f"start_{axis}") for axis in POSITION]
+    segment += [end[axis].alias(f"end_{axis}") for axis in POSITION]
+    length = great_circle_m(own_point("start_"), own_point("end_"))
     later_codes = F.slice("codes", F.col("place") + 2, F.size("codes"))
     return (
         coded(areas)
@@ -38,10 +37,7 @@ def area_adjacency(areas: ShapeIndex) -> DataFrame:
         .select("*", F.posexplode("codes").alias("place", "lsoa_code"))
         .withColumn("neighbour_code", F.explode(later_codes))
         .groupBy(*PAIR)
-        .agg(
-            F.count("*").alias("shared_segments"),
-            F.sum(great_circle_m(start, end)).alias("border_m"),
-        )
+        .agg(F.count("*").alias("shared_segments"), F.sum(length).alias("border_m"))
     )
 
 
@@ -68,13 +64,14 @@ def local_hotspot_scores(counts: DataFrame, adjacency: DataFrame) -> DataFrame:
     return (
         areas.join(around, "lsoa_code", "left")
         .fillna(0, ["neighbours", "around"])
-        .select("lsoa_code", "searches", "neighbours", ratio(excess, standard_error).alias("z_score"))
+        .withColumn("z_score", ratio(excess, standard_error))
+        .select("lsoa_code", "searches", "neighbours", score)
         .withColumn("verdict", verdict.otherwise("neither"))
     )
 
 
 def hotspot_regions(counts: DataFrame, adjacency: DataFrame) -> DataFrame:
-    """Unite bordering areas from the most searched fifth into regions, named by their lowest code."""
+    """Unite bordering areas of the most searched fifth into regions, named by the lowest code."""
     areas = materialize(counts.select("lsoa_code", "searches"))
     hot = materialize(top_fraction(areas, "searches", 5).where(F.col("searches") > 0))
     links = adjacency.select(*PAIR)

@@ -49,7 +49,8 @@ def heatmap_tiles(searches: DataFrame, zooms: Sequence[int] = ZOOMS) -> DataFram
     )
     per_tile = F.pow(F.lit(2), finest - F.col("zoom"))
     coarser = (F.floor(F.col(axis) / per_tile).alias(axis) for axis in ("tile_x", "tile_y"))
-    return tiles.withColumn("zoom", F.explode(F.lit(list(zooms)))).groupBy("zoom", *coarser).agg(*sums)
+    at_each_zoom = tiles.withColumn("zoom", F.explode(F.lit(list(zooms))))
+    return at_each_zoom.groupBy("zoom", *coarser).agg(*sums)
 
 
 def nearest_area_for_unmatched(

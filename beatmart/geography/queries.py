@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatmart.geography import geojson, near_repeats, neighbours, positions, shapes, zones
+from beatmart.geography import (
+    change_groups,
+    geojson,
+    near_repeats,
+    neighbours,
+    positions,
+    shapes,
+    zones,
+)
 from beatmart.plans.models import Models
 from beatmart.plans.staging import type_searches
 from beatmart.reports.areas import area_figures, area_rates, area_searches
@@ -32,10 +40,8 @@ def boundary_release_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_area_geojson(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the areas with their search rates as GeoJSON, and describe the Features written."""
     models, target = Models.from_folder(spark, data_dir), target or scratch_folder(spark, "geojson")
-    shapes, figures = run_together(
-        spark, lambda: geojson.multipolygons(models.raw["lsoa_raw"]), lambda: area_figures(models)
-    )
-    geojson.write_features(shapes, figures, target)
+    figures = area_figures(models)
+    geojson.write_features(geojson.multipolygons(models.areas), figures, target)
     return geojson.describe_features(spark, target)
 
 
@@ -67,7 +73,7 @@ def smoothed_area_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_change_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new census areas grouped into the smallest zones that are comparable across both."""
-    return zones.lookup_change_groups(DataFolder(spark, data_dir)["lsoa_lookup"])
+    return change_groups.lookup_change_groups(DataFolder(spark, data_dir)["lsoa_lookup"])
 
 
 def reporting_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def area_geometry_measures(raw: DataFrame) -> DataFrame:
 
 
 def simplify_boundaries(raw: DataFrame, tolerance: float = 0.0002) -> DataFrame:
-    """Each feature's rings thinned out to a tolerance in degrees, with no gaps between neighbours."""
+    """Each ring thinned out to a tolerance in degrees, with no gaps between neighbours."""
     rings = polygon_rings(raw).select("fid", F.posexplode("rings").alias("ring_index", "ring"))
     vertices = F.size("ring").cast("long")
     return simplify_rings(rings.withColumn("vertices_before", vertices), tolerance).select(

@@ -1,7 +1,11 @@
-"""Grouping small areas into larger zones."""
+"""Merging small areas into zones that are large enough for rates by ethnicity.
 
-from functools import partial, reduce
-from operator import add
+Rates for a handful of residents swing wildly and can identify people. Every area starts as a zone
+of its own. In each pass, every zone that falls short joins its best neighbour, so the number of
+such zones at least halves.
+"""
+
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +13,9 @@ from pyspark.sql import functions as F
 from beatmart.functions.geometry import POSITION, great_circle_m
 from beatmart.functions.rates import ratio
 from beatmart.geography.neighbours import PAIR, area_adjacency
-from beatmart.operators.components import connected_components, relabel, with_component
+from beatmart.operators.columns import as_other
+from beatmart.operators.components import both_ways, connected_components, relabel
 from beatmart.operators.joins import join_aggregates, with_group_totals
-from beatmart.operators.proximity import as_other
-from beatmart.operators.smoothing import both_ways
 from beatmart.plans.models import Models
 from beatmart.plans.placement import coded
 from beatmart.reports.areas import lowest_deciles
@@ -20,29 +23,8 @@ from beatmart.reports.ethnicity import BAND_RESIDENTS, residents_by_band
 from beatmart.session import run_together
 from beatmart.storage.scratch import materialize, materialize_as_table
 
-
-def lookup_change_groups(lookup: DataFrame) -> DataFrame:
-    """Group old and new areas into the smallest zones that both censuses can describe.
-
-    Splits, merges and redrawn borders chain areas together, so a group is a connected component.
-    """
-    old, new = (F.concat(F.lit(f"{edition}:"), f"{edition}_code") for edition in ("old", "new"))
-    areas = lookup.select(F.explode(F.array(old, new)).alias("area")).dropna().distinct()
-    members = with_component(areas, "area", lookup.select(old, new))
-    area = F.col("area")
-    return with_group_totals(
-        materialize(members),
-        ["component"],
-        F.min(area).alias("group_key"),
-        F.count_if(area.startswith("old")).alias("old_areas"),
-        F.count_if(area.startswith("new")).alias("new_areas"),
-    ).select(
-        F.substring_index(area, ":", 1).alias("edition"),
-        F.substr(area, F.instr(area, ":") + 1).alias("area_code"),
-        "group_key",
-        "old_areas",
-        "new_areas",
-    )
+# Even between zones that are entirely alike, shape and size should decide.
+_LEAST_DIFFERENCE = 0.1
 
 
 def _area_traits(models: Models) -> DataFrame:
@@ -58,11 +40,11 @@ def _area_traits(models: Models) -> DataFrame:
 
 
 def _zone_traits() -> list[Column]:
-    sums = [F.sum(name) for name in BAND_RESIDENTS]
+    """The aggregates that describe a zone from the traits of its areas."""
     return [
         F.count("*").alias("zone_areas"),
-        reduce(add, sums).alias("population"),
-        *(value.alias(name) for value, name in zip(sums, BAND_RESIDENTS)),
+        sum(F.sum(name) for name in BAND_RESIDENTS).alias("population"),
+        *(F.sum(name).alias(name) for name in BAND_RESIDENTS),
         F.avg("imd_decile").alias("mean_decile"),
     ]
 
@@ -73,11 +55,35 @@ def _merge_cost() -> Column:
     def share_gap(name: str) -> Column:
         return F.abs(ratio(name, "population") - ratio(f"other_{name}", "other_population"))
 
-    mix_gap = F.coalesce(reduce(add, map(share_gap, BAND_RESIDENTS)) / 2, F.lit(0.0))
-    decile_gap = F.coalesce(F.abs(F.col("mean_decile") - F.col("other_mean_decile")) / 9, F.lit(0.0))
+    mix_gap = sum(map(share_gap, BAND_RESIDENTS)) / 2
+    decile_gap = F.abs(F.col("mean_decile") - F.col("other_mean_decile")) / 9
+    difference = _LEAST_DIFFERENCE + F.zeroifnull(mix_gap) + F.zeroifnull(decile_gap)
     sprawl = (great_circle_m(F.col("middle"), F.col("other_middle")) + 1) / (F.col("border_m") + 1)
     size = F.col("population") + F.col("other_population") + 1
-    return F.sqrt(sprawl) * (0.1 + mix_gap + decile_gap) * size
+    return F.sqrt(sprawl) * difference * size
+
+
+def _best_neighbours(areas: DataFrame, borders: DataFrame, is_looking: Column) -> DataFrame:
+    """Each ``zone`` that is looking for a neighbour and has any, with its cheapest one."""
+    middle = F.struct(*(F.avg(axis).alias(axis) for axis in POSITION)).alias("middle")
+    zones = areas.groupBy("zone").agg(*_zone_traits(), middle)
+    return (
+        zones.where(is_looking)
+        .join(borders, "zone")
+        .join(as_other(zones), "other_zone")
+        .groupBy("zone")
+        .agg(F.min(F.struct(_merge_cost(), "other_zone"))["other_zone"])
+    )
+
+
+def _outer_borders(borders: DataFrame, merged: DataFrame) -> DataFrame:
+    """The borders that are left between the merged zones."""
+    return (
+        relabel(relabel(borders, "zone", merged), "other_zone", merged)
+        .where(F.col("zone") != F.col("other_zone"))
+        .groupBy("zone", "other_zone")
+        .agg(F.sum("border_m").alias("border_m"))
+    )
 
 
 def reporting_zones(
@@ -85,44 +91,24 @@ def reporting_zones(
 ) -> DataFrame:
     """Assign each area to a connected zone with ``min_residents`` of every broad ethnic band.
 
-    Rates for a handful of residents swing wildly and can identify people. In each pass, every zone
-    that falls short joins its best neighbour, so their number at least halves. A zone stops looking
-    once it has ``max_population`` residents, lest a band that is rare everywhere unite the country;
-    such zones and islands have ``meets_minimum`` false.
+    A zone stops looking once it has ``max_population`` residents, lest a band that is rare
+    everywhere unite the country; such zones and islands have ``meets_minimum`` false.
     """
+
+    def stored(*frames: DataFrame) -> tuple:
+        return run_together(models.spark, *(partial(materialize_as_table, one) for one in frames))
+
     adjacency = area_adjacency(models.areas).select(*PAIR, "border_m")
-    areas, borders = run_together(
-        models.spark,
-        lambda: materialize_as_table(_area_traits(models).withColumn("zone", F.col("lsoa_code"))),
-        lambda: materialize_as_table(both_ways(adjacency, *PAIR).toDF("zone", "other_zone", "border_m")),
+    areas, borders = stored(
+        _area_traits(models).withColumn("zone", F.col("lsoa_code")),
+        both_ways(adjacency, *PAIR).toDF("zone", "other_zone", "border_m"),
     )
     meets_minimum = F.least(*BAND_RESIDENTS) >= min_residents
-    middle = F.struct(F.avg("lon").alias("lon"), F.avg("lat").alias("lat")).alias("middle")
-    while True:
-        zones = areas.groupBy("zone").agg(*_zone_traits(), middle)
-        choices = materialize(
-            zones.where(~meets_minimum & (F.col("population") < max_population))
-            .join(borders, "zone")
-            .join(as_other(zones), "other_zone")
-            .groupBy("zone")
-            .agg(F.min(F.struct(_merge_cost(), "other_zone"))["other_zone"])
-        )
-        if choices.isEmpty():
-            break
+    is_looking = ~meets_minimum & (F.col("population") < max_population)
+    while not (choices := materialize(_best_neighbours(areas, borders, is_looking))).isEmpty():
         merged = materialize(connected_components(choices))
-        outer_borders = (
-            relabel(relabel(borders, "zone", merged), "other_zone", merged)
-            .where(F.col("zone") != F.col("other_zone"))
-            .groupBy("zone", "other_zone")
-            .agg(F.sum("border_m").alias("border_m"))
-        )
-        areas, borders = run_together(
-            models.spark,
-            partial(materialize_as_table, relabel(areas, "zone", merged)),
-            partial(materialize_as_table, outer_borders),
-        )
-
-    described = with_group_totals(
-        areas, ["zone"], F.struct(F.min("lsoa_code").alias("zone_code"), *_zone_traits()).alias("of_zone")
-    )
-    return described.select("lsoa_code", "of_zone.*").withColumn("meets_minimum", meets_minimum)
+        areas, borders = stored(relabel(areas, "zone", merged), _outer_borders(borders, merged))
+
+    of_zone = F.struct(F.min("lsoa_code").alias("zone_code"), *_zone_traits()).alias("of_zone")
+    described = with_group_totals(areas, ["zone"], of_zone).select("lsoa_code", "of_zone.*")
+    return described.withColumn("meets_minimum", meets_minimum)

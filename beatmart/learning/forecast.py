@@ -36,9 +36,10 @@ def unit_volumes(raw: DataFrame) -> DataFrame:
 
 
 def _usual_months(history: DataFrame, value: str) -> DataFrame:
-    median = F.col("median")
-    with_median = history.withColumn("median", F.median(value).over(Window.partitionBy("force_name")))
-    return with_median.where(F.abs(F.col(value) - median) <= _ODD_SHARE * median + 2 * F.sqrt(median))
+    """The months in which a value is not odd for its force."""
+    median, force = F.col("median"), Window.partitionBy("force_name")
+    is_usual = F.abs(F.col(value) - median) <= _ODD_SHARE * median + 2 * F.sqrt(median)
+    return history.withColumn("median", F.median(value).over(force)).where(is_usual)
 
 
 def _season(history: DataFrame) -> Column:
@@ -81,13 +82,14 @@ def force_volume_forecast(
     volumes = materialize(volumes)
     history = volumes.where(month.between(1, training_months))
     season = _season(history)
+    lines = _lines(history.withColumn("adjusted", F.col("volume") / season))
 
     ahead = F.sequence(F.lit(training_months + 1), F.lit(training_months + horizon))
     on_line = season * (F.col("level") + F.col("slope") * (month - F.col("middle")))
     return (
         history.groupBy("force_name")
         .agg(F.avg("volume").alias("baseline"))
-        .join(_lines(history.withColumn("adjusted", F.col("volume") / season)), "force_name", "left")
+        .join(lines, "force_name", "left")
         .withColumn("month", F.explode(ahead))
         .join(volumes.drop("batch_month"), ["force_name", "month"], "left")
         .select(

@@ -135,7 +135,7 @@ def boundary_layer_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def boundary_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column name and storage type that each feature attribute gets."""
     release = BoundaryRelease(DataFolder(spark, data_dir)["boundary_pages"])
-    return release.attribute_types().drop("fits_64_bits")
+    return release.attribute_types().drop("fits_64_bits", "position")
 
 
 def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean name, storage type and fill of each column of the workbooks' data sheets."""
     files = DataFolder(spark, data_dir)["workbooks"]
     data_sheets = workbooks.DataSheets.read(files, workbooks.LAYOUTS, clean_names=True)
-    return data_sheets.column_types().drop("headers")
+    return data_sheets.column_types().drop("headers", "position")
 
 
 def load_imd(spark: SparkSession, data_dir: str) -> DataFrame:

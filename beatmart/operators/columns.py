@@ -22,9 +22,9 @@ def storage_type(all_whole: Column, all_numeric: Column) -> Column:
     return F.when(all_whole, "NUMBER").when(all_numeric, "FLOAT").otherwise("STRING")
 
 
-def column_list(described: DataFrame) -> list[Row]:
+def column_list(described: DataFrame, *order: str) -> list[Row]:
     """Collect a frame that has one row per column of a table to be, refusing absurd widths."""
-    rows = described.orderBy(described.columns).take(MAX_COLUMNS + 1)
+    rows = described.orderBy(*order).take(MAX_COLUMNS + 1)
     if len(rows) > MAX_COLUMNS:
         raise ValueError(f"The source has more than {MAX_COLUMNS} different columns")
     return rows
@@ -43,6 +43,11 @@ def with_values(frame: DataFrame, required: Sequence[str], *others: Column | str
     return frame.select(once(*required, *others)).dropna(subset=list(required))
 
 
+def as_other(frame: DataFrame) -> DataFrame:
+    """Give all columns the prefix ``other_``, for the second side of a pair."""
+    return frame.toDF(*(f"other_{name}" for name in frame.columns))
+
+
 def nested_as_json(frame: DataFrame) -> DataFrame:
     """Turn structs, arrays and maps into JSON text, keeping null members."""
     return frame.withColumns(

@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import POSITION
+from beatmart.operators.columns import as_other
 from beatmart.operators.components import with_component
 from beatmart.operators.joins import with_group_totals
-from beatmart.operators.proximity import AXES, Nearness, as_other, in_space
-from beatmart.storage.scratch import materialize, materialize_as_table
+from beatmart.operators.proximity import AXES, Nearness, in_space
+from beatmart.storage.scratch import materialize, materialize_as_table, materialize_with
 
 
 def _mark_cores(points: DataFrame, near: Nearness, min_weight: int) -> DataFrame:
@@ -41,7 +42,8 @@ def _parts_of_cells(points: DataFrame, side: float) -> DataFrame:
     def cube(width: float) -> Column:
         return F.array(*(F.floor(F.col(axis) / width) for axis in AXES))
 
-    extent = [limit(axis).alias(f"{limit.__name__}_{axis}") for axis in AXES for limit in (F.min, F.max)]
+    extent = [F.min(axis).alias(f"min_{axis}") for axis in AXES]
+    extent += [F.max(axis).alias(f"max_{axis}") for axis in AXES]
     return (
         points.groupBy("cell", cube(2 * side).alias("parent"), cube(side).alias("part"))
         .agg(F.min(F.struct(*AXES)).alias("sample"), *extent)
@@ -96,7 +98,9 @@ def density_clusters(
     near = Nearness(radius_m)
     points = in_space(positions.select(*POSITION, F.col(weight).alias("weight")))
     points = materialize(points.withColumn("cell", near.cell()))
-    points = materialize(_mark_cores(points, near, min_weight))
+    points, found = materialize_with(
+        _mark_cores(points, near, min_weight), crowded=F.count_if("is_crowded")
+    )
     cores, crowded = points.where("is_core"), points.where("is_crowded")
 
     # A core point speaks for its whole cell, so its own position is not needed.
@@ -107,7 +111,7 @@ def density_clusters(
         .distinct()
     )
     links = contacts.where("is_core").select("cell", "other_cell")
-    if crowded.count():
+    if found["crowded"]:
         links = links.union(_links_between_crowded_cells(crowded, near))
 
     cells = cores.groupBy("cell").agg(F.min(F.struct(*POSITION)).alias("lowest"))

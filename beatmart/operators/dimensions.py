@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
 from beatmart.operators.columns import with_values
-from beatmart.operators.joins import Measured, measure
+from beatmart.operators.joins import Measured, join_null_safe, measure
 from beatmart.operators.ranking import number_rows
 
 
@@ -90,9 +90,22 @@ def with_ids(events: DataFrame, members: Measured, dimensions: Sequence[Dimensio
     return events
 
 
-def with_labels(facts: DataFrame, members: Measured, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Swap each dimension's id for its label."""
+def moved_ids(earlier: DataFrame, members: DataFrame) -> Measured:
+    """The ``earlier`` members whose id has changed, with their ``label_id`` and ``new_id``."""
+    current = members.withColumnRenamed("label_id", "new_id")
+    both = join_null_safe(earlier, current, ["dimension", "label"])
+    moved = both.where(F.col("label_id") != F.col("new_id")).drop("label")
+    return measure(moved, dimensions=F.collect_set("dimension"))
+
+
+def renumber(facts: DataFrame, moves: Measured, dimensions: Sequence[Dimension]) -> DataFrame:
+    """Apply ``moved_ids`` to facts. Only the dimensions in which something moved are joined."""
+    columns = facts.columns
     for dimension in dimensions:
-        table = members.for_join(dimension.table(members.frame))
-        facts = facts.join(table, dimension.key, "left").drop(dimension.key)
+        if dimension.name in moves.aggregates["dimensions"]:
+            own = moves.frame.where(F.col("dimension") == dimension.name)
+            ids = moves.for_join(own.select(F.col("label_id").alias(dimension.key), "new_id"))
+            joined = facts.join(ids, dimension.key, "left")
+            new_id = F.coalesce("new_id", dimension.key)
+            facts = joined.withColumn(dimension.key, new_id).select(columns)
     return facts

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import EARTH_RADIUS_M
+from beatmart.operators.columns import as_other
 from beatmart.operators.joins import shuffled
 
 AXES = ("x", "y", "z")
@@ -33,11 +34,6 @@ def in_space(points: DataFrame) -> DataFrame:
     return points.withColumns({axis: EARTH_RADIUS_M * v for axis, v in zip(AXES, unit_vector)})
 
 
-def as_other(frame: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Give columns the prefix ``other_``, for the second side of a pair."""
-    return frame.toDF(*(name if name in keep else f"other_{name}" for name in frame.columns))
-
-
 def _cube_id(indices: Sequence[Column]) -> Column:
     return sum(index * (1 << _BITS_PER_AXIS * place) for place, index in enumerate(indices))
 

@@ -71,6 +71,6 @@ def run_number(position: Column, by: Sequence[str]) -> Column:
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
-    """Each key's first row. Spark picks it in every task before it shuffles, so hot keys are fine."""
+    """Each key's first row. Every task picks its own before the shuffle, so hot keys are fine."""
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return frame.withColumn("_position", position).where(F.col("_position") == 1).drop("_position")

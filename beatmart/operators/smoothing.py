@@ -1,4 +1,9 @@
-"""Smoothing values over a graph."""
+"""Smoothing values over a graph.
+
+The result solves a linear system, here by Chebyshev iteration. That takes about half the steps of
+plain averaging, and its error bound gives the number of steps in advance. Each step is one join
+and one aggregation.
+"""
 
 import math
 
@@ -6,17 +11,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.rates import clamp
+from beatmart.operators.components import both_ways
 from beatmart.operators.joins import broadcast_if_small
 from beatmart.storage.scratch import materialize, materialize_as_table, materialize_with
 
 _STEPS_PER_PLAN = 5
 
 
-def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    """Undirected pairs as rows in both directions."""
-    forwards = F.struct(one, other)
-    backwards = F.struct(F.col(other).alias(one), F.col(one).alias(other))
-    return pairs.select(F.inline(F.array(forwards, backwards)), *pairs.drop(one, other).columns)
+def _arcs_among(values: DataFrame, links: DataFrame) -> DataFrame:
+    """The links between nodes that have a value, from ``source`` to ``node`` in both directions."""
+    arcs = both_ways(links.toDF("node", "source"), "node", "source")
+    for end in ("node", "source"):
+        arcs = arcs.join(values.select(F.col("node").alias(end)), end, "left_semi")
+    return materialize(arcs)
+
+
+def _flows(nodes: DataFrame, arcs: DataFrame, neighbour_share: float) -> DataFrame:
+    """The arcs with their ``weight``, and a loop at every node with the ``own_part`` it keeps."""
+    value, degree = F.col("value"), F.col("neighbours")
+    own_part = F.when(degree > 0, (1 - neighbour_share) * value).otherwise(value)
+    loops = nodes.select("node", F.col("node").alias("source"), own_part.alias("own_part"))
+    weight = (neighbour_share / degree).alias("weight")
+    weighted = arcs.join(nodes, "node").select("node", "source", weight)
+    return loops.unionByName(weighted, allowMissingColumns=True)
+
+
+def _step(state: DataFrame, flows: DataFrame, momentum: float) -> DataFrame:
+    """The next ``estimate`` of each ``source``, beside the one ``before`` it."""
+    is_loop = F.col("weight").isNull()
+    current = F.max(F.when(is_loop, F.col("estimate")))
+    previous = F.max(F.when(is_loop, F.col("before")))
+    averaged = F.sum(F.coalesce(F.col("weight") * F.col("estimate"), "own_part"))
+    estimate = previous + momentum * (averaged - previous)
+    arriving = state.join(flows, "source").groupBy(F.col("node").alias("source"))
+    return arriving.agg(estimate.alias("estimate"), current.alias("before"))
 
 
 def smooth(
@@ -27,48 +55,25 @@ def smooth(
     ``values`` is materialized and has ``node`` and ``value``; ``links`` has two columns and holds
     each pair of nodes once. The result adds ``neighbours`` and ``smoothed``, which is within
     ``tolerance`` of the solution. A node without neighbours keeps its value.
-
-    Chebyshev iteration takes about half the steps of plain averaging, and its error bound gives the
-    number of steps in advance. Each step is one join and one aggregation.
     """
-    arcs = both_ways(links.toDF("node", "source"), "node", "source")
-    for end in ("node", "source"):
-        arcs = arcs.join(values.select(F.col("node").alias(end)), end, "left_semi")
-    arcs = materialize(arcs)
+    arcs, value = _arcs_among(values, links), F.col("value")
     degrees = arcs.groupBy("node").agg(F.count("*").alias("neighbours"))
-    value, degree = F.col("value"), F.col("neighbours")
     nodes, found = materialize_with(
         values.join(degrees, "node", "left").fillna(0, "neighbours"),
-        squares=F.sum(degree * value * value),
+        first_error=F.sqrt(F.sum(F.col("neighbours") * value * value)),
         lowest=F.min(value),
         highest=F.max(value),
     )
+    flows = broadcast_if_small(_flows(nodes, arcs, neighbour_share))
+    needed_gain = max((found["first_error"] or 0) / tolerance, 1)
+    steps = math.ceil(math.acosh(needed_gain) / math.acosh(1 / neighbour_share))
 
-    # A loop at every node carries its own input and its earlier estimates through each step.
-    own_part = F.when(degree > 0, (1 - neighbour_share) * value).otherwise(value)
-    loops = nodes.select("node", F.col("node").alias("source"), own_part.alias("own_part"))
-    weighted = arcs.join(nodes, "node").select(
-        "node", "source", (neighbour_share / degree).alias("weight")
-    )
-    flows = broadcast_if_small(loops.unionByName(weighted, allowMissingColumns=True))
-
-    first_error = math.sqrt(found["squares"] or 0)
-    shrinkage = math.acosh(1 / neighbour_share)
-    steps = math.ceil(math.acosh(max(first_error / tolerance, 1)) / shrinkage)
-
-    is_loop = F.col("weight").isNull()
-    averaged = F.sum(F.coalesce(F.col("weight") * F.col("estimate"), "own_part"))
-    own, own_before = (F.max(F.when(is_loop, F.col(name))) for name in ("estimate", "before"))
-    state = nodes.select(F.col("node").alias("source"), value.alias("estimate"), value.alias("before"))
-    momentum = 1.0
+    state, momentum = nodes.select("node", value, value).toDF("source", "estimate", "before"), 1.0
     for step in range(steps):
         if step and step % _STEPS_PER_PLAN == 0:
             state = materialize_as_table(state)
-        estimate = own_before + momentum * (averaged - own_before)
-        state = state.join(flows, "source").groupBy(F.col("node").alias("source"))
-        state = state.agg(estimate.alias("estimate"), own.alias("before"))
+        state = _step(state, flows, momentum)
         momentum = 1 / (1 - neighbour_share**2 * momentum / (4 if step else 2))
 
-    result = state.select(F.col("source").alias("node"), F.col("estimate").alias("smoothed"))
-    within_range = clamp(F.col("smoothed"), found["lowest"], found["highest"])
-    return nodes.join(result, "node").withColumn("smoothed", within_range)
+    smoothed = clamp(F.col("estimate"), found["lowest"], found["highest"]).alias("smoothed")
+    return nodes.join(state.select(F.col("source").alias("node"), smoothed), "node")

@@ -66,8 +66,8 @@ def _edge_ends() -> tuple[Point, Point]:
 class ShapeIndex:
     """Polygons prepared for joins.
 
-    ``rings`` has a row per ring: its shape's own columns, the ``RING_KEY``, the vertices as
-    ``lons`` and ``lats``, its ``runs``, its ``BOX`` and its ``level`` in the grid.
+    ``rings`` has a row per ring: its shape's own columns and ``ring_count``, the ``RING_KEY``, the
+    vertices as ``lons`` and ``lats``, its ``runs``, its ``BOX`` and its ``level`` in the grid.
     """
 
     rings: DataFrame
@@ -80,6 +80,7 @@ class ShapeIndex:
         ring, lats = F.col("ring"), F.col("lats")
         return cls._of_boxed_rings(
             polygons.withColumn("shape_id", F.monotonically_increasing_id())
+            .withColumn("ring_count", F.size("rings"))
             .select("*", F.posexplode("rings").alias("ring_index", "ring"))
             .withColumns({"lons": ring["lon"], "lats": ring["lat"], **bounding_box(ring)})
             .drop("rings", "ring")
@@ -125,7 +126,8 @@ class ShapeIndex:
             .where((tail["lat"] - lat) * (head["lat"] - lat) <= 0)
             .where(crosses | touches)
             .select(*pair, touches.alias("on_edge"))
-            .repartition(*POSITION)
+            # Whatever else is then aggregated per point needs no further shuffle.
+            .repartition(*points.columns)
             .groupBy(pair)
             .agg(F.count("*").alias("_crossings"), F.bool_or("on_edge").alias("on_edge"))
             .where(F.col("on_edge") | (F.col("_crossings") % 2 == 1))
@@ -175,8 +177,9 @@ class ShapeIndex:
     def enclosing_rings(self, columns: Sequence[str] = ()) -> DataFrame:
         """Pair each ring (``inner_index``) with its shape's rings that enclose its first vertex."""
         first = (value.alias(axis) for axis, value in _vertex(F.lit(0)).items())
-        corners = self.rings.select("shape_id", F.col("ring_index").alias("inner_index"), *first)
-        around = self.rings_at(corners, columns, same=["shape_id"]).where(~F.col("on_edge"))
+        several = self.where(F.col("ring_count") > 1)
+        corners = several.rings.select("shape_id", F.col("ring_index").alias("inner_index"), *first)
+        around = several.rings_at(corners, columns, same=["shape_id"]).where(~F.col("on_edge"))
         return around.select(*RING_KEY, "inner_index", *columns)
 
     def _edges_level_with(

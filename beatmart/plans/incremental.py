@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatmart.operators.dimensions import distinct_labels, number_labels, with_ids, with_labels
+from beatmart.operators.dimensions import distinct_labels, moved_ids, number_labels, renumber
 from beatmart.operators.joins import Measured, join_null_safe, measure
 from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans import facts
-from beatmart.plans.dimensions import FACT_DIMENSIONS, SDE_DIMENSION, dimension_tables
+from beatmart.plans.dimensions import FACT_DIMENSIONS, SDE_DIMENSION, SDE_TABLES, dimension_tables
 from beatmart.plans.staging import type_searches
 from beatmart.plans.warehouse import write_tables
 from beatmart.session import run_together
@@ -36,6 +36,19 @@ def _rebuilt_members(labels: DataFrame) -> Measured:
     return number_labels(labels.select(_MEMBER).distinct(), descending=[SDE_DIMENSION.name])
 
 
+def _insert_members(new: Measured, folder: str) -> None:
+    """Append members to the stored dimensions. A rerun finds whichever a stop left out."""
+    spark, tables = new.frame.sparkSession, dimension_tables(new)
+
+    def insert(name: str) -> None:
+        tables[name].write.mode("append").parquet(f"{folder}/{name}")
+
+    run_together(spark, *(partial(insert, dimension.name) for dimension in FACT_DIMENSIONS))
+    original, copy = SDE_TABLES
+    ethnicities = spark.read.schema(tables[original].schema).parquet(f"{folder}/{original}")
+    write_table(ethnicities, f"{folder}/{copy}")
+
+
 def merge_dimension_labels(folder: str, raw_searches: DataFrame) -> DataFrame:
     """Add the searches' unseen labels to the stored dimensions, changing no stored id.
 
@@ -56,11 +69,9 @@ def merge_dimension_labels(folder: str, raw_searches: DataFrame) -> DataFrame:
     members = stored.withColumn("is_new", F.lit(False)).union(
         new.frame.withColumn("is_new", F.lit(True))
     )
-    inserts = (
-        partial(table.write.mode("append").parquet, f"{folder}/{name}")
-        for name, table in dimension_tables(new).items()
+    rebuilt, _ = run_together(
+        spark, partial(_rebuilt_members, members), partial(_insert_members, new, folder)
     )
-    rebuilt, *_ = run_together(spark, partial(_rebuilt_members, members), *inserts)
     report = join_null_safe(
         members.withColumnRenamed("label_id", "stable_id"),
         rebuilt.frame.withColumnRenamed("label_id", "rebuilt_id"),
@@ -110,16 +121,14 @@ class IncrementalFact:
             self._spark, partial(_rebuilt_members, labels), partial(facts.fact_places, searches)
         )
         step = state["step"] + 1 if state else 1
-        fact_side = self._renumber(state, members) if state else other_side(None)
         dimension_side = other_side(state and state["dimension_side"])
-
-        rows = facts.search_fact(searches, places, areas, members)
         dimension_folder = f"{self._path}/dimensions/{dimension_side}"
-        run_together(
+        rows, _ = run_together(
             self._spark,
-            partial(write_table, rows, f"{self._path}/fact/{fact_side}/step={step}"),
+            partial(facts.search_fact, searches, places, areas, members),
             partial(write_tables, self._spark, dimension_tables(members), dimension_folder),
         )
+        fact_side = self._store_step(state, step, rows, members)
         self._notes.add(
             step=step,
             applied_until=latest_load,
@@ -129,17 +138,20 @@ class IncrementalFact:
         )
         return step
 
-    def _renumber(self, state: Mapping, members: Measured) -> str:
-        """Give the stored fact the ids of ``members``; return the side on which it then lies."""
-        earlier = measure(self._members(state))
-        if earlier.frame.exceptAll(members.frame).isEmpty():
-            return state["fact_side"]
-        stored, side = self._fact(state), other_side(state["fact_side"])
-        labelled = with_labels(stored, earlier, FACT_DIMENSIONS)
-        renumbered = with_ids(labelled, members, FACT_DIMENSIONS).select(stored.columns)
-        writer = renumbered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("step").parquet(f"{self._path}/fact/{side}")
-        return side
+    def _store_step(
+        self, state: Mapping | None, step: int, rows: DataFrame, members: Measured
+    ) -> str:
+        """Store a step's rows with all earlier ones, and return the side on which they then lie."""
+        side = state["fact_side"] if state else other_side(None)
+        moves = moved_ids(self._members(state), members.frame) if state else None
+        if moves is None or moves.rows == 0:
+            write_table(rows, f"{self._path}/fact/{side}/step={step}")
+            return side
+        earlier = renumber(self._fact(state), moves, FACT_DIMENSIONS)
+        whole = rows.withColumn("step", F.lit(step)).unionByName(earlier)
+        writer = whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("step").parquet(f"{self._path}/fact/{other_side(side)}")
+        return other_side(side)
 
     def _state(self) -> Mapping:
         state = self._notes.latest()

@@ -97,7 +97,7 @@ def boundary_defects(raw: DataFrame) -> DataFrame:
             let(F.col("lsoa_polygon"), rings_of).alias("rings"),
         )
     )
-    index = ShapeIndex.build(features.select("fid", *POSITION, rings, F.size(rings).alias("parts")))
+    index = ShapeIndex.build(features.select("fid", *POSITION, rings))
     of_one_row = {
         "repeated": F.col("copies") > 1,
         "no_code": code.isNull(),
@@ -108,11 +108,10 @@ def boundary_defects(raw: DataFrame) -> DataFrame:
     own = F.array_compact(F.array(*(F.when(found, name) for name, found in of_one_row.items())))
 
     codes = features.groupBy(code).agg((F.min("fid") < F.max("fid")).alias("is_shared"))
-    nested = index.where(F.col("parts") > 1).enclosing_rings(["fid"])
     afflicted = {
         "shared_code": features.join(codes.where("is_shared"), "lsoa_code"),
         "self_crossing": _self_crossing(index),
-        "nested_ring": nested.select("fid").distinct(),
+        "nested_ring": index.enclosing_rings(["fid"]).select("fid").distinct(),
         "label_outside": _label_outside(index),
     }
     defects = union_batches(

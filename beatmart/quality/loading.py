@@ -37,7 +37,9 @@ def reconcile_load_log(raw: DataFrame, log: DataFrame) -> DataFrame:
     return units.select(*UNIT, *counts, "last_logged_at", status.alias("status"))
 
 
-def reporting_gaps(raw: DataFrame, forces: DataFrame, start_month: str, run_date: date) -> DataFrame:
+def reporting_gaps(
+    raw: DataFrame, forces: DataFrame, start_month: str, run_date: date
+) -> DataFrame:
     """Each run of months in which a listed force has no searches, and its volume just before."""
     calendar = Window.partitionBy("force_name").orderBy("batch_month")
     months = (

@@ -69,13 +69,12 @@ def ethnic_disproportionality(models: Models) -> DataFrame:
         banded_residents(models).join(homes, "lsoa_code"),
         _each_band(searches.select("home_force").distinct()),
     )
-    white_rate = F.max(F.when(F.col("broad_sde") == "White", F.col("rate")))
+    force = Window.partitionBy("force_name")
+    white_rate = F.max(F.when(F.col("broad_sde") == "White", F.col("rate"))).over(force)
     return (
         totals.withColumnRenamed("home_force", "force_name")
         .withColumn("rate", per_thousand("searches", "population"))
-        .withColumn(
-            "ratio_to_white", F.try_divide("rate", white_rate.over(Window.partitionBy("force_name")))
-        )
+        .withColumn("ratio_to_white", F.try_divide("rate", white_rate))
     )
 
 
@@ -120,7 +119,8 @@ def age_standardised_rates(models: Models) -> DataFrame:
     ).where(F.col("age_range").isin(*AGE_RANGES))
 
     # Five bands at five ages are all that is left here.
-    of_age, of_all = (F.sum("population").over(Window.partitionBy(*by)) for by in (["age_range"], []))
+    of_age = F.sum("population").over(Window.partitionBy("age_range"))
+    of_all = F.sum("population").over(Window.partitionBy())
     weighted_rate = per_thousand("searches", "population") * ratio(of_age, of_all)
     return (
         cells.withColumn("weighted_rate", weighted_rate)

@@ -49,7 +49,9 @@ def hour_weekday_profile(searches: DataFrame) -> DataFrame:
     weeks = (
         with_values(searches, ["force_name", "search_date"])
         .groupBy("force_name", hour_of_week.alias("hour"))
-        .agg(F.count("*").alias("searches"), F.bool_and(is_midnight("search_date")).alias("untimed"))
+        .agg(
+            F.count("*").alias("searches"), F.bool_and(is_midnight("search_date")).alias("untimed")
+        )
         .groupBy("force_name")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("hour", "searches"))).alias("counts"),

@@ -26,7 +26,7 @@ logger = logging.getLogger(__name__)
 
 
 def describe_chunks(chunks: DataFrame) -> DataFrame:
-    """Add the ``record_count`` and the distinct ``keys`` of each ``body``; null if it is malformed."""
+    """Add each ``body``'s ``record_count`` and distinct ``keys``; both null if it is malformed."""
     keys = F.flatten(F.transform("_records", lambda record: F.map_keys(record)))
     return (
         chunks.withColumn("_records", parse_records(F.col("body")))
@@ -40,11 +40,11 @@ def keys_in(described_chunks: DataFrame, standard_only: bool = False) -> list[st
     keys = described_chunks.select(F.explode("keys").alias("key")).distinct()
     if standard_only:
         keys = keys.where(F.col("key").rlike(rf"(?i)^({'|'.join(SEARCH_FIELDS)})\z"))
-    return [row.key for row in column_list(keys)]
+    return [row.key for row in column_list(keys, "key")]
 
 
 def _spread_records(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """One row per record of each well-formed ``body``, and the column that holds each key's text."""
+    """One row per record of each well-formed ``body``, and the column with each key's text."""
     keys = list(dict.fromkeys([*SEARCH_FIELDS, *keys]))
     schema = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
     # Keys may differ only in case, which column names cannot.

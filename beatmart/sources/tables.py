@@ -78,7 +78,7 @@ class DataFolder:
         return f"{self.path}/{name}.parquet"
 
     def spread_searches(self, streaming: bool = False) -> DataFrame:
-        """``searches_raw`` for jobs that parse every row, so that even a small file is shared out."""
+        """``searches_raw`` for jobs that parse every row: even a small file gets all cores."""
         table = self.stream("searches_raw") if streaming else self["searches_raw"]
         return self._spread(table, "searches_raw", _FEW_SEARCHES_BYTES, "datetime")
 

@@ -174,22 +174,25 @@ class DataSheets:
         return self.rows.where(~F.col("is_header"))
 
     def column_types(self) -> DataFrame:
-        """Each subject's columns, with the ``headers`` that feed them and their storage types.
+        """Each subject's columns and their storage types.
 
-        Whole numbers are a NUMBER only if every data row has one; with gaps they are a FLOAT.
+        Whole numbers are a NUMBER only if every data row has one; with gaps they are a FLOAT. A
+        column also has the ``headers`` that feed it and its mean ``position`` in the sheets.
         """
         cell, is_data = F.col("cell"), ~F.col("is_header")
         tallies = {
-            "filled_rows": is_data,
-            "numbers": is_data & cell["number_value"].isNotNull(),
-            "wholes": is_data & _whole_value(cell).isNotNull(),
+            "filled_rows": F.count_if(is_data),
+            "numbers": F.count_if(is_data & cell["number_value"].isNotNull()),
+            "wholes": F.count_if(is_data & _whole_value(cell).isNotNull()),
+            "cells": F.count("*"),
+            "positions": F.sum(cell["sheet_column"]),
         }
         header = F.col("header")
         name = header_column_name(header) if self.clean_names else header
         columns = (
             self.rows.select("subject", "is_header", F.explode("cells").alias("cell"))
             .groupBy("subject", cell["header"].alias("header"))
-            .agg(*(F.count_if(condition).alias(tally) for tally, condition in tallies.items()))
+            .agg(*(value.alias(tally) for tally, value in tallies.items()))
             .select("*", once(name.alias("column_name")))
             .where(F.col("column_name") != "")
             .groupBy("subject", "column_name")
@@ -205,11 +208,12 @@ class DataSheets:
             "filled_rows",
             (F.col("rows") - filled).alias("null_rows"),
             "headers",
+            (F.col("positions") / F.col("cells")).alias("position"),
         )
 
     def table(self) -> DataFrame:
         """One subject's data rows with a typed column per header, wherever files put it."""
-        columns = column_list(self.column_types())
+        columns = column_list(self.column_types(), "position", "column_name")
         names = distinct_names(column.column_name for column in columns)
         cells = self.data_rows().select(
             [

@@ -51,7 +51,9 @@ def assert_same_rows(actual, expected) -> None:
         assert actual.schema.names == expected.schema.names, expected.schema.names
     actual, expected = rows_of(actual), rows_of(expected)
     differing = [
-        pair for pair in zip(actual, expected) if not all(_alike(*v) for v in zip(*pair, strict=True))
+        (one, other)
+        for one, other in zip(actual, expected)
+        if not all(_alike(*values) for values in zip(one, other, strict=True))
     ]
     sizes = f"{len(actual)} rows, expected {len(expected)}"
     assert not differing, f"{sizes}; {len(differing)} differ, first {differing[0]}"

@@ -54,7 +54,8 @@ def test_offsets_are_dropped_and_not_applied(spark):
     zones = ("+01:00", "Z", "", "-08:00", "+0530")
     cases = {f"2025-03-30T01:30:00{zone}": datetime(2025, 3, 30, 1, 30) for zone in zones}
     cases["2025-06-01 00:30:00.25+01:00"] = datetime(2025, 6, 1, 0, 30, 0, 250_000)
-    impossible = ["2025-02-30T00:00:00Z", "31/13/2024T00:14:00Z", "2025", "2025-06-01T00:30:00Zx", ""]
+    impossible = ["2025-02-30T00:00:00Z", "31/13/2024T00:14:00Z"]
+    impossible += ["2025", "2025-06-01T00:30:00Zx", ""]
     assert_maps(spark, casts.to_wall_clock, cases | dict.fromkeys(impossible))
 
 
@@ -139,7 +140,8 @@ def test_wkt_is_read_and_written_back(spark):
         "POLYGON ((0 0, 0 1, 1 1))",
         f"POLYGON ({ring}))",
     ]
-    assert_maps(spark, lambda text: wkt.to_wkt(wkt.from_wkt(text)), cases | dict.fromkeys(unreadable))
+    cases |= dict.fromkeys(unreadable)
+    assert_maps(spark, lambda text: wkt.to_wkt(wkt.from_wkt(text)), cases)
 
 
 def test_a_very_long_ring_is_read(spark):

@@ -88,7 +88,8 @@ def test_overlay_shares_match_a_raster(spark, awkward_data):
         current[row["lsoa_code"]].append(row["rings"])
     for row in load_boundaries(spark, awkward_data).where("geometry_kind != 'POINT'").collect():
         release[row.lsoa21cd].append(wkt_rings(row.geometry_wkt))
-    found = {row[:2]: row[2] for row in rows_of(queries.boundary_release_overlay(spark, awkward_data))}
+    shares = queries.boundary_release_overlay(spark, awkward_data)
+    found = {(code, other): share for code, other, share in rows_of(shares)}
     assert found and all(0 < share <= 1 and None not in pair for pair, share in found.items())
 
     steps = np.arange(6000) + 0.5

@@ -30,9 +30,13 @@ def logistic_by_newton(design, labels, weights) -> np.ndarray:
     return fit
 
 
+def by_area(rows: pd.DataFrame) -> pd.DataFrame:
+    return rows.set_index("lsoa_code").sort_index()
+
+
 def comparable_areas(data_dir: str) -> pd.DataFrame:
     areas = pd.DataFrame(sql_rows("area_profile", data_dir)).dropna(subset=["rate", "imd_decile"])
-    return areas.set_index("lsoa_code").sort_index()
+    return by_area(areas)
 
 
 def test_adjusted_odds_are_those_of_the_penalised_optimum(spark, any_data):
@@ -108,7 +112,7 @@ def test_expected_searches_maximise_the_poisson_likelihood(spark, any_data):
     for row in read_rows(any_data, "census_raw"):
         if row["ethnic_group"] is not None and row["age_band"] == "18-24":
             young[row["lsoa21cd"]] += row["residents"] or 0
-    found = queries.area_volume_model(spark, any_data).toPandas().set_index("lsoa_code").sort_index()
+    found = by_area(queries.area_volume_model(spark, any_data).toPandas())
     assert found.searches.to_dict() == areas.searches.to_dict()
     np.testing.assert_allclose(found.young_share, areas.index.map(young) / areas.population)
 
@@ -147,7 +151,7 @@ def test_kinds_of_area_are_tighter_than_any_single_cut(spark, data):
     points = np.column_stack([areas.imd_decile, np.log1p(areas.rate), *shares])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
 
-    found = queries.area_typology(spark, data).toPandas().set_index("lsoa_code").sort_index()
+    found = by_area(queries.area_typology(spark, data).toPandas())
     kinds = found.area_kind.to_numpy()
     assert list(found.index) == list(areas.index) and set(kinds) == set(range(1, 7))
     assert list(found.kind_areas) == list(np.bincount(kinds)[kinds])

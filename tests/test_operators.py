@@ -31,9 +31,10 @@ def test_lookup_deals_a_hot_key_out_to_several_tasks(shuffling_spark, hot_key):
     rows = session.range(0, 9000, 1, 12).withColumn("key", key)
     table = rows.groupBy("key").agg(F.count("*").alias("weight"), F.min("id").alias("first"))
 
-    joined = rows_of(lookup(rows, table, ["key"], "weight").withColumn("task", F.spark_partition_id()))
-    assert sorted((n, first) for n, _, first, _ in joined) == [(n, n % 3 and n) for n in range(9000)]
-    assert max(Counter(task for _, key, _, task in joined if key == hot_key).values()) <= 1500
+    joined = lookup(rows, table, ["key"], "weight").withColumn("task", F.spark_partition_id())
+    assert_same_rows(joined.select("id", "first"), [(n, n if n % 3 else 0) for n in range(9000)])
+    hot_rows_per_task = Counter(row.task for row in joined.collect() if row.key == hot_key)
+    assert max(hot_rows_per_task.values()) <= 1500
 
 
 def test_rows_are_numbered_across_slices(spark):

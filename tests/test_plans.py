@@ -42,7 +42,8 @@ def test_searches_are_not_shuffled_while_their_places_can_be_broadcast(spark, ti
     ],
 )
 def test_only_the_columns_in_use_are_read(spark, tiny_data, plan_of, name, columns):
-    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan_of(all_queries()[name](spark, tiny_data)))
+    plan = plan_of(all_queries()[name](spark, tiny_data))
+    (read,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert set(re.findall(r"(\w+):", read)) == columns
 
 

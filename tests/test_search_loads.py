@@ -16,7 +16,7 @@ from beatmart.sources.search_service import (
     RecordedSearchService,
     SearchResponses,
 )
-from beatmart.sources.tables import SEARCH_FIELDS, DataFolder
+from beatmart.sources.tables import SEARCH_FIELDS, UNIT, DataFolder
 from tests.builders import chunk, fetch, frame, read_rows, search, write_folder
 from tests.support import Stop, assert_same_rows, rows_of, sql_rows, stop
 
@@ -59,7 +59,8 @@ def test_a_load_that_stops_before_logging_doubles_nothing(spark, tmp_path, recor
 
     pending = [("north", "2024-02", "empty", 0, False), ("north", "2024-03", "failed", 0, False)]
     for status in ("loaded", "skipped"):
-        assert_same_rows(load(source, site).outcome(), [("north", "2024-01", status, 2, True), *pending])
+        expected = [("north", "2024-01", status, 2, True), *pending]
+        assert_same_rows(load(source, site).outcome(), expected)
     assert_same_rows(site.searches.read().select("gender", "camera"), [("Male", "true")] * 2)
     assert site.log.read().where("logged_at IS NOT NULL").count() == 1
 
@@ -111,7 +112,8 @@ def test_requests_are_paced_and_retried_with_growing_waits(monkeypatch):
 
 
 def test_a_single_file_log_is_read_but_not_changed(spark, tmp_path):
-    text = "month,force,endpoint,timestamp\r\n2024-01,north,stop_search,2024-03-31 01:30:00.123456\r\n"
+    text = "month,force,endpoint,timestamp\r\n"
+    text += "2024-01,north,stop_search,2024-03-31 01:30:00.123456\r\n"
     file = tmp_path / "log.csv"
     file.write_bytes(text.encode())
     log, moment = LoadLog(spark, str(file)), datetime(2024, 3, 31, 1, 30, 0, 123456)
@@ -125,7 +127,8 @@ def test_replays_go_and_companions_stay(spark, tmp_path):
     def rows(day, *genders, **fields):
         return [search(gender=g, loaded_at=datetime(2024, 5, day), **fields) for g in genders]
 
-    kept = rows(2, "a", "b", "b") + rows(2, "a", None, force_name="south") + rows(1, "a", force_name=None)
+    kept = rows(2, "a", "b", "b") + rows(2, "a", None, force_name="south")
+    kept += rows(1, "a", force_name=None)
     earlier = rows(1, "a", "a", "b") + rows(1, None, "a", force_name="south")
     report = remove_replayed_loads(frame(spark, "searches_raw", kept + earlier), str(tmp_path))
     assert_same_rows(report.select("force_name", "identical"), [("north", False), ("south", True)])
@@ -134,7 +137,7 @@ def test_replays_go_and_companions_stay(spark, tmp_path):
 
 def test_scanned_rows_equal_the_records_of_the_answers(spark, data):
     def spelled(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value, sort_keys=True)
+        return value if isinstance(value, str | None) else json.dumps(value, sort_keys=True)
 
     answers = {unit["fetch_id"]: unit for unit in sql_rows("fetch_search_batches", data)}
     expected = []
@@ -142,7 +145,7 @@ def test_scanned_rows_equal_the_records_of_the_answers(spark, data):
         if unit := answers.get(piece["fetch_id"]):
             for record in json.loads(piece["body"]):
                 values = {key.lower(): spelled(value) for key, value in record.items()}
-                expected.append((*map(values.get, SEARCH_FIELDS), unit["force_name"], unit["batch_month"]))
+                expected.append((*map(values.get, SEARCH_FIELDS), *map(unit.get, UNIT)))
 
     scanned = [
         [spelled(json.loads(value)) if value and value[0] == "{" else value for value in row]

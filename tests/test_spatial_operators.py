@@ -44,7 +44,9 @@ def test_spatial_join_matches_brute_force(either_spark, ring_rule):
 
     def holds(shape, point) -> bool:
         found = [relation(ring, *point) for ring in shape]
-        return "in" in found if ring_rule == "any_ring" else "on" not in found and found.count("in") % 2
+        if ring_rule == "any_ring":
+            return "in" in found
+        return "on" not in found and found.count("in") % 2 == 1
 
     expected = [
         (point[0] / 64, point[1] / 64, fid)
@@ -54,7 +56,8 @@ def test_spatial_join_matches_brute_force(either_spark, ring_rule):
     scaled = [[[(x / 64, y / 64) for x, y in ring] for ring in shape] for shape in shapes]
     raw = frame(either_spark, "lsoa_raw", [area(n, "A", *shape) for n, shape in enumerate(scaled)])
     odd = [(None, 0.0), (1e300, -1e300)]
-    rows = literal_frame(either_spark, [(x / 64, y / 64) for x, y in points] + odd, "lon double, lat double")
+    positions = [(x / 64, y / 64) for x, y in points] + odd
+    rows = literal_frame(either_spark, positions, "lon double, lat double")
     joined = spatial_join(rows, index_areas(raw), ["fid"], "left", ring_rule)
     assert_same_rows(joined, expected + [(*point, None) for point in odd])
 
@@ -150,7 +153,9 @@ def plain_dbscan(points, radius_m, min_weight) -> list[tuple]:
 
 def test_density_clusters_match_brute_force(either_spark):
     rng = random.Random(7)
-    points = [(rng.uniform(0, 0.05), rng.uniform(51, 51.03), rng.choice([1, 1, 4])) for _ in range(300)]
+    points = [
+        (rng.uniform(0, 0.05), rng.uniform(51, 51.03), rng.choice([1, 1, 4])) for _ in range(300)
+    ]
     # Tight knots about one radius apart, so that few of their pairs decide whether they are linked.
     for knot in range(24):
         lon, lat = 1 + knot * 0.00345, 51 + knot % 2 * 0.0002
@@ -158,5 +163,5 @@ def test_density_clusters_match_brute_force(either_spark):
     points += [(179.9995, 0.0, 5), (-179.9995, 0.0, 5), (0.0, 89.9995, 5), (180.0, 89.9995, 5)]
     rows = literal_frame(either_spark, points, "lon double, lat double, searches long")
     found = density_clusters(rows, "searches", 200, 8)
-    flat = found.select(*rows.columns, "point_role", F.col("cluster")["lon"], F.col("cluster")["lat"])
+    flat = found.select(*rows.columns, "point_role", "cluster.*")
     assert_same_rows(flat, plain_dbscan(sorted(points), 200, 8))

@@ -25,12 +25,16 @@ def cells_by_pattern(content: bytes):
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         parts = {name: archive.read(name).decode() for name in archive.namelist()}
     shared = re.findall(r"<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""), re.S)
-    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["xl/_rels/workbook.xml.rels"]))
+    links = parts["xl/_rels/workbook.xml.rels"]
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', links))
     tabs = re.findall(r'<sheet name="([^"]*)"[^>]*r:id="(\w+)"', parts["xl/workbook.xml"])
+    cell = re.compile(r'<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>', re.S)
     for index, (name, link) in enumerate(tabs):
-        found = re.findall(r'<c r="([A-Z])(\d+)"([^>]*)>(.*?)</c>', parts[f"xl/{targets[link]}"], re.S)
-        for letter, row, kind, body in found:
-            value = text(shared[int(body[3:-4])] if '"s"' in kind else body) if kind else float(body[3:-4])
+        for letter, row, kind, body in cell.findall(parts[f"xl/{targets[link]}"]):
+            if kind:
+                value = text(shared[int(body[3:-4])] if '"s"' in kind else body)
+            else:
+                value = float(body[3:-4])
             yield index, html.unescape(name), int(row), ord(letter) - 64, value
 
 
@@ -60,7 +64,10 @@ def records(cells, subject: str, name=str) -> list[dict]:
 
 
 def test_all_cells_are_read(spark, data, cells):
-    expected = [(*c[1:-1], *((c[-1], None) if isinstance(c[-1], str) else (None, c[-1]))) for c in cells]
+    expected = [
+        (*place, value, None) if isinstance(value, str) else (*place, None, value)
+        for _, *place, value in cells
+    ]
     assert_same_rows(queries.scan_workbook_cells(spark, data), expected)
 
 
@@ -101,13 +108,15 @@ def test_census_and_lookup_are_loaded(spark, data, cells):
         key, count = (row.get(sheets.CENSUS_AREA), row.get(sheets.CENSUS_GROUP)), row.get("Count")
         if all(key):
             residents[key] += int(count) if isinstance(count, float) else 0
-    assert_same_rows(queries.load_demographics(spark, data), [(*k, n) for k, n in residents.items()])
+    sums = [(*key, count) for key, count in residents.items()]
+    assert_same_rows(queries.load_demographics(spark, data), sums)
     links = [map(row.get, sheets.LOOKUP_COLUMNS) for row in records(cells, "lookup")]
     assert_same_rows(queries.load_area_lookup(spark, data), links)
 
 
 def test_every_kind_of_cell(spark):
-    shared = "<si><r><t> a&amp;</t></r><r><t>b </t></r><rPh><t>reading aid</t></rPh></si><si><t/></si>"
+    shared = "<si><r><t> a&amp;</t></r><r><t>b </t></r><rPh><t>reading aid</t></rPh></si>"
+    shared += "<si><t/></si>"
     rows = (
         '<row r="7"><c r="C7" t="s"><v>0</v></c><c t="str"><f>A1</f><v>12</v></c>'
         '<c r="E7" s="1"/><c r="F7" t="s"><v>1</v></c><c r="AB7"><v>1E-3</v></c></row>'
