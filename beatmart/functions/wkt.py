@@ -31,11 +31,12 @@ def _parse_ring(text: Column) -> Column:
             starts, lambda at: F.struct(numbers[at].alias("lon"), numbers[at + 1].alias("lat"))
         )
 
-    return let(F.split(F.rtrim(text), "[ ,]+").cast("array<double>"), in_pairs)
+    return let(F.split(text, r"[\s,]+").cast("array<double>"), in_pairs)
 
 
 def _parse_polygon(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\( *+([^()]++)"), 1), _parse_ring)
+    rings = F.regexp_extract_all(text, F.lit(r"\(\s*+([^()]*[\d.])"), 1)
+    return F.transform(rings, _parse_ring)
 
 
 def _is_sound(ring: Column) -> Column:
@@ -50,8 +51,7 @@ def from_wkt(text: Column) -> Column:
     def checked(polygons: Column) -> Column:
         return F.when(F.forall(F.flatten(polygons), _is_sound), make_geometry(kind, polygons))
 
-    one_line = F.regexp_replace(text, r"[\t\n\x0B\f\r]", " ")
-    parsed = F.transform(F.split(one_line, r"\) *+\) *+,"), _parse_polygon)
+    parsed = F.transform(F.split(text, r"\)\s*+\)\s*+,"), _parse_polygon)
     return F.when(text.rlike(_WELL_FORMED), let(parsed, checked))
 
 

@@ -19,7 +19,7 @@ from beatmart.quality.completeness import column_fill
 from beatmart.session import run_together
 from beatmart.sources import boundary_pages, workbooks
 from beatmart.sources.boundary_pages import FEATURE_KEY, BoundaryRelease
-from beatmart.sources.load_log import LoadLog, search_entries
+from beatmart.sources.load_log import search_entries
 from beatmart.sources.search_answers import Answers, fetch_statuses
 from beatmart.sources.search_service import RecordedSearchService, SearchResponses
 from beatmart.sources.tables import RECORDED_ON, DataFolder
@@ -42,10 +42,8 @@ def pending_work(
 ) -> DataFrame:
     """The force-months that the next load has to fetch."""
     folder = DataFolder(spark, data_dir)
-    log = LoadLog(spark, scratch_folder(spark, "log"))
-    log.append(folder["load_log"])
-    grid = searches.work_grid(RecordedSearchService(folder).forces(), start_month, run_date)
-    return searches.pending_units(grid, log.logged_units())
+    source, log = RecordedSearchService(folder), _scratch_site(folder).log
+    return searches.pending_work(source, log, start_month, run_date)
 
 
 def fetch_search_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ BROADCAST_BYTES = ("spark.beatmart.broadcastBytes", str(64 << 20))
 HOT_KEY_ROWS = ("spark.beatmart.hotKeyRows", "100000")
 
 _WORD_BYTES = 8
+_SALTS_PER_TASK = 4
 
 
 def fits_in_memory(spark: SparkSession, size: float) -> bool:
@@ -103,44 +104,40 @@ def join_aggregates(key: str, first: DataFrame, *others: DataFrame) -> DataFrame
     return first
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has a row or two for each of their keys.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    weight: str,
+    all_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Join many ``rows`` to a ``table`` that has at most a few rows per key. Null keys match.
 
-    The table's column ``weight`` tells how many rows have the key; it is not returned. A small
-    table is broadcast. Otherwise both sides are shuffled, and the rows of a key that would
-    overload a task are dealt out to several. Null keys match each other.
+    A small table is broadcast. Otherwise both sides are shuffled, and the rows of a key that would
+    overload a task are dealt out to several. For that the table's column ``weight``, which is not
+    returned, tells how many rows have the key. If the table lacks some keys, ``all_keys`` has to
+    give the weights of all, since rows without a match are shuffled too.
     """
-    spark = table.sparkSession
-    measured = measure(table, all_keys=F.sum(weight), heaviest_key=F.max(weight))
+    spark, measured = table.sparkSession, measure(table)
     if measured.is_small or measured.rows == 0:
         return join_null_safe(rows, measured.for_join().drop(weight), on)
 
-    tasks, table, keys = shuffle_partitions(spark), measured.frame, list(on)
-    rows_per_salt = max(
-        measured.aggregates["all_keys"] // (4 * tasks), int(spark.conf.get(*HOT_KEY_ROWS))
-    )
-    if measured.aggregates["heaviest_key"] > rows_per_salt:
-        rows, table = _salted(rows, table, on, salts=F.ceil(F.col(weight) / rows_per_salt))
+    table, keys, tasks = measured.frame, list(on), shuffle_partitions(spark)
+    all_keys = table if all_keys is None else all_keys
+    all_rows, heaviest = all_keys.agg(F.sum(weight), F.max(weight)).first()
+    rows_per_salt = max(all_rows // (_SALTS_PER_TASK * tasks), int(spark.conf.get(*HOT_KEY_ROWS)))
+    if heaviest > rows_per_salt:
+        salts = F.ceil(F.col(weight) / rows_per_salt)
+        # Only so many keys per task can hold more than a salt's share, which bounds the broadcast.
+        hot_keys = all_keys.where(salts > 1).select(*on, salts.alias("_salts")).distinct()
+        # A task that is run again has the same partition id, so a retry salts its rows alike.
+        own_salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0))
+        rows = join_null_safe(rows, F.broadcast(hot_keys), on, "left").withColumn("_salt", own_salt)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         keys.append("_salt")
     # A hash join spares the many rows a sort, but each task has to hold its share of the table.
     strategy = "shuffle_hash" if fits_in_memory(spark, measured.size / tasks) else "merge"
-    return join_null_safe(rows, table.drop(weight).hint(strategy), keys).drop("_salt")
-
-
-def _salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], salts: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Give each row one of its key's ``salts`` as ``_salt``, and the table a row for each."""
-    table = table.withColumn("_salts", salts)
-    # Only a few keys per task can hold more than a salt's share, which bounds this broadcast.
-    hot_keys = F.broadcast(table.where(F.col("_salts") > 1).select(*on, "_salts").distinct())
-    # A task that is run again has the same partition id, so a retry salts its rows alike.
-    own_salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0))
-    each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    return (
-        join_null_safe(rows, hot_keys, on, "left").withColumn("_salt", own_salt).drop("_salts"),
-        table.withColumn("_salt", each_salt).drop("_salts"),
-    )
+    return join_null_safe(rows, table.drop(weight).hint(strategy), keys).drop("_salts", "_salt")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

@@ -212,4 +212,4 @@ def spatial_join(
     found = index.locate(positions, columns, ring_rule)
     if how == "left":
         found = positions.join(shuffled(found.drop("_rows")), POSITION, "left")
-    return lookup(rows, found, POSITION, "_rows")
+    return lookup(rows, found, POSITION, "_rows", all_keys=positions)

@@ -70,7 +70,9 @@ def with_findings(searches: DataFrame, places: DataFrame, findings: DataFrame) -
 def in_areas(searches: DataFrame, places: DataFrame, areas: ShapeIndex) -> DataFrame:
     """One row per search and coded feature around it, with its ``lsoa_code`` and ``copies``."""
     answers = coded(areas).locate(places, ["lsoa_code", "copies"])
-    return lookup(searches, answers, ["location"], "searches")
+    has_location = F.col("location").isNotNull()
+    all_keys = places.where(has_location)
+    return lookup(searches.where(has_location), answers, ["location"], "searches", all_keys)
 
 
 def once_per_copy(placed: DataFrame) -> DataFrame:

@@ -16,5 +16,8 @@ runs AS (
     FROM missing
     GROUP BY force_name, year(month) * 12 + month(month) - position
 )
-SELECT runs.* EXCLUDE (batch_month), last_month = '2025-12' AS ongoing, raw_rows AS rows_before
+SELECT
+    runs.* EXCLUDE (batch_month),
+    last_month = '2025-12' AS ongoing,
+    CASE WHEN first_month > '2024-01' THEN raw_rows END AS rows_before
 FROM runs LEFT JOIN raw_unit_sizes USING (force_name, batch_month)

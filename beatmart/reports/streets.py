@@ -34,7 +34,7 @@ def top_streets_per_force(searches: DataFrame, streets: int = 10) -> DataFrame:
     their_places = places.join(leaders, street, "left_semi")
     names = their_places.groupBy(street).agg(F.min("street_name").alias("street_name"))
     days = (
-        lookup(searches, their_places.drop("street_name"), place, "searches")
+        lookup(searches, their_places.drop("street_name"), place, "searches", all_keys=places)
         .groupBy(street)
         .agg(F.count_distinct(day_of("search_date")).alias("active_days"))
     )

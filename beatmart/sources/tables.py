@@ -58,6 +58,8 @@ _DOCUMENT_TABLES = {"lsoa_raw": ["fid"], "search_chunks": [], "boundary_pages":
 # A single file below these sizes has too few row groups to keep several cores busy.
 _FEW_DOCUMENTS_BYTES = 512 << 20
 _FEW_SEARCHES_BYTES = 12 << 20
+# A micro-batch of this size keeps the cluster busy for minutes, and a stop loses no more.
+_BATCH_BYTES_PER_CORE = 1 << 30
 
 
 class DataFolder:
@@ -82,14 +84,15 @@ class DataFolder:
         table = self.stream("searches_raw") if streaming else self["searches_raw"]
         return self._spread(table, "searches_raw", _FEW_SEARCHES_BYTES, "datetime")
 
-    def stream(self, name: str, max_bytes_per_batch: int = 64 << 30) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in order of arrival."""
         path = self.path_of(name)
         if is_file(self.spark, path):
             # A stream reads folders and patterns only; this pattern matches the one file.
             path = f"{self.path}/{{{name}.parquet}}"
+        batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
     def _spread(self, table: DataFrame, name: str, small: int, *keys: str) -> DataFrame:
         """Deal a small single file out to all cores. Anything larger has enough tasks as it is."""

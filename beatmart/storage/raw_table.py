@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from beatmart.functions.names import column
+from beatmart.functions.names import column, distinct_names
 from beatmart.operators.joins import broadcast_if_small, join_null_safe
 from beatmart.storage.files import Notes
-from beatmart.storage.tables import folder_name
+from beatmart.storage.tables import WriteMode, folder_name
 
 
 class RawTable:
@@ -81,22 +81,21 @@ class RawTable:
 
     def append(self, batch: DataFrame) -> list[str]:
         """Add rows by column name, and return the names of the columns that this added."""
-        added = self.add_columns(batch.schema)
-        self._writer(batch).mode("append").parquet(self._path)
-        return added
+        return self._write(batch, "append")
 
     def replace_partitions(self, batch: DataFrame) -> list[str]:
         """Like ``append``, but the batch replaces the folders it has rows for. Safe to repeat."""
-        added = self.add_columns(batch.schema)
-        writer = self._writer(batch).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._path)
-        return added
+        return self._write(batch, "overwrite")
 
-    def _writer(self, batch: DataFrame) -> DataFrameWriter:
+    def _write(self, batch: DataFrame, mode: WriteMode) -> list[str]:
+        batch = batch.toDF(*distinct_names(batch.columns, taken=self._folders))
+        added = self.add_columns(batch.schema)
         stored = {field.name.lower(): field for field in self.schema}
         fields = [(name, stored[name.lower()]) for name in batch.columns]
         rows = batch.select([column(name).cast(to.dataType).alias(to.name) for name, to in fields])
         if self._clustered:
             # Unlike a repartition, this splits a folder that is too large for one task.
             rows = rows.hint("rebalance", *self._partition_by)
-        return rows.withColumns(self._folders).write.partitionBy(*self._folders)
+        writer = rows.withColumns(self._folders).write.partitionBy(*self._folders)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(self._path)
+        return added

@@ -37,6 +37,15 @@ def test_lookup_deals_a_hot_key_out_to_several_tasks(shuffling_spark, hot_key):
     assert max(hot_rows_per_task.values()) <= 1500
 
 
+def test_lookup_salts_a_hot_key_that_the_table_lacks(shuffling_spark, capsys):
+    rows = shuffling_spark.range(100).select(F.least("id", F.lit(3)).alias("key"))
+    counts = rows.groupBy("key").count()
+    joined = lookup(rows, counts.where("key < 3"), ["key"], "count", all_keys=counts)
+    joined.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_same_rows(joined, [(0,), (1,), (2,)])
+
+
 def test_rows_are_numbered_across_slices(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

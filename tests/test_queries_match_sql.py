@@ -1,6 +1,7 @@
-"""Every query that SQL can state gives the rows of that SQL, on ordinary and on awkward tables."""
+"""Every query that SQL can state gives the rows of that SQL, and all run on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -13,10 +14,10 @@ QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql_names()]
 
 
-def start_queries(request, spark, data_dir: str):
+def start_queries(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
     """Run the selected tests' queries a few at a time, since each leaves most cores idle."""
-    own_tests = [item for item in request.session.items if item.cls is request.cls]
-    names = [item.callspec.params["name"] for item in own_tests]
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [item.callspec.params["name"] for item in tests]
     pool = ThreadPoolExecutor(6)
 
     def run(name: str):
@@ -26,39 +27,40 @@ def start_queries(request, spark, data_dir: str):
     pool.shutdown(cancel_futures=True)
 
 
-class TestOrdinaryTables:
-    @pytest.fixture(scope="class")
-    def results(self, request, spark, data):
-        yield from start_queries(request, spark, data)
+@pytest.fixture(scope="module")
+def empty_data(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"))
 
-    @pytest.mark.parametrize("name", STATED)
-    def test_query_matches_sql(self, name, results, data):
-        assert_same_rows(results[name].result(), run_sql(equivalent_sql(name), data))
 
+@pytest.fixture(scope="module")
+def ordinary_results(request, spark, data):
+    yield from start_queries(request, spark, data)
 
-class TestAwkwardTablesWithoutBroadcasts:
-    @pytest.fixture(scope="class")
-    def results(self, request, shuffling_spark, awkward_data):
-        yield from start_queries(request, shuffling_spark, awkward_data)
 
-    @pytest.mark.parametrize("name", STATED)
-    def test_query_matches_sql(self, name, results, awkward_data):
-        assert_same_rows(results[name].result(), run_sql(equivalent_sql(name), awkward_data))
+@pytest.fixture(scope="module")
+def awkward_results(request, shuffling_spark, awkward_data):
+    yield from start_queries(request, shuffling_spark, awkward_data)
 
 
-class TestEmptyTables:
-    @pytest.fixture(scope="class")
-    def folder(self, tmp_path_factory):
-        return write_folder(tmp_path_factory.mktemp("empty"))
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_data):
+    yield from start_queries(request, spark, empty_data)
 
-    @pytest.fixture(scope="class")
-    def results(self, request, spark, folder):
-        yield from start_queries(request, spark, folder)
 
-    @pytest.mark.parametrize("name", QUERIES)
-    def test_query_runs(self, name, results, folder):
-        result = results[name].result()
-        if name in STATED:
-            assert_same_rows(result, run_sql(equivalent_sql(name), folder))
-        else:
-            assert result.num_rows == (11 if name == "refresh_end_to_end" else 0)
+@pytest.mark.parametrize("name", STATED)
+def test_ordinary_tables(name, ordinary_results, data):
+    assert_same_rows(ordinary_results[name].result(), run_sql(equivalent_sql(name), data))
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables_without_broadcasts(name, awkward_results, awkward_data):
+    assert_same_rows(awkward_results[name].result(), run_sql(equivalent_sql(name), awkward_data))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_empty_tables(name, empty_results, empty_data):
+    result = empty_results[name].result()
+    if name in STATED:
+        assert_same_rows(result, run_sql(equivalent_sql(name), empty_data))
+    else:
+        assert result.num_rows == (11 if name == "refresh_end_to_end" else 0)
