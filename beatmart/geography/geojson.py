@@ -7,6 +7,7 @@ over on a map. The export finds out which rings are holes and puts them back in
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatmart.functions.evaluation import let
 from beatmart.functions.geometry import signed_area
 from beatmart.operators.joins import broadcast_if_small, shuffled
 from beatmart.operators.spatial_join import RING_KEY, ShapeIndex
@@ -20,15 +21,16 @@ _FEATURE_SCHEMA = (
 )
 
 
-def _vertices() -> Column:
-    return F.arrays_zip(F.col("lons").alias("lon"), F.col("lats").alias("lat"))
+def _ring_area() -> Column:
+    """The signed area of a ring of the index."""
+    return let(F.arrays_zip(F.col("lons").alias("lon"), F.col("lats").alias("lat")), signed_area)
 
 
 def _outlines_of_holes(index: ShapeIndex) -> DataFrame:
     """For each ring inside an odd number of others, the smallest ``outline`` around it."""
     nesting, inner = materialize(index.enclosing_rings()), ["shape_id", "inner_index"]
     holes = nesting.groupBy(inner).count().where(F.col("count") % 2 == 1).select(inner)
-    surface = F.abs(signed_area(_vertices())).alias("surface")
+    surface = F.abs(_ring_area()).alias("surface")
     surfaces = index.rings.where(F.col("ring_count") > 1).select(*RING_KEY, surface)
     return (
         nesting.join(holes, inner, "left_semi")
@@ -54,7 +56,7 @@ def multipolygons(areas: ShapeIndex) -> DataFrame:
     index, is_hole = coded(areas), F.col("outline").isNotNull()
     chosen = index.rings.groupBy("lsoa_code").agg(F.min_by("shape_id", "fid").alias("shape_id"))
     pairs = F.zip_with("lons", "lats", lambda lon, lat: F.array(lon, lat))
-    wound = F.when((signed_area(_vertices()) > 0) == is_hole, F.reverse(pairs)).otherwise(pairs)
+    wound = F.when((_ring_area() > 0) == is_hole, F.reverse(pairs)).otherwise(pairs)
     return (
         index.rings.join(shuffled(chosen), "shape_id", "left_semi")
         .join(broadcast_if_small(_outlines_of_holes(index)), RING_KEY, "left")

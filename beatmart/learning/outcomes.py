@@ -16,7 +16,7 @@ from beatmart.functions.casts import is_filled
 from beatmart.functions.periods import wall_clock
 from beatmart.functions.rates import clamp, total
 from beatmart.operators.columns import with_values
-from beatmart.operators.regression import LogisticModel, fit_logistic, fit_logistic_precisely
+from beatmart.operators.regression import LogisticModel, fit_logistic
 from beatmart.plans.facts import person_searches
 from beatmart.plans.staging import is_arrest
 from beatmart.storage.scratch import materialize_with
@@ -80,7 +80,7 @@ def adjusted_arrest_odds(
     levels, odds_ratio = _levels(cells, ARREST_FACTORS), F.lit(None).cast("double")
     if 0 < found["arrests"] < found["trials"]:
         terms = F.array_except(_terms(ARREST_FACTORS), _baseline_terms(levels, baselines))
-        model = fit_logistic_precisely(cells.withColumn("terms", terms), found["trials"])
+        model = fit_logistic(cells.withColumn("terms", terms))
         levels = levels.join(model.effect_table(searches.sparkSession), "term", "left")
         odds_ratio = F.coalesce(F.exp("effect"), F.lit(1.0))
     return levels.select(
@@ -107,7 +107,7 @@ def find_rate_model(searches: DataFrame, train_until: datetime = datetime(2025,
     cells = cells.withColumn("terms", _terms(FIND_FACTORS))
     finds, trials = training["finds"], training["trials"]
     if 0 < finds < trials:
-        model = fit_logistic(cells.where(is_training), trials, _FIND_RIDGE)
+        model = fit_logistic(cells.where(is_training), _FIND_RIDGE)
     else:
         model = LogisticModel(math.log((finds + 1) / (trials - finds + 1)), effects={})
     return model.with_probability(cells.where(~is_training)).select(

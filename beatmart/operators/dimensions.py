@@ -16,6 +16,8 @@ from beatmart.operators.columns import with_values
 from beatmart.operators.joins import Measured, join_null_safe, measure
 from beatmart.operators.ranking import number_rows
 
+MEMBER = ["dimension", "label"]
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -93,7 +95,7 @@ def with_ids(events: DataFrame, members: Measured, dimensions: Sequence[Dimensio
 def moved_ids(earlier: DataFrame, members: DataFrame) -> Measured:
     """The ``earlier`` members whose id has changed, with their ``label_id`` and ``new_id``."""
     current = members.withColumnRenamed("label_id", "new_id")
-    both = join_null_safe(earlier, current, ["dimension", "label"])
+    both = join_null_safe(earlier, current, MEMBER)
     moved = both.where(F.col("label_id") != F.col("new_id")).drop("label")
     return measure(moved, dimensions=F.collect_set("dimension"))
 

@@ -54,47 +54,38 @@ def _fit_encoder(cells: DataFrame, most_terms: int = 2**31 - 1) -> CountVectoriz
     return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=most_terms).fit(cells)
 
 
-def fit_logistic(cells: DataFrame, trials: int, ridge: float = 1.0) -> LogisticModel:
+def fit_logistic(
+    cells: DataFrame, ridge: float = 1.0, newton_terms: int = NEWTON_TERMS
+) -> LogisticModel:
     """A logistic model with an effect for each text in the rows' ``terms``.
 
-    It minimises the summed log loss plus ``ridge`` times half the squared effects. ``trials`` is
-    the total ``size``.
+    It minimises the summed log loss plus ``ridge`` times half the squared effects. Newton's method
+    gets there in a handful of passes, to about eight digits. A model with more than
+    ``newton_terms`` is too wide for that and is fitted by L-BFGS.
     """
-    events, size = F.col("events"), F.col("size")
-    both_outcomes = F.posexplode(F.array(size - events, events)).alias("label", "weight")
-    encoder = _fit_encoder(cells)
-    model = LogisticRegression(weightCol="weight", regParam=ridge / trials, standardization=False)
-    model = model.fit(encoder.transform(cells).select("features", both_outcomes))
-    effects = model.coefficients.toArray().tolist()
-    return LogisticModel(model.intercept, dict(zip(encoder.vocabulary, effects)))
+    with_intercept = cells.withColumn("terms", F.array_append("terms", _INTERCEPT))
+    encoder = _fit_encoder(with_intercept, newton_terms + 1)
+    if len(encoder.vocabulary) > newton_terms:
+        return _fit_by_lbfgs(cells, ridge)
+    return _fit_by_newton(with_intercept, encoder, ridge)
 
 
-def fit_logistic_precisely(
-    cells: DataFrame, trials: int, newton_terms: int = NEWTON_TERMS
-) -> LogisticModel:
-    """The model of ``fit_logistic`` with a unit ridge, to about eight digits.
+def _fit_by_newton(cells: DataFrame, encoder: CountVectorizerModel, ridge: float) -> LogisticModel:
+    """Spark's Newton solver has no fixed penalty, so the ridge is added as one heavy row per term.
 
-    That takes Newton's method, whose form in Spark has no fixed penalty. The penalty is therefore
-    added as data, one heavy row per term (Sullivan and Greenland, "Bayesian regression in SAS
-    software", 2013). A model with more than ``newton_terms`` is left to ``fit_logistic``.
+    See Sullivan and Greenland, "Bayesian regression in SAS software" (2013).
     """
-    observed = cells.withColumn("terms", F.array_append("terms", _INTERCEPT))
-    encoder = _fit_encoder(observed, newton_terms + 1)
-    terms = encoder.vocabulary
-    if len(terms) > newton_terms:
-        return fit_logistic(cells, trials)
-
-    weight = round(4 / _PRIOR_SCALE**2)
+    terms, half_weight = encoder.vocabulary, round(2 * ridge / _PRIOR_SCALE**2)
     priors = literal_frame(
         cells.sparkSession,
-        [([term], weight, weight // 2) for term in terms if term != _INTERCEPT],
+        [([term], 2 * half_weight, half_weight) for term in terms if term != _INTERCEPT],
         "terms array<string>, size long, events long",
     ).coalesce(1)
     shrink = ElementwiseProduct(
         scalingVec=[_PRIOR_SCALE] * len(terms), inputCol="features", outputCol="shrunk"
     )
     label = (F.col("events") / F.col("size")).alias("label")
-    rows = encoder.transform(observed).select("features", "size", label)
+    rows = encoder.transform(cells).select("features", "size", label)
     rows = rows.union(shrink.transform(encoder.transform(priors)).select("shrunk", "size", label))
     model = GeneralizedLinearRegression(
         family="binomial", weightCol="size", fitIntercept=False, maxIter=_MAX_STEPS
@@ -103,6 +94,17 @@ def fit_logistic_precisely(
     return LogisticModel(effects.pop(_INTERCEPT), effects)
 
 
+def _fit_by_lbfgs(cells: DataFrame, ridge: float) -> LogisticModel:
+    events, size = F.col("events"), F.col("size")
+    encoder, trials = _fit_encoder(cells), cells.agg(F.sum(size)).first()[0]
+    both_outcomes = F.posexplode(F.array(size - events, events)).alias("label", "weight")
+    model = LogisticRegression(
+        weightCol="weight", regParam=ridge / trials, standardization=False, maxIter=1000, tol=1e-12
+    ).fit(encoder.transform(cells).select("features", both_outcomes))
+    effects = model.coefficients.toArray().tolist()
+    return LogisticModel(model.intercept, dict(zip(encoder.vocabulary, effects)))
+
+
 def _covariances(features: Sequence[str], included: Column) -> Column:
     own = [F.when(included, F.col(name)) for name in features]
     return F.array(*(F.array(*(F.covar_pop(one, other) for other in own)) for one in own))

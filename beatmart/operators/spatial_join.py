@@ -98,11 +98,11 @@ class ShapeIndex:
         """The index of the shapes that meet a condition on their own columns."""
         return replace(self, rings=self.rings.where(condition))
 
-    def edges(self, *columns: Column | str) -> DataFrame:
-        """One row per edge, with its ``tail``, its ``head`` and the given columns of its ring."""
+    def edges(self, *columns: str, **of_ring: Column) -> DataFrame:
+        """One row per edge, with its ``tail``, its ``head``, and columns and values of its ring."""
         tail, head = (F.struct(*(end[a].alias(a) for a in POSITION)) for end in _edge_ends())
-        edges = _edges_of_runs(self.rings, F.lit(True))
-        return edges.select(*columns, tail.alias("tail"), head.alias("head"))
+        edges = _edges_of_runs(self.rings.withColumns(of_ring), F.lit(True))
+        return edges.select(*columns, *of_ring, tail.alias("tail"), head.alias("head"))
 
     def rings_at(
         self, points: DataFrame, columns: Sequence[str] = (), same: Sequence[str] = ()

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatmart.operators.columns import literal_frame
-from beatmart.operators.dimensions import Dimension
+from beatmart.operators.columns import literal_frame, union_batches
+from beatmart.operators.dimensions import MEMBER, Dimension, number_labels
 from beatmart.operators.joins import Measured
 from beatmart.sources.tables import SCHEMAS
 
@@ -72,3 +72,18 @@ def dimension_tables(members: Measured) -> dict[str, DataFrame]:
 def banded_ethnicities(members: Measured) -> DataFrame:
     """The self-defined ethnicities with ``sde_id`` and ``broad_sde``."""
     return SDE_DIMENSION.table(members.frame).withColumn("broad_sde", broad_band("sde_id"))
+
+
+def read_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The members of the fact's dimension tables that are stored under a folder."""
+
+    def read(dimension: Dimension) -> DataFrame:
+        reader = spark.read.schema(f"{dimension.label} string, {dimension.key} long")
+        return dimension.members(reader.parquet(f"{folder}/{dimension.name}"))
+
+    return union_batches(*map(read, FACT_DIMENSIONS))
+
+
+def rebuilt_members(labels: DataFrame) -> Measured:
+    """The ids that a full build would give these labels of the fact's dimensions."""
+    return number_labels(labels.select(MEMBER).distinct(), descending=[SDE_DIMENSION.name])

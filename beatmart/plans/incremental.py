@@ -1,85 +1,28 @@
-"""Bringing stored marts up to date from new rows alone."""
+"""Bringing the stored search fact up to date from new rows alone."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatmart.operators.dimensions import distinct_labels, moved_ids, number_labels, renumber
-from beatmart.operators.joins import Measured, join_null_safe, measure
+from beatmart.operators.dimensions import MEMBER, distinct_labels, moved_ids, renumber
+from beatmart.operators.joins import Measured
 from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans import facts
-from beatmart.plans.dimensions import FACT_DIMENSIONS, SDE_DIMENSION, SDE_TABLES, dimension_tables
+from beatmart.plans.dimensions import (
+    FACT_DIMENSIONS,
+    dimension_tables,
+    read_members,
+    rebuilt_members,
+)
 from beatmart.plans.staging import type_searches
 from beatmart.plans.warehouse import write_tables
 from beatmart.session import run_together
 from beatmart.storage.files import Notes
-from beatmart.storage.scratch import materialize
 from beatmart.storage.tables import other_side, write_table
 
-_MEMBER = ["dimension", "label"]
-
-
-def read_members(spark: SparkSession, folder: str) -> DataFrame:
-    """The members of the dimension tables that are stored under a folder."""
-
-    def read(name: str, label: str, key: str) -> DataFrame:
-        return spark.read.schema(f"{label} string, {key} long").parquet(f"{folder}/{name}")
-
-    members = (d.members(read(d.name, d.label, d.key)) for d in FACT_DIMENSIONS)
-    return reduce(DataFrame.unionByName, members)
-
-
-def _rebuilt_members(labels: DataFrame) -> Measured:
-    return number_labels(labels.select(_MEMBER).distinct(), descending=[SDE_DIMENSION.name])
-
-
-def _insert_members(new: Measured, folder: str) -> None:
-    """Append members to the stored dimensions. A rerun finds whichever a stop left out."""
-    spark, tables = new.frame.sparkSession, dimension_tables(new)
-
-    def insert(name: str) -> None:
-        tables[name].write.mode("append").parquet(f"{folder}/{name}")
-
-    run_together(spark, *(partial(insert, dimension.name) for dimension in FACT_DIMENSIONS))
-    original, copy = SDE_TABLES
-    ethnicities = spark.read.schema(tables[original].schema).parquet(f"{folder}/{original}")
-    write_table(ethnicities, f"{folder}/{copy}")
-
-
-def merge_dimension_labels(folder: str, raw_searches: DataFrame) -> DataFrame:
-    """Add the searches' unseen labels to the stored dimensions, changing no stored id.
-
-    New members are numbered on from each dimension's greatest id. The report sets each
-    ``stable_id`` beside the ``rebuilt_id`` that a full build would give, and marks as ``shifted``
-    the stored members whose facts such a build would renumber.
-    """
-    spark = raw_searches.sparkSession
-    stored = materialize(read_members(spark, folder))
-    incoming = distinct_labels(type_searches(raw_searches), FACT_DIMENSIONS)
-    greatest = stored.groupBy("dimension").agg(F.max("label_id").alias("greatest"))
-    unseen = number_labels(join_null_safe(incoming, stored, _MEMBER, "left_anti"))
-    new = measure(
-        unseen.frame.join(greatest, "dimension", "left").select(
-            *_MEMBER, (F.col("label_id") + F.coalesce("greatest", F.lit(0))).alias("label_id")
-        )
-    )
-    members = stored.withColumn("is_new", F.lit(False)).union(
-        new.frame.withColumn("is_new", F.lit(True))
-    )
-    rebuilt, _ = run_together(
-        spark, partial(_rebuilt_members, members), partial(_insert_members, new, folder)
-    )
-    report = join_null_safe(
-        members.withColumnRenamed("label_id", "stable_id"),
-        rebuilt.frame.withColumnRenamed("label_id", "rebuilt_id"),
-        _MEMBER,
-    )
-    shifted = ~F.col("is_new") & (F.col("stable_id") != F.col("rebuilt_id"))
-    return report.withColumn("shifted", shifted)
-
 
 class IncrementalFact:
     """``fact_stop_search`` and its dimensions, kept equal to a full build as loads arrive.
@@ -116,9 +59,9 @@ class IncrementalFact:
         searches = type_searches(raw_searches)
         labels = distinct_labels(searches, FACT_DIMENSIONS)
         if state:
-            labels = labels.union(self._members(state).select(_MEMBER))
+            labels = labels.union(self._members(state).select(MEMBER))
         members, places = run_together(
-            self._spark, partial(_rebuilt_members, labels), partial(facts.fact_places, searches)
+            self._spark, partial(rebuilt_members, labels), partial(facts.fact_places, searches)
         )
         step = state["step"] + 1 if state else 1
         dimension_side = other_side(state and state["dimension_side"])

@@ -14,7 +14,7 @@ from beatmart.functions.periods import wall_clock
 from beatmart.functions.wkt import to_wkt
 from beatmart.operators.columns import union_batches
 from beatmart.operators.dimensions import build_members
-from beatmart.plans import incremental, placement
+from beatmart.plans import incremental, placement, stable_ids
 from beatmart.plans.dimensions import LABEL_DIMENSIONS, SDE_DIMENSION, SDE_TABLES, dimension_tables
 from beatmart.plans.models import Models
 from beatmart.plans.staging import describe_boundaries, stage_searches
@@ -147,4 +147,4 @@ def merge_dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: write_tables(spark, dimension_tables(Models(spark, folder).members), target),
         lambda: Answers(SearchResponses.recorded_in(folder)),
     )
-    return incremental.merge_dimension_labels(target, answers.standard_rows())
+    return stable_ids.merge_dimension_labels(target, answers.standard_rows())

@@ -47,16 +47,21 @@ def area_source_coverage(
     )
 
 
+def _cell_size(axis: str) -> Column:
+    """Small enough that a cell holds few of a ring's edges, but not so that they reach many."""
+    values, edges = F.col(f"{axis}s"), F.size(f"{axis}s") - 1
+    extent = F.col(f"max_{axis}") - F.col(f"min_{axis}")
+    steps = F.zip_with(F.slice(values, 1, edges), F.slice(values, 2, edges), lambda a, b: b - a)
+    travel = F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + F.abs(step))
+    return F.greatest(2 * extent / F.sqrt(edges + 1), travel / (edges + 1), F.lit(1e-9))
+
+
 def _self_crossing(index: ShapeIndex) -> DataFrame:
     """The ``fid`` of each shape with a ring that crosses itself.
 
     Each ring gets a grid so fine that a cell holds a few edges, and only those are compared.
     """
 
-    def cell_size(axis: str) -> Column:
-        extent = F.col(f"max_{axis}") - F.col(f"min_{axis}")
-        return F.greatest(extent / F.ceil(F.sqrt(F.size("lats")) / 2), F.lit(1e-9))
-
     def cells_along(axis: str) -> Column:
         ends = (F.floor(F.col(end)[axis] / F.col(f"{axis}_size")) for end in ("tail", "head"))
         return F.explode(F.sequence(*ends))
@@ -65,9 +70,10 @@ def _self_crossing(index: ShapeIndex) -> DataFrame:
         sides = [F.signum(side_of(F.col(tail), F.col(head), F.col(end))) for end in (one, other)]
         return sides[0] * sides[1] < 0
 
+    sizes = {f"{axis}_size": _cell_size(axis) for axis in POSITION}
     cell = [*RING_KEY, "fid", "column", "row"]
     edges = (
-        index.edges(*RING_KEY, "fid", *(cell_size(axis).alias(f"{axis}_size") for axis in POSITION))
+        index.edges(*RING_KEY, "fid", **sizes)
         .withColumn("column", cells_along("lon"))
         .withColumn("row", cells_along("lat"))
         .select(*cell, "tail", "head")

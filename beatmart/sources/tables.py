@@ -63,17 +63,23 @@ _BATCH_BYTES_PER_CORE = 1 << 30
 
 
 class DataFolder:
-    """Reads the tables of one folder by name: ``DataFolder(spark, path)["searches_raw"]``."""
+    """Reads the tables of one folder by name: ``DataFolder(spark, path)["searches_raw"]``.
+
+    Each table's files are listed once, so all that is derived from it sees the same rows.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._tables:
+            return self._tables[name]
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
         if name in _DOCUMENT_TABLES:
-            return self._spread(table, name, _FEW_DOCUMENTS_BYTES, *_DOCUMENT_TABLES[name])
-        return table
+            table = self._spread(table, name, _FEW_DOCUMENTS_BYTES, *_DOCUMENT_TABLES[name])
+        return self._tables.setdefault(name, table)
 
     def path_of(self, name: str) -> str:
         """Where a table lies."""

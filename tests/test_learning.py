@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatmart.learning import forecast, outcomes, queries
 from beatmart.operators.columns import literal_frame
 from beatmart.operators.kmeans import with_clusters
-from beatmart.operators.regression import fit_logistic_precisely, poisson_expectation
+from beatmart.operators.regression import fit_logistic, poisson_expectation
 from beatmart.plans.dimensions import BANDS
 from beatmart.plans.staging import type_searches
 from beatmart.sources.tables import DataFolder
@@ -73,10 +73,10 @@ def test_odds_of_searches_that_are_all_alike(spark, endings, odds):
 def test_a_model_too_wide_for_newton_has_the_same_optimum(spark):
     cells = [([], 40, 10), (["a"], 30, 20), (["a", "b"], 5, 0)]
     rows = literal_frame(spark, cells, "terms array<string>, size long, events long").coalesce(1)
-    model = fit_logistic_precisely(rows, trials=75, newton_terms=2)
+    model = fit_logistic(rows, newton_terms=2)
     expected = logistic_by_newton(np.tri(3), np.array([1 / 4, 2 / 3, 0]), np.array([40, 30, 5]))
     found = [model.intercept, model.effects["a"], model.effects["b"]]
-    np.testing.assert_allclose(found, expected, atol=1e-3)
+    np.testing.assert_allclose(found, expected, atol=1e-5)
 
 
 def test_find_rates_beat_the_rate_per_object_on_later_months(spark, data):

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from beatmart.plans import incremental, queries, warehouse
+from beatmart.plans import incremental, queries, stable_ids, warehouse
 from beatmart.plans.dimensions import dimension_tables
 from beatmart.plans.models import Models
 from beatmart.quality.completeness import quarantine_searches
@@ -139,7 +139,7 @@ def test_merging_labels_again_adds_no_member(spark, tmp_path):
     warehouse.write_tables(spark, dimension_tables(members), str(tmp_path))
     incoming = frame(spark, "searches_raw", [search(force_name="first")])
     for is_new in (True, False):
-        report = incremental.merge_dimension_labels(str(tmp_path), incoming)
+        report = stable_ids.merge_dimension_labels(str(tmp_path), incoming)
         forces = report.where("dimension = 'forces_dim'").drop("dimension")
         expected = [("north", 1, False, 2, True), ("first", 2, is_new, 1, not is_new)]
         assert_same_rows(forces, expected)
