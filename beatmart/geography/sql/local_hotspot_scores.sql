@@ -19,7 +19,8 @@ SELECT
     lsoa_code,
     searches,
     k - 1 AS neighbours,
-    CASE WHEN k < n THEN (total - k * mean) / deviation / sqrt(k * (n - k) / (n - 1)) END AS z_score,
+    CASE WHEN k < n THEN (total - k * mean) / deviation / sqrt(k * (n - k) / (n - 1)) END
+        AS z_score,
     CASE WHEN z_score >= 1.96 THEN 'hot' WHEN z_score <= -1.96 THEN 'cold' ELSE 'neither' END
         AS verdict
 FROM valued JOIN around USING (lsoa_code)

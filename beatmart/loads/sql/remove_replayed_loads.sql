@@ -4,7 +4,10 @@ WITH rows AS (
     WHERE force_name IS NOT NULL
 ),
 loads AS (
-    SELECT force_name, batch_month, loaded_at, count(*) AS size, list_sort(list(content)) AS contents
+    SELECT
+        force_name, batch_month, loaded_at,
+        count(*) AS size,
+        list_sort(list(content)) AS contents
     FROM rows
     GROUP BY ALL
 )

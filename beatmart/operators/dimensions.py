@@ -49,16 +49,21 @@ class Dimension:
         )
 
 
-def distinct_labels(events: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
-    """The ``dimension`` and ``label`` of every member that occurs in the events."""
+def label_counts(events: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The ``dimension`` and ``label`` of every member in the events, and its ``count``."""
     own_labels = F.array(*(dimension.label for dimension in dimensions))
-    labels = events.select(F.posexplode(own_labels).alias("number", "label")).distinct()
+    labels = events.select(F.posexplode(own_labels).alias("number", "label"))
     names = [
         F.when((F.col("number") == number) & dimension.admits(F.col("label")), dimension.name)
         for number, dimension in enumerate(dimensions)
     ]
-    named = labels.withColumn("dimension", F.coalesce(*names))
-    return with_values(named, ["dimension"], "label")
+    counts = labels.groupBy("number", "label").count().withColumn("dimension", F.coalesce(*names))
+    return with_values(counts, ["dimension"], "label", "count")
+
+
+def distinct_labels(events: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
+    """The members that occur in the events."""
+    return label_counts(events, dimensions).select(MEMBER)
 
 
 def number_labels(labels: DataFrame, descending: Sequence[str] = ()) -> Measured:

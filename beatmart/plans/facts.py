@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import make_point
+from beatmart.functions.rates import total
 from beatmart.operators.dimensions import with_ids
 from beatmart.operators.joins import Measured
 from beatmart.operators.spatial_join import ShapeIndex
@@ -63,6 +64,17 @@ def search_fact(
     return placed.withColumn("location_point", point).select(*SEARCH_FACT_COLUMNS)
 
 
+def count_facts(placed: DataFrame, *by: Column | str, **conditions: Column) -> DataFrame:
+    """Count the rows of ``fact_stop_search`` per ``lsoa_code`` and ``by``, without building it.
+
+    ``placed`` comes from ``Models.place``. The result has ``searches`` and the number of rows that
+    meet each condition.
+    """
+    copies = F.col("copies")
+    tallies = (total(F.when(holds, copies)).alias(name) for name, holds in conditions.items())
+    return placed.groupBy("lsoa_code", *by).agg(total(copies).alias("searches"), *tallies)
+
+
 def area_fact(staged_boundaries: DataFrame) -> DataFrame:
     """``fact_lsoa``: every boundary row's code, name and geometry."""
     return staged_boundaries.select("lsoa_code", "lsoa_name", "lsoa_polygon")

@@ -136,18 +136,16 @@ class Models:
         persons = facts.person_searches(searches)
         return in_areas(persons, *self.places_and_areas(persons))
 
-    def count_facts(self, *by: Column | str, **conditions: Column) -> DataFrame:
-        """Count the rows of ``fact_stop_search`` per ``lsoa_code`` and ``by``, without building it.
-
-        The result has ``searches`` and the number of rows that meet each condition.
-        """
-        copies = F.col("copies")
-        tallies = (total(F.when(holds, copies)).alias(name) for name, holds in conditions.items())
-        groups = self.place(self.searches).groupBy("lsoa_code", *by)
-        return groups.agg(total(copies).alias("searches"), *tallies)
+    def banded_facts(self) -> DataFrame:
+        """All searches as from ``place``, with their ``broad_sde``."""
+        searches = self.searches
+        placed, bands = run_together(
+            self.spark, lambda: self.place(searches), lambda: self.ethnic_bands
+        )
+        return placed.join(bands, "sde", "left")
 
-    def count_facts_by_place(self, *by: str, **conditions: Column) -> DataFrame:
-        """``count_facts`` for keys that seldom vary at one place, such as the force.
+    def count_by_place(self, *by: str, **conditions: Column) -> DataFrame:
+        """The result of ``count_facts``, for keys that seldom vary at one place, such as the force.
 
         One pass that counts per place is then enough, and no single search has to be placed.
         """

@@ -4,7 +4,8 @@ FROM (
     SELECT 'stg_stop_search' AS model, count(*) AS row_count FROM searches_raw
     UNION ALL SELECT unnest(['stg_lsoa', 'fact_lsoa']), count(*) FROM lsoa_raw
     UNION ALL SELECT unnest(['stg_imd', 'fact_imd']), count(*) FROM imd_raw
-    UNION ALL SELECT unnest(['stg_demographics', 'fact_demographics']), count(*) FROM stg_demographics
+    UNION ALL SELECT unnest(['stg_demographics', 'fact_demographics']), count(*)
+        FROM stg_demographics
     UNION ALL SELECT unnest(['sde_dim_ss', 'sde_dim_demo']), count(*) FROM ethnicities
     UNION ALL SELECT 'fact_stop_search', count(*) FROM labelled_facts
     UNION ALL

@@ -1,6 +1,9 @@
 -- uses: boundary_rows
 WITH rings AS (
-    SELECT row_id, fid, lsoa_code, generate_subscripts(rings, 1) AS ring_number, unnest(rings) AS ring
+    SELECT
+        row_id, fid, lsoa_code,
+        generate_subscripts(rings, 1) AS ring_number,
+        unnest(rings) AS ring
     FROM boundary_rows
 ),
 edges AS (

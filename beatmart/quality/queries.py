@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatmart.loads.searches import START_MONTH
 from beatmart.plans.models import Models
 from beatmart.plans.warehouse import Warehouse
-from beatmart.quality import areas, completeness, loading, mart_checks
+from beatmart.quality import areas, completeness, labels, loading, mart_checks
 from beatmart.sources.tables import RECORDED_ON, DataFolder
 from beatmart.storage.scratch import scratch_folder
 
@@ -43,6 +43,11 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.field_completeness(DataFolder(spark, data_dir)["searches_raw"])
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that differ from a more frequent one only in case or white space."""
+    return labels.label_variants(Models.from_folder(spark, data_dir).searches)
+
+
 def reconcile_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load log set against the raw table, unit by unit."""
     folder = DataFolder(spark, data_dir)

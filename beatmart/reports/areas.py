@@ -31,7 +31,7 @@ def area_searches(models: Models) -> DataFrame:
         .groupBy(F.col("lsoa21cd").alias("lsoa_code"))
         .agg(F.min("lsoa21nm").alias("lsoa_name"))
     )
-    counts = models.count_facts_by_place(arrests=is_arrest())
+    counts = models.count_by_place(arrests=is_arrest())
     return join_aggregates("lsoa_code", areas, counts).fillna(0, ["searches", "arrests"])
 
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.periods import quarter_label, quarter_number
-from beatmart.plans.facts import vehicle_flag
+from beatmart.plans.facts import count_facts, vehicle_flag
 from beatmart.plans.models import Models
 from beatmart.plans.staging import is_arrest
-from beatmart.session import run_together
 
 ATTRIBUTES = ("force_name", "search_quarter", "broad_sde", "search_object")
 
@@ -26,12 +25,7 @@ def dashboard_cube(models: Models) -> DataFrame:
         "finds": F.col("outcome_linked_to_object"),
         "vehicle_searches": vehicle_flag(F.col("search_type")),
     }
-    quarter = quarter_number("search_date").alias("search_quarter")
-    counts, bands = run_together(
-        models.spark,
-        lambda: models.count_facts("force_name", quarter, "sde", "search_object", **conditions),
-        lambda: models.ethnic_bands,
-    )
+    placed = models.banded_facts().withColumn("search_quarter", quarter_number("search_date"))
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(ATTRIBUTES) - 1)))
     shown = [
         F.when(F.getbit("totalled", F.lit(len(ATTRIBUTES) - place)) == 0, F.col(name)).alias(name)
@@ -39,10 +33,8 @@ def dashboard_cube(models: Models) -> DataFrame:
     ]
     sums = [F.sum(name).alias(name) for name in ("searches", *conditions)]
     return (
-        counts.join(bands, "sde", "left")
+        count_facts(placed, *ATTRIBUTES, **conditions)
         .repartition("lsoa_code")
-        .groupBy("lsoa_code", *ATTRIBUTES)
-        .agg(*sums)
         .withColumn("totalled", subsets)
         .groupBy("lsoa_code", "totalled", *shown)
         .agg(*sums)

@@ -9,10 +9,10 @@ from beatmart.functions.rates import per_thousand, ratio, total
 from beatmart.operators.columns import literal_frame, union_batches
 from beatmart.operators.joins import join_null_safe
 from beatmart.plans.dimensions import BANDS, broad_band
+from beatmart.plans.facts import count_facts
 from beatmart.plans.models import Models
 from beatmart.reports.areas import counted_residents, lowest_deciles
 from beatmart.reports.territory import with_home_force
-from beatmart.session import run_together
 from beatmart.storage.scratch import materialize
 
 AGE_RANGES = ("under 10", "10-17", "18-24", "25-34", "over 34")
@@ -20,11 +20,8 @@ BAND_RESIDENTS = [f"{band.lower()}_residents" for band in BANDS]
 
 
 def banded_searches(models: Models, *by: str) -> DataFrame:
-    """Fact counts by area and ``by`` with their ``broad_sde``; a band may have several rows."""
-    counts, bands = run_together(
-        models.spark, lambda: models.count_facts("sde", *by), lambda: models.ethnic_bands
-    )
-    return counts.join(bands, "sde", "left").drop("sde")
+    """The fact's ``searches`` per ``lsoa_code``, ``broad_sde`` and ``by``."""
+    return count_facts(models.banded_facts(), "broad_sde", *by)
 
 
 def _banded_census(models: Models) -> DataFrame:

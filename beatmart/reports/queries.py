@@ -9,6 +9,8 @@ from beatmart.reports import (
     areas,
     audit,
     dashboard,
+    daylight,
+    disclosure,
     estimates,
     ethnicity,
     outcomes,
@@ -70,6 +72,17 @@ def ethnicity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return ethnicity.ethnicity_agreement(Models.from_folder(spark, data_dir))
 
 
+def veil_of_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether an ethnicity's share of a force's searches is higher by daylight than in the dark."""
+    return daylight.veil_of_darkness(_spread_searches(spark, data_dir))
+
+
+def publishable_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Searches per area and ethnic band, without the counts that could point at individuals."""
+    counts = ethnicity.banded_searches(Models.from_folder(spark, data_dir))
+    return disclosure.suppress_small_counts(counts)
+
+
 def outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often searches end in arrest or find what was sought, with confidence limits."""
     return outcomes.outcome_rates(Models.from_folder(spark, data_dir).searches)

@@ -8,7 +8,8 @@ SELECT
     count(*) FILTER (search_type = 'Person and Vehicle search') AS vehicle_searches,
     count(DISTINCT lsoa_code) AS areas
 FROM (
-    SELECT *, year(search_date) || '-Q' || quarter(search_date) AS search_quarter FROM labelled_facts
+    SELECT *, year(search_date) || '-Q' || quarter(search_date) AS search_quarter
+    FROM labelled_facts
 )
 GROUP BY CUBE (force_name, search_quarter, broad_sde, search_object)
 HAVING count(*) > 0

@@ -1,7 +1,9 @@
 -- uses: typed_searches
 WITH timed AS (
     SELECT
-        force_name, search_date, isodow(search_date) AS iso_weekday, hour(search_date) AS hour_of_day
+        force_name, search_date,
+        isodow(search_date) AS iso_weekday,
+        hour(search_date) AS hour_of_day
     FROM typed_searches
     WHERE force_name IS NOT NULL AND search_date IS NOT NULL
 ),

@@ -11,7 +11,8 @@ runs AS (
     SELECT
         *,
         year(start) || '-Q' || quarter(start) AS label,
-        year(start) * 4 + quarter(start) - rank() OVER (PARTITION BY lsoa_code ORDER BY start) AS run
+        year(start) * 4 + quarter(start) - rank() OVER (PARTITION BY lsoa_code ORDER BY start)
+            AS run
     FROM hot
 )
 SELECT

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from beatmart.functions.periods import quarter_label, quarter_number
 from beatmart.functions.rates import clamp
 from beatmart.operators.ranking import run_number, sum_before, top_fraction
+from beatmart.plans.facts import count_facts
 from beatmart.plans.models import Models
 from beatmart.storage.scratch import materialize
 
 
 def force_area_counts(models: Models) -> DataFrame:
     """The fact's ``searches`` per ``lsoa_code`` and known ``force_name``."""
-    return models.count_facts_by_place("force_name").where(F.col("force_name").isNotNull())
+    return models.count_by_place("force_name").where(F.col("force_name").isNotNull())
 
 
 def with_home_force(counts: DataFrame) -> DataFrame:
@@ -83,7 +84,8 @@ def search_concentration(counts: DataFrame) -> DataFrame:
 def persistent_hot_areas(models: Models) -> DataFrame:
     """How often, and for how long at a stretch, each area was in a quarter's busiest tenth."""
     quarter = F.col("quarter")
-    counts = models.count_facts(quarter_number("search_date").alias("quarter"))
+    placed = models.place(models.searches)
+    counts = count_facts(placed, quarter_number("search_date").alias("quarter"))
     hot = top_fraction(materialize(counts.where(quarter.isNotNull())), "searches", 10, ["quarter"])
     runs = (
         hot.withColumn("run", run_number(quarter, ["lsoa_code"]))

@@ -1,6 +1,10 @@
 -- uses: typed_searches
 WITH days AS (
-    SELECT force_name, search_date::DATE AS day, count(*) AS n, count(*) FILTER (is_arrest) AS arrests
+    SELECT
+        force_name,
+        search_date::DATE AS day,
+        count(*) AS n,
+        count(*) FILTER (is_arrest) AS arrests
     FROM typed_searches
     GROUP BY ALL
 ),

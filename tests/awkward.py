@@ -40,6 +40,7 @@ def awkward_tables(data_dir: str) -> dict[str, list[dict]]:
     tables["search_chunks"] += [
         *tables["search_chunks"][::3],
         chunk(9001, 1, [{}, {"Force_Name": "other", "a.b": None, "GENDER": ""}]),
+        chunk(9004, 1, [{"_force_name": 1, "": 2, "loaded_at": 3}]),
         chunk(9002, 3, [{"gender": "Male"}, 5]),
         chunk(9003, 9003, [{"gender": "Male"}]),
     ]

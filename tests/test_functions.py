@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from beatmart.functions import casts, json_text, names, periods, search_fields, wkt
+from beatmart.functions import casts, json_text, names, periods, search_fields, sun, wkt
 from beatmart.operators.columns import literal_frame
 from tests.builders import location
 
@@ -67,6 +67,21 @@ def test_complete_months(spark, start, expected):
     assert spark.range(1).select(months).first()[0] == expected
 
 
+def test_the_sun_over_london(spark):
+    london = {"lon": F.lit(-0.13), "lat": F.lit(51.51)}
+    almanac = {
+        "2024-06-21T12:02:00": 61.9,
+        "2024-12-21T11:59:00": 15.1,
+        "2024-06-21T20:22:00": sun.SUNSET,
+        "2024-11-03T16:30:00": sun.SUNSET,
+    }
+
+    def elevation(text):
+        return sun.sun_elevation(casts.to_wall_clock(text), london)
+
+    assert evaluate(spark, elevation, almanac) == pytest.approx(list(almanac.values()), abs=1)
+
+
 def test_column_names(spark):
     assert_maps(spark, names.attribute_column_name, {"Edit___Count": "EDIT__COUNT", "a  b": "A__B"})
     assert_maps(spark, names.header_column_name, {"\t Income, low (%)\n": "INCOME_LOW_PCT"})
