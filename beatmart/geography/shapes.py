@@ -66,11 +66,10 @@ def boundary_release_overlay(raw: DataFrame, release: BoundaryRelease) -> DataFr
     """The share of each current area that falls in each area of a new release."""
     has_code = F.col("code").isNotNull()
     current = polygon_rings(raw, keys=[]).select(F.col("lsoa_code").alias("code"), "rings")
-    new = release.features.select(
-        once(
-            attribute_map(F.col("attributes"))["LSOA21CD"].alias("code"),
-            let(feature_geometry(F.col("geometry")), rings_of).alias("rings"),
-        )
+    sent = release.features.select(
+        attribute_map(F.col("attributes"))["LSOA21CD"].alias("code"), "geometry"
     )
+    rings = let(feature_geometry(F.col("geometry")), rings_of).alias("rings")
+    new = sent.distinct().select("code", once(rings))
     shares = overlay_shares(current.where(has_code), new.where(has_code))
     return shares.toDF("current_code", "release_code", "share")

@@ -31,6 +31,7 @@ from beatmart.storage.scratch import materialize
 RingRule = Literal["any_ring", "even_odd"]
 RING_KEY = ["shape_id", "ring_index"]
 _SHORTEST_RUN = 32
+_SMALLEST_SHARE = 0.03
 
 
 def _runs(lats: Column) -> Column:
@@ -90,9 +91,18 @@ class ShapeIndex:
     @classmethod
     def _of_boxed_rings(cls, boxed: DataFrame) -> "ShapeIndex":
         # Materializing pins the generated ids. Levels are logarithms, so there are only a few.
-        rings = measure(boxed.withColumn("level", box_level()), levels=F.collect_set("level"))
-        is_small = fits_in_memory(boxed.sparkSession, rings.size * MAX_CELLS_PER_BOX)
-        return cls(rings.frame, rings.aggregates["levels"], is_small)
+        rings = measure(
+            boxed.withColumn("level", box_level()),
+            levels=F.collect_set("level"),
+            finest=F.percentile_approx("level", _SMALLEST_SHARE, 1000),
+        )
+        # Every point has to look into every level, so a few islets get none of their own.
+        finest = rings.aggregates["finest"]
+        return cls(
+            rings.frame.withColumn("level", F.greatest("level", F.lit(finest))),
+            [level for level in rings.aggregates["levels"] if level >= finest],
+            fits_in_memory(boxed.sparkSession, rings.size * MAX_CELLS_PER_BOX),
+        )
 
     def where(self, condition: Column) -> "ShapeIndex":
         """The index of the shapes that meet a condition on their own columns."""

@@ -7,6 +7,7 @@ and pivoting are DataFrame operations over all files together.
 import logging
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -85,6 +86,23 @@ def _sheet_rows(content: bytes, layout: SheetLayout | None) -> Iterator[tuple]:
                 yield index, book.sheet_names[index], number, number == header_row, headed
 
 
+def _file_batches(
+    name: str, subject: str, content: bytes, layout: SheetLayout | None
+) -> list[pa.RecordBatch]:
+    """All of a file's rows or, if it fails anywhere, only its problem.
+
+    Until that is known, the rows are held as Arrow batches, which take a fraction of the memory.
+    """
+    rows = ((name, subject, None, *row) for row in _sheet_rows(content, layout))
+    try:
+        blocks = [pa.array(some, _SHEET_ROW) for some in batched(rows, _ROWS_PER_BATCH)]
+    except xlsx.UNREADABLE as error:
+        logger.warning("Cannot read the workbook %s: %r", name, error)
+        problem = {"file_name": name, "subject": subject, "problem": repr(error)}
+        blocks = [pa.array([problem], _SHEET_ROW)]
+    return [pa.RecordBatch.from_struct_array(block) for block in blocks]
+
+
 def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None = None) -> DataFrame:
     """One row per non-empty sheet row, or one with a ``problem`` for an unreadable file.
 
@@ -96,15 +114,8 @@ def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None =
         for batch in batches:
             for file in zip(*batch.columns):
                 name, subject, content = (value.as_py() for value in file)
-                try:
-                    found = _sheet_rows(content, layouts[subject] if layouts else None)
-                    rows = [(name, subject, None, *row) for row in found]
-                except xlsx.UNREADABLE as error:
-                    logger.warning("Cannot read the workbook %s: %r", name, error)
-                    rows = [(name, subject, repr(error), None, None, None, None, None)]
-                for start in range(0, len(rows), _ROWS_PER_BATCH):
-                    some = pa.array(rows[start : start + _ROWS_PER_BATCH], _SHEET_ROW)
-                    yield pa.RecordBatch.from_struct_array(some)
+                layout = layouts[subject] if layouts else None
+                yield from _file_batches(name, subject, content, layout)
 
     if layouts:
         workbooks = workbooks.where(F.col("subject").isin(list(layouts)))

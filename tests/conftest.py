@@ -17,7 +17,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Thousands of small jobs generate more code than the JVM has room for by default.
+        # One session runs thousands of small jobs, each with generated code of its own.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=768m",
         # A zone with daylight saving time shows up code that treats wall-clock times as instants.
         "spark.sql.session.timeZone": "Europe/London",

@@ -62,6 +62,15 @@ def test_spatial_join_matches_brute_force(either_spark, ring_rule):
     assert_same_rows(joined, expected + [(*point, None) for point in odd])
 
 
+def test_an_islet_is_found_without_a_level_of_its_own(spark):
+    areas = [area(n, "A", box(n, 0, n + 1, 1)) for n in range(60)]
+    islet = area(60, "B", box(-1e-4, 5, 1e-4, 5.0001))
+    index = index_areas(frame(spark, "lsoa_raw", [*areas, islet]))
+    points = literal_frame(spark, [(0.0, 5.00005), (0.5, 5.00005)], "lon double, lat double")
+    assert index.levels == [0]
+    assert_same_rows(index.locate(points, ["fid"]), [(0.0, 5.00005, 60)])
+
+
 def test_locating_uses_only_equi_joins_and_no_python(either_spark, capsys):
     index = index_areas(frame(either_spark, "lsoa_raw", [area(1, "A", box(0, 0, 1, 1))]))
     index.locate(literal_frame(either_spark, [(0.5, 0.5)], "lon double, lat double"), []).explain()

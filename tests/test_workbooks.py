@@ -133,6 +133,13 @@ def test_every_kind_of_cell(spark):
     assert [name for name, _ in rows_of(problems_of(scanned))] == ["cut off", "half"]
 
 
+def test_a_sheet_of_many_blocks_is_read_in_full(spark):
+    rows = [[f"area {number}", number] for number in range(25_000)]
+    cells = cells_of(scan_rows(frame(spark, "workbooks", [workbook("long", "any", rows)])))
+    numbers = cells.where("sheet_column = 2").select("sheet_row", "number_value")
+    assert_same_rows(numbers, [(number + 1, float(number)) for number in range(25_000)])
+
+
 def test_ranks_line_up_by_cleaned_header(spark, tmp_path):
     files = [
         workbook("one", "imd", [], [[CODE, RANK, "Year"], ["A", 2.5, 2025], [], [7, "n/a", 2025]]),
