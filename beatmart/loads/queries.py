@@ -1,7 +1,8 @@
 """The loads as queries over a data folder.
 
-Each one runs its job in full against the recorded responses, with a scratch folder as the target,
-and returns what the job stored or reported. That rehearses a load without touching real tables.
+Each one runs its job in full against the folder's recorded sources, and returns what the job stored
+or reported. With a ``target`` the tables are kept there, and a later call carries on from them.
+Without one they go to a scratch folder, which rehearses the load.
 """
 
 from datetime import date
@@ -29,20 +30,24 @@ from beatmart.storage.scratch import scratch_folder
 from beatmart.storage.tables import SwappedTable
 
 
-def _scratch_site(folder: DataFolder) -> Site:
-    """A new site that starts with the folder's searches and load log."""
-    return Site(folder.spark, scratch_folder(folder.spark, "site")).start_from(folder)
+def _site(folder: DataFolder, target: str | None) -> Site:
+    """The site at the target. A new one starts with the folder's searches and load log."""
+    site = Site(folder.spark, target or scratch_folder(folder.spark, "site"))
+    if not site.searches.exists():
+        site.start_from(folder)
+    return site
 
 
 def pending_work(
     spark: SparkSession,
     data_dir: str,
+    target: str | None = None,
     start_month: str = searches.START_MONTH,
     run_date: date = RECORDED_ON,
 ) -> DataFrame:
     """The force-months that the next load has to fetch."""
     folder = DataFolder(spark, data_dir)
-    source, log = RecordedSearchService(folder), _scratch_site(folder).log
+    source, log = RecordedSearchService(folder), _site(folder, target).log
     return searches.pending_work(source, log, start_month, run_date)
 
 
@@ -64,12 +69,13 @@ def malformed_search_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_searches(
     spark: SparkSession,
     data_dir: str,
+    target: str | None = None,
     start_month: str = searches.START_MONTH,
     run_date: date = RECORDED_ON,
 ) -> DataFrame:
     """Load the pending force-months; tell each unit's status, stored rows and log state."""
     folder = DataFolder(spark, data_dir)
-    site, source = _scratch_site(folder), RecordedSearchService(folder)
+    site, source = _site(folder, target), RecordedSearchService(folder)
     return searches.load_searches(source, site.searches, site.log, start_month, run_date).outcome()
 
 
@@ -98,18 +104,21 @@ def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_fill(table.read()).select("column_name", is_new, "filled_rows", "null_rows")
 
 
-def upsert_revised_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_revised_batches(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge republished months into the raw searches; tell each unit's rows before and after."""
     folder = DataFolder(spark, data_dir)
-    table = searches.search_table(spark, scratch_folder(spark, "searches"))
-    table.start_from(folder.path_of("searches_raw"), folder["searches_raw"].schema)
+    table = _site(folder, target).searches
     return searches.upsert_revised_batches(SearchResponses.recorded_in(folder), table)
 
 
-def remove_replayed_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+def remove_replayed_loads(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep only each unit's latest load; tell what went and whether it was an exact replay."""
     raw = DataFolder(spark, data_dir)["searches_raw"]
-    return replays.remove_replayed_loads(raw, scratch_folder(spark, "repaired"))
+    return replays.remove_replayed_loads(raw, target or scratch_folder(spark, "repaired"))
 
 
 def export_searches_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -136,11 +145,12 @@ def boundary_attribute_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return release.attribute_types().drop("fits_64_bits", "position")
 
 
-def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_boundaries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the complete boundary layers, and read them back with their WKT."""
     release = BoundaryRelease(DataFolder(spark, data_dir)["boundary_pages"])
-    target = SwappedTable(spark, scratch_folder(spark, "boundaries"))
-    stored = boundaries.load_boundaries(release, target)
+    table = SwappedTable(spark, target or scratch_folder(spark, "boundaries"))
+    stored = boundaries.load_boundaries(release, table)
+    # The load wrote this text, so it is well-formed and need not be parsed to be described.
     text = F.col("geometry_wkt")
     commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
     return boundaries.as_raw_boundaries(stored, *FEATURE_KEY).withColumns(
@@ -151,14 +161,19 @@ def load_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_boundary_release(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_boundary_release(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Merge the new boundary release into the area table; tell what happened to each area."""
     folder = DataFolder(spark, data_dir)
-    areas = SwappedTable(spark, scratch_folder(spark, "areas"))
+    areas = SwappedTable(spark, target or scratch_folder(spark, "areas"))
+
+    def start_if_absent() -> None:
+        if areas.read() is None:
+            areas.replace(boundaries.one_row_per_code(folder["lsoa_raw"]))
+
     _, release = run_together(
-        spark,
-        lambda: areas.replace(boundaries.one_row_per_code(folder["lsoa_raw"])),
-        lambda: BoundaryRelease(folder["boundary_pages"]),
+        spark, start_if_absent, lambda: BoundaryRelease(folder["boundary_pages"])
     )
     actions = boundaries.merge_boundary_release(release, areas)
     stored = areas.read().select(
@@ -187,23 +202,24 @@ def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_sheets.column_types().drop("headers", "position")
 
 
-def load_imd(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_imd(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the deprivation workbooks, and read back each area's rank and decile."""
-    load = sheets.load_imd(DataFolder(spark, data_dir)["workbooks"], scratch_folder(spark, "imd"))
+    files = DataFolder(spark, data_dir)["workbooks"]
+    load = sheets.load_imd(files, target or scratch_folder(spark, "imd"))
     return stage_imd(sheets.as_raw_imd(load.table))
 
 
-def load_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the census workbooks, and read back the residents per area and ethnic group."""
     files = DataFolder(spark, data_dir)["workbooks"]
-    load = sheets.load_demographics(files, scratch_folder(spark, "census"))
+    load = sheets.load_demographics(files, target or scratch_folder(spark, "census"))
     return load.table.withColumnRenamed("residents", "pop_count")
 
 
-def load_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_area_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the lookup workbooks, and read back the links from old to new areas."""
     files = DataFolder(spark, data_dir)["workbooks"]
-    table = sheets.load_area_lookup(files, scratch_folder(spark, "lookup")).table
+    table = sheets.load_area_lookup(files, target or scratch_folder(spark, "lookup")).table
     return table.select(
         [column_or_null(table, name).cast("string").alias(name) for name in sheets.LOOKUP_COLUMNS]
     )
@@ -212,13 +228,14 @@ def load_area_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_end_to_end(
     spark: SparkSession,
     data_dir: str,
+    target: str | None = None,
     start_month: str = searches.START_MONTH,
     run_date: date = RECORDED_ON,
 ) -> DataFrame:
     """Run all loads, the build and the checks; tell each mart's size and failed checks."""
     folder = DataFolder(spark, data_dir)
     return refresh(
-        _scratch_site(folder),
+        _site(folder, target),
         RecordedSearchService(folder),
         folder["boundary_pages"],
         folder["workbooks"],

@@ -118,12 +118,15 @@ def locate_searches_with_holes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_refresh(
-    spark: SparkSession, data_dir: str, first_build_until: datetime = datetime(2025, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    first_build_until: datetime = datetime(2025, 7, 1),
 ) -> DataFrame:
     """Build the fact from the earlier loads, refresh it with the rest, and count what it holds."""
     models = Models.from_folder(spark, data_dir)
     raw = models.raw["searches_raw"]
-    stored = incremental.IncrementalFact(spark, scratch_folder(spark, "fact"))
+    stored = incremental.IncrementalFact(spark, target or scratch_folder(spark, "fact"))
     first = stored.refresh(
         raw.where(F.col("loaded_at") < wall_clock(first_build_until)), models.areas
     )
@@ -139,12 +142,14 @@ def incremental_fact_refresh(
     )
 
 
-def merge_dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_dimension_labels(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Add the answers' new labels to the dimensions; show which ids a rebuild would shift."""
-    folder, target = DataFolder(spark, data_dir), scratch_folder(spark, "dimensions")
+    folder, target = DataFolder(spark, data_dir), target or scratch_folder(spark, "dimensions")
     _, answers = run_together(
         spark,
-        lambda: write_tables(spark, dimension_tables(Models(spark, folder).members), target),
+        lambda: stable_ids.build_if_absent(target, Models(spark, folder)),
         lambda: Answers(SearchResponses.recorded_in(folder)),
     )
     return stable_ids.merge_dimension_labels(target, answers.standard_rows())

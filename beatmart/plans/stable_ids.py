@@ -14,12 +14,22 @@ from beatmart.plans.dimensions import (
     read_members,
     rebuilt_members,
 )
+from beatmart.plans.models import Models
 from beatmart.plans.staging import type_searches
+from beatmart.plans.warehouse import write_tables
 from beatmart.session import run_together
+from beatmart.storage.files import exists
 from beatmart.storage.scratch import materialize
 from beatmart.storage.tables import write_table
 
 
+def build_if_absent(folder: str, models: Models) -> None:
+    """Store the models' dimensions under a folder, unless it holds a complete set already."""
+    markers = (f"{folder}/{dimension.name}/_SUCCESS" for dimension in FACT_DIMENSIONS)
+    if not all(exists(models.spark, marker) for marker in markers):
+        write_tables(models.spark, dimension_tables(models.members), folder)
+
+
 def _insert_members(new: Measured, folder: str) -> None:
     """Append members to the stored dimensions. A rerun finds whichever a stop left out."""
     spark, tables = new.frame.sparkSession, dimension_tables(new)

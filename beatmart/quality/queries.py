@@ -12,9 +12,9 @@ from beatmart.sources.tables import RECORDED_ON, DataFolder
 from beatmart.storage.scratch import scratch_folder
 
 
-def check_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build the marts and run all 29 uniqueness, null and relationship checks on them."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "marts"))
+    warehouse = Warehouse(spark, target or scratch_folder(spark, "marts"))
     return mart_checks.check_marts(warehouse.build(Models.from_folder(spark, data_dir)))
 
 

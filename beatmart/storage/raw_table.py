@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from beatmart.functions.names import column, distinct_names
 from beatmart.operators.joins import broadcast_if_small, join_null_safe
-from beatmart.storage.files import Notes
+from beatmart.storage.files import Notes, qualified
 from beatmart.storage.tables import WriteMode, folder_name
 
 
@@ -41,14 +41,18 @@ class RawTable:
         note = self._columns.latest()
         return StructType.fromJson(note["schema"]) if note else StructType()
 
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._columns.latest() is not None
+
     def start_from(self, history_path: str, schema: StructType) -> None:
         """Take an existing Parquet table as this one's first rows, without copying them.
 
         Those files are only ever read. A partition that is written later stands in for their rows
         of that partition.
         """
+        self._history.add(path=qualified(self._spark, history_path), schema=schema.jsonValue())
         self.add_columns(schema)
-        self._history.add(path=history_path, schema=schema.jsonValue())
 
     def add_columns(self, wanted: StructType) -> list[str]:
         """Create the table or add the columns that it lacks, whatever their case; name those."""
