@@ -15,6 +15,7 @@ def _list_of(item: str) -> str:
     return rf"\(\s*+{item}(?:\s*+,\s*+{item})*+\s*+\)"
 
 
+_KINDS = ("POLYGON", "MULTIPOLYGON", "POINT")
 _PAIR = rf"{DECIMAL_NUMBER}\s++{DECIMAL_NUMBER}"
 _POLYGON = _list_of(_list_of(_PAIR))
 _WELL_FORMED = (
@@ -46,7 +47,7 @@ def _is_sound(ring: Column) -> Column:
 
 def from_wkt(text: Column) -> Column:
     """Read WKT as a geometry; null for malformed text, unclosed rings and other kinds of shape."""
-    kind = F.upper(F.regexp_extract(text, r"^\s*(\w+)", 1))
+    kind = F.coalesce(*(F.when(text.rlike(rf"^\s*+(?i:{name})"), name) for name in _KINDS))
 
     def checked(polygons: Column) -> Column:
         return F.when(F.forall(F.flatten(polygons), _is_sound), make_geometry(kind, polygons))

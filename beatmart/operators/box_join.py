@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import BOX
-from beatmart.operators.joins import shuffled
+from beatmart.operators.joins import salt_hot_keys, shuffled
 
 MAX_CELLS_PER_BOX = 4
 _GROWTH = 4.0
@@ -41,21 +41,33 @@ def _in_cells(boxes: DataFrame) -> DataFrame:
 
 
 def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, levels: Sequence[int], same: Sequence[str] = ()
+    points: DataFrame,
+    boxes: DataFrame,
+    levels: Sequence[int],
+    are_few: bool,
+    same: Sequence[str] = (),
 ) -> DataFrame:
     """Pair each point (``lon``, ``lat``) once with every box (``BOX``, ``level``) that holds it.
 
-    ``levels`` lists the boxes' levels, and ``same`` names columns in which a pair must agree.
+    ``levels`` lists the boxes' levels, and ``same`` names columns in which a pair must agree. Boxes
+    that were measured and ``are_few`` are broadcast. Otherwise the points are counted first, so
+    that those of a crowded cell can be dealt out to several tasks.
     """
-    lon, lat = F.col("lon"), F.col("lat")
+    lon, lat, keys = F.col("lon"), F.col("lat"), [*_CELL, *same]
     probes = points.withColumn("level", _each_level(levels)).withColumns(
         {"_column": _cell_of(lon), "_row": _cell_of(lat)}
     )
+    if are_few:
+        pairs = probes.join(F.broadcast(_in_cells(boxes)), keys)
+    else:
+        probes, filed, keys = salt_hot_keys(
+            probes, _in_cells(boxes), probes.groupBy(keys).count(), "count", F.xxhash64(lon, lat)
+        )
+        pairs = probes.join(shuffled(filed), keys)
     return (
-        probes.join(_in_cells(boxes), [*_CELL, *same])
-        .where(lon.between(F.col("min_lon"), F.col("max_lon")))
+        pairs.where(lon.between(F.col("min_lon"), F.col("max_lon")))
         .where(lat.between(F.col("min_lat"), F.col("max_lat")))
-        .drop(*_CELL)
+        .drop(*_CELL, "_salt")
     )
 
 

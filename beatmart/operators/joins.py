@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from beatmart.functions.names import column
+from beatmart.functions.rates import total
 from beatmart.session import shuffle_partitions
 from beatmart.storage.scratch import materialize_with
 
@@ -104,6 +105,34 @@ def join_aggregates(key: str, first: DataFrame, *others: DataFrame) -> DataFrame
     return first
 
 
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, key_rows: DataFrame, weight: str, spread_by: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepare a shuffled join such that no key overloads a task; give both sides and their keys.
+
+    ``key_rows`` has the keys and, as ``weight``, their numbers of ``rows``. If any is hot,
+    ``_salt`` becomes a further key: the whole number ``spread_by`` deals that key's rows out to
+    several salts, and the ``table`` has its rows repeated for each.
+    """
+    spark, on = rows.sparkSession, key_rows.drop(weight).columns
+    all_rows, heaviest = key_rows.agg(total(weight), F.zeroifnull(F.max(weight))).first()
+    most_salts = _SALTS_PER_TASK * shuffle_partitions(spark)
+    rows_per_salt = max(all_rows // most_salts, int(spark.conf.get(*HOT_KEY_ROWS)))
+    if heaviest <= rows_per_salt:
+        return rows, table, on
+
+    # No more than ``most_salts`` keys can be this heavy, which bounds the broadcast.
+    hot = key_rows.where(F.col(weight) > rows_per_salt).distinct()
+    hot = F.broadcast(hot.select(*on, F.ceil(F.col(weight) / rows_per_salt).alias("_salts")))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(side, hot, on, "left").withColumn("_salt", salt).drop("_salts")
+
+    each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, F.pmod(spread_by, salts)), salted(table, each_salt), [*on, "_salt"]
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -113,31 +142,24 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most a few rows per key. Null keys match.
 
-    A small table is broadcast. Otherwise both sides are shuffled, and the rows of a key that would
-    overload a task are dealt out to several. For that the table's column ``weight``, which is not
-    returned, tells how many rows have the key. If the table lacks some keys, ``all_keys`` has to
-    give the weights of all, since rows without a match are shuffled too.
+    A small table is broadcast. Otherwise both sides are shuffled, with hot keys salted. For that
+    the table's column ``weight``, which is not returned, tells how many rows have the key. If the
+    table lacks some keys, ``all_keys`` has to give the weights of all, since rows without a match
+    are shuffled too.
     """
     spark, measured = table.sparkSession, measure(table)
-    if measured.is_small or measured.rows == 0:
+    if measured.is_small:
         return join_null_safe(rows, measured.for_join().drop(weight), on)
 
-    table, keys, tasks = measured.frame, list(on), shuffle_partitions(spark)
-    all_keys = table if all_keys is None else all_keys
-    all_rows, heaviest = all_keys.agg(F.sum(weight), F.max(weight)).first()
-    rows_per_salt = max(all_rows // (_SALTS_PER_TASK * tasks), int(spark.conf.get(*HOT_KEY_ROWS)))
-    if heaviest > rows_per_salt:
-        salts = F.ceil(F.col(weight) / rows_per_salt)
-        # Only so many keys per task can hold more than a salt's share, which bounds the broadcast.
-        hot_keys = all_keys.where(salts > 1).select(*on, salts.alias("_salts")).distinct()
-        # A task that is run again has the same partition id, so a retry salts its rows alike.
-        own_salt = F.coalesce(F.spark_partition_id() % F.col("_salts"), F.lit(0))
-        rows = join_null_safe(rows, F.broadcast(hot_keys), on, "left").withColumn("_salt", own_salt)
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys.append("_salt")
+    key_rows = (measured.frame if all_keys is None else all_keys).select(*on, weight)
+    # Rows may be equal in every column, but not in their task, whose id a retry keeps.
+    rows, table, keys = salt_hot_keys(
+        rows, measured.frame.drop(weight), key_rows, weight, spread_by=F.spark_partition_id()
+    )
     # A hash join spares the many rows a sort, but each task has to hold its share of the table.
-    strategy = "shuffle_hash" if fits_in_memory(spark, measured.size / tasks) else "merge"
-    return join_null_safe(rows, table.drop(weight).hint(strategy), keys).drop("_salts", "_salt")
+    share = measured.size / shuffle_partitions(spark)
+    strategy = "shuffle_hash" if fits_in_memory(spark, share) else "merge"
+    return join_null_safe(rows, table.hint(strategy), keys).drop("_salt")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

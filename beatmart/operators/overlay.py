@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import BOX, bounding_box
 from beatmart.operators.box_join import box_level, overlapping_boxes
+from beatmart.operators.joins import shuffled
 from beatmart.session import run_together, send_with_tasks, shuffle_partitions
 from beatmart.storage.scratch import materialize, materialize_with
 
@@ -23,6 +24,7 @@ send_with_tasks(__name__)
 # A case measures the surface inside its subject and any of its covers, but none of its masks.
 _SUBJECT, _COVER, _MASK = range(3)
 _VERTICES_AT_ONCE = 50_000
+_VERTICES_PER_BAND = 20_000
 _NOISE = 1e-9
 
 
@@ -145,34 +147,56 @@ def _earlier_overlapping_shapes(shapes: DataFrame, levels: list[int]) -> DataFra
     )
 
 
-def overlay_shares(areas: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``share`` of each area ``code``'s surface that each ``other_code`` covers.
+def _in_bands(shapes: DataFrame) -> DataFrame:
+    """Cut the box of a very detailed shape into horizontal bands, for several tasks to measure."""
+    bands, band = F.col("bands"), F.col("band")
+    height = (F.col("max_lat") - F.col("min_lat")) / bands
+    limits = {
+        "min_lat": F.col("min_lat") + band * height,
+        "max_lat": F.col("max_lat") - (bands - 1 - band) * height,
+    }
+    return (
+        shapes.withColumn("bands", F.ceil(F.size(F.flatten("rings")) / _VERTICES_PER_BAND))
+        .withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1)))
+        .withColumns(limits)
+    )
 
-    Both sides have a row per shape, with ``code`` and ``rings``. A shape covers what lies inside an
-    odd number of its rings, and an area covers the union of its shapes.
+
+def _cases(areas: DataFrame, others: DataFrame, levels: list[int]) -> DataFrame:
+    """Each band once per ``other_code`` that may cover it, with its ``covers`` and ``masks``.
+
+    Covering a shape with itself, under a null code, gives its whole surface.
     """
-    spark = areas.sparkSession
-    (areas, own_levels), (others, other_levels) = run_together(
-        spark, partial(_numbered, areas), partial(_numbered, others)
-    )
-    levels = list({*own_levels, *other_levels})
+    bands, band = _in_bands(areas), ["id", "band"]
     covers = (
-        overlapping_boxes(areas.drop("rings"), others.drop("rings"), levels)
+        overlapping_boxes(bands.drop("rings"), others.drop("rings"), levels)
         .join(others.select(F.col("id").alias("other_id"), "rings"), "other_id")
-        .select("id", "other_code", "other_min_lat", "other_max_lat", "rings")
+        .select(*band, "other_code", "other_min_lat", "other_max_lat", "rings")
     )
-    # Covering each shape with itself, under a null code, gives its area's whole surface.
-    cases = (
-        covers.unionByName(areas.select("id", "rings"), allowMissingColumns=True)
-        .repartition(shuffle_partitions(spark), "id")
-        .groupBy("id", "other_code")
+    subjects = bands.join(_earlier_overlapping_shapes(areas, levels), "id", "left")
+    return (
+        covers.unionByName(bands.select(*band, "rings"), allowMissingColumns=True)
+        .repartition(shuffle_partitions(areas.sparkSession), *band)
+        .groupBy(*band, "other_code")
         .agg(
             F.collect_list(_in_role(_COVER)).alias("covers"),
             F.min("other_min_lat").alias("other_min_lat"),
             F.max("other_max_lat").alias("other_max_lat"),
         )
-        .join(areas.join(_earlier_overlapping_shapes(areas, levels), "id", "left"), "id")
+        .join(shuffled(subjects), band)
+    )
+
+
+def overlay_shares(areas: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``share`` of each area ``code``'s surface that each ``other_code`` covers.
+
+    Both sides have a row per shape, with ``code`` and ``rings``. A shape covers what lies inside an
+    odd number of its rings, and an area covers the union of its shapes.
+    """
+    (areas, own_levels), (others, other_levels) = run_together(
+        areas.sparkSession, partial(_numbered, areas), partial(_numbered, others)
     )
+    cases = _cases(areas, others, list({*own_levels, *other_levels}))
     surface = F.arrow_udf(_surfaces, "double")(
         F.concat(F.array(_in_role(_SUBJECT)), "covers", F.coalesce("masks", F.array())),
         F.greatest("min_lat", "other_min_lat"),

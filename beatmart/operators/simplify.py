@@ -74,7 +74,7 @@ def _corners(cycle: Column) -> Column:
 
     def with_apex(ends: Column) -> Column:
         heights = F.transform(
-            F.array_except(cycle, ends),
+            F.filter(cycle, lambda vertex: ~F.array_contains(ends, vertex)),
             lambda vertex: F.struct(F.abs(side_of(ends[0], ends[1], vertex)), vertex.alias("apex")),
         )
         return F.array_compact(F.array_append(ends, F.array_max(heights)["apex"]))

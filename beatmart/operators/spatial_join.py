@@ -14,6 +14,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatmart.functions.evaluation import let
 from beatmart.functions.geometry import (
     BOX,
     METRES_PER_DEGREE,
@@ -78,14 +79,14 @@ class ShapeIndex:
     @classmethod
     def build(cls, polygons: DataFrame) -> "ShapeIndex":
         """Index rows that have an array of ``rings``."""
-        ring, lats = F.col("ring"), F.col("lats")
+        ring = F.col("ring")
         return cls._of_boxed_rings(
             polygons.withColumn("shape_id", F.monotonically_increasing_id())
             .withColumn("ring_count", F.size("rings"))
             .select("*", F.posexplode("rings").alias("ring_index", "ring"))
             .withColumns({"lons": ring["lon"], "lats": ring["lat"], **bounding_box(ring)})
             .drop("rings", "ring")
-            .withColumn("runs", _runs(lats))
+            .withColumn("runs", let(F.col("lats"), _runs))
         )
 
     @classmethod
@@ -197,9 +198,9 @@ class ShapeIndex:
     ) -> DataFrame:
         """One row per point and ``edge`` of a run that comes within ``margin`` of its latitude."""
         rings = self.rings.select(*RING_KEY, *columns, *BOX, "level", "lons", "lats", "runs")
-        rings = F.broadcast(rings) if self.is_small else shuffled(rings)
+        pairs = points_in_boxes(points, rings, self.levels, self.is_small, same)
         is_level = F.col("lat").between(F.col("south") - margin, F.col("north") + margin)
-        return _edges_of_runs(points_in_boxes(points, rings, self.levels, same), is_level)
+        return _edges_of_runs(pairs, is_level)
 
 
 def _edges_of_runs(rings: DataFrame, is_wanted_run: Column) -> DataFrame:

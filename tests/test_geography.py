@@ -8,11 +8,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from beatmart.geography import queries, zones
+from beatmart.geography import queries, shapes, zones
 from beatmart.loads.queries import load_boundaries
 from beatmart.plans.models import Models
 from beatmart.reports.ethnicity import BAND_RESIDENTS
-from tests.builders import area, box, write_folder
+from tests.builders import area, box, frame, write_folder
 from tests.support import rows_of, sql_rows, wkt_rings
 
 TOLERANCE = 0.0002
@@ -70,10 +70,18 @@ def test_simplified_rings_stay_close_and_meet_their_neighbours(spark, any_data):
     assert sum(after for _, after, _ in found.values()) <= 2 * plain
 
 
-def covered(shapes, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Which points lie inside an odd number of the rings of any of the shapes."""
+def test_a_very_detailed_island_is_simplified(spark):
+    angles = np.linspace(0, 2 * math.pi, 60_000, endpoint=False)
+    coast = list(zip(np.cos(angles).tolist(), np.sin(angles).tolist()))
+    raw = frame(spark, "lsoa_raw", [area(1, "A", coast + coast[:1])])
+    (ring,) = shapes.simplify_boundaries(raw).collect()
+    assert ring.vertices_before == 60_001 and 150 < ring.vertices_after < 400
+
+
+def covered(polygons, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which points lie inside an odd number of the rings of any of the polygons."""
     result = np.zeros(x.shape, bool)
-    for rings in shapes:
+    for rings in polygons:
         inside = np.zeros(x.shape, bool)
         for (x1, y1), (x2, y2) in (edge for ring in rings for edge in pairwise(ring)):
             side = (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1)

@@ -77,6 +77,7 @@ def test_locating_uses_only_equi_joins_and_no_python(either_spark, capsys):
     plan = capsys.readouterr().out
     assert not any(slow in plan for slow in ("NestedLoop", "Cartesian", "Python", "lambdafunction"))
     assert ("BroadcastHashJoin" in plan) == index.is_small
+    assert ("SortMergeJoin" in plan) != index.is_small
 
 
 def test_boxes_of_all_sizes_meet_exactly_once(spark):
@@ -123,6 +124,14 @@ def test_overlay_honours_holes_unions_and_crossings(spark):
     assert_same_rows(overlay_shares(current, new), expected)
 
 
+def test_overlay_of_a_shape_that_is_measured_in_bands(spark):
+    angles = np.linspace(0, 2 * math.pi, 44_000, endpoint=False)
+    circle = list(zip(np.cos(angles).tolist(), np.sin(angles).tolist()))
+    disc = shapes_of(spark, area(1, "disc", circle + circle[:1]))
+    new = shapes_of(spark, area(1, "quarter", box(0, 0, 2, 2)), area(2, "half", box(-2, -2, 0, 2)))
+    assert_same_rows(overlay_shares(disc, new), [("disc", "quarter", 0.25), ("disc", "half", 0.5)])
+
+
 def test_overlay_of_tangled_rings_matches_a_fine_raster(spark):
     rng = random.Random(6)
     rings = [random_ring(rng, 24, 9) for _ in range(6)]
