@@ -135,21 +135,25 @@ def salt_hot_keys(
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     weight: str,
     all_keys: DataFrame | None = None,
+    how: str = "inner",
+    null_matches: bool = True,
 ) -> DataFrame:
-    """Join many ``rows`` to a ``table`` that has at most a few rows per key. Null keys match.
+    """Join many ``rows`` to a ``table`` that has at most a few rows per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, with hot keys salted. For that
     the table's column ``weight``, which is not returned, tells how many rows have the key. If the
     table lacks some keys, ``all_keys`` has to give the weights of all, since rows without a match
-    are shuffled too.
+    are shuffled too. ``how`` is ``inner`` or ``left``. Where no key is null, turning off
+    ``null_matches`` makes the join cheaper.
     """
-    spark, measured = table.sparkSession, measure(table)
+    spark, join = rows.sparkSession, join_null_safe if null_matches else type(rows).join
+    measured = table if isinstance(table, Measured) else measure(table)
     if measured.is_small:
-        return join_null_safe(rows, measured.for_join().drop(weight), on)
+        return join(rows, measured.for_join().drop(weight), list(on), how)
 
     key_rows = (measured.frame if all_keys is None else all_keys).select(*on, weight)
     # Rows may be equal in every column, but not in their task, whose id a retry keeps.
@@ -159,7 +163,7 @@ def lookup(
     # A hash join spares the many rows a sort, but each task has to hold its share of the table.
     share = measured.size / shuffle_partitions(spark)
     strategy = "shuffle_hash" if fits_in_memory(spark, share) else "merge"
-    return join_null_safe(rows, table.hint(strategy), keys).drop("_salt")
+    return join(rows, table.hint(strategy), keys, how).drop("_salt")
 
 
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:

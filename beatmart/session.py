@@ -1,11 +1,12 @@
 """Starting a Spark session and running work on it."""
 
+import pickle
 import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Recommended for speed and housekeeping. No result depends on them.
@@ -45,3 +46,18 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
 def send_with_tasks(module_name: str) -> None:
     """Have a module's code travel with its tasks, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+class _WithCode:
+    """Pickles as the value itself, together with the code of the modules that travel with tasks."""
+
+    def __init__(self, value: Any):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast_with_code(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of bounded size whose class the executors have not installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))

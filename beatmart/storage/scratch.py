@@ -41,12 +41,12 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(observed), found.get
 
 
-def materialize_as_table(frame: DataFrame) -> DataFrame:
+def materialize_as_table(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``materialize``, but through Parquet, so that Spark learns the frame's true size.
 
     Loops need this: a checkpoint keeps the estimated size, which multiplies with every join.
     """
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
