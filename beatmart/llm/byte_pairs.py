@@ -1,16 +1,12 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions over literal tables.
 
-In a trained vocabulary every token is made by one merge, after all merges of lower rank. So a word
-is encoded by looking up which of its substrings are tokens, and folding their merges over its bytes
-in order of rank. The fold's state is a text such as ``<71><68>``, in which a merge is a ``replace``.
-
-Each distinct word of a run of documents is encoded once. Python only numbers the distinct words;
+A word is an array of bytes, and ``aggregate`` folds merges over it, always the one of lowest rank
+next. Each distinct word of a run of documents is encoded once. Python only numbers those words;
 splitting, merging and decoding all happen in the JVM, and nothing is shuffled.
 """
 
 import base64
 import json
-import zlib
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise
@@ -20,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructType
 
 from beatmart.functions.evaluation import let
 from beatmart.llm.texts import text_of
@@ -32,28 +28,45 @@ send_with_tasks(__name__)
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A run of documents holds about this many words at most, which bounds a task's memory.
 WORDS_PER_RUN = 4_000_000
+# Merging pair by pair takes time in the square of a word's bytes; from here on a sweep is quicker.
+LONG_WORD = 2048
 
-# Spark searches a map entry by entry, so the rank map is cut into many small ones by a checksum.
-_SHARDS = 1 << 14
+# Spark searches a map entry by entry, so the rank map is cut into this many small ones.
+_SHARDS = 8191
+# Two ids, or a rank and an id, are kept in one 64-bit number.
+_ID_BITS = 24
+_NO_RANK = (1 << _ID_BITS) - 1
 
 
-def _literal(value: list, data_type: str) -> Column:
-    """A large constant in one call to the JVM; the optimizer folds it into a literal."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+def _both(high: Column, low: Column) -> Column:
+    return F.shiftleft(high, _ID_BITS).bitwiseOR(low)
+
 
+def _high(both: Column) -> Column:
+    return F.shiftright(both, _ID_BITS)
 
-def concat_bytes(parts: Column) -> Column:
-    """The binary values of an array one after the other, in linear time."""
-    return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
+def _low(both: Column) -> Column:
+    return both.bitwiseAND(_NO_RANK)
+
+
+def _literal(value: list, data_type: str) -> Column:
+    """A large constant in one call to the JVM; the optimizer folds it into a literal."""
+    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
 
-def _byte_table(values: list[bytes]) -> Column:
-    encoded = [base64.b64encode(value).decode() for value in values]
-    return _literal(encoded, "array<binary>").cast("array<string>")
+
+def _spell(ids: Column, pieces: list[bytes]) -> Column:
+    """The binary pieces of the ids, one after the other. Joining them as text copies each once."""
+    encoded = [base64.b64encode(piece).decode() for piece in pieces]
+    table = _literal(encoded, "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda rank: F.get(table, rank)), "").cast("binary")
 
 
 def _parents(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
-    """The two tokens that the merges of lower rank make of a token's bytes."""
+    """The two tokens that the merges of lower rank make of a token's bytes.
+
+    Within a text its bytes go through the same merges, so no other pair ever makes this token.
+    """
     parts, own = [token[at : at + 1] for at in range(len(token))], ranks[token]
     while len(parts) > 2:
         merges = [ranks.get(left + right, own) for left, right in pairwise(parts)]
@@ -64,18 +77,76 @@ def _parents(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
     return ranks[parts[0]], ranks[parts[1]]
 
 
+def _merge_pair_by_pair(ids: Column, rank_map: Column) -> Column:
+    """Apply the leftmost merge of lowest rank until none is left.
+
+    A cell of the state holds the rank of merging a token with the next, above the token's id. A
+    merge thus takes the least cell, and looks up two new ranks. The first cell is only padding.
+    """
+    no_rank = F.lit(_NO_RANK).cast("long")
+
+    def cell(token: Column, following: Column) -> Column:
+        pair = _both(token, following)
+        return _both(F.coalesce(rank_map[pair % _SHARDS][pair], no_rank), token)
+
+    def merge_at(cells: Column, place: Column) -> Column:
+        before, merged, after = _low(cells[place - 2]), _high(cells[place - 1]), place + 1
+        changed = F.array(cell(before, merged), cell(merged, _low(F.get(cells, after))))
+        return F.concat(F.slice(cells, 1, place - 2), changed, F.slice(cells, after + 1, _NO_RANK))
+
+    def step(cells: Column, _: Column) -> Column:
+        least = F.array_min(cells)
+        merged = let(F.array_position(cells, least).cast("int"), lambda at: merge_at(cells, at))
+        return F.when(_high(least) < no_rank, merged).otherwise(cells)
+
+    def tokens(cells: Column) -> Column:
+        return F.transform(F.slice(cells, 2, _NO_RANK), lambda each: _low(each).cast("int"))
+
+    cells = F.transform(ids, lambda token, at: cell(token, F.get(ids, at + 1)))
+    return F.aggregate(ids, F.concat(F.array(_both(no_rank, no_rank)), cells), step, tokens)
+
+
+def _sweep_all_merges(ids: Column, rank_map: Column) -> Column:
+    """Apply the vocabulary's merges in order of rank, each wherever it fits, in linear time.
+
+    The state is a text such as ``<71><68>`` together with the tokens that it has ever held.
+    """
+
+    def written(tokens: Column) -> Column:
+        return F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
+
+    def step(state: Column, merge: Column) -> Column:
+        left, right, rank = _high(merge["key"]), _low(merge["key"]), merge["value"]
+        text, seen, pair = state["text"], state["seen"], written(F.array(left, right))
+        fits = F.array_contains(seen, left) & F.array_contains(seen, right) & text.contains(pair)
+        merged = F.replace(text, pair, written(F.array(rank))).alias("text")
+        after = F.struct(merged, F.array_append(seen, rank).alias("seen"))
+        return F.when(fits, after).otherwise(state)
+
+    def tokens(state: Column) -> Column:
+        return F.regexp_extract_all(state["text"], F.lit(r"\d+"), 0).cast("array<int>")
+
+    entries = F.flatten(F.transform(rank_map, lambda shard: F.map_entries(shard)))
+    merges = F.array_sort(entries, lambda one, other: (one["value"] - other["value"]).cast("int"))
+    start = F.struct(written(ids).alias("text"), F.array_distinct(ids).alias("seen"))
+    return F.aggregate(merges, start, step, tokens)
+
+
 def _number_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
     """One row per run: its documents' ids, its distinct words, and each text as their numbers."""
     for batch in batches:
         before = batch["words"].offsets.to_numpy().astype(np.int64)
         runs = before[:-1] * (before[-1] // most + 1) // (before[-1] + 1)
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(runs)) + 1), len(batch)]):
-            words = batch["words"][start:end].flatten().dictionary_encode()
-            offsets = (before[start : end + 1] - before[start]).astype(np.int32)
+            words = batch["words"][start:end].flatten().cast(pa.binary()).dictionary_encode()
+            distinct = words.dictionary.tolist()
+            data = np.frombuffer(b"".join(distinct), np.uint8).astype(np.int16)
+            first_bytes = np.cumsum([0, *map(len, distinct)], dtype=np.int32)
+            first_words = (before[start : end + 1] - before[start]).astype(np.int32)
             run = {
                 "doc_id": batch["doc_id"][start:end],
-                "words": words.dictionary.cast(pa.binary()),
-                "numbers": pa.ListArray.from_arrays(offsets, words.indices),
+                "words": pa.ListArray.from_arrays(first_bytes, data),
+                "numbers": pa.ListArray.from_arrays(first_words, words.indices),
             }
             yield pa.record_batch(
                 {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in run.items()}
@@ -83,7 +154,7 @@ def _number_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.R
 
 
 class BytePairs:
-    """A vocabulary given as ranks, which are the ids and run from 0 without gaps."""
+    """A trained vocabulary given as ranks, which are the ids and run from 0 without gaps."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if sorted(ranks.values()) != list(range(len(ranks))):
@@ -101,78 +172,57 @@ class BytePairs:
 
     @cached_property
     def _rank_map(self) -> Column:
+        """From each pair of ids that can be merged to the rank, and so the id, of the result."""
         shards = [{} for _ in range(_SHARDS)]
         for token, rank in self._ranks.items():
-            key = token.hex().upper()
-            shards[zlib.crc32(key.encode()) % _SHARDS][key] = rank
-        return _literal(shards, "array<map<string, int>>")
+            if len(token) > 1:
+                left, right = _parents(token, self._ranks)
+                pair = left << _ID_BITS | right
+                shards[pair % _SHARDS][pair] = rank
+        return _literal(shards, "array<map<string, long>>").cast("array<map<long, long>>")
 
-    @cached_property
-    def _merges(self) -> Column:
-        """For each rank, the state's text for the two parents and for the token."""
-        merges = [
-            ["<{}><{}>".format(*_parents(token, self._ranks)), f"<{rank}>"] if token[1:] else None
-            for rank, token in enumerate(self._tokens)
-        ]
-        return _literal(merges, "array<array<string>>")
-
-    def _rank_of(self, digits: Column) -> Column:
-        """The rank of the token with these hexadecimal digits, or null if there is none."""
-        shard = F.crc32(digits).bitwiseAND(_SHARDS - 1).cast("int")
-        return self._rank_map[shard][digits.cast("string")]
-
-    def _encode_word(self, digits: Column) -> Column:
-        """The ids of one word, given as the hexadecimal digits of its bytes."""
-        size = F.shiftright(F.octet_length(digits), 1)
-        longest = max(map(len, self._tokens))
-
-        def ranks_of_length(length: Column) -> Column:
-            starts = F.sequence(F.lit(1), 2 * (size - length) + 1, F.lit(2))
-            return F.transform(starts, lambda at: self._rank_of(F.substring(digits, at, 2 * length)))
-
-        def merge(state: Column, rank: Column) -> Column:
-            return F.replace(state, self._merges[rank][0], self._merges[rank][1])
-
-        lengths = F.sequence(F.lit(2), F.least(size, F.lit(max(longest, 2))))
-        found = F.flatten(F.transform(lengths, lambda n: F.array_compact(ranks_of_length(n))))
-        merges = F.when(size > 1, F.sort_array(F.array_distinct(found))).otherwise(F.array())
-        single_bytes = F.array_join(ranks_of_length(F.lit(1)).cast("array<string>"), "><")
-        merged = F.aggregate(merges, F.concat(F.lit("<"), single_bytes, F.lit(">")), merge)
-        numbers = F.replace(F.substring(merged, F.lit(2), F.lit(2**31 - 2)), F.lit(">"))
-        return F.when(size > 0, F.split(numbers, "<").cast("array<int>")).otherwise(F.array())
-
-    def encode(self, documents: DataFrame, words_per_run: int = WORDS_PER_RUN) -> DataFrame:
+    def _encode_words(self, words: Column, long_word: int) -> Column:
+        byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<long>")
+
+        def encode(word: Column, rank_map: Column) -> Column:
+            def merged(ids: Column) -> Column:
+                long = F.when(F.size(ids) >= long_word, _sweep_all_merges(ids, rank_map))
+                return long.otherwise(_merge_pair_by_pair(ids, rank_map))
+
+            return let(F.transform(word, lambda byte: byte_ids[byte]), merged)
+
+        return let(self._rank_map, lambda ranks: F.transform(words, lambda w: encode(w, ranks)))
+
+    def encode(
+        self, documents: DataFrame, words_per_run: int = WORDS_PER_RUN, long_word: int = LONG_WORD
+    ) -> DataFrame:
         """Give ``doc_id`` and the ``ids`` of each whole ``text``, without special tokens.
 
         A null or empty text has no ids. Every row is encoded, also if its id is null or repeated,
-        and other columns are not read. The work on a word grows with its length times the number
-        of distinct tokens in it, so very long words are affordable.
+        and other columns are not read. Neither of the two sizes changes any id.
         """
         words = F.regexp_extract_all(text_of(), F.lit(f"(?U){self._pattern}"), 0)
         split = documents.select("doc_id", words.alias("words"))
         schema = (
             StructType()
             .add("doc_id", ArrayType(split.schema["doc_id"].dataType))
-            .add("words", ArrayType(BinaryType()))
+            .add("words", ArrayType(ArrayType(ShortType())))
             .add("numbers", ArrayType(ArrayType(IntegerType())))
         )
         runs = split.mapInArrow(lambda batches: _number_words(batches, words_per_run), schema)
 
-        def spell_out(encoded: Column) -> Column:
+        def texts(encoded: Column) -> Column:
             return F.transform(
                 "numbers", lambda numbers: F.flatten(F.transform(numbers, lambda n: encoded[n]))
             )
 
-        digits = F.transform("words", lambda word: F.hex(word).cast("binary"))
-        ids = let(F.transform(digits, lambda word: self._encode_word(word)), spell_out)
+        ids = let(self._encode_words(F.col("words"), long_word), texts)
         return runs.select(F.inline_outer(F.arrays_zip("doc_id", ids)).alias("doc_id", "ids"))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null gives null; unknown ids give nothing."""
-        pieces = _byte_table(self._tokens)
-        return concat_bytes(F.transform(ids, lambda rank: F.get(pieces, rank)))
+        return _spell(ids, self._tokens)
 
     def as_uint32(self, ids: Column) -> Column:
         """An array of ids as little-endian unsigned 32-bit integers, the way trainers read them."""
-        packed = _byte_table([rank.to_bytes(4, "little") for rank in range(len(self._tokens))])
-        return concat_bytes(F.transform(ids, lambda rank: F.get(packed, rank)))
+        return _spell(ids, [rank.to_bytes(4, "little") for rank in range(len(self._tokens))])
