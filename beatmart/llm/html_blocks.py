@@ -39,6 +39,8 @@ _FURNITURE_WORDS = set(
 )
 # Classes such as ``has-sidebar`` describe a layout or a topic, not the element itself.
 _QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
+# How plainly a page marks its content. Only the blocks with the plainest mark on a page count.
+_IN_MAIN, _IN_ARTICLE = 1, 2
 
 
 @dataclass(slots=True)
@@ -47,7 +49,6 @@ class _Element:
     first: int
     furniture: bool = False
     unseen: bool = False
-    # 2 within an ``article``, 1 within ``main``, else 0.
     marked: int = 0
     # Characters outside links in the element's own blocks, and in those of its children.
     own_prose: int = 0
@@ -57,10 +58,10 @@ class _Element:
 
 def _is_furniture(tag: str, attributes: dict[str, str | None], marked: int) -> bool:
     if tag in _FURNITURE:
-        return not (tag == "header" and marked == 2)
+        return not (tag == "header" and marked == _IN_ARTICLE)
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
     worded = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", n).lower()) for n in names)
-    return tag not in ("body", "main") and any(
+    return tag not in ("html", "body") and any(
         _FURNITURE_WORDS.intersection(words) and _QUALIFIERS.isdisjoint(words) for words in worded
     )
 
@@ -81,7 +82,9 @@ class Page(HTMLParser):
         self._words, self._linked, self._densest = [], 0, (0, 0, 0)
         # Marked sections are comments in HTML, and the base class rejects the unknown ones.
         self.feed(html.replace("<![", "<! ["))
-        self.close()
+        # Closing would turn the tag or comment in which a page was cut off into text.
+        if not re.match("<[A-Za-z/!?]", self.rawdata):
+            self.close()
         self._end_block()
         self._close_down_to(0)
 
@@ -105,9 +108,10 @@ class Page(HTMLParser):
             while self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close_down_to(len(self._open) - 1)
         parent, attributes = self._open[-1], dict(attrs)
-        own_mark = 2 if tag == "article" else int("main" in (tag, attributes.get("role")))
-        marked = max(parent.marked, own_mark)
-        furniture = parent.furniture or _is_furniture(tag, attributes, marked)
+        is_main = "main" in (tag, attributes.get("role"))
+        marked = max(parent.marked, _IN_ARTICLE * (tag == "article"), _IN_MAIN * is_main)
+        # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
+        furniture = not is_main and (parent.furniture or _is_furniture(tag, attributes, marked))
         # Inline furniture has no block of its own to drop, so its words are left out.
         unseen = parent.unseen or tag in _UNSEEN or "hidden" in attributes
         unseen |= furniture and not parent.furniture and tag not in _BLOCKS

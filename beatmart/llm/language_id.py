@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from beatmart.llm.examples import collect_examples
 from beatmart.llm.svm import OneVersusOne
-from beatmart.llm.texts import text_of, unit_rows, with_text_fields
+from beatmart.llm.texts import unit_rows, with_text_fields
 from beatmart.session import broadcast_with_code, send_with_tasks
 
 send_with_tasks(__name__)

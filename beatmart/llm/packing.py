@@ -210,7 +210,7 @@ def pack_pieces(
     packs pools of bounded size, and emits a sequence's pieces next to each other. Their order is
     fixed, so a task that is run again gives the same sequences.
     """
-    pieces = pieces.drop("sequence_id", "offset").fillna({"length": 0})
+    pieces = pieces.drop("sequence_id", "offset").withColumn("length", F.zeroifnull("length"))
     turn = F.xxhash64("doc_id", "piece", "length")
     mixed = pieces.hint("rebalance", "doc_id", "piece", "length")
     schema = StructType([*pieces.schema]).add("sequence_id", LongType()).add("offset", LongType())
