@@ -4,8 +4,9 @@ Spark's own estimates go by compressed file sizes and ignore that ``explode`` ad
 can be far too low. Wherever that could matter, a side is measured and the join is told what to do.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,11 +61,12 @@ class Measured:
     rows: int
     size: int
     aggregates: Mapping[str, Any]
+    limit: float = math.inf
 
     @property
     def is_small(self) -> bool:
         """Whether the frame may be broadcast."""
-        return fits_in_memory(self.frame.sparkSession, self.size)
+        return self.size <= self.limit and fits_in_memory(self.frame.sparkSession, self.size)
 
     def for_join(self, part: DataFrame | None = None) -> DataFrame:
         """The frame, or a selection from it, marked for broadcast if the whole is small."""
@@ -84,6 +86,15 @@ def measure(frame: DataFrame, **aggregates: Column) -> Measured:
     return Measured(frame, found.pop("rows"), found.pop("size") or 0, found)
 
 
+def measure_growing(frame: DataFrame, **aggregates: Column) -> Measured:
+    """Like ``measure``, for a frame that grows in step with its input and is meant to be shuffled.
+
+    It counts as small only within the session's ``spark.sql.autoBroadcastJoinThreshold`` too.
+    """
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    return replace(measure(frame, **aggregates), limit=settings.autoBroadcastJoinThreshold())
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Materialize a frame for a join, in which it is broadcast if it fits and else shuffled."""
     return measure(frame).for_join()
@@ -169,3 +180,15 @@ def lookup(
 def with_group_totals(frame: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates over each row's group. Unlike a window, this never gathers a group."""
     return lookup(frame, frame.groupBy(*by).agg(F.count("*").alias("_rows"), *totals), by, "_rows")
+
+
+def attach(
+    rows: DataFrame, table: DataFrame, key: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a table by one key; null matches nothing.
+
+    Only if the table is too large to broadcast are the keys counted, so that hot ones can be
+    salted. ``counted`` may give the same keys as ``rows`` at a lower cost.
+    """
+    key_rows = (rows if counted is None else counted).groupBy(key).agg(F.count("*").alias("_rows"))
+    return lookup(rows, table, [key], "_rows", key_rows, "left", null_matches=False)
