@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_USUAL_ZONES = ("+00:00", "+01:00", "Z")
+_TIME = r"[T ]\d\d(?::\d\d(?::\d\d(?:[.,]\d+)?)?)?"
+_ZONE = r" ?(?:Z|[+-]\d\d(?::?\d\d)?)"
+# A date in ISO 8601, with or without a time and a zone. The group is what the clock showed.
+ISO_MOMENT = rf"^\s*(\d{{4}}-\d\d-\d\d(?:{_TIME})?)(?:{_ZONE})?\s*$"
 
 
 def to_flag(value: Column) -> Column:
@@ -27,11 +30,8 @@ def to_whole(value: Column) -> Column:
 
 def to_wall_clock(value: Column) -> Column:
     """Read ISO 8601 text as the time on the clock: an offset or ``Z`` is dropped, not applied."""
-    text = F.ltrim(value)
-    has_full_date = (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
-    # Looking up a zone is most of the cast's cost, so the usual ones are cut off beforehand.
-    local = F.when(text.substr(20, 7).isin(*_USUAL_ZONES), text.substr(1, 19)).otherwise(text)
-    return F.when(has_full_date, local.try_cast("timestamp_ntz"))
+    local = F.replace(F.regexp_extract(value, ISO_MOMENT, 1), F.lit(","), F.lit("."))
+    return local.try_cast("timestamp_ntz")
 
 
 def is_filled(value: Column) -> Column:

@@ -11,6 +11,12 @@ from beatmart.functions.evaluation import let
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The start of a number that would not come back from a double with the digits that it has.
+_FRAGILE_NUMBER = r"[:,\[]\s*+-?+(?:\d{8,}+\.|0\.000|(?=[\d.]{17})\d++\.|[\d.]++[eE])"
+# All up to the next number outside a string that has a fraction or an exponent, and that number.
+_NEXT_FRACTION = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?+\d++(?![.eE]))*+)([-+.\deE]++)'
+_NUMBER_MARK = "<number 5f0c9b1e7a3d4c68>"
+
 
 def _with_marker(text: Column, marker: str, element_type: str) -> Column:
     wrapped = F.concat(F.lit("["), text, F.lit(f",{marker}]"))
@@ -49,3 +55,18 @@ def parse_records(text: Column, record_type: str = "map<string, string>") -> Col
         return F.when(complete & F.forall(records, lambda record: record.isNotNull()), records)
 
     return let(_with_marker(text, "[]", f"array<{record_type}>"), checked)
+
+
+def has_fragile_number(text: Column) -> Column:
+    """Whether the parser, which reads fractions as doubles even for text, may respell a number."""
+    return text.rlike(_FRAGILE_NUMBER)
+
+
+def shield_numbers(text: Column) -> Column:
+    """Turn the fractions in well-formed JSON into marked strings, which the parser leaves alone."""
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+
+
+def unshield_numbers(value: Column) -> Column:
+    """Undo ``shield_numbers`` in a value that was read as text, be it a scalar or nested JSON."""
+    return F.regexp_replace(value, f'"?{_NUMBER_MARK}"?', "")

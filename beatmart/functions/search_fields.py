@@ -25,7 +25,7 @@ _USUAL_LOCATION = (
     rf'"longitude": ?+{_COORDINATE}\}}\z'
 )
 _USUAL_OUTCOME = rf'^\{{"id": ?+{_TEXT}, ?+"name": ?+{_TEXT}\}}\z'
-_LOCATION_SCHEMA = "latitude string, longitude string, street struct<id: string, name: string>"
+LOCATION_SCHEMA = "latitude string, longitude string, street struct<id: string, name: string>"
 
 
 def _number_member(usual: Column, key: str) -> Column:
@@ -38,7 +38,7 @@ def _text_member(usual: Column, key: str) -> Column:
 
 def location_fields(location: Column) -> dict[str, Column]:
     """``lat``, ``lon``, ``street_id`` and ``street_name``, each null if missing or unreadable."""
-    is_usual, parsed = location.rlike(_USUAL_LOCATION), parse_object(location, _LOCATION_SCHEMA)
+    is_usual, parsed = location.rlike(_USUAL_LOCATION), parse_object(location, LOCATION_SCHEMA)
 
     def field(picked_out: Column, from_parsed: Callable[[Column], Column]) -> Column:
         return F.when(is_usual, picked_out).otherwise(let(parsed, from_parsed))
@@ -66,7 +66,7 @@ def is_faulty_location(location: Column) -> Column:
             | (street_id.isNotNull() & to_whole(street_id).isNull())
         )
 
-    parsed = parse_object(location, _LOCATION_SCHEMA)
+    parsed = parse_object(location, LOCATION_SCHEMA)
     faulty = ~is_json(location) | let(parsed, has_unreadable_value)
     return F.when(~location.rlike(_USUAL_LOCATION), faulty).otherwise(False)
 

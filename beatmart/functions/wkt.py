@@ -18,11 +18,13 @@ def _list_of(item: str) -> str:
 _KINDS = ("POLYGON", "MULTIPOLYGON", "POINT")
 _PAIR = rf"{DECIMAL_NUMBER}\s++{DECIMAL_NUMBER}"
 _POLYGON = _list_of(_list_of(_PAIR))
-_WELL_FORMED = (
+WELL_FORMED = (
     rf"^\s*+(?:(?i:POINT)\s*+\(\s*+{_PAIR}\s*+\)"
     rf"|(?i:POLYGON)\s*+{_POLYGON}"
     rf"|(?i:MULTIPOLYGON)\s*+{_list_of(_POLYGON)})\s*+$"
 )
+BETWEEN_POLYGONS = r"\)\s*+\)\s*+,"
+RING_TEXT = r"\(\s*+([^()]*[\d.])"
 
 
 def _parse_ring(text: Column) -> Column:
@@ -36,7 +38,7 @@ def _parse_ring(text: Column) -> Column:
 
 
 def _parse_polygon(text: Column) -> Column:
-    rings = F.regexp_extract_all(text, F.lit(r"\(\s*+([^()]*[\d.])"), 1)
+    rings = F.regexp_extract_all(text, F.lit(RING_TEXT), 1)
     return F.transform(rings, _parse_ring)
 
 
@@ -52,8 +54,8 @@ def from_wkt(text: Column) -> Column:
     def checked(polygons: Column) -> Column:
         return F.when(F.forall(F.flatten(polygons), _is_sound), make_geometry(kind, polygons))
 
-    parsed = F.transform(F.split(text, r"\)\s*+\)\s*+,"), _parse_polygon)
-    return F.when(text.rlike(_WELL_FORMED), let(parsed, checked))
+    parsed = F.transform(F.split(text, BETWEEN_POLYGONS), _parse_polygon)
+    return F.when(text.rlike(WELL_FORMED), let(parsed, checked))
 
 
 def _bracketed(items: Column, spell: Callable[[Column], Column]) -> Column:

@@ -20,7 +20,10 @@ SELECT
     legislation,
     flags[lower(trim(outcome_linked_to_object_of_search))] AS outcome_linked_to_object,
     flags[lower(trim(removal_of_more_than_outer_clothing))] AS removal_clothing,
-    try_cast(regexp_replace(datetime, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP) AS search_date,
+    try_cast(
+        regexp_extract(datetime, '^(\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d[.\d]*)?)?)(Z|[+-].*)?$', 1)
+        AS TIMESTAMP
+    ) AS search_date,
     try_cast(place ->> '$.latitude' AS DOUBLE) AS lat,
     try_cast(place ->> '$.longitude' AS DOUBLE) AS lon,
     try_cast(place ->> '$.street.id' AS BIGINT) AS street_id,

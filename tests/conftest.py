@@ -30,10 +30,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def shuffling_spark(spark) -> SparkSession:
-    """A session that treats every table as large and every repeated key as hot."""
+    """A session that treats every table and graph as large and every repeated key as hot."""
     session = spark.newSession()
     session.conf.set("spark.beatmart.broadcastBytes", "-1")
     session.conf.set("spark.beatmart.hotKeyRows", "1")
+    session.conf.set("spark.beatmart.edgesPerTask", "1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 
@@ -43,14 +44,20 @@ def either_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

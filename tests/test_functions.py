@@ -59,6 +59,13 @@ def test_offsets_are_dropped_and_not_applied(spark):
     assert_maps(spark, casts.to_wall_clock, cases | dict.fromkeys(impossible))
 
 
+def test_a_time_needs_no_seconds_but_every_part_in_full(spark):
+    readable = ["2025-06-01T12:30" + zone for zone in ("", "Z", "+01:00", "-0500", ":00,0+01")]
+    cut_off = ["2025-06-1", "2025-06-01T", "2025-06-01T12:3", "2025-06-01T12:30:00+01:0"]
+    cases = dict.fromkeys(readable, datetime(2025, 6, 1, 12, 30)) | dict.fromkeys(cut_off)
+    assert_maps(spark, casts.to_wall_clock, cases)
+
+
 @pytest.mark.parametrize(
     ("start", "expected"), [("2024-11", ["2024-11", "2024-12", "2025-01"]), ("2025-02", [])]
 )
