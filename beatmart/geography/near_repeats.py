@@ -58,9 +58,8 @@ def near_repeat_searches(
     searches: DataFrame, radius_m: float = 200, within: timedelta = timedelta(hours=168)
 ) -> DataFrame:
     """Per force and month, the searches that follow one by any force nearby or on the same spot."""
-    events = materialize(
-        with_values(unpack_location(searches), _MOMENT, "force_name").where(is_plausible_position())
-    )
+    located = with_values(unpack_location(searches), _MOMENT, "force_name")
+    events = materialize(located.where(is_plausible_position()).groupBy(located.columns).count())
     spots = materialize(in_space(_spot_periods(events, within)))
     unprompted = _unprompted(spots, Nearness(radius_m), within)
     openings = (
@@ -70,9 +69,7 @@ def near_repeat_searches(
     )
     rows = F.col("count")
     return (
-        events.groupBy(*_MOMENT, "force_name")
-        .count()
-        .join(openings, _MOMENT, "left")
+        events.join(openings, _MOMENT, "left")
         .groupBy("force_name", month_start("search_date").alias("search_month"))
         .agg(
             total(rows).alias("searches"),

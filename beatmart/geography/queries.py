@@ -7,6 +7,7 @@ from beatmart.geography import (
     geojson,
     near_repeats,
     neighbours,
+    outlines,
     positions,
     shapes,
     zones,
@@ -14,6 +15,7 @@ from beatmart.geography import (
 from beatmart.plans.models import Models
 from beatmart.plans.staging import type_searches
 from beatmart.reports.areas import area_figures, area_rates, area_searches
+from beatmart.reports.territory import force_area_counts, with_home_force
 from beatmart.session import run_together
 from beatmart.sources.boundary_pages import BoundaryRelease
 from beatmart.sources.tables import DataFolder
@@ -50,6 +52,14 @@ def area_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.area_adjacency(Models.from_folder(spark, data_dir).areas)
 
 
+def force_territory_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outline around the areas in which each force is the one that searches most."""
+    models = Models.from_folder(spark, data_dir)
+    homes = with_home_force(force_area_counts(models)).select("lsoa_code", "home_force").distinct()
+    territories = homes.toDF("lsoa_code", "force_name")
+    return outlines.dissolve(territories, models.raw["lsoa_raw"], "force_name")
+
+
 def local_hotspot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each area and its neighbours see unusually many or few searches."""
     models = Models.from_folder(spark, data_dir)
@@ -101,5 +111,5 @@ def search_density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_repeat_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a search follows another within 200 m and a week, by force and month."""
-    searches = type_searches(DataFolder(spark, data_dir).spread_searches())
+    searches = type_searches(DataFolder(spark, data_dir)["searches_raw"])
     return near_repeats.near_repeat_searches(searches)

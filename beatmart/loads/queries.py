@@ -2,7 +2,9 @@
 
 Each one runs its job in full against the folder's recorded sources, and returns what the job stored
 or reported. With a ``target`` the tables are kept there, and a later call carries on from them.
-Without one they go to a scratch folder, which rehearses the load.
+Without one they go to a scratch folder, which rehearses the load. Either way the jobs' reports are
+stored whole under ``reports``. A ``source`` takes the place of the recorded search service, and
+brings its own force list, retry policy and pace.
 """
 
 from datetime import date
@@ -13,8 +15,10 @@ from pyspark.sql import functions as F
 from beatmart.functions.geometry import vertex_count
 from beatmart.functions.wkt import from_wkt
 from beatmart.loads import boundaries, replays, searches, sheets
-from beatmart.loads.refresh import Site, refresh
+from beatmart.loads.refresh import LoadRun, Site, refresh, run_loads
 from beatmart.operators.columns import column_or_null
+from beatmart.plans.changes import compare_builds
+from beatmart.plans.models import Models
 from beatmart.plans.staging import stage_imd
 from beatmart.quality.completeness import column_fill
 from beatmart.session import run_together
@@ -22,17 +26,21 @@ from beatmart.sources import boundary_pages, workbooks
 from beatmart.sources.boundary_pages import FEATURE_KEY, BoundaryRelease
 from beatmart.sources.load_log import search_entries
 from beatmart.sources.search_answers import Answers, fetch_statuses
-from beatmart.sources.search_service import RecordedSearchService, SearchResponses
-from beatmart.sources.tables import RECORDED_ON, DataFolder
+from beatmart.sources.search_service import RecordedSearchService, SearchResponses, SearchService
+from beatmart.sources.tables import RECORDED_ON, UNIT, DataFolder
 from beatmart.storage.csv_files import read_csv, write_csv
 from beatmart.storage.raw_table import RawTable
 from beatmart.storage.scratch import scratch_folder
 from beatmart.storage.tables import SwappedTable
 
 
+def _bare_site(spark: SparkSession, target: str | None) -> Site:
+    return Site(spark, target or scratch_folder(spark, "site"))
+
+
 def _site(folder: DataFolder, target: str | None) -> Site:
     """The site at the target. A new one starts with the folder's searches and load log."""
-    site = Site(folder.spark, target or scratch_folder(folder.spark, "site"))
+    site = _bare_site(folder.spark, target)
     if not site.searches.exists():
         site.start_from(folder)
     return site
@@ -44,16 +52,21 @@ def pending_work(
     target: str | None = None,
     start_month: str = searches.START_MONTH,
     run_date: date = RECORDED_ON,
+    source: SearchService | None = None,
 ) -> DataFrame:
     """The force-months that the next load has to fetch."""
     folder = DataFolder(spark, data_dir)
-    source, log = RecordedSearchService(folder), _site(folder, target).log
+    source, log = source or RecordedSearchService(folder), _site(folder, target).log
     return searches.pending_work(source, log, start_month, run_date)
 
 
-def fetch_search_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_search_batches(
+    spark: SparkSession, data_dir: str, source: SearchService | None = None
+) -> DataFrame:
     """Whether each requested force-month was answered with searches, with none, or not at all."""
-    return fetch_statuses(SearchResponses.recorded_in(DataFolder(spark, data_dir)))
+    folder = DataFolder(spark, data_dir)
+    requested = folder["search_fetches"].select(UNIT).distinct()
+    return fetch_statuses((source or RecordedSearchService(folder)).fetch(requested))
 
 
 def scan_search_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +85,13 @@ def load_searches(
     target: str | None = None,
     start_month: str = searches.START_MONTH,
     run_date: date = RECORDED_ON,
+    source: SearchService | None = None,
 ) -> DataFrame:
     """Load the pending force-months; tell each unit's status, stored rows and log state."""
     folder = DataFolder(spark, data_dir)
-    site, source = _site(folder, target), RecordedSearchService(folder)
-    return searches.load_searches(source, site.searches, site.log, start_month, run_date).outcome()
+    site, source = _site(folder, target), source or RecordedSearchService(folder)
+    tables = site.searches, site.log, site.reports
+    return searches.load_searches(source, *tables, start_month, run_date).outcome()
 
 
 def load_summary(
@@ -123,7 +138,7 @@ def remove_replayed_loads(
 
 def export_searches_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the raw searches as CSV, and read the files back."""
-    raw = DataFolder(spark, data_dir).spread_searches().drop("loaded_at")
+    raw = DataFolder(spark, data_dir)["searches_raw"].drop("loaded_at")
     target = target or scratch_folder(spark, "export")
     write_csv(raw, target)
     return read_csv(spark, target, raw.schema)
@@ -185,9 +200,11 @@ def merge_boundary_release(
     return stored.join(actions.withColumnRenamed("lsoa21cd", "lsoa_code"), "lsoa_code")
 
 
-def scan_workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_workbook_cells(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every non-empty cell of every readable workbook."""
-    return workbooks.cells_of(workbooks.scan_rows(DataFolder(spark, data_dir)["workbooks"]))
+    rows = workbooks.unpack_once(DataFolder(spark, data_dir)["workbooks"])
+    _bare_site(spark, target).reports.add("unreadable_workbooks", workbooks.problems_of(rows))
+    return workbooks.cells_of(rows)
 
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,34 +214,61 @@ def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean name, storage type and fill of each column of the workbooks' data sheets."""
-    files = DataFolder(spark, data_dir)["workbooks"]
-    data_sheets = workbooks.DataSheets.read(files, workbooks.LAYOUTS, clean_names=True)
-    return data_sheets.column_types().drop("headers", "position")
+    return sheets.column_types(DataFolder(spark, data_dir)["workbooks"])
 
 
 def load_imd(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the deprivation workbooks, and read back each area's rank and decile."""
-    files = DataFolder(spark, data_dir)["workbooks"]
-    load = sheets.load_imd(files, target or scratch_folder(spark, "imd"))
+    files, site = DataFolder(spark, data_dir)["workbooks"], _bare_site(spark, target)
+    load = sheets.load_imd(files, site.imd, site.reports)
     return stage_imd(sheets.as_raw_imd(load.table))
 
 
 def load_demographics(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the census workbooks, and read back the residents per area and ethnic group."""
-    files = DataFolder(spark, data_dir)["workbooks"]
-    load = sheets.load_demographics(files, target or scratch_folder(spark, "census"))
+    files, site = DataFolder(spark, data_dir)["workbooks"], _bare_site(spark, target)
+    load = sheets.load_demographics(files, site.census, site.reports)
     return load.table.withColumnRenamed("residents", "pop_count")
 
 
 def load_area_lookup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the lookup workbooks, and read back the links from old to new areas."""
-    files = DataFolder(spark, data_dir)["workbooks"]
-    table = sheets.load_area_lookup(files, target or scratch_folder(spark, "lookup")).table
+    files, site = DataFolder(spark, data_dir)["workbooks"], _bare_site(spark, target)
+    table = sheets.load_area_lookup(files, site.lookup, site.reports).table
     return table.select(
         [column_or_null(table, name).cast("string").alias(name) for name in sheets.LOOKUP_COLUMNS]
     )
 
 
+def _replay_loads(site: Site, folder: DataFolder) -> LoadRun:
+    sources = RecordedSearchService(folder), folder["boundary_pages"], folder["workbooks"]
+    return run_loads(site, *sources, run_date=RECORDED_ON)
+
+
+def load_run_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Run the five loads; tell what became of every force-month, boundary layer and workbook."""
+    folder = DataFolder(spark, data_dir)
+    return _replay_loads(_site(folder, target), folder).report
+
+
+def promote_warehouse_build(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Build the marts of a new load beside the live ones, tell what changes, and switch over."""
+    folder = DataFolder(spark, data_dir)
+    site = _site(folder, target)
+    marts = site.warehouse
+
+    def build_if_absent() -> dict[str, DataFrame]:
+        return marts.tables() if marts.exists() else marts.build(Models(spark, folder))
+
+    live, _ = run_together(spark, build_if_absent, lambda: _replay_loads(site, folder))
+    staged = marts.stage(site.models(folder["census_groups"]))
+    changes = site.reports.add("build_changes", compare_builds(live, staged))
+    marts.promote(staged)
+    return changes
+
+
 def refresh_end_to_end(
     spark: SparkSession,
     data_dir: str,

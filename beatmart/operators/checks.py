@@ -69,8 +69,8 @@ def _declared(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataF
     return literal_frame(next(iter(tables.values())).sparkSession, rows, schema)
 
 
-def _value_counts(tables: Mapping[str, DataFrame], keys: Mapping[Key, int]) -> DataFrame:
-    """The ``row_count`` of each ``key`` and value. Ids are counted as numbers, which is faster."""
+def value_counts(tables: Mapping[str, DataFrame], keys: Mapping[Key, int]) -> DataFrame:
+    """The ``row_count`` of each ``key`` and ``value``. Ids are counted as numbers, for speed."""
     scans: dict[tuple[str, str], list[Key]] = {}
     for key in keys:
         types = dict(tables[key.model].dtypes)
@@ -86,12 +86,13 @@ def _value_counts(tables: Mapping[str, DataFrame], keys: Mapping[Key, int]) -> D
     stacked = union_batches(*(values(model, kind, own) for (model, kind), own in scans.items()))
     as_text = F.coalesce(*(F.col(kind).cast("string") for kind in stacked.drop("key").columns))
     counts = stacked.groupBy(stacked.columns).agg(F.count("*").alias("row_count"))
-    return counts.select("key", as_text.alias("bad_value"), "row_count")
+    return counts.select("key", as_text.alias("value"), "row_count")
 
 
 def violations(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row per check and offending ``bad_value``, with the ``row_count`` that holds it."""
-    counts = materialize(_value_counts(tables, _keys_of(checks)))
+    counts = materialize(value_counts(tables, _keys_of(checks)))
+    counts = counts.withColumnRenamed("value", "bad_value")
     name, present = F.col("check_name"), F.col("bad_value").isNotNull()
     suspect = (
         F.when(name == "not_null", ~present)

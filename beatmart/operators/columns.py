@@ -1,20 +1,27 @@
 """Operations on a frame's columns, above all where they are not known in advance."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, MapType, StructType
 
+from beatmart.functions.casts import to_real, to_whole
 from beatmart.functions.evaluation import once
 from beatmart.functions.names import column
 
+logger = logging.getLogger(__name__)
+
 # The three types in which inferred columns are stored.
 STORAGE_TYPES = {"NUMBER": "bigint", "FLOAT": "double", "STRING": "string"}
-MAX_COLUMNS = 16_384
+# The session setting, and its default, for how many of a source's keys get a column of their own.
+MAX_COLUMNS = ("spark.beatmart.maxColumns", "16384")
+# The column that holds the values of all further keys, as JSON.
+OTHER_KEYS = "other_keys"
 
 
 def storage_type(all_whole: Column, all_numeric: Column) -> Column:
@@ -22,12 +29,21 @@ def storage_type(all_whole: Column, all_numeric: Column) -> Column:
     return F.when(all_whole, "NUMBER").when(all_numeric, "FLOAT").otherwise("STRING")
 
 
-def column_list(described: DataFrame, *order: str) -> list[Row]:
-    """Collect a frame that has one row per column of a table to be, refusing absurd widths."""
-    rows = described.orderBy(*order).take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"The source has more than {MAX_COLUMNS} different columns")
-    return rows
+def max_columns(spark: SparkSession) -> int:
+    """The most keys of a source that become columns."""
+    return int(spark.conf.get(*MAX_COLUMNS))
+
+
+def column_list(described: DataFrame, *priority: Column | str) -> tuple[list[Row], bool]:
+    """Of a frame with a row per key, those that get a column, and whether there are others.
+
+    A caller that is told of others has to store their values in ``OTHER_KEYS``.
+    """
+    most = max_columns(described.sparkSession)
+    rows = described.orderBy(*priority).take(most + 1)
+    if len(rows) > most:
+        logger.warning("The source has over %d keys; the rest are kept in %s", most, OTHER_KEYS)
+    return rows[:most], len(rows) > most
 
 
 def column_or_null(frame: DataFrame, name: str) -> Column:
@@ -35,6 +51,15 @@ def column_or_null(frame: DataFrame, name: str) -> Column:
     return column(name) if name in frame.columns else F.lit(None).cast("string")
 
 
+def typed(frame: DataFrame, columns: Mapping[str, tuple[str, str]]) -> list[Column]:
+    """For each name, a frame's column read as ``string``, ``double`` or ``long``; else null."""
+    casts = {"string": lambda value: value.cast("string"), "double": to_real, "long": to_whole}
+    return [
+        casts[kind](column_or_null(frame, source)).alias(name)
+        for name, (source, kind) in columns.items()
+    ]
+
+
 def with_values(frame: DataFrame, required: Sequence[str], *others: Column | str) -> DataFrame:
     """The required and other columns of the rows that have all the required ones.
 
@@ -48,24 +73,23 @@ def as_other(frame: DataFrame) -> DataFrame:
     return frame.toDF(*(f"other_{name}" for name in frame.columns))
 
 
+def _is_nested(kind: DataType) -> bool:
+    return isinstance(kind, (StructType, ArrayType, MapType))
+
+
+def as_text(value: Column, kind: DataType) -> Column:
+    """Fit a value of some type for a text column: NaN becomes null, and a nested value JSON."""
+    if _is_nested(kind):
+        return F.to_json(value, {"ignoreNullFields": "false"})
+    if isinstance(kind, (FloatType, DoubleType)):
+        value = F.when(~F.isnan(value), value)
+    return value.cast("string")
+
+
 def nested_as_json(frame: DataFrame) -> DataFrame:
     """Turn structs, arrays and maps into JSON text, keeping null members."""
-    return frame.withColumns(
-        {
-            field.name: F.to_json(column(field.name), {"ignoreNullFields": "false"})
-            for field in frame.schema
-            if isinstance(field.dataType, (StructType, ArrayType, MapType))
-        }
-    )
-
-
-def as_text(frame: DataFrame) -> DataFrame:
-    """Fit a typed batch for an all-text raw table: nested values become JSON and NaN null."""
-    reals = [f.name for f in frame.schema if isinstance(f.dataType, (FloatType, DoubleType))]
-    flat = nested_as_json(frame).withColumns(
-        {name: F.when(~F.isnan(column(name)), column(name)) for name in reals}
-    )
-    return flat.select([column(name).cast("string").alias(name) for name in frame.columns])
+    nested = [field for field in frame.schema if _is_nested(field.dataType)]
+    return frame.withColumns({f.name: as_text(column(f.name), f.dataType) for f in nested})
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.casts import is_filled
 from beatmart.operators.columns import with_values
-from beatmart.operators.joins import Measured, join_null_safe, measure
+from beatmart.operators.joins import Measured, attach, join_null_safe, measure
 from beatmart.operators.ranking import number_rows
 
 MEMBER = ["dimension", "label"]
@@ -89,30 +89,47 @@ def build_members(events: DataFrame, dimensions: Sequence[Dimension]) -> Measure
     return number_labels(distinct_labels(events, dimensions), descending)
 
 
+def _join_part(
+    rows: DataFrame, whole: Measured, part: DataFrame, key: str, counted: DataFrame
+) -> DataFrame:
+    """Left-join one dimension's part of a frame. Unless all parts are small, each is measured."""
+    if whole.is_small:
+        return rows.join(whole.for_join(part), key, "left")
+    return attach(rows, part, key, counted)
+
+
 def with_ids(events: DataFrame, members: Measured, dimensions: Sequence[Dimension]) -> DataFrame:
-    """Add each dimension's id to the events; a null or unknown label gets null."""
-    for dimension in dimensions:
-        table = members.for_join(dimension.table(members.frame))
-        events = events.join(table, dimension.label, "left")
-    return events
+    """Add each dimension's id to the events; a null or unknown label gets null.
+
+    The events are shuffled only for a dimension that is itself too large to broadcast, and its
+    frequent labels are then salted.
+    """
+    keyed = events
+    for each in dimensions:
+        keyed = _join_part(keyed, members, each.table(members.frame), each.label, events)
+    return keyed
 
 
 def moved_ids(earlier: DataFrame, members: DataFrame) -> Measured:
-    """The ``earlier`` members whose id has changed, with their ``label_id`` and ``new_id``."""
+    """The ``earlier`` members whose id has changed, with their ``label_id`` and ``new_id``.
+
+    One that is no member any more gets a negative id, which no other has.
+    """
     current = members.withColumnRenamed("label_id", "new_id")
-    both = join_null_safe(earlier, current, MEMBER)
+    both = join_null_safe(earlier, current, MEMBER, "left")
+    both = both.withColumn("new_id", F.coalesce("new_id", -F.col("label_id")))
     moved = both.where(F.col("label_id") != F.col("new_id")).drop("label")
     return measure(moved, dimensions=F.collect_set("dimension"))
 
 
 def renumber(facts: DataFrame, moves: Measured, dimensions: Sequence[Dimension]) -> DataFrame:
     """Apply ``moved_ids`` to facts. Only the dimensions in which something moved are joined."""
-    columns = facts.columns
+    moved = facts
     for dimension in dimensions:
         if dimension.name in moves.aggregates["dimensions"]:
             own = moves.frame.where(F.col("dimension") == dimension.name)
-            ids = moves.for_join(own.select(F.col("label_id").alias(dimension.key), "new_id"))
-            joined = facts.join(ids, dimension.key, "left")
+            ids = own.select(F.col("label_id").alias(dimension.key), "new_id")
+            joined = _join_part(moved, moves, ids, dimension.key, facts)
             new_id = F.coalesce("new_id", dimension.key)
-            facts = joined.withColumn(dimension.key, new_id).select(columns)
-    return facts
+            moved = joined.withColumn(dimension.key, new_id).select(facts.columns)
+    return moved

@@ -26,8 +26,7 @@ from beatmart.functions.geometry import (
     side_of,
 )
 from beatmart.operators.box_join import MAX_CELLS_PER_BOX, box_level, points_in_boxes
-from beatmart.operators.joins import fits_in_memory, lookup, measure, shuffled
-from beatmart.storage.scratch import materialize
+from beatmart.operators.joins import fits_in_memory, measure
 
 RingRule = Literal["any_ring", "even_odd"]
 RING_KEY = ["shape_id", "ring_index"]
@@ -206,21 +205,3 @@ class ShapeIndex:
 def _edges_of_runs(rings: DataFrame, is_wanted_run: Column) -> DataFrame:
     runs = rings.select("*", F.inline("runs")).where(is_wanted_run)
     return runs.withColumn("edge", F.explode(F.sequence("first_edge", "last_edge")))
-
-
-def spatial_join(
-    rows: DataFrame,
-    index: ShapeIndex,
-    columns: Sequence[str],
-    how: Literal["inner", "left"] = "inner",
-    ring_rule: RingRule = "any_ring",
-) -> DataFrame:
-    """Join any rows that have ``lon`` and ``lat`` to the shapes that contain them.
-
-    Geometry is tested once per distinct position, however many rows share it.
-    """
-    positions = materialize(rows.groupBy(POSITION).agg(F.count("*").alias("_rows")))
-    found = index.locate(positions, columns, ring_rule)
-    if how == "left":
-        found = positions.join(shuffled(found.drop("_rows")), POSITION, "left")
-    return lookup(rows, found, POSITION, "_rows", all_keys=positions)

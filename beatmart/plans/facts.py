@@ -49,19 +49,20 @@ def vehicle_flag(search_type: Column) -> Column:
 
 
 def search_fact(
-    searches: DataFrame, places: DataFrame, areas: ShapeIndex, members: Measured
+    searches: DataFrame, places: DataFrame, areas: ShapeIndex, members: Measured, *carried: str
 ) -> DataFrame:
     """``fact_stop_search``: a row per person search and area around it, with ids for labels.
 
     A search outside every area has no row, and overlapping boundaries repeat one. Searches have
-    no key and companions may be equal in every column, so nothing is ever de-duplicated.
+    no key and companions may be equal in every column, so nothing is ever de-duplicated. The
+    ``carried`` columns of the searches follow the fact's own.
     """
     keyed = with_ids(person_searches(searches), members, FACT_DIMENSIONS).withColumn(
         "vehicle_in_search", vehicle_flag(F.col("search_type"))
     )
     placed = once_per_copy(in_areas(keyed, places, areas))
     point = make_point(F.col("lon"), F.col("lat"))
-    return placed.withColumn("location_point", point).select(*SEARCH_FACT_COLUMNS)
+    return placed.withColumn("location_point", point).select(*SEARCH_FACT_COLUMNS, *carried)
 
 
 def count_facts(placed: DataFrame, *by: Column | str, **conditions: Column) -> DataFrame:

@@ -1,14 +1,14 @@
-"""Bringing the stored search fact up to date from new rows alone."""
+"""Bringing the stored search fact up to date from the loads that changed."""
 
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatmart.operators.dimensions import MEMBER, distinct_labels, moved_ids, renumber
-from beatmart.operators.joins import Measured
+from beatmart.operators.joins import Measured, broadcast_if_small, measure
 from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans import facts
 from beatmart.plans.dimensions import (
@@ -20,17 +20,30 @@ from beatmart.plans.dimensions import (
 from beatmart.plans.staging import type_searches
 from beatmart.plans.warehouse import write_tables
 from beatmart.session import run_together
+from beatmart.sources.tables import UNIT
 from beatmart.storage.files import Notes
 from beatmart.storage.tables import other_side, write_table
 
+FIRST_STEP = 1
+_LOAD = [*UNIT, "loaded_at"]
+
+
+def _load_key() -> Column:
+    """A hash of a row's unit and ``loaded_at``, which together name the load that brought it."""
+    return F.xxhash64(*_LOAD, *(F.col(name).isNull() for name in _LOAD))
+
 
 class IncrementalFact:
     """``fact_stop_search`` and its dimensions, kept equal to a full build as loads arrive.
 
-    Each refresh places only the new searches and stores them as the next ``step``, a partition of
-    the fact. If a new label shifts ids, the stored steps are renumbered into the fact's other
-    folder, without any spatial work. A note written last names the folders in use and the latest
-    load applied, so a refresh that stops is invisible and is simply done again.
+    A ledger has every applied load with its number of rows and the ``step`` that applied it. Each
+    refresh places only the loads that are new or have another size, and stores them as the next
+    step, a partition of the fact. A stored row counts only while the ledger names its step for its
+    load, so the facts of a load that was replaced or completed vanish without being rewritten.
+
+    If ids shift, the stored steps are renumbered into the fact's other folder, without any spatial
+    work. A note written last names the folders in use, so a refresh that stops is invisible and is
+    simply done again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,51 +51,67 @@ class IncrementalFact:
         self._path = path
         self._notes = Notes(spark, f"{path}/_progress")
 
+    def exists(self) -> bool:
+        """Whether a first step has been stored."""
+        return self._notes.latest() is not None
+
     def fact(self) -> DataFrame:
         """The stored fact, with the ``step`` that brought each row."""
-        return self._fact(self._state())
+        state = self._state()
+        return self._fact(state, broadcast_if_small(self._ledger(state))).drop("load")
 
     def members(self) -> DataFrame:
         """The members of the stored dimensions."""
         return self._members(self._state())
 
     def refresh(self, raw_searches: DataFrame, areas: ShapeIndex) -> int:
-        """Apply the rows that were loaded after all those applied so far; return the last step."""
+        """Make the stored tables those of all these raw searches; return the last step."""
         state = self._notes.latest()
-        if state and state["applied_until"]:
-            applied_until = F.lit(state["applied_until"]).cast("timestamp_ntz")
-            raw_searches = raw_searches.where(F.col("loaded_at") > applied_until)
-        latest_load = raw_searches.agg(F.max("loaded_at").cast("string")).first()[0]
-        if state and latest_load is None:
+        step = state["step"] + 1 if state else FIRST_STEP
+        searches = type_searches(raw_searches).withColumn("load", _load_key())
+        ledger = self._next_ledger(state, step, searches)
+        new_loads = ledger.aggregates["new_loads"]
+        is_only_growing = state is not None and ledger.rows - new_loads == state["loads"]
+        if is_only_growing and not new_loads:
             return state["step"]
 
-        searches = type_searches(raw_searches)
-        labels = distinct_labels(searches, FACT_DIMENSIONS)
-        if state:
+        arrived = ledger.for_join(ledger.frame.where(F.col("step") == step).select("load"))
+        new = searches.join(arrived, "load", "left_semi")
+        # A load that went may have had the last search with some label, which only a scan shows.
+        labels = distinct_labels(new if is_only_growing else searches, FACT_DIMENSIONS)
+        if is_only_growing:
             labels = labels.union(self._members(state).select(MEMBER))
         members, places = run_together(
-            self._spark, partial(rebuilt_members, labels), partial(facts.fact_places, searches)
+            self._spark, partial(rebuilt_members, labels), partial(facts.fact_places, new)
         )
-        step = state["step"] + 1 if state else 1
         dimension_side = other_side(state and state["dimension_side"])
-        dimension_folder = f"{self._path}/dimensions/{dimension_side}"
+        tables = {**dimension_tables(members), "ledger": ledger.frame}
         rows, _ = run_together(
             self._spark,
-            partial(facts.search_fact, searches, places, areas, members),
-            partial(write_tables, self._spark, dimension_tables(members), dimension_folder),
+            partial(facts.search_fact, new, places, areas, members, "load"),
+            partial(write_tables, self._spark, tables, f"{self._path}/dimensions/{dimension_side}"),
         )
-        fact_side = self._store_step(state, step, rows, members)
         self._notes.add(
             step=step,
-            applied_until=latest_load,
-            fact_side=fact_side,
+            loads=ledger.rows,
+            fact_side=self._store_step(state, step, rows, members, ledger),
             dimension_side=dimension_side,
             schema=rows.schema.jsonValue(),
         )
         return step
 
+    def _next_ledger(self, state: Mapping | None, step: int, searches: DataFrame) -> Measured:
+        """Every load of the searches; those that are applied as they stand keep their step."""
+        loads = searches.groupBy("load", *_LOAD).agg(F.count("*").alias("rows"))
+        if state:
+            applied = self._ledger(state).select("load", "rows", "step")
+            loads = loads.join(applied, ["load", "rows"], "left").fillna(step, "step")
+        else:
+            loads = loads.withColumn("step", F.lit(step))
+        return measure(loads, new_loads=F.count_if(F.col("step") == step))
+
     def _store_step(
-        self, state: Mapping | None, step: int, rows: DataFrame, members: Measured
+        self, state: Mapping | None, step: int, rows: DataFrame, members: Measured, ledger: Measured
     ) -> str:
         """Store a step's rows with all earlier ones, and return the side on which they then lie."""
         side = state["fact_side"] if state else other_side(None)
@@ -90,7 +119,7 @@ class IncrementalFact:
         if moves is None or moves.rows == 0:
             write_table(rows, f"{self._path}/fact/{side}/step={step}")
             return side
-        earlier = renumber(self._fact(state), moves, FACT_DIMENSIONS)
+        earlier = renumber(self._fact(state, ledger.for_join()), moves, FACT_DIMENSIONS)
         whole = rows.withColumn("step", F.lit(step)).unionByName(earlier)
         writer = whole.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy("step").parquet(f"{self._path}/fact/{other_side(side)}")
@@ -102,10 +131,15 @@ class IncrementalFact:
             raise FileNotFoundError(f"Nothing has been applied to {self._path} yet")
         return state
 
-    def _fact(self, state: Mapping) -> DataFrame:
+    def _fact(self, state: Mapping, ledger: DataFrame) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).add("step", "integer")
         rows = self._spark.read.schema(schema).parquet(f"{self._path}/fact/{state['fact_side']}")
-        return rows.where(F.col("step") <= state["step"])
+        finished = rows.where(F.col("step") <= state["step"])
+        counting = finished.join(ledger.select("load", "step"), ["load", "step"], "left_semi")
+        return counting.select(rows.columns)
+
+    def _ledger(self, state: Mapping) -> DataFrame:
+        return self._spark.read.parquet(f"{self._path}/dimensions/{state['dimension_side']}/ledger")
 
     def _members(self, state: Mapping) -> DataFrame:
         return read_members(self._spark, f"{self._path}/dimensions/{state['dimension_side']}")

@@ -2,7 +2,7 @@
 
 Searches are snapped to shared map points, so there are far fewer *places*, the distinct values of
 ``location``, than searches. Each place is parsed and tested against the boundaries once, and the
-answer is then joined to the searches by the location's text.
+answer is then joined to the searches by a 16-byte digest of the location's text.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,8 @@ from beatmart.operators.spatial_join import ShapeIndex
 from beatmart.plans.staging import type_boundaries, unpack_location
 from beatmart.storage.scratch import materialize
 
+_DIGEST = ["place_high", "place_low"]
+
 
 def distinct_boundaries(raw: DataFrame) -> DataFrame:
     """Typed boundary rows without repeats; ``copies`` tells how often each occurs."""
@@ -61,18 +63,24 @@ def positions_of(places: DataFrame) -> DataFrame:
     return places.select(POSITION).dropna().distinct()
 
 
+def _by_digest(frame: DataFrame) -> DataFrame:
+    """Replace ``location`` by two independent 64-bit hashes, which even a null location has."""
+    digest = {name: F.xxhash64(F.lit(seed), "location") for seed, name in enumerate(_DIGEST)}
+    return frame.withColumns(digest).drop("location")
+
+
 def with_findings(searches: DataFrame, places: DataFrame, findings: DataFrame) -> DataFrame:
     """Give every search the fields of its place, and whatever was found at its position."""
-    answers = places.join(shuffled(findings), POSITION, "left")
-    return lookup(searches, answers, ["location"], "searches")
+    answers = _by_digest(places).join(shuffled(findings), POSITION, "left")
+    return lookup(_by_digest(searches), answers, _DIGEST, "searches", null_matches=False)
 
 
 def in_areas(searches: DataFrame, places: DataFrame, areas: ShapeIndex) -> DataFrame:
     """One row per search and coded feature around it, with its ``lsoa_code`` and ``copies``."""
-    answers = coded(areas).locate(places, ["lsoa_code", "copies"])
     has_location = F.col("location").isNotNull()
-    all_keys = places.where(has_location)
-    return lookup(searches.where(has_location), answers, ["location"], "searches", all_keys)
+    searches, places = (_by_digest(own.where(has_location)) for own in (searches, places))
+    answers = coded(areas).locate(places, ["lsoa_code", "copies"])
+    return lookup(searches, answers, _DIGEST, "searches", all_keys=places, null_matches=False)
 
 
 def once_per_copy(placed: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ A query for a stored model writes it to ``target``, or else to a scratch folder,
 rows read back.
 """
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +16,23 @@ from beatmart.functions.wkt import to_wkt
 from beatmart.operators.columns import union_batches
 from beatmart.operators.dimensions import build_members
 from beatmart.plans import incremental, placement, stable_ids
+from beatmart.plans.dictionary import data_dictionary
 from beatmart.plans.dimensions import LABEL_DIMENSIONS, SDE_DIMENSION, SDE_TABLES, dimension_tables
 from beatmart.plans.models import Models
-from beatmart.plans.staging import describe_boundaries, stage_searches
+from beatmart.plans.staging import describe_boundaries
 from beatmart.plans.warehouse import STAGING_VIEWS, Warehouse, row_counts, write_tables
 from beatmart.session import run_together
 from beatmart.sources.search_answers import Answers
 from beatmart.sources.search_service import SearchResponses
 from beatmart.sources.tables import DataFolder
 from beatmart.storage.scratch import scratch_folder
-from beatmart.storage.tables import publish_view, store
+from beatmart.storage.tables import SwappedTable, publish_view, store
 
 
 def stg_stop_search(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The raw searches typed and renamed, with their location and outcome JSON unpacked."""
-    raw = DataFolder(spark, data_dir).spread_searches()
-    return publish_view(stage_searches(raw, strict), "stg_stop_search")
+    staged = Models.from_folder(spark, data_dir).stg_stop_search(strict)
+    return publish_view(staged, "stg_stop_search")
 
 
 def stg_lsoa(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -105,6 +107,21 @@ def build_warehouse(spark: SparkSession, data_dir: str, target: str | None = Non
     return counts.select("model", materialized.alias("materialized"), "row_count")
 
 
+def warehouse_catalog(
+    spark: SparkSession, data_dir: str, target: str | None = None, database: str = "beatmart"
+) -> DataFrame:
+    """Publish all fifteen models in the catalog, and store a dictionary of their columns."""
+    folder = DataFolder(spark, data_dir)
+    if target is None:
+        # A rehearsal must not take the names of marts that last.
+        target, database = scratch_folder(spark, "marts"), f"{database}_{uuid.uuid4().hex}"
+    warehouse = Warehouse(spark, target)
+    warehouse.build(Models(spark, folder))
+    names = warehouse.register(database, folder.in_sql())
+    entries = data_dictionary({name: spark.table(f"{database}.{name}") for name in names})
+    return SwappedTable(spark, f"{target}/dictionary").replace(entries)
+
+
 def locate_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search with all the boundary rows that contain it, or with none."""
     models = Models.from_folder(spark, data_dir)
@@ -127,16 +144,15 @@ def incremental_fact_refresh(
     models = Models.from_folder(spark, data_dir)
     raw = models.raw["searches_raw"]
     stored = incremental.IncrementalFact(spark, target or scratch_folder(spark, "fact"))
-    first = stored.refresh(
-        raw.where(F.col("loaded_at") < wall_clock(first_build_until)), models.areas
-    )
+    if not stored.exists():
+        stored.refresh(raw.where(F.col("loaded_at") < wall_clock(first_build_until)), models.areas)
     stored.refresh(raw, models.areas)
     return (
         stored.fact()
         .groupBy("lsoa_code", "force_id", "sde_id", "outcome_id")
         .agg(
             F.count("*").alias("searches"),
-            F.count_if(F.col("step") > first).alias("added"),
+            F.count_if(F.col("step") > incremental.FIRST_STEP).alias("added"),
             F.max("search_date").alias("last_search"),
         )
     )

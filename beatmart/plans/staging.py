@@ -34,13 +34,13 @@ STAGED_SEARCH_COLUMNS = (
     "force_name",
 )
 # Staged name and raw name.
-_RENAMED = {
+RENAMED = {
     "sde": "self_defined_ethnicity",
     "ode": "officer_defined_ethnicity",
     "search_type": "type",
     "search_object": "object_of_search",
 }
-_FLAGS = {
+FLAGS = {
     "involved_person": "involved_person",
     "outcome_linked_to_object": "outcome_linked_to_object_of_search",
     "removal_clothing": "removal_of_more_than_outer_clothing",
@@ -50,8 +50,8 @@ _FLAGS = {
 @cache
 def _typed_columns() -> dict[str, Column]:
     return {
-        **{name: F.col(raw_name) for name, raw_name in _RENAMED.items()},
-        **{name: to_flag(F.col(raw_name)) for name, raw_name in _FLAGS.items()},
+        **{name: F.col(raw_name) for name, raw_name in RENAMED.items()},
+        **{name: to_flag(F.col(raw_name)) for name, raw_name in FLAGS.items()},
         "search_date": to_wall_clock(F.col("datetime")),
         "search_outcome": search_fields.outcome_name(F.col("outcome_object")),
     }
@@ -77,7 +77,7 @@ def type_searches(raw: DataFrame) -> DataFrame:
 
 def search_faults() -> dict[str, Column]:
     """For each raw column that gets typed, whether it holds a value that cannot be read."""
-    readers = {"datetime": to_wall_clock, **dict.fromkeys(_FLAGS.values(), to_flag)}
+    readers = {"datetime": to_wall_clock, **dict.fromkeys(FLAGS.values(), to_flag)}
     return {
         **{
             name: F.col(name).isNotNull() & read(F.col(name)).isNull()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatmart.plans.models import Models
+from beatmart.plans.views import staging_statements
 from beatmart.session import run_together
-from beatmart.storage.files import Notes
-from beatmart.storage.tables import publish_view, write_table
+from beatmart.storage.files import Notes, files_in_sql, qualified
+from beatmart.storage.tables import other_side, publish_view, write_table
 
 STAGING_VIEWS = ("stg_stop_search", "stg_lsoa", "stg_imd", "stg_demographics")
 
@@ -24,17 +25,20 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def write_tables(spark: SparkSession, frames: Mapping[str, DataFrame], folder: str) -> dict:
-    """Replace several tables at once, each in a subfolder of its name; return them as stored."""
-    jobs = (partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items())
+def write_tables(
+    spark: SparkSession, frames: Mapping[str, DataFrame], folder: str, below: str = ""
+) -> dict:
+    """Replace several tables at once, each in ``folder/NAME/below``; return them as stored."""
+    jobs = (partial(write_table, rows, f"{folder}/{name}/{below}") for name, rows in frames.items())
     return dict(zip(frames, run_together(spark, *jobs)))
 
 
 class Warehouse:
-    """The marts, each a Parquet folder of its name.
+    """The marts, each a Parquet folder of its name with a partition for either of two builds.
 
-    Ids are sort positions, so facts and dimensions of different builds must never be mixed. A note
-    says whether the last build finished, and an unfinished one is refused until it is run again.
+    Ids are sort positions, so facts and dimensions of different builds must never be mixed. A
+    build is written beside the live one, and a single note then makes it live for every reader,
+    those of the catalog too. A build that stops before that leaves the live one as it was.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -42,36 +46,60 @@ class Warehouse:
         self._path = path
         self._notes = Notes(spark, f"{path}/_builds")
 
+    def exists(self) -> bool:
+        """Whether any build has been made live."""
+        return self._notes.latest() is not None
+
     def build(self, models: Models) -> dict[str, DataFrame]:
         """Rebuild all marts and return them. Views and marts are also named for Spark SQL."""
         for name, view in models.staging_views().items():
             publish_view(view, name)
+        return self.promote(self.stage(models))
 
-        self._notes.add(schemas=None)
+    def stage(self, models: Models) -> dict[str, DataFrame]:
+        """Write all marts beside the live ones, and return them."""
+        write = partial(write_tables, folder=self._path, below=f"build={self._free_side()}")
         of_searches, of_areas = run_together(
             self._spark,
-            lambda: write_tables(self._spark, models.search_marts(), self._path),
-            lambda: write_tables(self._spark, models.area_marts(), self._path),
+            lambda: write(self._spark, models.search_marts()),
+            lambda: write(self._spark, models.area_marts()),
         )
-        stored = of_searches | of_areas
-        self._notes.add(schemas={name: table.schema.jsonValue() for name, table in stored.items()})
-        return {name: publish_view(table, name) for name, table in stored.items()}
+        return of_searches | of_areas
+
+    def promote(self, staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Make the marts from ``stage`` the live ones, all at once."""
+        schemas = {name: table.schema.jsonValue() for name, table in staged.items()}
+        self._notes.add(side=self._free_side(), schemas=schemas)
+        return {name: publish_view(table, name) for name, table in staged.items()}
 
     def tables(self) -> dict[str, DataFrame]:
-        """The stored marts by name."""
-        schemas = (self._notes.latest() or {}).get("schemas")
-        if schemas is None:
+        """The live marts by name."""
+        live = self._notes.latest()
+        if live is None:
             raise FileNotFoundError(f"There is no finished build in {self._path}")
-        read = self._spark.read
-        return {
-            name: read.schema(StructType.fromJson(schema)).parquet(f"{self._path}/{name}")
-            for name, schema in schemas.items()
-        }
-
-    def register(self, database: str) -> None:
-        """Name the stored marts in a database of the catalog, for other sessions and tools."""
-        for name in self.tables():
-            files = f"{self._path}/{name}".replace("`", "``")
-            self._spark.sql(
-                f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{files}`"
-            )
+
+        def read(name: str) -> DataFrame:
+            reader = self._spark.read.schema(StructType.fromJson(live["schemas"][name]))
+            return reader.parquet(f"{self._path}/{name}/build={live['side']}")
+
+        return {name: read(name) for name in live["schemas"]}
+
+    def register(self, database: str, raw: Mapping[str, str]) -> list[str]:
+        """Name all models in a database of the catalog, for other sessions; return their names.
+
+        ``raw`` says how SQL names the raw tables, which the staging views read without a copy.
+        The marts' views look up the live build whenever they are read.
+        """
+        views = {"live_build": self._notes.latest_in_sql("side"), **staging_statements(raw)}
+        for name, table in self.tables().items():
+            files = files_in_sql(self._spark, f"{self._path}/{name}")
+            is_live = f"build = (SELECT side FROM {database}.live_build)"
+            views[name] = f"SELECT {', '.join(table.columns)} FROM {files} WHERE {is_live}"
+        home = qualified(self._spark, f"{self._path}/_database")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {home!r}")
+        for name, statement in views.items():
+            self._spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {statement}")
+        return [name for name in views if name != "live_build"]
+
+    def _free_side(self) -> str:
+        return other_side((self._notes.latest() or {}).get("side"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatmart.loads.searches import unit_sizes, work_grid
+from beatmart.loads.searches import work_grid
 from beatmart.sources.load_log import search_entries
 from beatmart.sources.tables import UNIT
 
@@ -17,6 +17,10 @@ _MAD_TO_SIGMA = 0.6745
 _OUTLIER_SCORE = 3.5
 
 
+def _unit_sizes(searches: DataFrame, name: str) -> DataFrame:
+    return searches.groupBy(UNIT).agg(F.count("*").alias(name))
+
+
 def reconcile_load_log(raw: DataFrame, log: DataFrame) -> DataFrame:
     """Set each unit's log entries against its rows, to find lost, unlogged and doubled loads."""
     logged = (
@@ -44,7 +48,7 @@ def reporting_gaps(
     calendar = Window.partitionBy("force_name").orderBy("batch_month")
     months = (
         work_grid(forces, start_month, run_date)
-        .join(unit_sizes(raw, "rows"), UNIT, "left")
+        .join(_unit_sizes(raw, "rows"), UNIT, "left")
         .withColumns(
             {
                 "months_reported": F.count("rows").over(calendar),
@@ -73,7 +77,7 @@ def batch_volume_anomalies(raw: DataFrame) -> DataFrame:
     excess, score = F.col("row_count") - F.col("median_rows"), F.col("score")
     verdict = F.when(score > _OUTLIER_SCORE, "high").when(score < -_OUTLIER_SCORE, "low")
     return (
-        unit_sizes(raw.where(F.col("force_name").isNotNull()), "row_count")
+        _unit_sizes(raw.where(F.col("force_name").isNotNull()), "row_count")
         .withColumn("median_rows", F.median("row_count").over(months))
         .withColumn("deviation", F.median(F.abs(excess)).over(months))
         .withColumn("score", F.try_divide(_MAD_TO_SIGMA * excess, "deviation"))

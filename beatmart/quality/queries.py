@@ -13,9 +13,11 @@ from beatmart.storage.scratch import scratch_folder
 
 
 def check_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the marts and run all 29 uniqueness, null and relationship checks on them."""
+    """Run all 29 uniqueness, null and relationship checks on the marts, built first if absent."""
     warehouse = Warehouse(spark, target or scratch_folder(spark, "marts"))
-    return mart_checks.check_marts(warehouse.build(Models.from_folder(spark, data_dir)))
+    if not warehouse.exists():
+        warehouse.promote(warehouse.stage(Models.from_folder(spark, data_dir)))
+    return mart_checks.check_marts(warehouse.tables())
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_searches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the raw searches that hold unreadable values, naming the columns at fault."""
-    raw = DataFolder(spark, data_dir).spread_searches()
+    raw = DataFolder(spark, data_dir)["searches_raw"]
     _, faulty = completeness.quarantine_searches(raw, target or scratch_folder(spark, "quarantine"))
     return faulty.select(
         "force_name", "batch_month", "loaded_at", "datetime", "location", "bad_columns"

@@ -1,25 +1,38 @@
 """Counts that can be published without pointing at individuals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatmart.functions.rates import total
+
 
-def suppress_small_counts(counts: DataFrame, minimum: int = 5) -> DataFrame:
-    """Hide the ``searches`` of an area's ethnic band if there are fewer than ``minimum``.
+def suppress_small_counts(
+    counts: DataFrame, areas: DataFrame, bands: Sequence[str | None], minimum: int = 5
+) -> DataFrame:
+    """Give every area's ``searches`` in every band, ``suppressed`` if fewer than ``minimum``.
 
-    A single hidden count could be worked out from the area's total, so the next smallest is then
-    hidden too. ``suppressed`` is ``small`` or ``complement`` for the two kinds, and else null. A
-    total below the minimum is hidden as well.
+    Zeros have a row and are hidden like any small count. The area's total is shown only if what it
+    leaves for the hidden counts lets each of them be anything from 0 to just under the minimum.
+    So even a reader who knows this rule can exclude no small value for any hidden count.
     """
-    searches, area = F.col("searches"), Window.partitionBy("lsoa_code")
-    is_small, in_area = searches < minimum, F.sum(searches).over(area)
-    place = F.row_number().over(area.orderBy(searches, F.asc_nulls_last("broad_sde")))
-    is_complement = (F.count_if(is_small).over(area) == 1) & (place == 2)
-    reason = F.when(is_small, "small").when(is_complement, "complement")
-    return counts.withColumn("suppressed", reason).select(
+    searches, area, most = F.col("searches"), Window.partitionBy("lsoa_code"), minimum - 1
+    every_cell = areas.select("lsoa_code", F.explode(F.lit(list(bands))).alias("broad_sde"))
+    cells = (
+        counts.unionByName(every_cell, allowMissingColumns=True)
+        .repartition("lsoa_code")
+        .groupBy("lsoa_code", "broad_sde")
+        .agg(total(searches).alias("searches"))
+    )
+    is_small = searches < minimum
+    hidden = F.count_if(is_small).over(area)
+    remainder = F.sum(F.when(is_small, searches)).over(area)
+    tells_nothing = (hidden == 0) | remainder.between(most, most * (hidden - 1))
+    return cells.select(
         "lsoa_code",
         "broad_sde",
-        F.when(F.col("suppressed").isNull(), searches).alias("searches"),
-        "suppressed",
-        F.when(in_area >= minimum, in_area).alias("area_searches"),
+        F.when(~is_small, searches).alias("searches"),
+        is_small.alias("suppressed"),
+        F.when(tells_nothing, F.sum(searches).over(area)).alias("area_searches"),
     )

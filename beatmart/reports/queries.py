@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatmart.loads.sheets import read_imd
+from beatmart.plans.dimensions import BANDS
 from beatmart.plans.models import Models
 from beatmart.plans.staging import stage_imd, type_searches
 from beatmart.reports import (
@@ -23,8 +24,8 @@ from beatmart.sources.tables import DataFolder
 from beatmart.storage.tables import store
 
 
-def _spread_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return type_searches(DataFolder(spark, data_dir).spread_searches())
+def _typed_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return type_searches(DataFolder(spark, data_dir)["searches_raw"])
 
 
 def area_profile(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -74,13 +75,19 @@ def ethnicity_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def veil_of_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether an ethnicity's share of a force's searches is higher by daylight than in the dark."""
-    return daylight.veil_of_darkness(_spread_searches(spark, data_dir))
+    return daylight.veil_of_darkness(_typed_searches(spark, data_dir))
+
+
+def patrol_veil_of_darkness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test of daylight against dark on the patrol forces, which mostly work evenings."""
+    return daylight.veil_of_darkness(type_searches(DataFolder(spark, data_dir)["patrol_searches"]))
 
 
 def publishable_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Searches per area and ethnic band, without the counts that could point at individuals."""
-    counts = ethnicity.banded_searches(Models.from_folder(spark, data_dir))
-    return disclosure.suppress_small_counts(counts)
+    models = Models.from_folder(spark, data_dir)
+    counts = ethnicity.banded_searches(models)
+    return disclosure.suppress_small_counts(counts, models.area_codes(), [*BANDS, None])
 
 
 def outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,25 +144,25 @@ def operation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occasions on which several people were searched together."""
-    return streets.group_encounters(_spread_searches(spark, data_dir))
+    return streets.group_encounters(_typed_searches(spark, data_dir))
 
 
 def approx_distinct_streets(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Store a sketch per force and month, and estimate from those how many streets are searched."""
-    sketches = estimates.street_sketches(_spread_searches(spark, data_dir))
+    sketches = estimates.street_sketches(_typed_searches(spark, data_dir))
     return estimates.distinct_streets(store(sketches, target))
 
 
 def approx_reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the delay between a search and its arrival, by force."""
-    return estimates.reporting_lag(_spread_searches(spark, data_dir))
+    return estimates.reporting_lag(_typed_searches(spark, data_dir))
 
 
 def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streets that take a notable share of a force's searches, with estimated counts."""
-    return estimates.frequent_streets(_spread_searches(spark, data_dir))
+    return estimates.frequent_streets(_typed_searches(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

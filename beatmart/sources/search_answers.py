@@ -3,8 +3,9 @@
 A fetch is good if it succeeded and every one of its chunks is a JSON array of objects. A unit's
 answer is its earliest good fetch. A chunk that was delivered twice counts once.
 
-The bodies are read twice. The first pass keeps only each chunk's size and keys, which decide the
-answers and the columns; the second parses the chosen chunks straight into those columns.
+The first pass over the bodies keeps only each chunk's size and keys, which decide the answers, the
+columns and the summary. The second parses the chosen chunks straight into those columns. Only the
+bodies that were delivered more than once are shuffled.
 """
 
 import logging
@@ -14,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from beatmart.functions import json_text
 from beatmart.functions.json_text import STRICT, parse_records
 from beatmart.functions.rates import total
-from beatmart.operators.columns import column_list
+from beatmart.operators.columns import OTHER_KEYS, column_list, max_columns
 from beatmart.operators.joins import measure
+from beatmart.session import run_together
 from beatmart.sources.search_service import SearchResponses
 from beatmart.sources.tables import SEARCH_FIELDS, UNIT
 from beatmart.storage.scratch import materialize_with
@@ -25,46 +28,77 @@ from beatmart.storage.scratch import materialize_with
 logger = logging.getLogger(__name__)
 
 
-def describe_chunks(chunks: DataFrame) -> DataFrame:
-    """Add each ``body``'s ``record_count`` and distinct ``keys``; both null if it is malformed."""
-    keys = F.flatten(F.transform("_records", lambda record: F.map_keys(record)))
-    return (
-        chunks.withColumn("_records", parse_records(F.col("body")))
-        .withColumns({"record_count": F.array_size("_records"), "keys": F.array_distinct(keys)})
-        .drop("_records")
-    )
+def _filled_cells(record: Column) -> Column:
+    filled = F.map_filter(record, lambda key, value: value.isNotNull() & (key != "force_name"))
+    return F.size(F.array_distinct(F.map_keys(filled)))
 
 
-def keys_in(described_chunks: DataFrame, standard_only: bool = False) -> list[str]:
-    """The records' distinct keys as they are spelled, or just those that name a standard column."""
-    keys = described_chunks.select(F.explode("keys").alias("key")).distinct()
-    if standard_only:
-        keys = keys.where(F.col("key").rlike(rf"(?i)^({'|'.join(SEARCH_FIELDS)})\z"))
-    return [row.key for row in column_list(keys, "key")]
+def describe_chunks(chunks: DataFrame) -> DataFrame:
+    """Add each ``body``'s ``record_count``, distinct ``keys`` and ``filled_cells``.
 
+    All are null if it is malformed. A record's own ``force_name`` is not counted as a cell.
+    """
+    keys = F.flatten(F.transform("_records", lambda record: F.map_keys(record)))
+    facts = {
+        "record_count": F.array_size("_records"),
+        "keys": F.array_distinct(keys),
+        "filled_cells": F.aggregate("_records", F.lit(0), lambda n, own: n + _filled_cells(own)),
+    }
+    parsed = chunks.withColumn("_records", parse_records(F.col("body")))
+    return parsed.withColumns(facts).drop("_records")
 
-def _spread_records(chunks: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
-    """One row per record of each well-formed ``body``, and the column with each key's text."""
-    keys = list(dict.fromkeys([*SEARCH_FIELDS, *keys]))
-    schema = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
-    # Keys may differ only in case, which column names cannot.
-    names = [f"_value_{number}" for number in range(len(keys))]
-    records = chunks.select("*", F.inline(F.from_json("body", schema, STRICT)).alias(*names))
-    return records, {key: F.col(name) for key, name in zip(keys, names)}
 
+def keys_in(described_chunks: DataFrame, standard_only: bool = False) -> tuple[list[str], bool]:
+    """The keys that get a column, as they are spelled, and whether the records have others.
 
-def records_as_rows(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    A chunk that alone has more keys than a table may have columns brings no new column.
+    """
+    is_narrow = F.size("keys") <= max_columns(described_chunks.sparkSession)
+    is_standard = F.col("key").rlike(rf"(?i)^({'|'.join(SEARCH_FIELDS)})\z")
+    keys = described_chunks.select(is_narrow.alias("is_narrow"), F.explode("keys").alias("key"))
+    keys = keys.groupBy("key").agg(F.count_if("is_narrow").alias("chunks"))
+    keys = keys.withColumn("is_standard", is_standard)
+    wanted = keys.where("is_standard") if standard_only else keys
+    rows, has_others = column_list(wanted, F.desc("is_standard"), F.desc("chunks"), "key")
+    chosen = sorted(row.key for row in rows if row.is_standard or row.chunks)
+    return chosen, has_others or len(chosen) < len(rows)
+
+
+def records_as_rows(chunks: DataFrame, keys: Sequence[str], has_others: bool = False) -> DataFrame:
     """The records in each well-formed ``body`` as text rows, tagged with the other columns.
 
     The standard columns come first, followed by one for each of the other ``keys``. Keys match
-    columns whatever their case. Strings are unescaped and nested values stay JSON.
+    columns whatever their case. Strings are unescaped, numbers keep their digits and nested values
+    stay JSON. With ``has_others``, a last column holds a record's remaining members as JSON.
     """
     tags = chunks.drop("body").columns
-    records, values = _spread_records(chunks, [key for key in keys if key.lower() not in tags])
+    keys = list(dict.fromkeys([*SEARCH_FIELDS, *(key for key in keys if key.lower() not in tags)]))
+    shielded = F.col("_shielded")
+    body = F.when(shielded, json_text.shield_numbers(F.col("body"))).otherwise(F.col("body"))
+
+    def restored(value: Column) -> Column:
+        return F.when(shielded, json_text.unshield_numbers(value)).otherwise(value)
+
+    def text_fields(names: Sequence[str]) -> ArrayType:
+        return ArrayType(StructType([StructField(name, StringType()) for name in names]))
+
+    # Keys may differ only in case, which field names cannot.
+    names = [f"value_{number}" for number in range(len(keys))]
+    parts = [F.from_json(body, text_fields(keys), STRICT).cast(text_fields(names)).alias("_record")]
+    if has_others:
+        parts.append(F.from_json(body, "array<map<string, string>>", STRICT).alias("_members"))
+    flagged = chunks.withColumn("_shielded", json_text.has_fragile_number(F.col("body")))
+    records = flagged.select(*tags, shielded, F.inline(F.arrays_zip(*parts)))
+
     spellings: dict[str, list[Column]] = {}
-    for key, value in values.items():
-        spellings.setdefault(key.lower(), []).append(value)
-    return records.select(*(F.coalesce(*own).alias(name) for name, own in spellings.items()), *tags)
+    for key, name in zip(keys, names):
+        spellings.setdefault(key.lower(), []).append(F.col("_record")[name])
+    columns = [*(restored(F.coalesce(*own)).alias(name) for name, own in spellings.items()), *tags]
+    if has_others:
+        others = F.map_filter("_members", lambda key, _: ~key.isin(keys))
+        as_json = F.to_json(F.transform_values(others, lambda _, value: restored(value)))
+        columns.append(F.nullif(as_json, F.lit("{}")).alias(OTHER_KEYS))
+    return records.select(columns)
 
 
 def _is_malformed() -> Column:
@@ -118,11 +152,16 @@ class Answers:
     """The answers in a set of responses. ``units`` is as from ``fetch_statuses``."""
 
     def __init__(self, responses: SearchResponses):
-        described = describe_chunks(_chunks_of_successes(responses)).drop("body").distinct()
+        described = describe_chunks(_chunks_of_successes(responses)).drop("body")
+        described = described.groupBy(described.columns).agg(F.count("*").alias("deliveries"))
         self._described, found = materialize_with(described, malformed=F.count_if(_is_malformed()))
         if found["malformed"]:
             logger.warning("%d chunks of successful fetches are malformed", found["malformed"])
-        units = measure(_choose_answers(responses, self._described))
+        units, self._repeated = run_together(
+            described.sparkSession,
+            lambda: measure(_choose_answers(responses, self._described)),
+            lambda: measure(self._described.where(F.col("deliveries") > 1).select("chunk_id")),
+        )
         self.units = units.frame
         self._chosen = units.for_join(self.with_records().select("fetch_id", *UNIT))
         self._chunks = responses.chunks.select("chunk_id", "fetch_id", "body")
@@ -137,13 +176,13 @@ class Answers:
 
     def standard_rows(self) -> DataFrame:
         """The records as all-text rows with their unit and the standard columns only."""
-        keys = keys_in(self._of_answers(self._described), standard_only=True)
+        keys, _ = keys_in(self._of_answers(self._described), standard_only=True)
         return records_as_rows(self._bodies(), keys)
 
     def all_rows(self, **tags: Column) -> DataFrame:
         """The records with their unit, a text column for every key, and the given columns."""
-        keys = keys_in(self._of_answers(self._described))
-        return records_as_rows(self._bodies().withColumns(tags), keys)
+        keys, has_others = keys_in(self._of_answers(self._described))
+        return records_as_rows(self._bodies().withColumns(tags), keys, has_others)
 
     def summary(self) -> DataFrame:
         """Profile each answer: its rows, its own columns as spelled, and its share of null cells.
@@ -157,12 +196,9 @@ class Answers:
             .groupBy(UNIT)
             .agg(F.sort_array(F.collect_list("key")).alias("names"))
         )
-        keys = [key for key in keys_in(described) if key != "force_name"]
-        records, values = _spread_records(self._bodies(), keys)
-        filled_by_column = F.array(F.count("*"), *(F.count(value) for value in values.values()))
-        cells = records.groupBy(UNIT).agg(
-            F.count("*").alias("row_count"),
-            F.aggregate(filled_by_column, F.lit(0.0), lambda a, b: a + b).alias("filled"),
+        cells = described.groupBy(UNIT).agg(
+            F.sum("record_count").alias("row_count"),
+            (F.sum("record_count") + F.sum("filled_cells")).alias("filled"),
         )
         all_cells = F.col("row_count") * F.size("names")
         profiles = cells.join(columns, UNIT).select(
@@ -178,4 +214,9 @@ class Answers:
         return chunks.join(self._chosen, "fetch_id")
 
     def _bodies(self) -> DataFrame:
-        return self._of_answers(self._chunks).dropDuplicates(["chunk_id"]).select(*UNIT, "body")
+        chunks = self._of_answers(self._chunks)
+        if self._repeated.rows:
+            repeated = self._repeated.for_join()
+            copies = chunks.join(repeated, "chunk_id", "left_semi").dropDuplicates(["chunk_id"])
+            chunks = chunks.join(repeated, "chunk_id", "left_anti").unionByName(copies)
+        return chunks.select(*UNIT, "body")

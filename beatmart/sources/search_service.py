@@ -7,6 +7,7 @@ pieces of those attempts' bodies.
 
 import json
 from dataclasses import dataclass
+from itertools import batched
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from beatmart.operators.columns import literal_frame
 from beatmart.session import send_with_tasks
 from beatmart.sources.fetching import RetryPolicy, Transport, fetch_all, fill_url, open_url
 from beatmart.sources.tables import UNIT, DataFolder
+from beatmart.storage.files import as_pattern, exists
 from beatmart.storage.scratch import materialize
 
 send_with_tasks(__name__)
@@ -39,7 +41,13 @@ class SearchResponses:
 
 
 class SearchService(Protocol):
-    """Where a load gets its searches."""
+    """Where a load gets its searches.
+
+    A load stores and logs what it has after every ``units_at_once`` units. That is None for a
+    source which costs nothing to ask again.
+    """
+
+    units_at_once: int | None
 
     def forces(self) -> DataFrame:
         """The ``force_name`` of every listed force."""
@@ -50,16 +58,18 @@ class SearchService(Protocol):
 
 @dataclass(frozen=True)
 class RecordedSearchService:
-    """Replays the responses kept in a data folder, without any network or waiting."""
+    """Replays a data folder's responses, up to the policy's attempts but without any waiting."""
 
     folder: DataFolder
+    policy: RetryPolicy = RetryPolicy()
+    units_at_once: int | None = None
 
     def forces(self) -> DataFrame:
         return self.folder["police_forces"].select("force_name")
 
     def fetch(self, units: DataFrame) -> SearchResponses:
         asked_for = self.folder["search_fetches"].join(units, UNIT, "left_semi")
-        return SearchResponses(asked_for, self.folder["search_chunks"])
+        return SearchResponses(asked_for, self.folder["search_chunks"], self.policy.attempts)
 
 
 def parse_force_list(bodies: DataFrame) -> DataFrame:
@@ -73,20 +83,24 @@ class LandedSearchService:
     """Reads answers that were saved as JSON files.
 
     The folder holds the force list as ``forces.json``, and each unit's answer as one or more
-    arrays in ``FORCE/YYYY-MM/*.json``.
+    arrays in ``FORCE/YYYY-MM/*.json``. Only the folders of the units asked for are read.
     """
 
     spark: SparkSession
     folder: str
+    units_at_once: int | None = None
 
     def forces(self) -> DataFrame:
+        if not exists(self.spark, f"{self.folder}/forces.json"):
+            return literal_frame(self.spark, [], "force_name string")
         listing = self.spark.read.text(f"{self.folder}/forces.json", wholetext=True)
         return parse_force_list(listing.toDF("body"))
 
     def fetch(self, units: DataFrame) -> SearchResponses:
-        files = self.spark.read.text(
-            self.folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True
-        )
+        # The force list and the calendar bound the number of units.
+        folders = ("/".join([self.folder, *unit]) for unit in units.select(UNIT).collect())
+        present = [as_pattern(folder) for folder in folders if exists(self.spark, folder)]
+        files = self.spark.read.text(present, wholetext=True, pathGlobFilter="*.json")
         path = F.col("_metadata.file_path")
         force, month = (F.url_decode(F.split_part(path, F.lit("/"), F.lit(at))) for at in (-3, -2))
         chunks = files.select(
@@ -96,17 +110,22 @@ class LandedSearchService:
             month.alias("batch_month"),
             F.col("value").alias("body"),
         )
-        fetches = chunks.select("fetch_id", *UNIT).distinct().join(units, UNIT, "left_semi")
+        fetches = chunks.select("fetch_id", *UNIT).distinct()
         succeeded = {"attempt": F.lit(1), "http_status": F.lit(200)}
         return SearchResponses(materialize(fetches.withColumns(succeeded)), chunks)
 
 
 def _cut_into_chunks(body: str) -> list[str]:
+    """Cut an array of objects into shorter ones, leaving each object's text as it came."""
     records = json.loads(body)
     if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
         raise ValueError("The body is not an array of objects")
-    starts = range(0, max(len(records), 1), RECORDS_PER_CHUNK)
-    return [json.dumps(records[start : start + RECORDS_PER_CHUNK]) for start in starts]
+    decoder, texts, end = json.JSONDecoder(), [], 0
+    for _ in records:
+        start = body.index("{", end)
+        end = decoder.raw_decode(body, start)[1]
+        texts.append(body[start:end])
+    return [f"[{','.join(some)}]" for some in batched(texts, RECORDS_PER_CHUNK)] or ["[]"]
 
 
 @dataclass(frozen=True)
@@ -118,6 +137,7 @@ class LiveSearchService:
     searches_url: str
     policy: RetryPolicy = RetryPolicy()
     transport: Transport = open_url
+    units_at_once: int | None = 64
 
     def forces(self) -> DataFrame:
         request = literal_frame(self.spark, [(self.forces_url,)], "url string")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from beatmart.storage.files import is_file, is_file_under
+from beatmart.storage.files import files_in_sql, is_file, is_file_under
 
 # The keys of a search record as the search service sends it.
 SEARCH_FIELDS = (
@@ -32,9 +32,10 @@ RAW_SEARCH_COLUMNS = (*SEARCH_FIELDS, *UNIT)
 # The run date that queries assume for recorded responses unless they are given another.
 RECORDED_ON = date(2026, 1, 15)
 
+_SEARCHES = ", ".join(f"{name} string" for name in RAW_SEARCH_COLUMNS) + ", loaded_at timestamp_ntz"
 SCHEMAS = {
-    "searches_raw": ", ".join(f"{name} string" for name in RAW_SEARCH_COLUMNS)
-    + ", loaded_at timestamp_ntz",
+    "searches_raw": _SEARCHES,
+    "patrol_searches": _SEARCHES,
     "police_forces": "force_name string, display_name string",
     "load_log": "batch_month string, force_name string, endpoint string, logged_at timestamp_ntz",
     "search_fetches": "fetch_id long, force_name string, batch_month string, attempt int, "
@@ -55,9 +56,8 @@ SCHEMAS = {
 # The tables whose rows hold whole documents, which cost far more to parse than their bytes suggest,
 # and the columns by which jobs first group them.
 _DOCUMENT_TABLES = {"lsoa_raw": ["fid"], "search_chunks": [], "boundary_pages": [], "workbooks": []}
-# A single file below these sizes has too few row groups to keep several cores busy.
+# A single file below this size has too few row groups to keep several cores busy.
 _FEW_DOCUMENTS_BYTES = 512 << 20
-_FEW_SEARCHES_BYTES = 12 << 20
 # A micro-batch of this size keeps the cluster busy for minutes, and a stop loses no more.
 _BATCH_BYTES_PER_CORE = 1 << 30
 
@@ -76,19 +76,20 @@ class DataFolder:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._tables:
             return self._tables[name]
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path_of(name))
-        if name in _DOCUMENT_TABLES:
-            table = self._spread(table, name, _FEW_DOCUMENTS_BYTES, *_DOCUMENT_TABLES[name])
+        path = self.path_of(name)
+        table = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        if name in _DOCUMENT_TABLES and is_file_under(self.spark, path, _FEW_DOCUMENTS_BYTES):
+            cores = self.spark.sparkContext.defaultParallelism
+            table = table.repartition(cores, *_DOCUMENT_TABLES[name])
         return self._tables.setdefault(name, table)
 
     def path_of(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.path}/{name}.parquet"
 
-    def spread_searches(self, streaming: bool = False) -> DataFrame:
-        """``searches_raw`` for jobs that parse every row: even a small file gets all cores."""
-        table = self.stream("searches_raw") if streaming else self["searches_raw"]
-        return self._spread(table, "searches_raw", _FEW_SEARCHES_BYTES, "datetime")
+    def in_sql(self) -> dict[str, str]:
+        """How Spark SQL names each table."""
+        return {name: files_in_sql(self.spark, self.path_of(name)) for name in SCHEMAS}
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of its files, in order of arrival."""
@@ -99,9 +100,3 @@ class DataFolder:
         batch_bytes = self.spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
-
-    def _spread(self, table: DataFrame, name: str, small: int, *keys: str) -> DataFrame:
-        """Deal a small single file out to all cores. Anything larger has enough tasks as it is."""
-        if not is_file_under(self.spark, self.path_of(name), small):
-            return table
-        return table.repartition(self.spark.sparkContext.defaultParallelism, *keys)

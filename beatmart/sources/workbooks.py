@@ -5,7 +5,7 @@ and pivoting are DataFrame operations over all files together.
 """
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
 from itertools import batched
 
@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from beatmart.functions.evaluation import once
+from beatmart.functions.evaluation import let, once
 from beatmart.functions.names import distinct_names, header_column_name
-from beatmart.operators.columns import STORAGE_TYPES, column_list, storage_type
-from beatmart.operators.joins import measure
+from beatmart.operators.columns import OTHER_KEYS, STORAGE_TYPES, column_list, storage_type
+from beatmart.operators.joins import broadcast_if_small, measure
 from beatmart.session import send_with_tasks
 from beatmart.sources import xlsx
-from beatmart.storage.scratch import materialize
+from beatmart.storage.reports import as_items
+from beatmart.storage.scratch import materialize_with
 
 logger = logging.getLogger(__name__)
 send_with_tasks(__name__)
@@ -84,6 +85,8 @@ def _sheet_rows(content: bytes, layout: SheetLayout | None) -> Iterator[tuple]:
             if number >= header_row:
                 headed = [(*cell, headers.get(cell[0])) for cell in cells]
                 yield index, book.sheet_names[index], number, number == header_row, headed
+        if layout and not headers:
+            yield index, book.sheet_names[index], header_row, True, []
 
 
 def _file_batches(
@@ -97,7 +100,6 @@ def _file_batches(
     try:
         blocks = [pa.array(some, _SHEET_ROW) for some in batched(rows, _ROWS_PER_BATCH)]
     except xlsx.UNREADABLE as error:
-        logger.warning("Cannot read the workbook %s: %r", name, error)
         problem = {"file_name": name, "subject": subject, "problem": repr(error)}
         blocks = [pa.array([problem], _SHEET_ROW)]
     return [pa.RecordBatch.from_struct_array(block) for block in blocks]
@@ -107,7 +109,7 @@ def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None =
     """One row per non-empty sheet row, or one with a ``problem`` for an unreadable file.
 
     With ``layouts``, only the data sheets of those subjects are read, from their header row on,
-    and each cell names its ``header``.
+    and each cell names its ``header``. Every readable file then has a header row, even if empty.
     """
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +125,16 @@ def scan_rows(workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None =
     return files.mapInArrow(unpack, from_arrow_schema(pa.schema(_SHEET_ROW)))
 
 
+def unpack_once(
+    workbooks: DataFrame, layouts: Mapping[str, SheetLayout] | None = None
+) -> DataFrame:
+    """``scan_rows`` materialized, with a warning if any file cannot be read."""
+    rows, found = materialize_with(scan_rows(workbooks, layouts), unreadable=F.count("problem"))
+    if found["unreadable"]:
+        logger.warning("%d workbooks cannot be read", found["unreadable"])
+    return rows
+
+
 def cells_of(rows: DataFrame) -> DataFrame:
     """One row per cell of ``scan_rows``."""
     place = ["file_name", "sheet_index", "sheet_name", "sheet_row"]
@@ -150,6 +162,27 @@ def cell_text(cell: Column) -> Column:
     return F.coalesce(cell["text_value"], *as_number)
 
 
+def _cleaned_headers() -> Column:
+    return F.transform("cells.header", lambda header: header_column_name(header))
+
+
+def cleaned_headers_collide() -> Column:
+    """Whether two cells of a header row have the same cleaned name."""
+    return F.array_distinct(_cleaned_headers()) != _cleaned_headers()
+
+
+def _one_cell_per_name(rows: DataFrame) -> DataFrame:
+    """In the files whose cleaned headers collide, keep each row's leftmost cell of every name."""
+    files = rows.where(F.col("is_header") & cleaned_headers_collide()).select("file_name")
+    colliding = broadcast_if_small(files.withColumn("collides", F.lit(True)))
+
+    def leftmost(names: Column) -> Column:
+        return F.filter("cells", lambda _, at: F.array_position(names, names[at]) == at + 1)
+
+    cells = F.when(F.col("collides"), let(_cleaned_headers(), leftmost)).otherwise(F.col("cells"))
+    return rows.join(colliding, "file_name", "left").withColumn("cells", cells).drop("collides")
+
+
 @dataclass(frozen=True)
 class DataSheets:
     """The data sheets of a set of workbooks, and the files that had to be left out."""
@@ -162,13 +195,13 @@ class DataSheets:
     def read(
         cls, workbooks: DataFrame, layouts: Mapping[str, SheetLayout], clean_names: bool = False
     ) -> "DataSheets":
-        """Unpack the files once. With ``clean_names``, reject those whose names would collide."""
-        rows = materialize(scan_rows(workbooks, layouts))
-        sheets = cls(rows.where(F.col("problem").isNull()), problems_of(rows), clean_names)
-        if not clean_names:
-            return sheets
-        names = F.transform("cells.header", lambda header: header_column_name(header))
-        return sheets.without_files(F.array_distinct(names) != names, "Cleaned headers collide")
+        """Unpack the files once. With ``clean_names``, columns go by their cleaned headers."""
+        rows = unpack_once(workbooks, layouts)
+        return cls(rows.where(F.col("problem").isNull()), problems_of(rows), clean_names)
+
+    def with_one_cell_per_name(self) -> "DataSheets":
+        """Let a row count once for a cleaned name, even if several of its headers have it."""
+        return replace(self, rows=_one_cell_per_name(self.rows))
 
     def without_files(self, bad_header_row: Column, problem: str) -> "DataSheets":
         """Leave out, and report, the files whose header row meets a condition."""
@@ -184,6 +217,16 @@ class DataSheets:
         """The rows below the headers."""
         return self.rows.where(~F.col("is_header"))
 
+    def items(self) -> DataFrame:
+        """Each file as an item of a run's report, with its data rows and its headers."""
+        is_header = F.col("is_header")
+        read = self.rows.groupBy("file_name").agg(
+            F.count_if(~is_header).alias("rows"),
+            F.max(F.when(is_header, F.size("cells"))).alias("headers"),
+        )
+        files = read.unionByName(self.problems, allowMissingColumns=True)
+        return as_items(files, *map(F.col, ("file_name", "problem", "rows", "headers")))
+
     def column_types(self) -> DataFrame:
         """Each subject's columns and their storage types.
 
@@ -222,25 +265,38 @@ class DataSheets:
             (F.col("positions") / F.col("cells")).alias("position"),
         )
 
-    def table(self) -> DataFrame:
-        """One subject's data rows with a typed column per header, wherever files put it."""
-        columns = column_list(self.column_types(), "position", "column_name")
-        names = distinct_names(column.column_name for column in columns)
-        cells = self.data_rows().select(
-            [
-                F.coalesce(*map(cell_under, column.headers)).alias(f"cell_{number}")
-                for number, column in enumerate(columns)
-            ]
-        )
+    def table(self, expected: Collection[str] = ()) -> DataFrame:
+        """One subject's data rows with a typed column per header, wherever files put it.
+
+        Of headers that differ only in case, an ``expected`` one keeps its name, and else the one
+        with most values; the others get a number.
+        """
+        is_expected = F.col("column_name").isin(list(expected))
+        claims = is_expected.desc(), F.desc("filled_rows"), "column_name"
+        columns, has_others = column_list(self.column_types(), *claims)
+        named = zip(columns, distinct_names(column.column_name for column in columns))
+        in_order = sorted(named, key=lambda pair: (pair[0].position, pair[0].column_name))
+        picked = (F.coalesce(*map(cell_under, column.headers)) for column, _ in in_order)
+        rows = self.data_rows().select("cells", *(c.alias(f"_{n}") for n, c in enumerate(picked)))
 
         def value(cell: Column, kind: str) -> Column:
             if kind == "STRING":
                 return cell_text(cell)
             return cell["number_value"].cast(STORAGE_TYPES[kind])
 
-        return cells.select(
-            [
-                value(F.col(cell), column.storage_type).alias(name)
-                for cell, column, name in zip(cells.columns, columns, names)
-            ]
-        )
+        values = [
+            value(F.col(f"_{number}"), column.storage_type).alias(name)
+            for number, (column, name) in enumerate(in_order)
+        ]
+        if has_others:
+            (name,) = distinct_names([OTHER_KEYS], taken=(name for _, name in in_order))
+            headers = [header for column in columns for header in column.headers]
+            values.append(_other_cells(headers).alias(name))
+        return rows.select(values)
+
+
+def _other_cells(headers: list[str]) -> Column:
+    """A JSON array of the header and text of each of a row's cells under any other header."""
+    others = F.filter("cells", lambda cell: ~cell["header"].isin(headers))
+    pairs = F.transform(others, lambda cell: F.array(cell["header"], cell_text(cell)))
+    return F.nullif(F.to_json(pairs), F.lit("[]"))

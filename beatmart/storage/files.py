@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import json
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,16 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toString()
 
 
+def as_pattern(path: str) -> str:
+    """The pattern by which a reader finds just this path, whatever characters it holds."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def files_in_sql(spark: SparkSession, path: str, file_format: str = "parquet") -> str:
+    """How Spark SQL names the files at a path. They are listed anew for every query."""
+    return f"{file_format}.`{qualified(spark, path).replace('`', '``')}`"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, hadoop_path = _resolve(spark, path)
@@ -79,6 +90,12 @@ class Notes:
         if not filesystem.rename(draft, final):
             raise OSError(f"Could not write {final.toString()}")
 
+    def latest_in_sql(self, key: str) -> str:
+        """A query for one text of whichever note is the newest when the query is run."""
+        notes = files_in_sql(self._spark, f"{self._folder}/*.json", "text")
+        newest = f"max_by(get_json_object(value, '$.{key}'), _metadata.file_name)"
+        return f"SELECT {newest} AS {key} FROM {notes}"
+
     def _path(self, number: int) -> str:
         return f"{self._folder}/{number:010d}.json"
 

@@ -35,6 +35,7 @@ class PartedTable:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given parts."""
+        parts = None if parts is None else set(parts)
         paths = [
             f"{self._path}/{_FOLDER}={part}.{side}"
             for part, side in self._state()["sides"].items()
@@ -59,6 +60,7 @@ class PartedTable:
         written = Observation()
         (
             rows.select(*self._schema.names, F.concat_ws(".", self._part, free_side).alias(_FOLDER))
+            .hint("rebalance", _FOLDER)
             .observe(written, F.collect_set(_FOLDER).alias("folders"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -93,29 +95,25 @@ class MergeTable(PartedTable):
         A change whose optional column ``withdrawn`` is true only deletes.
         """
         if self.is_new():
-            self._rewrite(batch_id, [], _not_withdrawn(changes))
+            self.replace_parts(batch_id, [], _not_withdrawn(changes))
             return
         changed = measure(changes, parts=F.collect_set(self._part))
         parts, keys = changed.aggregates["parts"], changed.for_join().select(self._keys)
         kept = join_null_safe(self.read(parts), keys, self._keys, "left_anti")
-        self._rewrite(batch_id, parts, kept.unionByName(_not_withdrawn(changed.frame)))
+        self.replace_parts(batch_id, parts, kept.unionByName(_not_withdrawn(changed.frame)))
 
     def accumulate(
         self, batch_id: int, counts: DataFrame, combine: Mapping[str, Callable[[str], Column]]
     ) -> None:
         """Combine a batch's counts with the stored ones, by an aggregate for each other column."""
         if self.is_new():
-            self._rewrite(batch_id, [], counts)
+            self.replace_parts(batch_id, [], counts)
             return
         arrived = measure(counts, parts=F.collect_set(self._part))
         parts = arrived.aggregates["parts"]
         both = self.read(parts).unionByName(arrived.frame)
         combined = (aggregate(name).alias(name) for name, aggregate in combine.items())
-        self._rewrite(batch_id, parts, both.groupBy(self._keys).agg(*combined))
-
-    def _rewrite(self, batch_id: int, parts: Collection[str], rows: DataFrame) -> None:
-        by_part = rows.withColumn("_part", self._part).hint("rebalance", "_part")
-        self.replace_parts(batch_id, parts, by_part)
+        self.replace_parts(batch_id, parts, both.groupBy(self._keys).agg(*combined))
 
 
 def _not_withdrawn(changes: DataFrame) -> DataFrame:

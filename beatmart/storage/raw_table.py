@@ -2,14 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from beatmart.functions.names import column, distinct_names
+from beatmart.operators.columns import as_text
 from beatmart.operators.joins import broadcast_if_small, join_null_safe
-from beatmart.storage.files import Notes, qualified
-from beatmart.storage.tables import WriteMode, folder_name
+from beatmart.storage.files import Notes, files_in_sql, qualified
+from beatmart.storage.tables import (
+    SwappedTable,
+    WriteMode,
+    empty_table,
+    folder_name,
+    is_hashed_name,
+)
+
+
+def _fitted(own: StructField, stored: StructField) -> Column:
+    value = column(own.name)
+    if stored.dataType == StringType():
+        return as_text(value, own.dataType).alias(stored.name)
+    return value.cast(stored.dataType).alias(stored.name)
 
 
 class RawTable:
@@ -63,25 +77,49 @@ class RawTable:
             self._columns.add(schema=StructType(fields + added).jsonValue())
         return [field.name for field in added]
 
-    def read(self) -> DataFrame:
-        """All rows."""
-        written, history = self.read_written(), self._history.latest()
-        if history is None:
+    def read(self, **partition: str | int) -> DataFrame:
+        """All rows, or those with the given partition values, whose folders alone are read."""
+        written, earlier = self.read_written(**partition), self._read_history()
+        if earlier is None:
             return written
-        reader = self._spark.read.schema(StructType.fromJson(history["schema"]))
-        earlier = reader.parquet(history["path"])
+        for name, value in partition.items():
+            earlier = earlier.where(F.col(name) == value)
         if self._partition_by:
-            replaced = broadcast_if_small(written.select(self._partition_by).distinct())
+            replaced = broadcast_if_small(self._written_sizes(**partition).drop("count"))
             earlier = join_null_safe(earlier, replaced, self._partition_by, "left_anti")
         return written.unionByName(earlier, allowMissingColumns=True)
 
     def read_written(self, **partition: str | int) -> DataFrame:
         """The rows in the table's own folders, or in those with the given partition values."""
-        folders = [StructField(name, StringType()) for name in self._folders]
-        rows = self._spark.read.schema(StructType(self.schema.fields + folders)).parquet(self._path)
-        for name, value in partition.items():
-            rows = rows.where(F.col(f"_{name}") == folder_name(F.lit(value)))
-        return rows.drop(*self._folders)
+        return self._in_folders(**partition).drop(*self._folders)
+
+    def partition_sizes(self) -> DataFrame:
+        """Each partition's ``count`` of rows, from the files' footers.
+
+        The rows that the table started from are counted the first time only, and the counts kept.
+        """
+        written, earlier = self._written_sizes(), self._read_history()
+        if earlier is None:
+            return written
+        ledger = SwappedTable(self._spark, f"{self._path}/_history/sizes")
+        if ledger.read() is None:
+            ledger.replace(earlier.groupBy(self._partition_by).count())
+        kept = join_null_safe(ledger.read(), written.drop("count"), self._partition_by, "left_anti")
+        return written.unionByName(kept)
+
+    def in_sql(self, columns: Sequence[str]) -> str:
+        """A subquery for the current rows, in columns that every batch has."""
+        # A query over files needs at least one of them to learn their columns from.
+        placeholder = "/".join(f"{folder}=x_none" for folder in self._folders)
+        empty_table(self._spark, self.schema).write.parquet(f"{self._path}/{placeholder}", "ignore")
+        select = f"SELECT {', '.join(columns)} FROM"
+        written, history = files_in_sql(self._spark, self._path), self._history.latest()
+        if history is None:
+            return f"({select} {written})"
+        same = " AND ".join(f"earlier.{name} <=> own.{name}" for name in self._partition_by)
+        replaced = f"(SELECT DISTINCT {', '.join(self._partition_by)} FROM {written}) AS own"
+        earlier = f"{files_in_sql(self._spark, history['path'])} AS earlier"
+        return f"({select} {written} UNION ALL {select} {earlier} ANTI JOIN {replaced} ON {same})"
 
     def append(self, batch: DataFrame) -> list[str]:
         """Add rows by column name, and return the names of the columns that this added."""
@@ -91,12 +129,34 @@ class RawTable:
         """Like ``append``, but the batch replaces the folders it has rows for. Safe to repeat."""
         return self._write(batch, "overwrite")
 
+    def _read_history(self) -> DataFrame | None:
+        history = self._history.latest()
+        if history is None:
+            return None
+        reader = self._spark.read.schema(StructType.fromJson(history["schema"]))
+        return reader.parquet(history["path"])
+
+    def _in_folders(self, **partition: str | int) -> DataFrame:
+        folders = [StructField(name, StringType()) for name in self._folders]
+        rows = self._spark.read.schema(StructType(self.schema.fields + folders)).parquet(self._path)
+        for name, value in partition.items():
+            rows = rows.where(F.col(f"_{name}") == folder_name(F.lit(value)))
+        return rows
+
+    def _written_sizes(self, **partition: str | int) -> DataFrame:
+        """A folder's name is its value unless that had to be hashed; only then are rows read."""
+        rows = self._in_folders(**partition)
+        is_hashed = F.array_contains(F.array(*map(is_hashed_name, self._folders)), True)
+        types = dict(rows.dtypes)
+        values = [F.col(f"_{name}").cast(types[name]).alias(name) for name in self._partition_by]
+        plain = rows.where(~is_hashed).groupBy(values).count()
+        return plain.union(rows.where(is_hashed).groupBy(self._partition_by).count())
+
     def _write(self, batch: DataFrame, mode: WriteMode) -> list[str]:
         batch = batch.toDF(*distinct_names(batch.columns, taken=self._folders))
         added = self.add_columns(batch.schema)
         stored = {field.name.lower(): field for field in self.schema}
-        fields = [(name, stored[name.lower()]) for name in batch.columns]
-        rows = batch.select([column(name).cast(to.dataType).alias(to.name) for name, to in fields])
+        rows = batch.select([_fitted(own, stored[own.name.lower()]) for own in batch.schema])
         if self._clustered:
             # Unlike a repartition, this splits a folder that is too large for one task.
             rows = rows.hint("rebalance", *self._partition_by)

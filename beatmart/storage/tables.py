@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatmart.functions.names import column
-from beatmart.storage.files import Notes, exists
+from beatmart.storage.files import Notes, exists, files_in_sql
 from beatmart.storage.scratch import scratch_folder
 
 WriteMode = Literal["overwrite", "append"]
@@ -54,6 +54,11 @@ def folder_name(value: Column) -> Column:
     return F.coalesce(plain, F.concat(F.lit("x_"), F.md5(text)), F.lit("x_null"))
 
 
+def is_hashed_name(folder: str) -> Column:
+    """Whether a column of ``folder_name`` values holds a stand-in rather than the value itself."""
+    return F.col(folder).startswith("x_")
+
+
 def publish_view(frame: DataFrame, name: str) -> DataFrame:
     """Make a frame available to the session's SQL under a name."""
     frame.createOrReplaceTempView(name)
@@ -90,6 +95,10 @@ class SwappedTable:
         reader = self._spark.read.schema(StructType.fromJson(note["schema"]))
         return reader.parquet(f"{self._path}/{note['side']}")
 
+    def in_sql(self) -> str:
+        """How Spark SQL names the current version."""
+        return files_in_sql(self._spark, f"{self._path}/{self._notes.latest()['side']}")
+
     def replace(self, frame: DataFrame) -> DataFrame:
         """Publish a new version and return it."""
         side = other_side((self._notes.latest() or {}).get("side"))

@@ -58,28 +58,35 @@ def area_month_counts(raw_searches: DataFrame, boundaries: DataFrame, target: st
 def daily_force_counts(raw_searches: DataFrame, target: str) -> MergeTable:
     """Count a stream's searches per force and day, and over the seven days that end with each.
 
-    Forces and days are few, so Spark's state store holds the counts and emits those that change.
+    A batch is counted per force and day first, and only those counts are spread over the week.
     """
     dated = with_values(type_searches(raw_searches), ["force_name", "search_date"], "outcome")
-    days_later = F.col("days_later")
-    counts = (
-        dated.select("force_name", day_of("search_date").alias("day"), is_arrest().alias("arrest"))
-        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1))))
-        .groupBy("force_name", F.date_add("day", days_later).alias("search_day"))
-        .agg(
-            F.count_if(days_later == 0).alias("day_searches"),
-            F.count("*").alias("week_searches"),
-            F.count_if("arrest").alias("week_arrests"),
-        )
-    )
+    day = day_of("search_date").alias("day")
+    tallies = ["day_searches", "week_searches", "week_arrests"]
     table = MergeTable(
         raw_searches.sparkSession,
         f"{target}/counts",
-        counts.schema,
+        "force_name string, search_day date, " + ", ".join(f"{name} long" for name in tallies),
         keys=["force_name", "search_day"],
         part=F.year("search_day"),
     )
-    drain(counts, target, lambda changed, batch_id: table.upsert(batch_id, changed), "update")
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        days_later, searches = F.col("days_later"), F.col("searches")
+        counts = (
+            batch.groupBy("force_name", "day")
+            .agg(F.count("*").alias("searches"), F.count_if("arrest").alias("arrests"))
+            .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(TRAILING_DAYS - 1))))
+            .groupBy("force_name", F.date_add("day", days_later).alias("search_day"))
+            .agg(
+                total(F.when(days_later == 0, searches)).alias("day_searches"),
+                F.sum(searches).alias("week_searches"),
+                F.sum("arrests").alias("week_arrests"),
+            )
+        )
+        table.accumulate(batch_id, counts, dict.fromkeys(tallies, F.sum))
+
+    drain(dated.select("force_name", day, is_arrest().alias("arrest")), target, add_batch)
     return table
 
 

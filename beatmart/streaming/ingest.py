@@ -60,39 +60,26 @@ class ChunkLoader:
         chunk = ["fetch_id", "chunk_id", "landed_at", MICRO_BATCH]
         run_together(
             chunks.sparkSession,
-            lambda: self.searches.replace_partitions(records_as_rows(bodies, keys_in(good))),
+            lambda: self.searches.replace_partitions(records_as_rows(bodies, *keys_in(good))),
             lambda: self.accepted.replace_partitions(good.select(*chunk, "record_count")),
             lambda: self.quarantine.replace_partitions(bad.select(*chunk, "http_status", "body")),
         )
 
 
-def _latest_loads(loads: DataFrame) -> DataFrame:
-    return loads.groupBy(UNIT).agg(F.max("loaded_at").alias("loaded_at"))
-
-
 def keep_latest_loads(searches: DataFrame, target: str) -> PartedTable:
     """Keep from a stream of raw searches just each unit's latest load, in whatever order they come.
 
-    Each micro-batch's current rows become a part of the table without being shuffled. A small
-    ledger tells which loads each batch brought, so that a newer load has only those parts
-    rewritten that hold the load which it supersedes.
+    Each unit is a part of the table, so a micro-batch reads and rewrites only the units that it
+    has rows for.
     """
-    spark, load = searches.sparkSession, [*UNIT, "loaded_at"]
-    schema = tag_batch(searches, 0).schema
-    table = PartedTable(spark, f"{target}/current", schema, part=F.col(MICRO_BATCH))
-    ledger = RawTable(spark, f"{target}/loads", [MICRO_BATCH], clustered=False)
+    spark, unit = searches.sparkSession, F.concat_ws("-", *UNIT)
+    table = PartedTable(spark, f"{target}/current", searches.schema, part=unit)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        ledger.replace_partitions(tag_batch(batch.select(load).distinct(), batch_id))
-        loads = ledger.read()
-        latest = broadcast_if_small(_latest_loads(loads))
-        stale = []
-        if not table.is_new():
-            earlier = loads.where(F.col(MICRO_BATCH) < batch_id)
-            stored = earlier.join(_latest_loads(earlier), load, "left_semi")
-            stale = table.parts_of(stored.join(latest, load, "left_anti"))
-        rows = table.read(stale).unionByName(tag_batch(batch, batch_id))
-        table.replace_parts(batch_id, stale, rows.join(latest, load, "left_semi"))
+        parts = [] if table.is_new() else table.parts_of(batch)
+        rows = table.read(parts).unionByName(batch)
+        latest = broadcast_if_small(rows.groupBy(UNIT).agg(F.max("loaded_at").alias("loaded_at")))
+        table.replace_parts(batch_id, parts, rows.join(latest, [*UNIT, "loaded_at"], "left_semi"))
 
     drain(searches.where(F.col("force_name").isNotNull()), target, add_batch)
     return table

@@ -60,7 +60,7 @@ def stream_street_surges(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep a list of the weeks in which a street's searches jumped above its recent level."""
-    searches = DataFolder(spark, data_dir).spread_searches(streaming=True)
+    searches = _searches(spark, data_dir)
     return counts.street_surges(searches, _or_scratch(spark, target)).read()
 
 
@@ -68,7 +68,7 @@ def stream_street_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep the searches grouped into spells of activity on one street."""
-    searches = DataFolder(spark, data_dir).spread_searches(streaming=True)
+    searches = _searches(spark, data_dir)
     return sessions.street_sessions(searches, _or_scratch(spark, target)).read()
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.functions.periods import interval, month_start
+from beatmart.functions.periods import interval, month_label
 from beatmart.operators.columns import with_values
 from beatmart.operators.joins import measure
 from beatmart.operators.sessions import unite_spans
@@ -40,7 +40,8 @@ def street_sessions(
     """Group a stream's searches per force and street into sessions that a longer ``gap`` ends.
 
     Spark's session windows need a watermark, which would drop late rows. Here the stored sessions
-    are the state: a late search extends one or unites two, and the parts are withdrawn.
+    are the state: a late search extends one or unites two, and the parts are withdrawn. They are
+    stored by force and month, which is all that a late search has rewritten.
     """
     located = unpack_location(type_searches(raw_searches))
     single_searches = with_values(located, [*_STREET, "search_date"], "outcome").select(
@@ -55,7 +56,7 @@ def street_sessions(
         f"{target}/sessions",
         single_searches.schema,
         keys=[*_STREET, "first_search"],
-        part=month_start("first_search"),
+        part=F.concat_ws("-", "force_name", month_label("first_search")),
     )
 
     def united(spans: DataFrame) -> DataFrame:

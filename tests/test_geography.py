@@ -2,7 +2,7 @@
 
 import json
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -167,3 +167,29 @@ def test_geojson_puts_holes_in_their_outlines_and_winds_them(spark, tmp_path):
         "properties": {"lsoa_code": "A", "searches": 0} | unknown,
         "geometry": {"type": "MultiPolygon", "coordinates": json.loads(json.dumps(polygons))},
     }
+
+
+def test_outlines_are_the_segments_that_a_territory_has_an_odd_number_of_times(spark, any_data):
+    def segments(rings) -> Counter:
+        pairs = (frozenset(map(tuple, pair)) for ring in rings for pair in pairwise(ring))
+        return Counter(pair for pair in pairs if len(pair) == 2)
+
+    def metres(segment) -> float:
+        (x1, y1), (x2, y2) = np.radians(list(segment))
+        half = np.sin((y2 - y1) / 2) ** 2 + np.cos(y1) * np.cos(y2) * np.sin((x2 - x1) / 2) ** 2
+        return 2 * 6_371_000 * np.arcsin(np.sqrt(half))
+
+    by_fid = sorted(polygons_of(any_data), key=lambda row: -row["fid"])
+    rings_of_area, homes = {row["lsoa_code"]: row["rings"] for row in by_fid}, defaultdict(set)
+    for row in sql_rows("force_area_counts", any_data):
+        homes[row["home_force"]].add(row["lsoa_code"])
+
+    found = queries.force_territory_outlines(spark, any_data).collect()
+    assert {row.force_name: row.areas for row in found} == {f: len(own) for f, own in homes.items()}
+    for row in found:
+        counts = segments(r for code in homes[row.force_name] for r in rings_of_area.get(code, []))
+        outline = Counter(segment for segment, count in counts.items() if count % 2)
+        rings = wkt_rings(row.outline_wkt or "")
+        assert segments(rings) == outline and row.outline_segments == len(outline)
+        assert all(ring[0] == ring[-1] and len(set(ring)) == len(ring) - 1 for ring in rings)
+        assert row.outline_m == pytest.approx(sum(map(metres, outline)))

@@ -4,14 +4,16 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from beatmart.operators import checks
-from beatmart.operators.columns import as_text, literal_frame, union_batches
+from beatmart.operators.columns import literal_frame, union_batches
 from beatmart.operators.components import connected_components
 from beatmart.operators.joins import lookup, measure
 from beatmart.operators.ranking import number_rows, with_standing
 from beatmart.operators.sampling import stratified_sample
 from beatmart.operators.smoothing import smooth
+from beatmart.storage.raw_table import RawTable
 from tests.support import assert_same_rows, rows_of
 
 
@@ -111,11 +113,14 @@ def test_samples_are_exact_repeatable_and_treat_copies_separately(spark):
     assert sample(rows, seed=2) != drawn
 
 
-def test_batches_are_stacked_by_name_and_turned_into_text(spark):
+def test_batches_are_stacked_by_name_and_stored_as_text(spark, tmp_path):
     one = spark.sql("SELECT 1L AS a, 1L AS b, named_struct('x', NULL, 'y', 2) AS nested")
     other = spark.sql("SELECT 'text' AS B, double('NaN') AS a")
     expected = [("1.0", "1", '{"x":null,"y":2}'), (None, "text", None)]
-    assert_same_rows(as_text(union_batches(one, other)), expected)
+    stacked, table = union_batches(one, other), RawTable(spark, str(tmp_path))
+    table.add_columns(StructType([StructField(name, StringType()) for name in stacked.columns]))
+    table.append(stacked)
+    assert_same_rows(table.read(), expected)
 
 
 def test_each_kind_of_check_catches_its_fault(spark):

@@ -4,9 +4,12 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from beatmart.catalog import all_queries
 from beatmart.plans.models import Models
+from beatmart.sources.tables import DataFolder
+from tests.support import assert_same_rows
 
 
 @pytest.fixture
@@ -23,7 +26,7 @@ def steps(plan: str) -> list[str]:
 
 
 def test_staging_needs_no_shuffle_and_no_python(spark, tiny_data, plan_of):
-    plan = plan_of(Models.from_folder(spark, tiny_data).stg_stop_search())
+    plan = plan_of(all_queries()["stg_stop_search"](spark, tiny_data))
     assert set(steps(plan)) == {"Scan", "ColumnarToRow", "Project"}
 
 
@@ -32,6 +35,37 @@ def test_searches_are_not_shuffled_while_their_places_can_be_broadcast(spark, ti
     assert "Exchange" not in found and found.count("BroadcastHashJoin") == 7
 
 
+def test_only_an_oversized_dimension_is_shuffled_and_it_is_salted(spark, tiny_data, plan_of):
+    def fact(session) -> DataFrame:
+        folder = DataFolder(session, tiny_data)
+        own_law = F.when(F.hash("datetime") % 3 != 0, F.repeat("datetime", 50)).otherwise("hot")
+        raw = folder["searches_raw"].withColumn("legislation", own_law)
+        tables = {"searches_raw": raw, "lsoa_raw": folder["lsoa_raw"]}
+        return Models(session, tables).fact_stop_search()
+
+    strained = spark.newSession()
+    strained.conf.set("spark.beatmart.broadcastBytes", str(1 << 20))
+    strained.conf.set("spark.beatmart.hotKeyRows", "10")
+    result = fact(strained)
+    plan = plan_of(result)
+    joins = [step for step in steps(plan) if step.endswith("Join")]
+    keys = re.findall(r"Left keys \[\d\]: \[(.*)\]", plan)
+    by_label = {join: [] for join in joins}
+    for join, key in zip(joins, keys):
+        by_label[join].append(re.sub(r"#\d+L?", "", key))
+    assert by_label.pop("ShuffledHashJoin") == ["legislation, _salt"]
+    assert {"force_name", "ode", "outcome", "search_object", "sde"} < {*by_label.popitem()[1]}
+    assert not by_label
+    assert_same_rows(result, fact(spark))
+
+
+def test_searches_are_shuffled_without_their_location(shuffling_spark, tiny_data, plan_of):
+    plan = plan_of(all_queries()["locate_searches"](shuffling_spark, tiny_data))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert any("place_high" in own for own in shuffled)
+    assert not any("location" in own for own in shuffled)
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

@@ -12,6 +12,12 @@ from tests.support import assert_same_rows, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in sql_names()]
+# These have a row for each mart or column.
+ROWS_WITHOUT_DATA = {
+    "refresh_end_to_end": 11,
+    "promote_warehouse_build": 11,
+    "warehouse_catalog": 72,
+}
 
 
 def start_queries(request, spark, data_dir: str) -> Iterator[dict[str, Future]]:
@@ -63,4 +69,4 @@ def test_empty_tables(name, empty_results, empty_data):
     if name in STATED:
         assert_same_rows(result, run_sql(equivalent_sql(name), empty_data))
     else:
-        assert result.num_rows == (11 if name == "refresh_end_to_end" else 0)
+        assert result.num_rows == ROWS_WITHOUT_DATA.get(name, 0)

@@ -12,6 +12,7 @@ from beatmart.sources.fetching import RetryPolicy
 from beatmart.sources.load_log import LoadLog
 from beatmart.sources.search_answers import Answers
 from beatmart.sources.search_service import (
+    LandedSearchService,
     LiveSearchService,
     RecordedSearchService,
     SearchResponses,
@@ -48,7 +49,8 @@ def recorded(spark, tmp_path) -> DataFolder:
 
 
 def load(source, site):
-    return load_searches(source, site.searches, site.log, "2024-01", date(2024, 4, 15))
+    tables = site.searches, site.log, site.reports
+    return load_searches(source, *tables, "2024-01", date(2024, 4, 15))
 
 
 def test_a_load_that_stops_before_logging_doubles_nothing(spark, tmp_path, recorded, monkeypatch):
@@ -88,12 +90,80 @@ def test_the_live_service_is_read_through_urls(spark, tmp_path):
 
     statuses = result.statuses().groupBy("status").count()
     assert_same_rows(statuses, [("loaded", 1), ("empty", 1), ("failed", 4)])
-    assert_same_rows(result.summary(), [("north", "2024-01", 2400, "a,b,force_name", 3, 100 / 3)])
+    assert_same_rows(result.summary, [("north", "2024-01", 2400, "a,b,force_name", 3, 100 / 3)])
 
 
 def test_without_a_force_list_there_is_no_work(spark, tmp_path):
     source = LiveSearchService(spark, f"{tmp_path.as_uri()}/missing", "", NO_WAITING)
-    assert load(source, Site(spark, str(tmp_path))).outcome().isEmpty()
+    result = load(source, Site(spark, str(tmp_path)))
+    assert result.outcome().isEmpty() and result.source_is_down
+
+
+def test_a_stopped_live_load_does_not_fetch_finished_units_again(spark, tmp_path, monkeypatch):
+    (tmp_path / "forces").write_text('[{"id": "north"}]')
+    for month in (1, 2, 3):
+        (tmp_path / f"2024-0{month}").write_text('[{"gender": "first"}]')
+    urls = f"{tmp_path.as_uri()}/forces", tmp_path.as_uri() + "/{month}"
+    source = LiveSearchService(spark, *urls, NO_WAITING, units_at_once=2)
+    site = Site(spark, str(tmp_path))
+
+    def record_and_stop(log, units, moment, record=LoadLog.record):
+        record(log, units, moment)
+        raise Stop
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(LoadLog, "record", record_and_stop)
+        load(source, site)
+    for month in (1, 2, 3):
+        (tmp_path / f"2024-0{month}").write_text('[{"gender": "second"}]')
+    assert load(source, site).summary.count() == 1
+    assert site.reports.read("load_summary").count() == 3
+    assert_same_rows(site.searches.read().select("gender"), [("first",), ("first",), ("second",)])
+
+
+def test_the_queries_take_a_source_with_its_force_list_and_policy(spark, tmp_path, recorded):
+    (tmp_path / "forces.json").write_text('[{"id": "e[a]st"}]')
+    for month, body in [("2024-01", "[{}]"), ("2023-12", "[]")]:
+        (tmp_path / "e[a]st" / month).mkdir(parents=True)
+        (tmp_path / "e[a]st" / month / "1.json").write_text(body)
+    landed = LandedSearchService(spark, str(tmp_path))
+    pending = queries.pending_work(spark, recorded.path, run_date=date(2024, 2, 1), source=landed)
+    assert_same_rows(pending, [("e[a]st", "2024-01")])
+    assert len(landed.fetch(pending).chunks.inputFiles()) == 1
+
+    patient = RecordedSearchService(recorded, RetryPolicy(attempts=6))
+    statuses = queries.fetch_search_batches(spark, recorded.path, patient)
+    assert_same_rows(statuses.select("status", "attempts"), [("ok", 2), ("empty", 1), ("ok", 6)])
+
+
+def test_a_chunk_with_absurdly_many_keys_loses_none_and_stops_nothing(spark, tmp_path):
+    wide = {f"key {number}": str(number) for number in range(17_000)}
+    folder = write_folder(
+        tmp_path / "data",
+        police_forces=[{"force_name": "north"}],
+        search_fetches=[fetch(1, "north", "2024-01"), fetch(2, "north", "2024-02")],
+        search_chunks=[chunk(1, 1, [{"GENDER": "Male", **wide}]), chunk(2, 2, [{"camera": 1}])],
+    )
+    site = Site(spark, str(tmp_path / "site"))
+    result = load(RecordedSearchService(DataFolder(spark, folder)), site)
+    assert_same_rows(result.summary.select("column_count"), [(17_002,), (2,)])
+    first, second = rows_of(site.searches.read().select("gender", "camera", "other_keys"))
+    assert (*first[:2], json.loads(first[2])) == ("Male", None, wide)
+    assert second == (None, "1", None)
+
+
+def test_numbers_keep_their_digits_and_single_bodies_are_not_shuffled(spark, tmp_path, capsys):
+    nested = '{"latitude":51.12345678901234567890,"list":[-1e-7,2],"note":"\\": 0.00001"}'
+    body = f'[{{"gender": 0.00001, "type": 12345678.5, "outcome": 7, "location": {nested}}}]'
+    (tmp_path / "answer").write_text(body)
+    source = LiveSearchService(spark, "", f"{tmp_path.as_uri()}/answer", NO_WAITING)
+    unit = spark.sql("SELECT 'north' AS force_name, '2024-01' AS batch_month")
+    rows = Answers(source.fetch(unit)).standard_rows()
+    expected = [("0.00001", "12345678.5", "7", nested)]
+    assert_same_rows(rows.select("gender", "type", "outcome", "location"), expected)
+
+    rows.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
 def test_requests_are_paced_and_retried_with_growing_waits(monkeypatch):

@@ -10,9 +10,9 @@ from beatmart.operators.box_join import box_level, overlapping_boxes
 from beatmart.operators.columns import literal_frame
 from beatmart.operators.density import density_clusters
 from beatmart.operators.overlay import overlay_shares
-from beatmart.operators.spatial_join import spatial_join
-from beatmart.plans.placement import index_areas, polygon_rings
-from tests.builders import area, box, frame
+from beatmart.plans.models import Models
+from beatmart.plans.placement import assign_single_area, index_areas, locate_searches, polygon_rings
+from tests.builders import area, box, frame, location, search
 from tests.support import assert_same_rows, rows_of
 
 
@@ -34,7 +34,7 @@ def random_ring(rng, size: int, vertices: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("ring_rule", ["any_ring", "even_odd"])
-def test_spatial_join_matches_brute_force(either_spark, ring_rule):
+def test_placing_searches_matches_brute_force(either_spark, ring_rule):
     rng = random.Random(4)
     shapes = [
         [random_ring(rng, rng.choice([1, 3, 10, 32]), vertices) for _ in range(rng.randint(1, 3))]
@@ -48,18 +48,24 @@ def test_spatial_join_matches_brute_force(either_spark, ring_rule):
             return "in" in found
         return "on" not in found and found.count("in") % 2 == 1
 
-    expected = [
-        (point[0] / 64, point[1] / 64, fid)
-        for point in points
-        for fid in [n for n, shape in enumerate(shapes) if holds(shape, point)] or [None]
+    found = [
+        (x / 64, y / 64, [f"{n:02d}" for n, shape in enumerate(shapes) if holds(shape, (x, y))])
+        for x, y in points
     ]
+    found += [(None, 0.0, []), (1e300, -1e300, [])]
     scaled = [[[(x / 64, y / 64) for x, y in ring] for ring in shape] for shape in shapes]
-    raw = frame(either_spark, "lsoa_raw", [area(n, "A", *shape) for n, shape in enumerate(scaled)])
-    odd = [(None, 0.0), (1e300, -1e300)]
-    positions = [(x / 64, y / 64) for x, y in points] + odd
-    rows = literal_frame(either_spark, positions, "lon double, lat double")
-    joined = spatial_join(rows, index_areas(raw), ["fid"], "left", ring_rule)
-    assert_same_rows(joined, expected + [(*point, None) for point in odd])
+    tables = {
+        "lsoa_raw": [area(n, f"{n:02d}", *shape) for n, shape in enumerate(scaled)],
+        "searches_raw": [search(location=location(lon, lat)) for lon, lat, _ in found],
+    }
+    models = Models(either_spark, {n: frame(either_spark, n, rows) for n, rows in tables.items()})
+    inputs = models.searches, *models.places_and_areas(models.searches)
+    if ring_rule == "any_ring":
+        expected = [(*position, code) for *position, codes in found for code in codes or [None]]
+        assert_same_rows(locate_searches(*inputs).select("lon", "lat", "lsoa_code"), expected)
+    else:
+        expected = [(*position, min(codes, default=None), len(codes)) for *position, codes in found]
+        assert_same_rows(assign_single_area(*inputs).drop("force_name", "search_date"), expected)
 
 
 def test_an_islet_is_found_without_a_level_of_its_own(spark):

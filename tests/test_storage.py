@@ -1,4 +1,5 @@
 import csv
+import re
 from itertools import product
 
 import pytest
@@ -67,6 +68,19 @@ def test_a_raw_table_starts_from_files_that_it_never_changes(spark, tmp_path):
     table.replace_partitions(spark.sql("SELECT 'a' AS force, 'x' AS camera"))
     assert_same_rows(table.read(), [("a", None, "x"), ("b", "2", None), (None, "3", None)])
     assert_same_rows(spark.read.parquet(history), rows)
+    by_sql = spark.sql(f"SELECT * FROM {table.in_sql(['force'])}")
+    assert_same_rows(by_sql, table.read().select("force"))
+
+    table.append(spark.sql("SELECT explode(array('B', 'B', NULL, NULL)) AS force"))
+    assert_same_rows(table.partition_sizes(), [("a", 1), ("b", 1), ("B", 2), (None, 2)])
+    assert not any(history in file for file in table.partition_sizes().inputFiles())
+
+
+def test_reading_a_partition_prunes_the_other_folders(spark, tmp_path, capsys):
+    table = RawTable(spark, str(tmp_path), ["force"])
+    table.append(spark.sql("SELECT explode(array('a', 'b')) AS force"))
+    table.read(force="a").explain("formatted")
+    assert re.search(r"PartitionFilters: .*_force#\d+ = a", capsys.readouterr().out)
 
 
 def test_a_stopped_replacement_leaves_the_earlier_table(spark, tmp_path, monkeypatch):

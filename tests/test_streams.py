@@ -15,7 +15,7 @@ from beatmart.session import run_together
 from beatmart.sources.tables import DataFolder
 from beatmart.sql import equivalent_sql
 from beatmart.storage.files import Notes
-from beatmart.streaming.ingest import ChunkLoader
+from beatmart.streaming.ingest import ChunkLoader, keep_latest_loads
 from tests.builders import arrow_table, chunk, fetch, frame, location, read_rows, search
 from tests.support import Stop, assert_same_rows, run_sql, stop
 
@@ -107,3 +107,23 @@ def test_new_keys_are_kept_and_rejected_chunks_quarantined(spark, tmp_path):
     loader.run(DataFolder(spark, str(tmp_path)).stream("search_chunks"))
     assert_same_rows(loader.searches.read().select("force_name", "camera"), [("north", "true")])
     assert_same_rows(loader.quarantine.read().select("chunk_id", "body"), [(2, "[{"), (3, "[]")])
+
+
+def test_an_over_wide_chunk_does_not_block_the_stream(spark, tmp_path):
+    loader = ChunkLoader(frame(spark, "search_fetches", [fetch(1, "a", "2024-01")]), str(tmp_path))
+    wide = dict.fromkeys(map(str, range(17_000)), "x")
+    land(tmp_path, "search_chunks", [chunk(1, 1, [wide]), chunk(2, 1, [{}])])
+    loader.run(DataFolder(spark, str(tmp_path)).stream("search_chunks"))
+    assert_same_rows(loader.report(), [(1, "a", "2024-01", 2, 0, 2)])
+
+
+def test_a_superseding_row_rewrites_only_its_unit(spark, tmp_path):
+    def files_after(rows: list[dict]) -> set[str]:
+        land(tmp_path, "searches_raw", rows)
+        searches = DataFolder(spark, str(tmp_path)).stream("searches_raw")
+        return set(keep_latest_loads(searches, str(tmp_path / "target")).read().inputFiles())
+
+    before = files_after([search(force_name=force) for force in "abc"])
+    after = files_after([search(force_name="b", loaded_at=datetime(2024, 6, 1))])
+    assert len(before) == len(after) == 3
+    assert [Path(file).parent.stem for file in after - before] == ["_folder=b-2024-03"]

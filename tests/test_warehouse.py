@@ -6,12 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from beatmart.plans import incremental, queries, stable_ids, warehouse
+from beatmart.plans.changes import compare_builds
 from beatmart.plans.dimensions import dimension_tables
 from beatmart.plans.models import Models
 from beatmart.quality.completeness import quarantine_searches
 from beatmart.sources.tables import SCHEMAS, DataFolder
 from beatmart.storage.files import Notes
-from tests.builders import area, box, frame, location, search
+from tests.builders import area, box, frame, location, search, write_folder
 from tests.support import Stop, assert_same_rows, rows_of, sql_rows, stop, wkt_rings
 
 SQUARES = [area(1, "west", box(0, 0, 1, 1)), area(2, "east", box(1, 0, 2, 1))]
@@ -91,26 +92,73 @@ def test_stored_shapes_keep_every_coordinate(spark, any_data):
     assert_same_rows([described(*row[:3]) + row[3:] for row in stored], expected)
 
 
-def test_an_unfinished_build_is_refused_until_it_is_run_again(spark, tmp_path, monkeypatch):
-    session = spark.newSession()
-    marts = warehouse.Warehouse(session, str(tmp_path / "marts"))
-    marts.build(models_of(session, [search()]))
-    models = models_of(session, [search(), search(force_name="first")])
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Models, "search_marts", stop)
-        marts.build(models)
-    with pytest.raises(FileNotFoundError):
-        marts.tables()
+def test_other_sessions_see_the_live_build_until_the_next_is_whole(spark, tmp_path, monkeypatch):
+    def write(*forces: str) -> DataFolder:
+        searches = [search(force_name=force) for force in forces]
+        return DataFolder(spark, write_folder(tmp_path, searches_raw=searches, lsoa_raw=SQUARES))
 
-    marts.build(models)
-    assert len(marts.tables()) == 11
-    session.sql(f"CREATE DATABASE policing LOCATION '{tmp_path / 'catalog'}'")
-    marts.register("policing")
-    forces = spark.sql(
+    marts, other = warehouse.Warehouse(spark, str(tmp_path / "marts")), spark.newSession()
+    folder = write("north")
+    marts.build(Models(spark, folder))
+    marts.register("policing", folder.in_sql())
+    forces = (
         "SELECT force_name, force_id "
         "FROM policing.fact_stop_search JOIN policing.forces_dim USING (force_id)"
     )
-    assert_same_rows(forces, [("first", 1), ("north", 2)])
+
+    models = Models(spark, write("north", "first"))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Notes, "add", stop)
+        marts.build(models)
+    assert_same_rows(other.sql(forces), [("north", 1)])
+    assert other.table("policing.stg_stop_search").count() == 2
+
+    marts.build(models)
+    assert_same_rows(other.sql(forces), [("first", 1), ("north", 2)])
+
+
+def test_the_catalog_has_the_same_models_and_a_profile_of_them(spark, awkward_data, tmp_path):
+    entries = queries.warehouse_catalog(spark, awkward_data, str(tmp_path), "shared")
+    views = Models.from_folder(spark, awkward_data).staging_views()
+    expected, other = [], spark.newSession()
+    for name, model in (views | warehouse.Warehouse(spark, str(tmp_path)).tables()).items():
+        table, kind = model.toArrow(), "view" if name in views else "table"
+        if name in views:
+            assert_same_rows(other.table(f"shared.{name}"), table)
+        expected += [
+            (name, column, kind, len(values), values.count(None), len(set(values) - {None}))
+            for column, values in table.to_pydict().items()
+            if column not in ("location_point", "lsoa_polygon")
+        ]
+    assert_same_rows(entries.where("description != ''").drop("description"), expected)
+
+
+def test_renumbering_alone_changes_no_search(spark):
+    def marts(*forces: str) -> dict:
+        return models_of(spark, [search(force_name=own) for own in forces]).search_marts()
+
+    changes = compare_builds(marts("b", "b", "c"), marts("a", "b", "b", "b"))
+    expected = [("fact_stop_search", 3, 4, 2, 1, 2), ("forces_dim", 2, 2, 0, 2, 2)]
+    assert_same_rows(changes.where("removed + added > 0"), expected)
+
+
+def test_late_pieces_older_loads_and_replaced_units_are_applied(spark, tmp_path):
+    def load(force: str, day: int, outcome: str = "Arrest") -> list[dict]:
+        return [search(force_name=force, loaded_at=datetime(2024, 5, day), outcome=outcome)]
+
+    stored, areas = incremental.IncrementalFact(spark, str(tmp_path)), models_of(spark, []).areas
+    first = load("a", 5, "Advice") + load("b", 5) + load("c", 5)
+    # A second piece of one load and an older load come; then a revision takes a label away.
+    grown = first + load("b", 5) + load("c", 1)
+    revised = load("a", 9) + grown[1:]
+    for rows in (first, grown, revised):
+        stored.refresh(frame(spark, "searches_raw", rows), areas)
+        assert stored.fact().count() == len(rows)
+    full = models_of(spark, revised)
+    assert_same_rows(stored.fact().drop("step"), full.fact_stop_search())
+    assert_same_rows(stored.members(), full.members.frame)
+    steps = [(1, 3), (2, 2), (2, 2), (3, 1), (3, 2)]
+    assert_same_rows(stored.fact().select("force_id", "step"), steps)
 
 
 def test_refreshing_equals_rebuilding_wherever_it_stops(spark, tmp_path, monkeypatch):

@@ -7,9 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from beatmart.loads import queries, sheets
+from beatmart.loads.boundaries import feature_table
+from beatmart.loads.refresh import Site
 from beatmart.reports.queries import imd_release_shift
+from beatmart.sources.boundary_pages import BoundaryRelease
 from beatmart.sources.workbooks import LAYOUTS, cells_of, problems_of, scan_rows, workbooks_in
-from tests.builders import frame, read_rows, workbook
+from tests.builders import feature, frame, read_rows, responses, whole_layer, workbook, write_folder
 from tests.support import assert_same_rows, rows_of, sql_rows
 
 CODE = "LSOA code (2021)"
@@ -147,12 +150,16 @@ def test_ranks_line_up_by_cleaned_header(spark, tmp_path):
         workbook("colliding", "imd", [], [[CODE, "LSOA code 2021"], ["B", "C"]]),
         workbook("one sheet", "imd", [[CODE], ["D"]]),
     ]
-    load = sheets.load_imd(frame(spark, "workbooks", files), str(tmp_path))
+    site = Site(spark, str(tmp_path))
+    load = sheets.load_imd(frame(spark, "workbooks", files), site.imd, site.reports)
     assert dict(load.table.dtypes)["YEAR"] == "bigint"
     expected = [("A", None, 3, None), ("7", None, None, None), (None, None, -3, None)]
     assert_same_rows(sheets.as_raw_imd(load.table), expected)
-    assert_same_rows(load.problems.select("file_name"), [("colliding",), ("one sheet",)])
-    assert load.describe().startswith("3 rows, 3 columns, 2 files left out")
+    failed = [("colliding", "failed", 0, 0), ("one sheet", "failed", 0, 0)]
+    loaded = [("one", "loaded", 2, 3), ("two", "loaded", 1, 2)]
+    assert_same_rows(site.reports.read("imd_files").drop("reason"), failed + loaded)
+    rows, columns, first_rows = site.reports.read("imd_table").first()
+    assert (rows, columns, len(first_rows)) == (3, 3, 3)
 
 
 def test_the_census_is_replaced_unless_appending_is_asked_for(spark, tmp_path):
@@ -161,8 +168,41 @@ def test_the_census_is_replaced_unless_appending_is_asked_for(spark, tmp_path):
     for name, header_row in [("good", headers), ("padded", [" Count", *headers[1:]])]:
         file = workbook(name, "census", [], [], [], [["Title"], [], [], [], header_row, *rows])
         (tmp_path / f"{name}.xlsx").write_bytes(file["file_bytes"])
-    files, target = workbooks_in(spark, str(tmp_path), "census"), str(tmp_path / "table")
+    files, site = workbooks_in(spark, str(tmp_path), "census"), Site(spark, str(tmp_path / "site"))
     for mode, copies in [("overwrite", 1), ("append", 2), ("overwrite", 1)]:
-        load = sheets.load_demographics(files, target, mode)
+        load = sheets.load_demographics(files, site.census, site.reports, mode)
         assert_same_rows(load.table, [("A", "x", 7), ("A", "y", 0)] * copies)
-    assert load.problems.count() == 1
+    assert load.files.where("status = 'failed'").count() == 1 and not load.source_is_down
+
+    headless = frame(spark, "workbooks", [workbook("b", "census", [], [], [], [["Title"]])])
+    load = sheets.load_demographics(headless, site.census, site.reports)
+    assert load.source_is_down
+    assert_same_rows(site.census.read(), [("A", "x", 7), ("A", "y", 0)])
+
+
+def test_a_header_in_another_case_nulls_only_its_own_rows(spark, tmp_path):
+    files = [
+        workbook("usual", "lookup", [["new_code", "old_code"], ["A", "Z"]]),
+        workbook("odd", "lookup", [["OLD_CODE", "new_code"], ["Y", "B"], ["X", "C"]]),
+    ]
+    links = queries.load_area_lookup(spark, write_folder(tmp_path, workbooks=files))
+    assert_same_rows(links, [("Z", "A", None), (None, "B", None), (None, "C", None)])
+
+
+def test_only_ranks_are_rejected_for_colliding_headers(spark, tmp_path):
+    rows = [["Note", "note "], [1, 2], [None, 3]]
+    files = [workbook("links", "lookup", rows), workbook("ranks", "imd", [], rows)]
+    types = queries.workbook_column_types(spark, write_folder(tmp_path, workbooks=files))
+    assert_same_rows(types, [("lookup", "NOTE", "NUMBER", 2, 0)])
+
+
+def test_headers_and_attributes_beyond_the_widest_table_are_kept_as_json(spark, tmp_path):
+    narrow = spark.newSession()
+    narrow.conf.set("spark.beatmart.maxColumns", "1")
+    site, file = Site(narrow, str(tmp_path)), workbook("a", "lookup", [["a", "old_code"], [1, "Z"]])
+    load = sheets.load_area_lookup(frame(narrow, "workbooks", [file]), site.lookup, site.reports)
+    assert_same_rows(load.table, [("Z", '[["a","1"]]')])
+
+    pages = frame(narrow, "boundary_pages", responses(*whole_layer("0", feature(1))))
+    features = feature_table(BoundaryRelease(pages))
+    assert_same_rows(features.select("FID", "other_keys"), [(1, '{"LSOA21CD":"A1"}')])
