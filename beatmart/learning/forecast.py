@@ -20,6 +20,9 @@ _ODD_SHARE = 0.5
 # How much a force's volume is expected to drift per month, and to scatter beyond chance.
 _TYPICAL_DRIFT = 0.02
 _TYPICAL_SCATTER = 0.05
+# How high the yearly wave is expected to be, and how much all forces together scatter around it.
+_TYPICAL_WAVE = 0.1
+_POOLED_SCATTER = 0.02
 _RADIANS_PER_MONTH = 2 * math.pi / 12
 
 
@@ -43,7 +46,10 @@ def _usual_months(history: DataFrame, value: str) -> DataFrame:
 
 
 def _season(history: DataFrame) -> Column:
-    """The factor for a ``month`` number, fitted to one pooled figure per month of the history."""
+    """The factor for a ``month`` number, fitted to one pooled figure per month of the history.
+
+    The shorter the history, the more the wave is pulled towards none.
+    """
     level = F.avg("volume").over(Window.partitionBy("force_name"))
     pooled = (
         _usual_months(history, "volume")
@@ -52,12 +58,12 @@ def _season(history: DataFrame) -> Column:
         .agg(F.log(F.sum("volume") / F.sum("level")))
         .collect()
     )
-    if len(pooled) <= 12:
-        return F.lit(1.0)
-    months, log_index = np.array(sorted(pooled)).T
+    months, log_index = np.array(sorted(pooled)).reshape(-1, 2).T
     angles = months * _RADIANS_PER_MONTH
     design = np.column_stack([np.ones_like(months), months, np.sin(angles), np.cos(angles)])
-    _, _, sine, cosine = np.linalg.lstsq(design, log_index)[0].tolist()
+    caution = np.diag(_POOLED_SCATTER / np.array([np.inf, _TYPICAL_DRIFT, *[_TYPICAL_WAVE] * 2]))
+    fit = np.linalg.lstsq(np.vstack([design, caution]), np.pad(log_index, (0, len(caution))))
+    _, _, sine, cosine = fit[0].tolist()
     angle = F.col("month") * _RADIANS_PER_MONTH
     return F.exp(sine * F.sin(angle) + cosine * F.cos(angle))
 

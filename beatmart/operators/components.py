@@ -13,12 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatmart.operators.joins import attach
 from beatmart.session import send_with_tasks
 from beatmart.storage.scratch import materialize_as_table
 
 send_with_tasks(__name__)
 
-EDGES_PER_TASK = 500_000
+# The session setting, and its default, for the number of edges that one task may finish.
+EDGES_PER_TASK = ("spark.beatmart.edgesPerTask", "500000")
 
 
 def _roots(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
@@ -72,13 +74,15 @@ def relabel(frame: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(name, F.coalesce("_label", name)).select(*frame.columns)
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int | None = None) -> DataFrame:
     """Give ``node`` and ``component`` for every node that is linked to another.
 
     ``edges`` has two columns of one scalar type. A component is named after one of its nodes,
     and which one is unspecified. Contraction goes on until no more than ``edges_per_task`` edges
-    are left; one task finishes those.
+    are left, by default the session's setting; one task finishes those.
     """
+    if edges_per_task is None:
+        edges_per_task = int(edges.sparkSession.conf.get(*EDGES_PER_TASK))
     edges = _simple_graph(edges.toDF("a", "b"))
     merges = []
     while edges.count() > edges_per_task:
@@ -88,7 +92,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     schema = edges.toDF("node", "component").schema
     labels = edges.coalesce(1).mapInArrow(_label_remainder, schema)
     for merge in reversed(merges):
-        labels = relabel(merge, "component", labels)
+        # A giant component is a hot key here, which ``attach`` salts.
+        joined = attach(merge, labels.toDF("component", "_label"), "component")
+        labels = joined.select("node", F.coalesce("_label", "component").alias("component"))
     return labels
 
 

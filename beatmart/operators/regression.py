@@ -4,6 +4,7 @@ A row stands for ``events`` out of ``size`` trials, or at an exposure of ``size`
 pass per step, so the rows should be aggregated and materialized.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,12 +21,20 @@ from beatmart.operators.columns import literal_frame
 
 # The most coefficients that Spark fits by Newton's method.
 NEWTON_TERMS = 4096
+# The most coefficients of any model, since the application's own process holds them all.
+MAX_TERMS = 1_000_000
 _INTERCEPT = "intercept"
 _PRIOR_SCALE = 1e-4
-_MAX_STEPS = 100
-# Where a likelihood may have no maximum, not settling in this many steps shows that it has none.
+MAX_STEPS = 100
+# Coefficients that have no finite optimum grow with every step, and overflow soon after this many.
 _STEPS_IF_IN_DOUBT = 25
 _FLAT = 1e-10
+# A fit has converged when its gradient is no more than this, per trial or event.
+_GRADIENT = 1e-6
+
+
+class NotConverged(ArithmeticError):
+    """A fit used up its steps while its likelihood was still rising."""
 
 
 @dataclass(frozen=True)
@@ -50,27 +59,53 @@ class LogisticModel:
         )
 
 
-def _fit_encoder(cells: DataFrame, most_terms: int = 2**31 - 1) -> CountVectorizerModel:
+def _fit_encoder(cells: DataFrame, most_terms: int) -> CountVectorizerModel:
     return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=most_terms).fit(cells)
 
 
 def fit_logistic(
-    cells: DataFrame, ridge: float = 1.0, newton_terms: int = NEWTON_TERMS
+    cells: DataFrame, ridge: float = 1.0, newton_terms: int = NEWTON_TERMS, steps: int = MAX_STEPS
 ) -> LogisticModel:
     """A logistic model with an effect for each text in the rows' ``terms``.
 
     It minimises the summed log loss plus ``ridge`` times half the squared effects. Newton's method
     gets there in a handful of passes, to about eight digits. A model with more than
-    ``newton_terms`` is too wide for that and is fitted by L-BFGS.
+    ``newton_terms`` is too wide for that and is fitted by L-BFGS, which may take ten times the
+    ``steps``. Whichever was used, the gradient is checked, and ``NotConverged`` raised.
     """
     with_intercept = cells.withColumn("terms", F.array_append("terms", _INTERCEPT))
     encoder = _fit_encoder(with_intercept, newton_terms + 1)
+    if encoder.vocabulary == [_INTERCEPT]:
+        # Spark gives a feature that never varies no coefficient.
+        events, trials = cells.agg(F.sum("events"), F.sum("size")).first()
+        return LogisticModel(math.log(events / (trials - events)), {})
     if len(encoder.vocabulary) > newton_terms:
-        return _fit_by_lbfgs(cells, ridge)
-    return _fit_by_newton(with_intercept, encoder, ridge)
+        model = _fit_by_lbfgs(cells, ridge, 10 * steps)
+    else:
+        model = _fit_by_newton(with_intercept, encoder, ridge, steps)
+    if _steepest_slope(model, cells, ridge) > _GRADIENT:
+        raise NotConverged(f"The logistic model did not converge in {steps} steps")
+    return model
+
+
+def _steepest_slope(model: LogisticModel, cells: DataFrame, ridge: float) -> float:
+    """The largest partial derivative of the penalised loss, per trial."""
+    distinct = cells.groupBy("terms").agg(*(F.sum(name).alias(name) for name in ("events", "size")))
+    excess = F.sum(F.col("probability") * F.col("size") - F.col("events"))
+    slopes = (
+        model.with_probability(distinct)
+        .withColumn("term", F.explode(F.array_append("terms", _INTERCEPT)))
+        .groupBy("term")
+        .agg(excess.alias("excess"), F.sum("size").alias("trials"))
+        .join(model.effect_table(cells.sparkSession), "term", "left")
+    )
+    slope = F.col("excess") + ridge * F.zeroifnull("effect")
+    return slopes.agg(F.max(F.abs(slope)) / F.max("trials")).first()[0]
 
 
-def _fit_by_newton(cells: DataFrame, encoder: CountVectorizerModel, ridge: float) -> LogisticModel:
+def _fit_by_newton(
+    cells: DataFrame, encoder: CountVectorizerModel, ridge: float, steps: int
+) -> LogisticModel:
     """Spark's Newton solver has no fixed penalty, so the ridge is added as one heavy row per term.
 
     See Sullivan and Greenland, "Bayesian regression in SAS software" (2013).
@@ -88,18 +123,20 @@ def _fit_by_newton(cells: DataFrame, encoder: CountVectorizerModel, ridge: float
     rows = encoder.transform(cells).select("features", "size", label)
     rows = rows.union(shrink.transform(encoder.transform(priors)).select("shrunk", "size", label))
     model = GeneralizedLinearRegression(
-        family="binomial", weightCol="size", fitIntercept=False, maxIter=_MAX_STEPS
+        family="binomial", weightCol="size", fitIntercept=False, maxIter=steps
     ).fit(rows)
     effects = dict(zip(terms, model.coefficients.toArray().tolist()))
     return LogisticModel(effects.pop(_INTERCEPT), effects)
 
 
-def _fit_by_lbfgs(cells: DataFrame, ridge: float) -> LogisticModel:
+def _fit_by_lbfgs(cells: DataFrame, ridge: float, steps: int) -> LogisticModel:
     events, size = F.col("events"), F.col("size")
-    encoder, trials = _fit_encoder(cells), cells.agg(F.sum(size)).first()[0]
+    encoder, trials = _fit_encoder(cells, MAX_TERMS + 1), cells.agg(F.sum(size)).first()[0]
+    if len(encoder.vocabulary) > MAX_TERMS:
+        raise ValueError(f"A model cannot have more than {MAX_TERMS} terms")
     both_outcomes = F.posexplode(F.array(size - events, events)).alias("label", "weight")
     model = LogisticRegression(
-        weightCol="weight", regParam=ridge / trials, standardization=False, maxIter=1000, tol=1e-12
+        weightCol="weight", regParam=ridge / trials, standardization=False, maxIter=steps, tol=0.0
     ).fit(encoder.transform(cells).select("features", both_outcomes))
     effects = model.coefficients.toArray().tolist()
     return LogisticModel(model.intercept, dict(zip(encoder.vocabulary, effects)))
@@ -110,10 +147,12 @@ def _covariances(features: Sequence[str], included: Column) -> Column:
     return F.array(*(F.array(*(F.covar_pop(one, other) for other in own)) for one in own))
 
 
-def poisson_expectation(rows: DataFrame, features: Sequence[str]) -> Column:
+def poisson_expectation(rows: DataFrame, features: Sequence[str], steps: int = MAX_STEPS) -> Column:
     """The expression for a row's expected ``events`` under the most likely Poisson model.
 
-    It is null if the likelihood has no maximum, as when there is no event at all.
+    It is null if the likelihood has no maximum, as when there is no event at all. That shows
+    in coefficients that keep growing although the gradient has vanished. If the steps run out
+    before it has, ``NotConverged`` is raised.
     """
     no_maximum, size = F.lit(None).cast("double"), F.col("size")
     overall_rate, of_all, of_eventful = rows.agg(
@@ -134,12 +173,17 @@ def poisson_expectation(rows: DataFrame, features: Sequence[str]) -> Column:
 
     # There is a maximum for certain if the rows with events vary along every axis.
     is_certain = np.linalg.eigvalsh(axes.T @ of_eventful @ axes).min() > _FLAT
-    steps = _MAX_STEPS if is_certain else _STEPS_IF_IN_DOUBT
+    steps = steps if is_certain else min(steps, _STEPS_IF_IN_DOUBT)
     inputs = {"features": array_to_vector(F.array(*scores)), "exposure": F.log(size)}
     model = GeneralizedLinearRegression(
         family="poisson", labelCol="events", offsetCol="exposure", maxIter=steps
     ).fit(rows.withColumns(inputs))
-    if model.summary.numIterations == steps and not is_certain:
-        return no_maximum
     slopes = model.coefficients.toArray().tolist()
-    return size * F.exp(model.intercept + sum(x * slope for x, slope in zip(scores, slopes)))
+    expected = size * F.exp(model.intercept + sum(x * slope for x, slope in zip(scores, slopes)))
+    if model.summary.numIterations < steps:
+        return expected
+    excess = expected - F.col("events")
+    gradient = rows.agg(*(F.sum(excess * x) / F.sum("events") for x in (1, *scores))).first()
+    if not all(abs(slope) <= _GRADIENT for slope in gradient):
+        raise NotConverged(f"The Poisson model did not converge in {steps} steps")
+    return expected if is_certain else no_maximum

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.rates import per_thousand, ratio, total
-from beatmart.operators.joins import join_aggregates
+from beatmart.operators.joins import join_aggregates, lookup
 from beatmart.operators.ranking import with_standing
 from beatmart.plans.models import Models
 from beatmart.plans.staging import is_arrest
@@ -94,18 +94,20 @@ def imd_release_shift(figures: DataFrame, new_imd: DataFrame) -> DataFrame:
     )
 
 
-def searches_by_old_area(rates: DataFrame, lookup: DataFrame) -> DataFrame:
+def searches_by_old_area(rates: DataFrame, changes: DataFrame) -> DataFrame:
     """Share each area's searches and residents equally among the old areas that it came from.
 
     Areas without a link are gathered under a null ``old_code``, so the totals are kept.
     """
-    links = lookup.select("old_code", F.col("new_code").alias("lsoa_code")).dropna().distinct()
+    links = changes.select("old_code", F.col("new_code").alias("lsoa_code")).dropna().distinct()
     ways = links.groupBy("lsoa_code").agg(F.count("*").alias("ways"))
     shares = (F.sum(F.col(name) / F.col("ways")).alias(name) for name in ("searches", "population"))
+    areas = materialize(rates.join(ways, "lsoa_code", "left"))
+    weighted = areas.dropna(subset="ways").withColumn("links", F.col("ways"))
+    linked = lookup(links, weighted, ["lsoa_code"], "links", ways.toDF("lsoa_code", "links"))
+    unlinked = areas.where(F.col("ways").isNull()).fillna(1, "ways")
     return (
-        rates.join(ways, "lsoa_code", "left")
-        .fillna(1, "ways")
-        .join(links, "lsoa_code", "left")
+        linked.unionByName(unlinked, allowMissingColumns=True)
         .groupBy("old_code")
         .agg(F.count("*").alias("new_areas"), *shares)
         .withColumn("rate", per_thousand("searches", "population"))

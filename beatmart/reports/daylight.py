@@ -5,7 +5,7 @@ The same time of day is light in summer and dark in winter, and ethnicity is har
 dark. A group that makes up more of the searches by daylight may be picked out by sight.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatmart.functions.geometry import POSITION, own_point
@@ -17,6 +17,8 @@ from beatmart.operators.proximity import is_plausible_position
 from beatmart.plans.facts import person_searches
 from beatmart.plans.staging import unpack_location
 
+_Z = 1.96
+
 
 def _light_and_dark_counts(searches: DataFrame, zone: str) -> DataFrame:
     """Per force, ethnicity and half hour of the day, the searches by ``light`` and by ``dark``."""
@@ -34,13 +36,27 @@ def _light_and_dark_counts(searches: DataFrame, zone: str) -> DataFrame:
     )
 
 
+def _log_variance() -> Column:
+    """The variance of the logarithm of the odds ratio, aggregated over a group's strata."""
+    light, dark, same = F.col("for_light"), F.col("for_dark"), F.col("concordant")
+    all_light, all_dark = F.sum(light), F.sum(dark)
+    return (
+        ratio(F.sum(same * light), all_light * all_light)
+        + ratio(F.sum(same * dark + (1 - same) * light), all_light * all_dark)
+        + ratio(F.sum((1 - same) * dark), all_dark * all_dark)
+    ) / 2
+
+
 def veil_of_darkness(
     searches: DataFrame, baseline: str = "White", zone: str = "Europe/London"
 ) -> DataFrame:
     """Each force's odds of searching an ethnicity rather than the baseline, light against dark.
 
     Only half hours that the force has both by light and by dark take part, and like is compared
-    with like by the Mantel-Haenszel estimate. ``zone`` is where the searches' clocks are.
+    with like by the Mantel-Haenszel estimate. ``low`` and ``high`` are its 95% limits, by the
+    variance of Robins, Breslow and Greenland (1986). The ``verdict`` is ``more by daylight`` or
+    ``more in the dark`` if they exclude 1, else ``no evidence``; it makes no allowance for the
+    number of forces tested. ``zone`` is where the searches' clocks are.
     """
     light, dark, is_baseline = F.col("light"), F.col("dark"), F.col("ode") == baseline
     stratum = Window.partitionBy("force_name", "half_hour")
@@ -52,14 +68,22 @@ def veil_of_darkness(
             "is_comparable": (F.sum(light).over(stratum) > 0) & (F.sum(dark).over(stratum) > 0),
             "for_light": light * ratio(base_dark, size),
             "for_dark": dark * ratio(base_light, size),
+            "concordant": ratio(light + base_dark, size),
         }
     )
+    odds_ratio = ratio(F.sum("for_light"), F.sum("for_dark"))
+    margin = F.exp(_Z * F.sqrt(_log_variance()))
+    verdict = F.when(F.col("low") > 1, "more by daylight")
+    verdict = verdict.when(F.col("high") < 1, "more in the dark")
     return (
         strata.where(F.col("is_comparable") & ~is_baseline & (light + dark > 0))
         .groupBy("force_name", "ode")
         .agg(
             F.sum(light).alias("light_searches"),
             F.sum(dark).alias("dark_searches"),
-            ratio(F.sum("for_light"), F.sum("for_dark")).alias("odds_ratio"),
+            odds_ratio.alias("odds_ratio"),
+            (odds_ratio / margin).alias("low"),
+            (odds_ratio * margin).alias("high"),
         )
+        .withColumn("verdict", verdict.otherwise("no evidence"))
     )

@@ -33,16 +33,39 @@ baseline AS (
     SELECT force_name, half_hour, light AS base_light, dark AS base_dark
     FROM cells
     WHERE ode = 'White'
+),
+strata AS (
+    SELECT
+        *,
+        light + dark + base_light + base_dark AS n,
+        (light + base_dark) / n AS p,
+        (dark + base_light) / n AS q,
+        light * base_dark / n AS r,
+        dark * base_light / n AS s
+    FROM cells
+    JOIN comparable USING (force_name, half_hour)
+    LEFT JOIN baseline USING (force_name, half_hour)
+    WHERE ode <> 'White'
+),
+estimates AS (
+    SELECT
+        force_name,
+        ode,
+        sum(light)::BIGINT AS light_searches,
+        sum(dark)::BIGINT AS dark_searches,
+        sum(r) / nullif(sum(s), 0) AS odds_ratio,
+        CASE WHEN odds_ratio > 0 THEN 1.96 * sqrt(
+            sum(p * r) / (2 * sum(r) ** 2)
+            + sum(p * s + q * r) / (2 * sum(r) * sum(s))
+            + sum(q * s) / (2 * sum(s) ** 2)
+        ) END AS margin
+    FROM strata
+    GROUP BY force_name, ode
 )
 SELECT
-    force_name,
-    ode,
-    sum(light)::BIGINT AS light_searches,
-    sum(dark)::BIGINT AS dark_searches,
-    sum(light * base_dark / (light + dark + base_light + base_dark))
-        / nullif(sum(dark * base_light / (light + dark + base_light + base_dark)), 0) AS odds_ratio
-FROM cells
-JOIN comparable USING (force_name, half_hour)
-LEFT JOIN baseline USING (force_name, half_hour)
-WHERE ode <> 'White'
-GROUP BY ALL
+    * EXCLUDE (margin),
+    odds_ratio * exp(-margin) AS low,
+    odds_ratio * exp(margin) AS high,
+    CASE WHEN low > 1 THEN 'more by daylight' WHEN high < 1 THEN 'more in the dark'
+        ELSE 'no evidence' END AS verdict
+FROM estimates

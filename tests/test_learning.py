@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatmart.learning import forecast, outcomes, queries
 from beatmart.operators.columns import literal_frame
 from beatmart.operators.kmeans import with_clusters
-from beatmart.operators.regression import fit_logistic, poisson_expectation
+from beatmart.operators.regression import NotConverged, fit_logistic, poisson_expectation
 from beatmart.plans.dimensions import BANDS
 from beatmart.plans.staging import type_searches
 from beatmart.sources.tables import DataFolder
@@ -76,7 +76,22 @@ def test_a_model_too_wide_for_newton_has_the_same_optimum(spark):
     model = fit_logistic(rows, newton_terms=2)
     expected = logistic_by_newton(np.tri(3), np.array([1 / 4, 2 / 3, 0]), np.array([40, 30, 5]))
     found = [model.intercept, model.effects["a"], model.effects["b"]]
-    np.testing.assert_allclose(found, expected, atol=1e-5)
+    np.testing.assert_allclose(found, expected, atol=1e-7)
+
+
+@pytest.mark.parametrize("newton_terms", [2, 100])
+def test_an_unconverged_logistic_fit_raises(spark, newton_terms):
+    cells = [(["a"], 10, 1), (["b"], 10, 9), (["a", "b"], 10, 9)]
+    rows = literal_frame(spark, cells, "terms array<string>, size long, events long").coalesce(1)
+    with pytest.raises(NotConverged):
+        fit_logistic(rows, newton_terms=newton_terms, steps=0)
+
+
+def test_an_unconverged_poisson_fit_raises(spark):
+    rows = [(0.0, 1, 10), (1.0, 90, 10), (2.0, 4, 10)]
+    cells = literal_frame(spark, rows, "x double, events long, size long").coalesce(1)
+    with pytest.raises(NotConverged):
+        poisson_expectation(cells, ["x"], steps=1)
 
 
 def test_find_rates_beat_the_rate_per_object_on_later_months(spark, data):
@@ -194,3 +209,10 @@ def test_forecasts_beat_the_mean_and_ignore_later_months(spark, data):
     assert (known.forecast - known.actual).abs().sum() < (known.baseline - known.actual).abs().sum()
     earlier = DataFolder(spark, data)["searches_raw"].where("batch_month <= '2025-07'")
     assert_same_rows(forecast.force_volume_forecast(earlier).drop("actual"), found.drop("actual"))
+
+
+def test_a_single_year_is_enough_to_show_the_season(spark):
+    volumes = [round(200 * np.exp(0.25 * np.sin(month * np.pi / 6))) for month in range(1, 13)]
+    rows = [search(batch_month=f"2024-{n + 1:02d}") for n in range(12) for _ in range(volumes[n])]
+    found = forecast.force_volume_forecast(frame(spark, "searches_raw", rows), training_months=12)
+    assert [row[-1] for row in rows_of(found)] == pytest.approx(volumes[:3], rel=0.03)
