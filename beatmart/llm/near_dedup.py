@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from beatmart.llm.minhash import MINIMUM, MinHash
 from beatmart.llm.stars import star_components
 from beatmart.llm.texts import text_of, with_text_fields
-from beatmart.operators.joins import Measured, broadcast_if_small, lookup, measure
-from beatmart.session import send_with_tasks
+from beatmart.operators.joins import Measured, broadcast_if_small, lookup, measure_growing
+from beatmart.session import run_together, send_with_tasks
 from beatmart.storage.scratch import materialize_as_table
 
 send_with_tasks(__name__)
@@ -35,7 +35,7 @@ _DOCUMENT_WEIGHT = 1000
 
 
 def _attach(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return lookup(rows, table, [key], "rows", how=how, null_matches=False)
+    return lookup(rows, measure_growing(table), [key], "rows", how=how, null_matches=False)
 
 
 def _blocks_for(weight: Column, capacity: int) -> Column:
@@ -76,7 +76,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, capacity: int) -
     A bucket's heaviest component has blocks of its own, which need not meet each other. Buckets
     with the same members, as in the many bands of a few near copies, get the same tiles.
     """
-    members = members.join(broadcast_if_small(components), "doc_id", "left")
+    members = members.join(components, "doc_id", "left")
     members = members.withColumn("part", F.coalesce("component_id", "doc_id"))
     parts = members.groupBy("bucket", "part").agg(
         F.sum("weight").alias("weight"),
@@ -126,26 +126,41 @@ def _per_tile(
     return gathered.sortWithinPartitions("tile", "doc_id").mapInArrow(run, schema)
 
 
-def _links(tiles: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+def _links(
+    tiles: DataFrame, signatures: DataFrame, texts: DataFrame, minhash: MinHash
+) -> DataFrame:
     """Pairs of ids that connect whatever the true links within the tiles connect."""
 
-    def verify(tile, parts, ids, signatures) -> Iterable[tuple]:
-        passed = minhash.plausible(parts, signatures)
+    def verify(tile, parts, ids, minima) -> Iterable[tuple]:
+        passed = minhash.plausible(parts, minima)
         return ((tile, *member) for member in zip(parts[passed], ids[passed]))
 
     def confirm(tile, parts, ids, whole_texts) -> Iterable[tuple]:
         return ((ids[one], ids[other]) for one, other in minhash.confirmed(parts, whole_texts))
 
-    signatures = sets.select("doc_id", "signature")
-    suspects = measure(_per_tile(measure(tiles), signatures, verify, "tile", "part", "doc_id"))
-    return _per_tile(suspects, texts if suspects.rows else texts.limit(0), confirm, "one", "other")
+    suspects = _per_tile(measure_growing(tiles), signatures, verify, "tile", "part", "doc_id")
+    return _per_tile(measure_growing(suspects), texts, confirm, "one", "other")
 
 
 def _components(sets: DataFrame, texts: DataFrame, minhash: MinHash, capacity: int) -> DataFrame:
     members = _bucket_members(sets, minhash)
-    components = star_components(_links(_pivot_tiles(members, capacity), sets, texts, minhash))
-    further = measure(_links(_remaining_tiles(members, components, capacity), sets, texts, minhash))
-    return star_components(components.union(further.frame)) if further.rows else components
+    # Only documents that share a bucket are ever compared, so the rest is left behind once.
+    ends = F.explode(F.array("doc_id", "pivot")).alias("doc_id")
+    candidates = broadcast_if_small(members.select(ends).distinct())
+
+    def of_candidates(contents: DataFrame) -> DataFrame:
+        return materialize_as_table(contents.join(candidates, "doc_id", "left_semi"))
+
+    tiles, *contents = run_together(
+        sets.sparkSession,
+        lambda: _pivot_tiles(members, capacity),
+        lambda: of_candidates(sets.select("doc_id", "signature")),
+        lambda: of_candidates(texts),
+    )
+    components = star_components(_links(tiles, *contents, minhash))
+    further = _links(_remaining_tiles(members, components, capacity), *contents, minhash)
+    further = materialize_as_table(further)
+    return components if further.isEmpty() else star_components(components.union(further))
 
 
 def near_duplicate_groups(
@@ -169,7 +184,7 @@ def near_duplicate_groups(
     linkable = sets.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     components = _components(linkable, texts, minhash, block_shingles)
 
-    labelled = sets.join(broadcast_if_small(components), "doc_id", "left")
+    labelled = sets.join(components, "doc_id", "left")
     grouped = labelled.where((F.col("rows") > 1) | F.col("component_id").isNotNull())
     group = F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).alias("group")
     found = _attach(sketches, grouped.select("set_key", "rows", group), "set_key", "left")

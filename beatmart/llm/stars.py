@@ -8,7 +8,7 @@ neighbours are never gathered: their minimum is aggregated, and joined back with
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatmart.operators.joins import Measured, lookup, measure
+from beatmart.operators.joins import Measured, lookup, measure_growing
 from beatmart.storage.scratch import materialize_as_table
 
 
@@ -17,7 +17,7 @@ def _neighbourhoods(edges: DataFrame) -> Measured:
     ends = edges.select(F.explode(F.array("high", "low")).alias("node"), "low")
     nodes = ends.groupBy("node").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
     unsettled = F.count_if((F.col("least") < F.col("low")) & (F.col("degree") > 1))
-    return measure(nodes.withColumnRenamed("node", "low"), unsettled=unsettled)
+    return measure_growing(nodes.withColumnRenamed("node", "low"), unsettled=unsettled)
 
 
 def _large_star(edges: DataFrame, neighbourhoods: Measured) -> DataFrame:
@@ -29,7 +29,7 @@ def _large_star(edges: DataFrame, neighbourhoods: Measured) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"), F.count("*").alias("degree"))
-    moved = lookup(edges, least, ["high"], "degree", null_matches=False)
+    moved = lookup(edges, measure_growing(least), ["high"], "degree", null_matches=False)
     other = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(other.alias("high"), F.col("least").alias("low"))
 
