@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from beatmart.llm.texts import text_of
-from beatmart.operators.joins import broadcast_if_small, lookup
+from beatmart.operators.joins import broadcast_if_small, lookup, measure_growing
 from beatmart.session import send_with_tasks
 from beatmart.storage.files import Notes
 from beatmart.storage.scratch import materialize, scratch_folder
@@ -175,21 +175,23 @@ class TextIndex:
 
         ``kept`` says that the row's id is the one that stays, so repeated rows agree in it. The
         ``carried`` expressions follow. The owners have shown which keys stand for a single text,
-        so only the texts of chained keys travel and are compared again. Hot keys are salted.
+        so only the texts of chained keys travel and are compared again. A text without copies needs
+        no entry looked up, and hot keys are salted.
         """
         entries = self._entries(self.buckets)
         group = ["key", F.col("row.doc_id").alias("keep_id"), "group_size"]
-        chained, alone = entries.where("chained"), entries.where("not chained")
+        chained, copied = entries.where("chained"), entries.where("not chained and group_size > 1")
         groups = chained.select(*group, text_of("row.text").alias("text")).unionByName(
-            alone.select(*group), allowMissingColumns=True
+            copied.select(*group), allowMissingColumns=True
         )
         row, key = F.struct("doc_id", *carried).alias("row"), self._key(text_of()).alias("key")
         rows = documents.select(row, key, text_of().alias("text"))
         collisions = broadcast_if_small(chained.select("key", "chained").distinct())
         rows = rows.join(collisions, "key", "left")
         rows = rows.select("row", "key", F.when(F.col("chained"), F.col("text")).alias("text"))
-        weighted = groups.withColumn("rows", F.col("group_size"))
-        found = lookup(rows, weighted, ["key", "text"], "rows")
+        weighted = measure_growing(groups.withColumn("rows", F.col("group_size")))
+        found = lookup(rows, weighted, ["key", "text"], "rows", how="left").fillna(1, "group_size")
+        found = found.withColumn("keep_id", F.coalesce("keep_id", "row.doc_id"))
 
         names = rows.schema["row"].dataType.names
         doc_id, *others = (F.col("row")[name].alias(name) for name in names)
