@@ -38,9 +38,10 @@ _FURNITURE_WORDS = set(
     sponsored subscribe""".split()
 )
 # Classes such as ``has-sidebar`` describe a layout or a topic, not the element itself.
-_QUALIFIERS = {"category", "has", "no", "tag", "with", "without"}
-# How plainly a page marks its content. Only the blocks with the plainest mark on a page count.
-_IN_MAIN, _IN_ARTICLE = 1, 2
+_QUALIFIERS = {"category", "closed", "enabled", "has", "no", "open", "tag", "with", "without"}
+# Flags for how a page marks its content. Only the blocks with the page's highest value count, so
+# that a teaser in an ``article`` of its own does not displace what is in ``main``.
+_IN_ARTICLE, _IN_MAIN = 1, 2
 
 
 @dataclass(slots=True)
@@ -56,9 +57,14 @@ class _Element:
     parts: list[bytes] = field(default_factory=list)
 
 
+def _is_hidden(attributes: dict[str, str | None]) -> bool:
+    style = "".join((attributes.get("style") or "").lower().split())
+    return "hidden" in attributes or "display:none" in style
+
+
 def _is_furniture(tag: str, attributes: dict[str, str | None], marked: int) -> bool:
     if tag in _FURNITURE:
-        return not (tag == "header" and marked == _IN_ARTICLE)
+        return not (tag == "header" and marked & _IN_ARTICLE)
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).split()
     worded = (re.findall("[a-z]+", re.sub("(?<=[a-z])(?=[A-Z])", "-", n).lower()) for n in names)
     return tag not in ("html", "body") and any(
@@ -109,11 +115,11 @@ class Page(HTMLParser):
                 self._close_down_to(len(self._open) - 1)
         parent, attributes = self._open[-1], dict(attrs)
         is_main = "main" in (tag, attributes.get("role"))
-        marked = max(parent.marked, _IN_ARTICLE * (tag == "article"), _IN_MAIN * is_main)
+        marked = parent.marked | _IN_ARTICLE * (tag == "article") | _IN_MAIN * is_main
         # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
         furniture = not is_main and (parent.furniture or _is_furniture(tag, attributes, marked))
         # Inline furniture has no block of its own to drop, so its words are left out.
-        unseen = parent.unseen or tag in _UNSEEN or "hidden" in attributes
+        unseen = parent.unseen or tag in _UNSEEN or _is_hidden(attributes)
         unseen |= furniture and not parent.furniture and tag not in _BLOCKS
         self._depths.setdefault(tag, []).append(len(self._open))
         self._open.append(_Element(tag, len(self._blocks), furniture, unseen, marked))

@@ -69,6 +69,8 @@ def test_subtrees_go_where_their_own_host_repeats_them(either_spark):
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td hidden>e</table>", list("abcd")),
         (f"<ul><li><a>Home</a></ul><div><p>{STORY}<p><a>source</a></div>", [STORY, "source"]),
         ('<form><div class="sidebar-layout"><main>a<form>f</form></main>b</div></form>', ["a"]),
+        ('<main class="comments-open">a<p style="display: none">b</main><article>c', ["a"]),
+        ('<p>a <a href="cut off', ["a"]),
     ],
 )
 def test_markup_shows_what_is_no_article(markup, expected):
