@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatmart.functions.evaluation import once
 from beatmart.llm.texts import WHITE_SPACE, text_of
-from beatmart.operators.joins import broadcast_if_small, join_null_safe
+from beatmart.operators.joins import join_null_safe, measure_growing
 from beatmart.session import shuffle_partitions
 from beatmart.storage.scratch import materialize_as_table
 
@@ -119,7 +119,7 @@ def apply_keep_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     rows = documents.select(
         F.struct("*").alias("row"), "doc_id", F.xxhash64(text_of()).alias("text_hash")
     )
-    joined = join_null_safe(rows, broadcast_if_small(bitmaps), _DOCUMENT, "left")
+    joined = join_null_safe(rows, measure_growing(bitmaps).for_join(), _DOCUMENT, "left")
     split = joined.select("row", "keep", _lines(text_of("row.text")).alias("lines"))
 
     def stays(_: Column, position: Column) -> Column:
