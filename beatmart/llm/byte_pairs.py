@@ -89,15 +89,18 @@ def _merge_pair_by_pair(ids: Column, rank_map: Column) -> Column:
         pair = _both(token, following)
         return _both(F.coalesce(rank_map[pair % _SHARDS][pair], no_rank), token)
 
-    def merge_at(cells: Column, place: Column) -> Column:
-        before, merged, after = _low(cells[place - 2]), _high(cells[place - 1]), place + 1
-        changed = F.array(cell(before, merged), cell(merged, _low(F.get(cells, after))))
-        return F.concat(F.slice(cells, 1, place - 2), changed, F.slice(cells, after + 1, _NO_RANK))
+    def merge_at(cells: Column, at: Column) -> Column:
+        before, merged, after = _low(cells[at - 1]), _high(cells[at]), _low(F.get(cells, at + 2))
+        changed = F.array(cell(before, merged), cell(merged, after))
+        head, tail = F.slice(cells, 1, at - 1), F.slice(cells, at + 3, _NO_RANK)
+        return F.flatten(F.array(head, changed, tail))
 
     def step(cells: Column, _: Column) -> Column:
-        least = F.array_min(cells)
-        merged = let(F.array_position(cells, least).cast("int"), lambda at: merge_at(cells, at))
-        return F.when(_high(least) < no_rank, merged).otherwise(cells)
+        # Within a lambda, ``array_position`` ends its search by an exception, which is very slow.
+        ranked_places = F.transform(cells, lambda each, at: _both(_high(each), at))
+        at = _low(F.array_min(ranked_places)).cast("int")
+        merged = let(at, lambda place: merge_at(cells, place))
+        return F.when(_high(F.array_min(cells)) < no_rank, merged).otherwise(cells)
 
     def tokens(cells: Column) -> Column:
         return F.transform(F.slice(cells, 2, _NO_RANK), lambda each: _low(each).cast("int"))
