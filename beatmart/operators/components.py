@@ -69,8 +69,11 @@ def both_ways(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def relabel(frame: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components; nodes without a label stay."""
-    joined = frame.join(labels.toDF(name, "_label"), name, "left")
+    """Replace the nodes in a column by their components; nodes without a label stay.
+
+    A hub or a giant component is a hot key here, and is salted.
+    """
+    joined = attach(frame, labels.toDF(name, "_label"), name)
     return joined.withColumn(name, F.coalesce("_label", name)).select(*frame.columns)
 
 
@@ -92,9 +95,7 @@ def connected_components(edges: DataFrame, edges_per_task: int | None = None) ->
     schema = edges.toDF("node", "component").schema
     labels = edges.coalesce(1).mapInArrow(_label_remainder, schema)
     for merge in reversed(merges):
-        # A giant component is a hot key here, which ``attach`` salts.
-        joined = attach(merge, labels.toDF("component", "_label"), "component")
-        labels = joined.select("node", F.coalesce("_label", "component").alias("component"))
+        labels = relabel(merge, "component", labels)
     return labels
 
 

@@ -19,7 +19,8 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if folder is None and not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="beatmart-"))
+            folder = folder or make_temporary_folder(spark, tempfile.gettempdir(), "beatmart")
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

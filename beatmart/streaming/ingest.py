@@ -10,7 +10,6 @@ from beatmart.sources.search_answers import describe_chunks, keys_in, records_as
 from beatmart.sources.tables import UNIT
 from beatmart.storage.merge_table import PartedTable
 from beatmart.storage.raw_table import RawTable
-from beatmart.storage.scratch import materialize
 from beatmart.streaming.running import MICRO_BATCH, drain, tag_batch
 
 
@@ -52,15 +51,21 @@ class ChunkLoader:
 
     def _load(self, chunks: DataFrame, batch_id: int) -> None:
         fetches = self._fetches.select("fetch_id", *UNIT, "http_status")
-        described = describe_chunks(chunks.join(fetches, "fetch_id", "left"))
-        described = tag_batch(materialize(described), batch_id)
+        # The bodies have just been shuffled; a lost copy of them is cheap to make again.
+        described = describe_chunks(chunks.join(fetches, "fetch_id", "left")).persist()
+        try:
+            self._store(tag_batch(described, batch_id))
+        finally:
+            described.unpersist()
+
+    def _store(self, described: DataFrame) -> None:
         is_good = F.col("http_status").eqNullSafe(200) & F.col("record_count").isNotNull()
         good, bad = described.where(is_good), described.where(~is_good)
-        bodies = good.select(*UNIT, "fetch_id", MICRO_BATCH, "body")
+        rows = records_as_rows(good.select(*UNIT, "fetch_id", MICRO_BATCH, "body"), *keys_in(good))
         chunk = ["fetch_id", "chunk_id", "landed_at", MICRO_BATCH]
         run_together(
-            chunks.sparkSession,
-            lambda: self.searches.replace_partitions(records_as_rows(bodies, *keys_in(good))),
+            described.sparkSession,
+            lambda: self.searches.replace_partitions(rows),
             lambda: self.accepted.replace_partitions(good.select(*chunk, "record_count")),
             lambda: self.quarantine.replace_partitions(bad.select(*chunk, "http_status", "body")),
         )

@@ -8,19 +8,14 @@ from pyspark.sql import functions as F
 MICRO_BATCH = "micro_batch"
 
 
-def drain(
-    stream: DataFrame,
-    target: str,
-    handle: Callable[[DataFrame, int], None],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, target: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand every micro-batch that earlier runs have not finished to ``handle``, then stop.
 
     Progress is kept under the target. After a stop the last batch is handed over again with the
     same id and rows, so ``handle`` must be safe to repeat. Spark reads all of the stream's columns
     whichever ones ``handle`` uses, so the stream should have no others.
     """
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(handle)
     writer = writer.option("checkpointLocation", f"{target}/checkpoint")
     writer.trigger(availableNow=True).start().awaitTermination()
 

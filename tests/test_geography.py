@@ -129,7 +129,9 @@ def test_smoothed_rates_solve_their_equations(spark, any_data):
 
 
 def test_zones_are_connected_and_large_enough_where_they_can_be(spark, awkward_data):
-    assigned = zones.reporting_zones(Models.from_folder(spark, awkward_data)).collect()
+    contracting = spark.newSession()
+    contracting.conf.set("spark.beatmart.edgesPerTask", "3")
+    assigned = zones.reporting_zones(Models.from_folder(contracting, awkward_data)).collect()
     areas = {row["lsoa_code"] for row in sql_rows("area_profile", awkward_data)}
     assert sorted(row.lsoa_code for row in assigned) == sorted(areas)
     members, neighbours = defaultdict(set), defaultdict(set)
