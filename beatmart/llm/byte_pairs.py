@@ -1,24 +1,25 @@
 """Byte-level byte-pair encoding and decoding as Spark expressions over literal tables.
 
 A word is an array of bytes, and ``aggregate`` folds merges over it, always the one of lowest rank
-next. Each distinct word of a run of documents is encoded once. Python only numbers those words;
-splitting, merging and decoding all happen in the JVM, and nothing is shuffled.
+next. Each distinct word of a run of documents is encoded once, and common words can be encoded
+ahead for all runs. Python only numbers the words; splitting, merging and decoding all happen in the
+JVM, and no document is shuffled.
 """
 
 import base64
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructType
 
-from beatmart.functions.evaluation import let
 from beatmart.llm.texts import text_of
 from beatmart.session import send_with_tasks
 
@@ -27,15 +28,21 @@ send_with_tasks(__name__)
 # The usual split of a text into words for byte-level vocabularies of about 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A run of documents holds about this many words at most, which bounds a task's memory.
-WORDS_PER_RUN = 4_000_000
+WORDS_PER_RUN = 2_000_000
 # Merging pair by pair takes time in the square of a word's bytes; from here on a sweep is quicker.
 LONG_WORD = 2048
 
+# How many documents the common words are drawn from, and the bounds of their broadcast.
+COMMON_SAMPLE = 40_000
+MAX_COMMON_WORDS = 1_000_000
+_MAX_COMMON_BYTES = 24
+
 # Spark searches a map entry by entry, so the rank map is cut into this many small ones.
 _SHARDS = 8191
 # Two ids, or a rank and an id, are kept in one 64-bit number.
 _ID_BITS = 24
 _NO_RANK = (1 << _ID_BITS) - 1
+_COMMON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 def _both(high: Column, low: Column) -> Column:
@@ -50,6 +57,11 @@ def _low(both: Column) -> Column:
     return both.bitwiseAND(_NO_RANK)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once. Unlike ``transform``, this copies no result."""
+    return F.aggregate(F.array(), value, lambda same, _: same, use)
+
+
 def _literal(value: list, data_type: str) -> Column:
     """A large constant in one call to the JVM; the optimizer folds it into a literal."""
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), data_type)
@@ -99,14 +111,15 @@ def _merge_pair_by_pair(ids: Column, rank_map: Column) -> Column:
         # Within a lambda, ``array_position`` ends its search by an exception, which is very slow.
         ranked_places = F.transform(cells, lambda each, at: _both(_high(each), at))
         at = _low(F.array_min(ranked_places)).cast("int")
-        merged = let(at, lambda place: merge_at(cells, place))
+        merged = _let(at, lambda place: merge_at(cells, place))
         return F.when(_high(F.array_min(cells)) < no_rank, merged).otherwise(cells)
 
     def tokens(cells: Column) -> Column:
         return F.transform(F.slice(cells, 2, _NO_RANK), lambda each: _low(each).cast("int"))
 
+    padding = F.array(_both(no_rank, no_rank))
     cells = F.transform(ids, lambda token, at: cell(token, F.get(ids, at + 1)))
-    return F.aggregate(ids, F.concat(F.array(_both(no_rank, no_rank)), cells), step, tokens)
+    return F.aggregate(ids, F.flatten(F.array(padding, cells)), step, tokens)
 
 
 def _sweep_all_merges(ids: Column, rank_map: Column) -> Column:
@@ -135,19 +148,34 @@ def _sweep_all_merges(ids: Column, rank_map: Column) -> Column:
     return F.aggregate(merges, start, step, tokens)
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """One row per run: its documents' ids, its distinct words, and each text as their numbers."""
+def _known_ids(words: pa.Array, common: pa.Table) -> pa.Array:
+    """Each word's ids if it is common, else null. The fewer ``words`` make the hash table."""
+    places = pc.index_in(common["word"], words).fill_null(len(words)).to_numpy()
+    rows = np.full(len(words) + 1, -1)
+    rows[places] = np.arange(len(places))
+    return common["ids"].take(pa.array(rows, mask=rows < 0)[:-1]).combine_chunks()
+
+
+def _number_words(
+    batches: Iterator[pa.RecordBatch], common: pa.Table, most: int
+) -> Iterator[pa.RecordBatch]:
+    """One row per run: its documents' ids, its distinct words, and each text as their numbers.
+
+    A common word comes as its ``known`` ids, and any other as its bytes.
+    """
     for batch in batches:
         before = batch["words"].offsets.to_numpy().astype(np.int64)
         runs = before[:-1] * (before[-1] // most + 1) // (before[-1] + 1)
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(runs)) + 1), len(batch)]):
             words = batch["words"][start:end].flatten().cast(pa.binary()).dictionary_encode()
-            distinct = words.dictionary.tolist()
+            known = _known_ids(words.dictionary, common)
+            distinct = pc.if_else(known.is_null(), words.dictionary, b"").to_pylist()
             data = np.frombuffer(b"".join(distinct), np.uint8).astype(np.int16)
             first_bytes = np.cumsum([0, *map(len, distinct)], dtype=np.int32)
             first_words = (before[start : end + 1] - before[start]).astype(np.int32)
             run = {
                 "doc_id": batch["doc_id"][start:end],
+                "known": known,
                 "words": pa.ListArray.from_arrays(first_bytes, data),
                 "numbers": pa.ListArray.from_arrays(first_words, words.indices),
             }
@@ -184,44 +212,73 @@ class BytePairs:
                 shards[pair % _SHARDS][pair] = rank
         return _literal(shards, "array<map<string, long>>").cast("array<map<long, long>>")
 
-    def _encode_words(self, words: Column, long_word: int) -> Column:
+    def _split(self) -> Column:
+        return F.regexp_extract_all(text_of(), F.lit(f"(?U){self._pattern}"), 0)
+
+    def _encode_split(
+        self, split: DataFrame, common: pa.Table | None, words_per_run: int, long_word: int
+    ) -> DataFrame:
+        """The ``ids`` for each ``doc_id`` and its array of ``words``."""
+        ahead = split.sparkSession.sparkContext.broadcast(common or _COMMON.empty_table())
+        runs = split.mapInArrow(
+            lambda batches: _number_words(batches, ahead.value, words_per_run),
+            StructType()
+            .add("doc_id", ArrayType(split.schema["doc_id"].dataType))
+            .add("known", ArrayType(ArrayType(IntegerType())))
+            .add("words", ArrayType(ArrayType(ShortType())))
+            .add("numbers", ArrayType(ArrayType(IntegerType()))),
+        )
         byte_ids = _literal([self._ranks[bytes([byte])] for byte in range(256)], "array<long>")
 
-        def encode(word: Column, rank_map: Column) -> Column:
+        def encode_words(rank_map: Column) -> Column:
             def merged(ids: Column) -> Column:
                 long = F.when(F.size(ids) >= long_word, _sweep_all_merges(ids, rank_map))
                 return long.otherwise(_merge_pair_by_pair(ids, rank_map))
 
-            return let(F.transform(word, lambda byte: byte_ids[byte]), merged)
-
-        return let(self._rank_map, lambda ranks: F.transform(words, lambda w: encode(w, ranks)))
-
-    def encode(
-        self, documents: DataFrame, words_per_run: int = WORDS_PER_RUN, long_word: int = LONG_WORD
-    ) -> DataFrame:
-        """Give ``doc_id`` and the ``ids`` of each whole ``text``, without special tokens.
+            def encode(known: Column, word: Column) -> Column:
+                return F.coalesce(known, _let(F.transform(word, lambda at: byte_ids[at]), merged))
 
-        A null or empty text has no ids. Every row is encoded, also if its id is null or repeated,
-        and other columns are not read. Neither of the two sizes changes any id.
-        """
-        words = F.regexp_extract_all(text_of(), F.lit(f"(?U){self._pattern}"), 0)
-        split = documents.select("doc_id", words.alias("words"))
-        schema = (
-            StructType()
-            .add("doc_id", ArrayType(split.schema["doc_id"].dataType))
-            .add("words", ArrayType(ArrayType(ShortType())))
-            .add("numbers", ArrayType(ArrayType(IntegerType())))
-        )
-        runs = split.mapInArrow(lambda batches: _number_words(batches, words_per_run), schema)
+            return F.zip_with("known", "words", encode)
 
         def texts(encoded: Column) -> Column:
             return F.transform(
                 "numbers", lambda numbers: F.flatten(F.transform(numbers, lambda n: encoded[n]))
             )
 
-        ids = let(self._encode_words(F.col("words"), long_word), texts)
+        ids = _let(_let(self._rank_map, encode_words), texts)
         return runs.select(F.inline_outer(F.arrays_zip("doc_id", ids)).alias("doc_id", "ids"))
 
+    def common_words(
+        self, documents: DataFrame, sample: int = COMMON_SAMPLE, most: int = MAX_COMMON_WORDS
+    ) -> pa.Table:
+        """The ids of the ``most`` frequent short words in about ``sample`` documents.
+
+        They only spare ``encode`` work: it gives the same ids with any such table, or none.
+        """
+        drawn = documents.sample(min(sample / max(documents.count(), 1), 1.0), seed=0)
+        words = drawn.select(F.explode(self._split()).alias("word"))
+        counts = words.where(F.octet_length("word") <= _MAX_COMMON_BYTES).groupBy("word").count()
+        frequent = counts.orderBy(F.desc("count")).limit(most)
+        spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
+        split = spread.select(F.col("word").alias("doc_id"), F.array("word").alias("words"))
+        encoded = self._encode_split(split, None, WORDS_PER_RUN, LONG_WORD).toDF("word", "ids")
+        return encoded.toArrow().cast(_COMMON).combine_chunks()
+
+    def encode(
+        self,
+        documents: DataFrame,
+        common: pa.Table | None = None,
+        words_per_run: int = WORDS_PER_RUN,
+        long_word: int = LONG_WORD,
+    ) -> DataFrame:
+        """Give ``doc_id`` and the ``ids`` of each whole ``text``, without special tokens.
+
+        A null or empty text has no ids. Every row is encoded, also if its id is null or repeated,
+        and other columns are not read. Neither ``common_words`` nor the sizes change any id.
+        """
+        split = documents.select("doc_id", self._split().alias("words"))
+        return self._encode_split(split, common, words_per_run, long_word)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that an array of ids stands for. Null gives null; unknown ids give nothing."""
         return _spell(ids, self._tokens)

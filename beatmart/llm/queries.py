@@ -96,8 +96,8 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
     vocabulary = BytePairs.from_file(tokenizer_file(BYTE_PAIR_RANKS, tokenizers))
-    ids = F.col("ids")
-    return vocabulary.encode(read_table(spark, data_dir, "documents")).select(
+    documents, ids = read_table(spark, data_dir, "documents"), F.col("ids")
+    return vocabulary.encode(documents, vocabulary.common_words(documents)).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(vocabulary.as_uint32(ids), 256).alias("ids_sha256"),

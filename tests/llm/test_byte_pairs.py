@@ -44,7 +44,10 @@ def test_overlapping_merges_go_by_rank_and_then_from_the_left(spark, long_word):
     chance = random.Random(2)
     texts = ["".join(chance.choices("aaabb é", k=length)) for length in range(120)]
     vocabulary, encode = BytePairs(ranks), encoder(ranks)
-    encoded = vocabulary.encode(numbered(spark, texts), words_per_run=40, long_word=long_word)
+    documents = numbered(spark, texts)
+    common = vocabulary.common_words(documents, sample=30, most=5)
+    assert common.num_rows == 5
+    encoded = vocabulary.encode(documents, common, words_per_run=40, long_word=long_word)
     found = encoded.withColumn("bytes", vocabulary.decode(F.col("ids")))
     assert_same_rows(found, [(n, encode(text), text.encode()) for n, text in enumerate(texts)])
 
