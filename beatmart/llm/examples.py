@@ -43,7 +43,7 @@ def collect_examples(
     ``labels`` has ``doc_id`` and ``label``; rows with a null or without a document are ignored,
     and repeated ones count once. Of several texts with one id the least is taken. A ``balanced``
     sample has about as many examples of each label. Ids are drawn before any text is read, and
-    the features are computed on the executors.
+    the features are computed on the executors and come back in half precision.
     """
     texts = documents.select(F.col("doc_id").cast("long"), text_of().alias("text"))
     labelled = labels.select(F.col("doc_id").cast("long"), "label").dropna().distinct()
@@ -57,4 +57,4 @@ def collect_examples(
     rows = sorted(with_text_fields(sample, packed, "features binary").drop("text").collect())
     matrix = np.frombuffer(b"".join(row.features for row in rows), np.float16)
     width = features([b""]).shape[1]
-    return matrix.reshape(-1, width).astype(np.float32), np.array([row.label for row in rows])
+    return matrix.reshape(-1, width), np.array([row.label for row in rows])

@@ -1,7 +1,8 @@
 """Linear support vector machines for every pair of classes, fitted on a bounded matrix."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, compress
 
 import numpy as np
 
@@ -30,10 +31,20 @@ def _newton_step(support: np.ndarray, gradient: np.ndarray, cost: float) -> np.n
     return step
 
 
-def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
+def _to_front(matrix: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The wanted rows, swapped to the top in place: a copy could be as large as the matrix."""
+    count = wanted.sum()
+    for pair in zip(np.flatnonzero(~wanted[:count]), count + np.flatnonzero(wanted[count:])):
+        matrix[pair, :] = matrix[pair[::-1], :]
+    return matrix[:count]
+
+
+def fit_svm(features: Sequence[np.ndarray], positive: np.ndarray, cost: float) -> np.ndarray:
     """The weights, and last the intercept, that minimise the regularised squared hinge loss."""
-    signed = np.column_stack([features, np.ones(len(features), features.dtype)])
-    signed[~positive] *= -1
+    precision = np.promote_types(features[0].dtype, np.float32)
+    signed = np.ones((len(features), len(features[0]) + 1), precision)
+    np.stack(features, out=signed[:, :-1])
+    np.negative(signed, out=signed, where=~positive[:, None])
 
     def loss(weights: np.ndarray) -> float:
         slack = np.maximum(1 - signed @ weights, 0)
@@ -43,11 +54,11 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarr
     enough = _TOLERANCE * 2 * cost * max(np.linalg.norm(signed.sum(axis=0)) / len(signed), 1)
     for _ in range(_MAX_STEPS):
         slack = 1 - signed @ weights
-        support = signed[slack > 0]
-        gradient = weights - 2 * cost * (slack[slack > 0] @ support)
+        in_support = slack > 0
+        gradient = weights - 2 * cost * ((slack * in_support) @ signed)
         if np.linalg.norm(gradient) <= enough:
             return weights
-        step, before = _newton_step(support, gradient, cost), loss(weights)
+        step, before = _newton_step(_to_front(signed, in_support), gradient, cost), loss(weights)
         while (after := loss(weights + step)) > before:
             step /= 2
         if after == before:
@@ -70,7 +81,7 @@ class OneVersusOne:
         machines = []
         for one, other in combinations(classes, 2):
             own = (labels == one) | (labels == other)
-            machines.append(fit_svm(features[own], labels[own] == one, cost))
+            machines.append(fit_svm(list(compress(features, own)), labels[own] == one, cost))
         return cls(classes, np.array(machines, np.float64).reshape(-1, features.shape[1] + 1).T)
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
