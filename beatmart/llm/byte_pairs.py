@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, ShortType, StructType
 
-from beatmart.llm.texts import text_of
+from beatmart.llm.texts import places_among, text_of
 from beatmart.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -148,14 +148,6 @@ def _sweep_all_merges(ids: Column, rank_map: Column) -> Column:
     return F.aggregate(merges, start, step, tokens)
 
 
-def _known_ids(words: pa.Array, common: pa.Table) -> pa.Array:
-    """Each word's ids if it is common, else null. The fewer ``words`` make the hash table."""
-    places = pc.index_in(common["word"], words).fill_null(len(words)).to_numpy()
-    rows = np.full(len(words) + 1, -1)
-    rows[places] = np.arange(len(places))
-    return common["ids"].take(pa.array(rows, mask=rows < 0)[:-1]).combine_chunks()
-
-
 def _number_words(
     batches: Iterator[pa.RecordBatch], common: pa.Table, most: int
 ) -> Iterator[pa.RecordBatch]:
@@ -168,7 +160,8 @@ def _number_words(
         runs = before[:-1] * (before[-1] // most + 1) // (before[-1] + 1)
         for start, end in pairwise([0, *(np.flatnonzero(np.diff(runs)) + 1), len(batch)]):
             words = batch["words"][start:end].flatten().cast(pa.binary()).dictionary_encode()
-            known = _known_ids(words.dictionary, common)
+            places = places_among(words.dictionary, common["word"])
+            known = common["ids"].take(pa.array(places, mask=places < 0)).combine_chunks()
             distinct = pc.if_else(known.is_null(), words.dictionary, b"").to_pylist()
             data = np.frombuffer(b"".join(distinct), np.uint8).astype(np.int16)
             first_bytes = np.cumsum([0, *map(len, distinct)], dtype=np.int32)
@@ -260,9 +253,9 @@ class BytePairs:
         counts = words.where(F.octet_length("word") <= _MAX_COMMON_BYTES).groupBy("word").count()
         frequent = counts.orderBy(F.desc("count")).limit(most)
         spread = frequent.repartition(documents.sparkSession.sparkContext.defaultParallelism)
-        split = spread.select(F.col("word").alias("doc_id"), F.array("word").alias("words"))
-        encoded = self._encode_split(split, None, WORDS_PER_RUN, LONG_WORD).toDF("word", "ids")
-        return encoded.toArrow().cast(_COMMON).combine_chunks()
+        split = spread.select(F.col("word").cast("binary"), F.array("word")).toDF("doc_id", "words")
+        encoded = self._encode_split(split, None, WORDS_PER_RUN, LONG_WORD)
+        return encoded.toDF(*_COMMON.names).toArrow()
 
     def encode(
         self,

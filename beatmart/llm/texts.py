@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -65,6 +66,14 @@ def with_text_fields(
     return documents.withColumns({name: found[name] for name in fields.names})
 
 
+def places_among(words: pa.Array, many: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Where each of some distinct words is among ``many``, else -1. Only the few are hashed."""
+    found = pc.index_in(many, words).fill_null(len(words)).to_numpy()
+    places = np.full(len(words) + 1, -1)
+    places[found] = np.arange(len(found))
+    return places[:-1]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, so that every bit depends on all others."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
