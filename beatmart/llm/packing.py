@@ -10,7 +10,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
-from beatmart.llm.texts import slices, text_of
+from beatmart.llm.texts import places_among, slices, text_of
 from beatmart.session import broadcast_with_code, send_with_tasks
 
 send_with_tasks(__name__)
@@ -34,7 +34,8 @@ POOL_PIECES = 100_000
 
 _ID_BYTES = 4
 _REMEMBERED_BYTES = 32 << 20
-_ENCODED_AT_ONCE = 8 << 20
+_ENCODED_AT_ONCE = 3 << 20
+_SEQUENCES_AT_ONCE = 500
 _SPACED_SAMPLE = "It's  a\tsample,\n\nsplit 12 ways. "
 
 
@@ -75,12 +76,16 @@ class _Encoder:
         if not self._by_word:
             return self._encode(texts).tolist()
         worded, (known, known_ids) = pc.ascii_split_whitespace(texts), self._known
-        words = pa.concat_arrays([known, worded.flatten()]).dictionary_encode()
-        ids = pa.concat_arrays([known_ids, self._encode(words.dictionary[len(known) :])])
+        words = worded.flatten().dictionary_encode()
+        places = places_among(words.dictionary, known)
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, self._encode(new)])
         # Frequent words come early, so little is lost by remembering no more once memory is full.
-        if words.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known = words.dictionary, ids
-        spelled = pa.ListArray.from_arrays(worded.offsets, ids.take(words.indices[len(known) :]))
+        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known = pa.concat_arrays([known, new]), ids
+        in_order = ids.take(places).take(words.indices)
+        spelled = pa.ListArray.from_arrays(worded.offsets, in_order)
         return pc.binary_join(spelled, b"").tolist()
 
 
@@ -106,6 +111,7 @@ def token_pieces(
                 ended = (ids + end for ids in encoded)
                 pieces = [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in ended]
                 yield pa.array(pieces, pa.list_(pa.binary()))
+                pa.default_memory_pool().release_unused()
 
     pieces = F.posexplode_outer(cut(text_of().cast("binary"))).alias("piece", "ids")
     return documents.select("doc_id", pieces).select(
@@ -169,15 +175,18 @@ def best_two_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _placed(pool: pa.Table, sequences: list[list[int]], first_id: int) -> list[pa.RecordBatch]:
-    sizes = np.array([len(sequence) for sequence in sequences], np.int64)
-    rows = pool.take(np.fromiter(chain.from_iterable(sequences), np.int64))
-    lengths = rows["length"].to_numpy().astype(np.int64)
-    before = np.cumsum(lengths) - lengths
-    offsets = before - before[np.cumsum(sizes) - sizes].repeat(sizes)
-    ids = first_id + np.arange(len(sizes)).repeat(sizes)
-    rows = rows.append_column("sequence_id", [ids]).append_column("offset", [offsets])
-    return rows.to_batches(max_chunksize=2000)
+def _placed(pool: pa.Table, sequences: list[list[int]], first_id: int) -> Iterator[pa.RecordBatch]:
+    pool = pool.combine_chunks()
+    for some in batched(sequences, _SEQUENCES_AT_ONCE):
+        sizes = np.array([len(sequence) for sequence in some])
+        rows = pool.take(np.fromiter(chain.from_iterable(some), np.int64))
+        lengths = rows["length"].to_numpy().astype(np.int64)
+        before = np.cumsum(lengths) - lengths
+        offsets = before - before[np.cumsum(sizes) - sizes].repeat(sizes)
+        rows = rows.append_column("sequence_id", [first_id + np.arange(len(some)).repeat(sizes)])
+        yield from rows.append_column("offset", [offsets]).to_batches()
+        first_id += len(some)
+    pa.default_memory_pool().release_unused()
 
 
 def _pack_partition(

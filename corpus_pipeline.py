@@ -5,6 +5,9 @@ the last return the rows that they keep, with all their columns unchanged, whate
 called. An empty input gives an empty result.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,24 @@ from beatmart.storage.scratch import materialize_as_table
 
 # Guessing both the family and the language gives a score of 0.25.
 MIN_LANGUAGE_SCORE = 0.3
+_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Have the session hand Python little at a time, unless it has a limit of its own.
+
+    The same worker processes serve all stages, and keep the memory that the largest batch took.
+    """
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(_BATCH_BYTES[0], None) is None:
+            spark.conf.set(*_BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -35,6 +56,7 @@ def _scoring_at_least(scored: DataFrame, least: float) -> DataFrame:
     return scored.where(F.col("score") >= least).select("row.*")
 
 
+@_in_small_batches
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose nearest labelled neighbours are mostly bad.
 
@@ -44,6 +66,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return _scoring_at_least(score_quality(_wrapped(docs), model), MIN_QUALITY_SCORE)
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letter, or fit none of the languages named in ``lang``.
 
@@ -55,16 +78,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _scoring_at_least(identify_languages(_wrapped(docs), model), MIN_LANGUAGE_SCORE)
 
 
+@_in_small_batches
 def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the rows with one text, null counting as empty, keep one with the largest id."""
     return TextIndex(spark).add(docs).documents()
 
 
+@_in_small_batches
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document, with its token ids, a place in a training sequence."""
     return pack_pieces(token_pieces(docs, tokenizer_file(PACKING_TOKENIZER)))
