@@ -5,7 +5,8 @@ horizontal slabs in which no edges end or cross, so that all that lies between t
 Holes, rings that cross themselves and shapes that overlap each other need no special case.
 """
 
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -123,8 +124,9 @@ def _surfaces(cases: pa.Array, south: pa.Array, north: pa.Array) -> pa.Array:
 
 
 def _numbered(shapes: DataFrame) -> tuple[DataFrame, list[int]]:
-    """The shapes, each with its box and an ``id``, and the levels of those boxes."""
-    boxed = shapes.where(F.size("rings") > 0).withColumns(bounding_box(F.flatten("rings")))
+    """The distinct shapes, each with its box and an ``id``, and the levels of those boxes."""
+    distinct = shapes.where(F.size("rings") > 0).select("code", "rings").distinct()
+    boxed = distinct.withColumns(bounding_box(F.flatten("rings")))
     numbered = boxed.withColumns({"level": box_level(), "id": F.monotonically_increasing_id()})
     numbered, found = materialize_with(numbered, levels=F.collect_set("level"))
     return numbered, found["levels"]
@@ -134,6 +136,30 @@ def _in_role(role: int) -> Column:
     return F.struct(F.lit(role).alias("role"), "rings")
 
 
+def _without_detours(rings: Column, is_beyond: Callable[[Column], Column]) -> Column:
+    """Shorten every stretch of a ring that stays beyond a straight line to its two ends."""
+
+    def shortened(ring: Column) -> Column:
+        def stays(vertex: Column, at: Column) -> Column:
+            before, after = F.get(ring, at - 1), F.get(ring, at + 1)
+            return ~(is_beyond(vertex) & is_beyond(before) & is_beyond(after)).eqNullSafe(True)
+
+        return F.filter(ring, stays)
+
+    return F.transform(rings, shortened)
+
+
+def rings_near_box() -> Column:
+    """A row's ``rings`` without their detail outside its ``BOX``; inside it nothing changes."""
+    sides = (
+        lambda vertex: vertex["lat"] < F.col("min_lat"),
+        lambda vertex: vertex["lat"] > F.col("max_lat"),
+        lambda vertex: vertex["lon"] < F.col("min_lon"),
+        lambda vertex: vertex["lon"] > F.col("max_lon"),
+    )
+    return reduce(_without_detours, sides, F.col("rings")).alias("rings")
+
+
 def _earlier_overlapping_shapes(shapes: DataFrame, levels: list[int]) -> DataFrame:
     """For each shape, as ``masks``, those of its own area that have counted some of it already."""
     several = shapes.groupBy("code").count().where(F.col("count") > 1)
@@ -142,6 +168,7 @@ def _earlier_overlapping_shapes(shapes: DataFrame, levels: list[int]) -> DataFra
         overlapping_boxes(boxes, boxes, levels, same=["code"])
         .where(F.col("other_id") < F.col("id"))
         .join(shapes.select(F.col("id").alias("other_id"), "rings"), "other_id")
+        .select("id", rings_near_box())
         .groupBy("id")
         .agg(F.collect_list(_in_role(_MASK)).alias("masks"))
     )
@@ -171,7 +198,7 @@ def _cases(areas: DataFrame, others: DataFrame, levels: list[int]) -> DataFrame:
     covers = (
         overlapping_boxes(bands.drop("rings"), others.drop("rings"), levels)
         .join(others.select(F.col("id").alias("other_id"), "rings"), "other_id")
-        .select(*band, "other_code", "other_min_lat", "other_max_lat", "rings")
+        .select(*band, "other_code", "other_min_lat", "other_max_lat", rings_near_box())
     )
     subjects = bands.join(_earlier_overlapping_shapes(areas, levels), "id", "left")
     return (
@@ -191,7 +218,8 @@ def overlay_shares(areas: DataFrame, others: DataFrame) -> DataFrame:
     """The ``share`` of each area ``code``'s surface that each ``other_code`` covers.
 
     Both sides have a row per shape, with ``code`` and ``rings``. A shape covers what lies inside an
-    odd number of its rings, and an area covers the union of its shapes.
+    odd number of its rings, and an area covers the union of its shapes. Repeated rows are dropped
+    before any pairing, and a shape takes to each partner only the vertices that matter there.
     """
     (areas, own_levels), (others, other_levels) = run_together(
         areas.sparkSession, partial(_numbered, areas), partial(_numbered, others)

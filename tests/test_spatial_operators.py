@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatmart.functions.geometry import BOX
 from beatmart.operators.box_join import box_level, overlapping_boxes
 from beatmart.operators.columns import literal_frame
 from beatmart.operators.density import density_clusters
-from beatmart.operators.overlay import overlay_shares
+from beatmart.operators.overlay import overlay_shares, rings_near_box
 from beatmart.plans.models import Models
 from beatmart.plans.placement import assign_single_area, index_areas, locate_searches, polygon_rings
 from tests.builders import area, box, frame, location, search
@@ -138,6 +139,23 @@ def test_overlay_of_a_shape_that_is_measured_in_bands(spark):
     assert_same_rows(overlay_shares(disc, new), [("disc", "quarter", 0.25), ("disc", "half", 0.5)])
 
 
+def test_a_detailed_ring_keeps_little_more_than_its_vertices_in_a_box(spark):
+    angles = np.linspace(0, 2 * math.pi, 4000, endpoint=False)
+    circle = list(zip(np.cos(angles).tolist(), np.sin(angles).tolist()))
+    disc = shapes_of(spark, area(1, "disc", circle + circle[:1]))
+    boxed = disc.withColumns(dict(zip(BOX, map(F.lit, (-0.1, 0.9, 0.1, 1.1)))))
+    [ring] = boxed.select(rings_near_box()).first().rings
+    inside = {(lon, lat) for lon, lat in circle if abs(lon) <= 0.1 and lat > 0}
+    assert inside <= set(map(tuple, ring)) and len(ring) < len(inside) + 10 and ring[0] == ring[-1]
+
+
+def test_overlay_does_not_pair_the_copies_of_a_shape(spark):
+    copies = F.explode(F.array_repeat(F.lit(0), 20_000))
+    current = shapes_of(spark, area(1, "old", box(0, 0, 2, 2))).withColumn("copy", copies)
+    new = shapes_of(spark, area(1, "new", box(1, 0, 3, 2))).withColumn("copy", copies)
+    assert_same_rows(overlay_shares(current, new), [("old", "new", 0.5)])
+
+
 def test_overlay_of_tangled_rings_matches_a_fine_raster(spark):
     rng = random.Random(6)
     rings = [random_ring(rng, 24, 9) for _ in range(6)]
