@@ -6,18 +6,20 @@ from page to page and still is no article, such as comments, can only be told by
 ``html_blocks`` does.
 """
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from beatmart.functions.rates import total
 from beatmart.llm.html_blocks import Page
 from beatmart.llm.texts import slices, text_of
 from beatmart.llm.url_filter import url_host
-from beatmart.operators.joins import broadcast_if_small, lookup
+from beatmart.operators.joins import broadcast_if_small, lookup, measure_growing
 from beatmart.session import send_with_tasks
-from beatmart.storage.scratch import materialize_as_table
+from beatmart.storage.scratch import materialize, materialize_as_table
 
 send_with_tasks(__name__)
 
@@ -25,6 +27,8 @@ MIN_PAGES = 3
 # Articles quote each other and share stock sentences, so within an article it takes more.
 MIN_PAGES_IN_ARTICLE = 5
 MIN_SHARE_IN_ARTICLE = 0.6
+# Bounds the broadcasts of the large hosts and their templates, which hold only 64-bit hashes.
+MAX_BROADCAST_SUBTREES = 1_000_000
 
 _PARSED = (
     "blocks array<string>, subtrees array<struct<hash: long, first: int, end: int, core: boolean>>"
@@ -54,33 +58,80 @@ def _parse_pages(pages: DataFrame) -> DataFrame:
     parsed = pages.select(
         "page_id", "url", parse(text_of("html").cast("binary")).alias("parsed")
     ).select("page_id", "url", "parsed.*")
+    host = url_host(F.col("url").cast("string"))
     described = {
         "page": F.monotonically_increasing_id(),
-        "host": F.nullif(url_host(F.col("url").cast("string")), F.lit("")),
+        "host": F.when(host != "", F.xxhash64(host)),
         "content": F.xxhash64("blocks"),
     }
     return materialize_as_table(parsed.withColumns(described), compression="zstd")
 
 
-def _template_blocks(parsed: DataFrame, min_pages: int, in_article: tuple[int, float]) -> DataFrame:
-    """For each page that has any, the positions of its blocks in subtrees of the template."""
+def _templates(parsed: DataFrame, min_pages: int, in_article: tuple[int, float]) -> DataFrame:
+    """Each host's recurring subtrees; those that are ``everywhere`` go from articles too."""
     hosted = parsed.where(F.col("host").isNotNull())
-    subtrees = hosted.select("page", "host", "content", F.inline("subtrees"))
+    subtrees = hosted.select("host", "content", F.explode("subtrees.hash").alias("hash"))
     # Copies of a page count once, so that they do not turn their article into a template.
     pages = F.count_distinct("content")
     rows = F.count("*")
     recurring = subtrees.groupBy("host", "hash").agg(pages.alias("pages"), rows.alias("rows"))
     recurring = recurring.where(F.col("pages") >= min_pages)
     sites = hosted.groupBy("host").agg(pages.alias("site_pages"), rows.alias("site_rows"))
-    recurring = lookup(recurring, sites, ["host"], "site_rows", null_matches=False)
+    recurring = lookup(recurring, measure_growing(sites), ["host"], "site_rows", null_matches=False)
 
     least, share = in_article
     everywhere = F.col("pages") >= F.greatest(F.lit(least), share * F.col("site_pages"))
-    templates = recurring.select("host", "hash", "rows", everywhere.alias("everywhere"))
+    return materialize_as_table(recurring.withColumn("everywhere", everywhere).drop("pages"))
+
+
+def _large_hosts(templates: DataFrame, most: int) -> DataFrame:
+    """The hosts with many pages to a template subtree; together they have up to ``most`` of those.
+
+    Every host is allowed the same share of ``most`` as it has of the pages.
+    """
+    hosts = templates.groupBy("host", "site_pages").count()
+    per_page = most / max(hosts.agg(total("site_pages")).first()[0], 1)
+    return materialize(hosts.where(F.col("count") <= per_page * F.col("site_pages")).select("host"))
+
+
+def _among(keys: np.ndarray, in_order: np.ndarray) -> np.ndarray:
+    return np.searchsorted(in_order, keys) < np.searchsorted(in_order, keys, "right")
+
+
+def _delete_in_place(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the positions of each page's ``deleted`` blocks, by broadcasting the templates."""
+    key = F.col("host").bitwiseXOR(F.col("hash"))
+    keys, everywhere = map(np.asarray, templates.select(key, "everywhere").toArrow().columns)
+    known = parsed.sparkSession.sparkContext.broadcast((np.sort(keys[everywhere]), np.sort(keys)))
+
+    @F.arrow_udf("array<int>")
+    def deleted(hosts: pa.Array, subtrees: pa.Array, sizes: pa.Array) -> pa.Array:
+        page = np.repeat(np.arange(len(hosts)), subtrees.value_lengths())
+        digest, first, end, core = map(np.asarray, subtrees.flatten().flatten())
+        own = hosts.to_numpy()[page] ^ digest
+        goes = np.where(core, *(_among(own, in_order) for in_order in known.value))
+        # With the blocks of all pages in one row, a running sum counts the subtrees around each.
+        starts = np.cumsum([0, *sizes.to_pylist()])
+        opened, closed = (
+            np.bincount((starts[page] + edge)[goes], minlength=starts[-1] + 1)
+            for edge in (first, end)
+        )
+        gone = np.flatnonzero(np.cumsum(opened - closed))
+        offsets = np.searchsorted(gone, starts).astype(np.int32)
+        positions = gone - np.repeat(starts[:-1], np.diff(offsets))
+        return pa.ListArray.from_arrays(offsets, positions.astype(np.int32))
+
+    return parsed.withColumn("deleted", deleted("host", "subtrees", F.size("blocks")))
+
+
+def _delete_by_join(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add the positions of each page's ``deleted`` blocks, for any number of templates."""
+    subtrees = parsed.where(F.col("host").isNotNull()).select("page", "host", F.inline("subtrees"))
     found = lookup(subtrees, templates, ["host", "hash"], "rows", null_matches=False)
     positions = F.explode(F.sequence("first", F.col("end") - 1)).alias("position")
     deleted = found.where(F.col("everywhere") | ~F.col("core")).select("page", positions)
-    return deleted.groupBy("page").agg(F.collect_set("position").alias("deleted"))
+    by_page = deleted.groupBy("page").agg(F.collect_set("position").alias("deleted"))
+    return parsed.join(broadcast_if_small(by_page), "page", "left")
 
 
 def extract_main_text(
@@ -88,6 +139,7 @@ def extract_main_text(
     min_pages: int = MIN_PAGES,
     min_pages_in_article: int = MIN_PAGES_IN_ARTICLE,
     min_share_in_article: float = MIN_SHARE_IN_ARTICLE,
+    max_broadcast: int = MAX_BROADCAST_SUBTREES,
 ) -> DataFrame:
     """Give ``page_id``, ``url``, the main ``text`` and ``n_template_blocks`` of every row.
 
@@ -95,15 +147,22 @@ def extract_main_text(
     article's body, it must be on ``min_pages_in_article`` pages and on that share of the host's.
     Blocks are joined by line breaks, with references decoded and white space made single spaces.
 
+    Up to ``max_broadcast`` subtrees of the large hosts are broadcast, so that their pages need not
+    move. The pages of all other hosts are joined with their templates, to the same effect.
+
     Null or empty ``html`` gives the empty text. A page without a host has no template. Repeated
     rows are each returned and count once, and other columns are not read.
     """
     parsed = _parse_pages(pages)
-    deleted = _template_blocks(parsed, min_pages, (min_pages_in_article, min_share_in_article))
-    joined = parsed.join(broadcast_if_small(deleted), "page", "left")
+    templates = _templates(parsed, min_pages, (min_pages_in_article, min_share_in_article))
+    large = F.broadcast(_large_hosts(templates, max_broadcast))
+    of_large = (frame.join(large, "host", "left_semi") for frame in (parsed, templates))
+    of_others = (frame.join(large, "host", "left_anti") for frame in (parsed, templates))
+    marked = _delete_in_place(*of_large).unionByName(_delete_by_join(*of_others))
+
     gone = F.coalesce("deleted", F.array())
     staying = F.array_except(F.transform("blocks", lambda _, position: position), gone)
     text = F.array_join(F.transform(staying, lambda position: F.col("blocks")[position]), "\n")
-    return joined.select(
+    return marked.select(
         "page_id", "url", text.alias("text"), F.size(gone).cast("long").alias("n_template_blocks")
     )

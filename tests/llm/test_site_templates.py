@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from beatmart.llm import queries
 from beatmart.llm.html_blocks import Page
-from beatmart.llm.site_templates import extract_main_text
+from beatmart.llm.site_templates import _large_hosts, extract_main_text
 from beatmart.operators.columns import literal_frame
 from tests.llm.corpus import odd_pages, prose, read_rows
 from tests.support import assert_same_rows
@@ -40,7 +40,8 @@ def test_odd_pages_each_have_a_text(strained_spark, odd_corpus):
     assert_same_rows(found.select("page_id", "text"), expected)
 
 
-def test_subtrees_go_where_their_own_host_repeats_them(either_spark):
+@pytest.mark.parametrize("max_broadcast", [0, 1000], ids=["joined", "in place"])
+def test_subtrees_go_where_their_own_host_repeats_them(either_spark, max_broadcast):
     def page(host: str, seed: int, *more: str) -> tuple:
         body = "".join(f"<p>{text}</p>" for text in [prose(seed, 12), *more, "Tell a friend"])
         return f"http://{host}/", f"<div><p>Welcome</p></div><div>{body}</div><div>Imprint</div>"
@@ -54,7 +55,23 @@ def test_subtrees_go_where_their_own_host_repeats_them(either_spark):
         (n, f"Welcome\n{prose(seed, 12)}\nTell a friend\nImprint", 0)
         for n, seed in enumerate([20, 21, *[22] * 6], start=10)
     ]
-    assert_same_rows(extract_main_text(frame).drop("url"), expected)
+    assert_same_rows(extract_main_text(frame, max_broadcast=max_broadcast).drop("url"), expected)
+
+
+def test_the_broadcast_goes_to_the_hosts_with_most_pages_to_a_subtree(spark):
+    sites = [(1, 900, 9), (2, 50, 1), (3, 50, 20)]
+    rows = [(host, pages) for host, pages, subtrees in sites for _ in range(subtrees)]
+    templates = literal_frame(spark, rows, "host long, site_pages long")
+    for most, hosts in {8: [], 11: [1], 30: [1, 2]}.items():
+        assert_same_rows(_large_hosts(templates, most), [(host,) for host in hosts])
+
+
+def test_the_size_of_the_broadcast_changes_no_page(spark, data):
+    pages = queries.read_table(spark, data, "pages")
+    in_place = extract_main_text(pages).toArrow()
+    assert any(in_place["n_template_blocks"].to_pylist())
+    for most in (0, 300):
+        assert_same_rows(extract_main_text(pages, max_broadcast=most), in_place)
 
 
 @pytest.mark.parametrize(
