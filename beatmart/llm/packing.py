@@ -5,12 +5,13 @@ a sequence with the longest pieces that fit, then swap its shortest piece for tw
 """
 
 import os
+import string
 import struct
 from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
-from itertools import batched, chain
+from itertools import batched, chain, cycle
 from pathlib import Path
 
 import numpy as np
@@ -33,21 +34,49 @@ POOL_BYTES = 32 << 20
 POOL_PIECES = 100_000
 
 _ID_BYTES = 4
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_WORD_BYTES = 4 << 20
+_REMEMBERED_PART_BYTES = 28 << 20
 _ENCODED_AT_ONCE = 3 << 20
+_STEMS_AT_ONCE = 100
 _SEQUENCES_AT_ONCE = 500
 _SPACED_SAMPLE = "It's  a\tsample,\n\nsplit 12 ways. "
+# Unlike some other letters, those of Latin-1 stay single letters when composed or lower-cased.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_STEM_AND_MARKS = rf"^(?P<stem>[{_LETTERS}]+)(?P<marks>[[:punct:]]*)$"
+
+
+class _Memory:
+    """The ids of the words that have been encoded so far, up to a number of bytes."""
+
+    def __init__(self, max_bytes: int):
+        self._max_bytes = max_bytes
+        self._known = pa.array([], pa.string()), pa.array([], pa.binary())
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each word. ``encode`` gets only the distinct words that are not known."""
+        words, (known, known_ids) = words.dictionary_encode(), self._known
+        places = places_among(words.dictionary, known)
+        new = words.dictionary.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([known_ids, encode(new)])
+        # Frequent words come early, so little is lost by remembering no more once memory is full.
+        if known.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
+            self._known = pa.concat_arrays([known, new]), ids
+        return ids.take(places).take(words.indices)
 
 
 class _Encoder:
     """Gives the ids of texts as bytes. If white space only parts words, it encodes each word once.
 
+    If the tokenizer also ignores case and ends a word before punctuation, ``Word``, ``word,`` and
+    ``word.`` share the ids of one *stem*: their letters in lower case.
+
     It is broadcast, so a worker process keeps the words that it has seen from task to task.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._known = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._words, self._parts = _Memory(_REMEMBERED_WORD_BYTES), _Memory(_REMEMBERED_PART_BYTES)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -64,6 +93,21 @@ class _Encoder:
         whole, *parts = self._encode(pa.array([_SPACED_SAMPLE, *_SPACED_SAMPLE.split()])).tolist()
         return whole == b"".join(parts)
 
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """For each id, whether its token has the suffix by which the model marks a word's end."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[own for token, own in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends
+
+    @cached_property
+    def _by_stem(self) -> bool:
+        pairs = zip(_LETTERS, cycle(string.punctuation))
+        sample = pa.array([letter * 2 + mark * n for letter, mark in pairs for n in range(3)])
+        return self._ends_word.any() and self._encode_by_stem(sample).equals(self._encode(sample))
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         ids = []
         for some in slices(texts.cast(pa.binary()).tolist()):
@@ -72,19 +116,37 @@ class _Encoder:
             ids += (struct.pack(f"<{len(each)}I", *each.ids) for each in encodings)
         return pa.array(ids, pa.binary())
 
+    def _encode_stems(self, stems: pa.Array) -> pa.Array:
+        """Encode many stems as one text, which costs far less, and cut its ids at the word ends."""
+        texts = [" ".join(some) for some in batched(stems.tolist(), _STEMS_AT_ONCE)]
+        ids = b"".join(self._encode(pa.array(texts, pa.string())).tolist())
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1
+        if len(ends) != len(stems):
+            return self._encode(stems)
+        offsets = pa.py_buffer(np.append(0, ends * _ID_BYTES).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(stems), [None, offsets, pa.py_buffer(ids)])
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        is_stem = np.asarray(pc.match_substring_regex(parts, f"^[{_LETTERS}]+$"))
+        stems, others = np.flatnonzero(is_stem), np.flatnonzero(~is_stem)
+        ids = self._encode_stems(parts.take(stems)), self._encode(parts.take(others))
+        return pa.concat_arrays(ids).take(np.argsort(np.concatenate([stems, others])))
+
+    def _encode_by_stem(self, words: pa.Array) -> pa.Array:
+        """A word that is more than letters and closing punctuation has no stem, and stays whole."""
+        stems, marks = pc.extract_regex(words, _STEM_AND_MARKS).flatten()
+        parts = pa.concat_arrays([pc.utf8_lower(stems).fill_null(""), pc.coalesce(marks, words)])
+        ids = self._parts.ids_of(parts, self._encode_parts)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return self._encode(texts).tolist()
-        worded, (known, known_ids) = pc.ascii_split_whitespace(texts), self._known
-        words = worded.flatten().dictionary_encode()
-        places = places_among(words.dictionary, known)
-        new = words.dictionary.filter(places < 0)
-        places[places < 0] = len(known) + np.arange(len(new))
-        ids = pa.concat_arrays([known_ids, self._encode(new)])
-        # Frequent words come early, so little is lost by remembering no more once memory is full.
-        if known.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known = pa.concat_arrays([known, new]), ids
-        in_order = ids.take(places).take(words.indices)
+        worded = pc.ascii_split_whitespace(texts)
+        if self._by_stem:
+            in_order = self._words.ids_of(worded.flatten(), self._encode_by_stem)
+        else:
+            in_order = self._parts.ids_of(worded.flatten(), self._encode)
         spelled = pa.ListArray.from_arrays(worded.offsets, in_order)
         return pc.binary_join(spelled, b"").tolist()
 

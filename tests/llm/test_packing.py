@@ -3,13 +3,16 @@ import random
 import struct
 import zlib
 from collections import defaultdict
+from itertools import product
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from beatmart.llm import queries
+from beatmart.llm import packing, queries
 from beatmart.llm.packing import assemble_sequences, best_two_fit, pack_pieces, token_pieces
 from beatmart.operators.columns import literal_frame
 from tests.llm.corpus import numbered, prose, texts_of
@@ -87,3 +90,36 @@ def test_sequences_hold_their_pieces_ids_also_if_white_space_has_tokens(spark):
     assert sorted(doc_id for each in sequences for doc_id in each.doc_ids) == list(range(9))
     for each in sequences:
         assert each.ids == b"".join(as_bytes(ids[doc_id]) for doc_id in each.doc_ids)
+
+
+def word_encoder() -> packing._Encoder:
+    file = Path(queries.tokenizer_file(queries.PACKING_TOKENIZER))
+    return packing._Encoder(file.read_text(encoding="utf-8"))
+
+
+def assert_ids_of_whole_texts(encoder: packing._Encoder, texts: list[str]) -> None:
+    expected = [as_bytes(ids[:-1]) for ids in ids_of(queries.PACKING_TOKENIZER, texts)]
+    assert encoder(pa.array(texts, pa.string())) == expected
+
+
+def test_a_word_is_tokenized_once_whatever_its_case_and_punctuation(monkeypatch):
+    encoder, asked = word_encoder(), []
+    encoder(pa.array(["start"]))
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda own: asked.extend(own.tolist()) or encode(own))
+    stems = ["".join(letters) for letters in product("abnéß", repeat=4)]
+    assert_ids_of_whole_texts(encoder, [f"Q{stem} q{stem}, q{stem}. q{stem}" for stem in stems])
+    assert len(" ".join(asked).split()) <= len(stems) + 2
+    assert len(asked) < len(stems) / 10
+
+
+@pytest.mark.parametrize("remembered", [0, 1 << 20])
+def test_odd_words_get_the_ids_that_they_have_in_a_whole_text(remembered, monkeypatch):
+    monkeypatch.setattr(packing, "_REMEMBERED_WORD_BYTES", remembered)
+    monkeypatch.setattr(packing, "_REMEMBERED_PART_BYTES", remembered)
+    # These garbled texts are made up for the test.
+    bits = [*"aAJsStÉßÿİΣ漢×7.,'!<|_ \t\n\x1c\x00\xa0\u0301\u030c\u0338", "'ll", "<|endoftext|>"]
+    chance, encoder = random.Random(1), word_encoder()
+    for _ in range(2):
+        texts = ["".join(chance.choices(bits, k=chance.randrange(9))) for _ in range(5000)]
+        assert_ids_of_whole_texts(encoder, texts)
