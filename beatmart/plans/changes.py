@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from beatmart.functions.rates import total
 from beatmart.operators.columns import union_batches
@@ -15,11 +16,38 @@ def _members(marts: Mapping[str, DataFrame]) -> DataFrame:
     return union_batches(*(each.members(marts[each.name]) for each in FACT_DIMENSIONS))
 
 
+def _for_json(value: Column, data_type: DataType) -> Column:
+    """The value in a form whose JSON is the same for equal values, and for no others."""
+    match data_type.typeName():
+        case "struct":
+            fields = (_for_json(value[field.name], field.dataType) for field in data_type)
+            numbered = (field.alias(str(number)) for number, field in enumerate(fields))
+            return F.when(value.isNotNull(), F.struct(*numbered))
+        case "array":
+            return F.transform(value, lambda item: _for_json(item, data_type.elementType))
+        case "float" | "double":
+            # The sum turns a negative zero into zero.
+            return value + 0.0
+        case "string":
+            return value.cast("binary")
+        case "timestamp":
+            return F.unix_micros(value)
+        case "timestamp_ntz":
+            return value.cast("string")
+    return value
+
+
+def _row_digest(schema: StructType) -> Column:
+    """The first 128 bits of the SHA-256 of all of a row's values."""
+    spelled = F.to_json(_for_json(F.struct(*schema.names), schema))
+    return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)).alias("_digest")
+
+
 def _compare(model: str, before: DataFrame, after: DataFrame) -> DataFrame:
     is_new = F.col("_is_new")
     rows = before.withColumn("_is_new", F.lit(False))
     rows = rows.unionByName(after.withColumn("_is_new", F.lit(True)))
-    counts = rows.groupBy(before.columns).agg(
+    counts = rows.groupBy(_row_digest(rows.drop("_is_new").schema)).agg(
         F.count_if(~is_new).alias("_before"), F.count_if(is_new).alias("_after")
     )
     return counts.agg(
@@ -35,6 +63,9 @@ def compare_builds(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
 
     An edited row is both removed and added. The earlier searches get the new build's ids first,
     so that renumbering a dimension changes none of them.
+
+    Rows and shapes are wide, so only a digest of each is shuffled. Among a billion rows, the chance
+    that two different ones share a digest is below 1e-20.
     """
     moves = moved_ids(_members(before), _members(after))
     searches = renumber(before["fact_stop_search"], moves, FACT_DIMENSIONS)
