@@ -43,19 +43,44 @@ def _row_digest(schema: StructType) -> Column:
     return F.unhex(F.substring(F.sha2(spelled, 256), 1, 32)).alias("_digest")
 
 
-def _compare(model: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    is_new = F.col("_is_new")
+def _digests(before: DataFrame, after: DataFrame) -> DataFrame:
     rows = before.withColumn("_is_new", F.lit(False))
     rows = rows.unionByName(after.withColumn("_is_new", F.lit(True)))
-    counts = rows.groupBy(_row_digest(rows.drop("_is_new").schema)).agg(
+    return rows.select(_row_digest(rows.drop("_is_new").schema), "_is_new")
+
+
+def _counts(digests: DataFrame, *by: str) -> DataFrame:
+    is_new = F.col("_is_new")
+    return digests.groupBy(*by, "_digest").agg(
         F.count_if(~is_new).alias("_before"), F.count_if(is_new).alias("_after")
     )
-    return counts.agg(
-        F.lit(model).alias("model"),
+
+
+def _totals() -> list[Column]:
+    return [
         total("_before").alias("rows_before"),
         total("_after").alias("rows_after"),
         total(F.least("_before", "_after")).alias("unchanged"),
+    ]
+
+
+def _compare(model: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    return _counts(_digests(before, after)).agg(F.lit(model).alias("model"), *_totals())
+
+
+def _compare_together(
+    models: list[str], before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Like ``_compare``, for several marts in the same two shuffles."""
+    digests = (
+        _digests(before[model], after[model]).withColumn("_mart", F.lit(number))
+        for number, model in enumerate(models)
     )
+    counts = _counts(union_batches(*digests), "_mart")
+    # A mart that is empty in both builds gets a row too.
+    numbers = counts.sparkSession.range(len(models), numPartitions=1)
+    counts = union_batches(counts, numbers.select(F.col("id").cast("int").alias("_mart")))
+    return counts.groupBy(F.lit(models)[F.col("_mart")].alias("model")).agg(*_totals())
 
 
 def compare_builds(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,8 +94,12 @@ def compare_builds(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
     """
     moves = moved_ids(_members(before), _members(after))
     searches = renumber(before["fact_stop_search"], moves, FACT_DIMENSIONS)
-    before = {**before, "fact_stop_search": searches}
-    compared = union_batches(*(_compare(model, before[model], after[model]) for model in after))
+    # The searches are compared on their own, so that their many rows carry no mart's number.
+    others = [model for model in after if model != "fact_stop_search"]
+    compared = union_batches(
+        _compare("fact_stop_search", searches, after["fact_stop_search"]),
+        _compare_together(others, before, after),
+    )
     unchanged = F.col("unchanged")
     return compared.withColumns(
         {"removed": F.col("rows_before") - unchanged, "added": F.col("rows_after") - unchanged}
