near_repeat_searches: count repeats in half as many shuffles

Symptom: The query shuffled about eleven times as many bytes as its input holds.
Evidence: Over 0.05 GB, ten exchanges moved 502 MB: 213 MB for the search for neighbours, 146 MB to regroup by period, spot and cell, and 98 MB to join the answers back to the searches.
Fix: Openings carry their force and count and are subtracted from the totals, so nothing is joined back. One shuffle by cell and four-week span serves all windows. The neighbour join copies a spot into fewer, wider blocks and ships two coordinates instead of three.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 627 s, shuffle 6.66 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 285 -> 336 MB; at 6 GB of input CPU 2963 -> 2487 s, shuffle 40.52 -> 20.41 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 654 -> 605 s, shuffle 6.66 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 285 -> 336 MB.

@@ -3,7 +3,8 @@
 Pairing searches would be quadratic on a busy street. Time is instead cut into periods as long as
 the look-back. Within one, every search but the first at a spot is a repeat by definition, and only
 a spot's first and last search can make others repeats. So just the rare searches that open a
-period have to look around, and each stops at its first match.
+period have to look around, and each stops at its first match. The repeats are what is left when
+the openings are taken from the totals, so nothing is joined back to the searches.
 """
 
 from datetime import timedelta
@@ -14,22 +15,47 @@ from pyspark.sql import functions as F
 from beatmart.functions.geometry import POSITION
 from beatmart.functions.periods import interval, month_label, month_start, period_number
 from beatmart.functions.rates import total
-from beatmart.operators.columns import with_values
+from beatmart.operators.columns import union_batches, with_values
 from beatmart.operators.proximity import AXES, Nearness, in_space, is_plausible_position
 from beatmart.plans.staging import unpack_location
 from beatmart.storage.scratch import materialize
 
 _MOMENT = [*POSITION, "search_date"]
+# A busy spot is dealt out in spans of so many periods, each with a copy of the period before it.
+_PERIODS_PER_SPAN = 4
 
 
-def _spot_periods(events: DataFrame, within: timedelta) -> DataFrame:
-    """Each spot's first and last search per period; ``opens`` if the first repeats none there."""
-    last_before = F.lag("last").over(Window.partitionBy(POSITION).orderBy("period"))
-    repeats = last_before >= F.col("search_date") - interval(within)
+def _spot_periods(events: DataFrame, near: Nearness, within: timedelta) -> DataFrame:
+    """The events that come first at their spot in a period, with the time of the ``last`` there.
+
+    Such an event ``opens`` if it repeats none at its spot, and ``leads`` if it is also the period's
+    earliest opening in its cell. One shuffle serves all of this.
+    """
+    period, moment = F.col("period"), F.col("search_date")
+    own_span, next_span = (F.floor((period + ahead) / _PERIODS_PER_SPAN) for ahead in (0, 1))
+    group = ["cell", "span"]
+    at_spot = Window.partitionBy(*group, *POSITION).orderBy(period, moment)
+    in_period = Window.partitionBy(*group, *POSITION, period)
+    last_before = F.when(F.lag(period).over(at_spot) < period, F.lag(moment).over(at_spot))
+    repeats = F.col("last_before") >= moment - interval(within)
+    earliest = F.min(F.when(F.col("opens"), moment)).over(Window.partitionBy(*group, period))
     return (
-        events.groupBy(*POSITION, period_number("search_date", within).alias("period"))
-        .agg(F.min("search_date").alias("search_date"), F.max("search_date").alias("last"))
+        in_space(events)
+        .withColumns({"cell": near.cell(), "period": period_number("search_date", within)})
+        .withColumn("span", F.explode(F.sequence(own_span, next_span)))
+        .repartition(*group)
+        .withColumn("last_before", last_before)
+        .withColumns(
+            {
+                "first": F.min(moment).over(in_period),
+                "last": F.max(moment).over(in_period),
+                "last_before": F.max("last_before").over(in_period),
+            }
+        )
+        .where((moment == F.col("first")) & (F.col("span") == own_span))
         .withColumn("opens", ~repeats.eqNullSafe(True))
+        .withColumn("leads", F.col("opens") & (moment == earliest))
+        .select(*events.columns, "period", "last", "opens", "leads")
     )
 
 
@@ -37,21 +63,15 @@ def _unprompted(spots: DataFrame, near: Nearness, within: timedelta) -> DataFram
     """The opening searches that no search nearby came shortly before."""
     period, moment = F.col("period"), F.col("search_date")
     # All spots in a cell are near each other, so only its earliest opening can be unprompted.
-    in_cell = F.rank().over(Window.partitionBy("cell", period).orderBy(moment))
-    openings = (
-        spots.where("opens")
-        .withColumn("cell", near.cell())
-        .withColumn("in_cell", in_cell)
-        .where(F.col("in_cell") == 1)
-    )
+    openings = spots.where("leads")
     prompts = F.array(
         F.struct(period, moment),
         F.struct((period + 1).alias("period"), F.col("last").alias("search_date")),
     )
     prompt = F.col("other_search_date")
     shortly_before = (prompt < moment) & (prompt >= moment - interval(within))
-    others = spots.select(*AXES, F.inline(prompts))
-    return near.join(openings, others, "left_anti", ["period"], shortly_before)
+    others = spots.select(*POSITION, *AXES, F.inline(prompts))
+    return near.join(openings, others, "left_anti", ["period"], shortly_before, sparse=True)
 
 
 def near_repeat_searches(
@@ -60,21 +80,20 @@ def near_repeat_searches(
     """Per force and month, the searches that follow one by any force nearby or on the same spot."""
     located = with_values(unpack_location(searches), _MOMENT, "force_name")
     events = materialize(located.where(is_plausible_position()).groupBy(located.columns).count())
-    spots = materialize(in_space(_spot_periods(events, within)))
-    unprompted = _unprompted(spots, Nearness(radius_m), within)
-    openings = (
-        spots.where("opens")
-        .select(*_MOMENT, "opens")
-        .join(unprompted.select(*_MOMENT, F.lit(True).alias("unprompted")), _MOMENT, "left")
-    )
-    rows = F.col("count")
+    near, rows = Nearness(radius_m), F.col("count")
+    spots = in_space(materialize(_spot_periods(events, near, within)))
+    keys = ["force_name", month_start("search_date").alias("search_month")]
     return (
-        events.join(openings, _MOMENT, "left")
-        .groupBy("force_name", month_start("search_date").alias("search_month"))
+        union_batches(
+            events.select(*keys, rows),
+            spots.where("opens").select(*keys, rows.alias("openings")),
+            _unprompted(spots, near, within).select(*keys, rows.alias("unprompted")),
+        )
+        .groupBy("force_name", "search_month")
         .agg(
             total(rows).alias("searches"),
-            total(F.when(F.col("unprompted").isNull(), rows)).alias("near_repeats"),
-            total(F.when(F.col("opens").isNull(), rows)).alias("same_spot_repeats"),
+            (total(rows) - total("unprompted")).alias("near_repeats"),
+            (total(rows) - total("openings")).alias("same_spot_repeats"),
         )
         .withColumns(
             {

@@ -18,7 +18,9 @@ from beatmart.operators.joins import shuffled
 AXES = ("x", "y", "z")
 _BITS_PER_AXIS = 21
 _SMALLEST_RADIUS_M = 11
+# On average, a point reaches (1 + 2 / n) ** 3 blocks that are n radii wide.
 _BLOCK_IN_RADII = 5
+_SPARSE_BLOCK_IN_RADII = 10
 
 
 def is_plausible_position() -> Column:
@@ -77,13 +79,18 @@ class Nearness:
         how: str = "inner",
         same: Sequence[str] = (),
         condition: Column | bool = True,
+        sparse: bool = False,
     ) -> DataFrame:
         """Join points to near ``others``, whose columns get the prefix ``other_``.
 
         Each other point is offered to the few blocks of space that it can reach, so a pair meets
         once. Callers must bound the pairs by thinning out ``points`` where they are dense.
+
+        ``sparse`` is for points that cost more to move than to pair, as when ``same`` splits them
+        finely. Blocks are then wider, and both sides travel with their ``lon`` and ``lat`` in place
+        of the three axes.
         """
-        side = _BLOCK_IN_RADII * self.chord
+        side = (_SPARSE_BLOCK_IN_RADII if sparse else _BLOCK_IN_RADII) * self.chord
         for axis in AXES:
             ends = (F.floor((F.col(axis) + step) / side) for step in (-self.chord, self.chord))
             others = others.withColumn(f"_{axis}", F.explode(F.sequence(*ends)))
@@ -92,6 +99,8 @@ class Nearness:
         own = points.withColumn("_block", _cube_id([F.floor(F.col(axis) / side) for axis in AXES]))
 
         keys = ["_block", *same]
+        if sparse:
+            own, offers = (in_space(rows.drop(*AXES).repartition(*keys)) for rows in (own, offers))
         equal = [F.col(key) == F.col(f"other_{key}") for key in keys]
         pairs = own.join(shuffled(as_other(offers)), [*equal, F.lit(condition), self.holds()], how)
         return pairs.drop("_block", *(f"other_{key}" for key in keys))
