@@ -24,3 +24,31 @@ def test_areas_are_dealt_to_a_task_for_every_so_many_searches(spark, tmp_path):
     plan = cube._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(lsoa_code#\d+, 13\), REPARTITION_BY_NUM", plan)
     assert_same_rows(cube, run_sql(equivalent_sql("dashboard_cube"), folder))
+
+
+def test_no_label_is_shuffled(spark, tmp_path, capsys):
+    areas = [area(1, "A", box(0, 0, 1, 1))]
+    folder = write_folder(tmp_path, lsoa_raw=areas, searches_raw=[search()])
+    dashboard_cube(Models.from_folder(spark, folder)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert len(shuffled) == 3
+    assert not re.search("force_name#|broad_sde#|search_object#", "".join(shuffled))
+
+
+def test_unknown_and_empty_labels_and_repeated_rows_stay_apart(either_spark, tmp_path):
+    searches = [
+        search(
+            location=[location(0.5, 0.5), location(1.5, 0.5), location(2.5, 0.5), None][n % 4],
+            force_name=["a", "", None][n % 3],
+            object_of_search=["a", "Drugs", "", " ", None][n % 5],
+            self_defined_ethnicity=[*"abcdef", None][n % 7],
+            datetime=None if n % 11 == 0 else f"2024-{n % 11:02d}-01T12:00:00",
+            outcome="Arrest" if n % 13 < 4 else None,
+        )
+        for n in range(150)
+    ]
+    searches += [*searches[:20], search(force_name="without-facts", involved_person="false")]
+    areas = [area(n, code, box(n, 0, n + 1, 1)) for n, code in enumerate(["A", "B", None])]
+    folder = write_folder(tmp_path, lsoa_raw=[*areas, areas[0]], searches_raw=searches)
+    cube = dashboard_cube(Models.from_folder(either_spark, folder))
+    assert_same_rows(cube, run_sql(equivalent_sql("dashboard_cube"), folder))
