near_repeat_searches: add up outside the join's tasks

Symptom: The neighbour join sorted a third fewer rows than it used to, yet its tasks took as much memory, and more with one very busy place.
Evidence: Over 0.05 GB the join's tasks peaked at 88 MB, as they held the totals' hash table beside both sorts.
Fix: The join's result, three narrow columns, is stored and added up in a stage of its own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 652 -> 627 s, shuffle 6.66 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 285 -> 336 MB; at 6 GB of input CPU 2963 -> 2487 s, shuffle 40.52 -> 20.41 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 2.19 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 654 -> 605 s, shuffle 6.66 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 285 -> 336 MB.

@@ -87,7 +87,8 @@ def near_repeat_searches(
         union_batches(
             events.select(*keys, rows),
             spots.where("opens").select(*keys, rows.alias("openings")),
-            _unprompted(spots, near, within).select(*keys, rows.alias("unprompted")),
+            # The join's tasks sort both sides, and are spared the memory for adding up as well.
+            materialize(_unprompted(spots, near, within).select(*keys, rows.alias("unprompted"))),
         )
         .groupBy("force_name", "search_month")
         .agg(

@@ -6,17 +6,26 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from beatmart.geography import near_repeats
 from beatmart.geography.queries import near_repeat_searches
 from beatmart.sql import equivalent_sql
+from beatmart.storage.scratch import materialize
 from tests.builders import location, search, write_folder
 from tests.support import assert_same_rows, run_sql
 
 
-def test_only_the_search_for_neighbours_needs_a_join(shuffling_spark, tmp_path):
-    repeats = near_repeat_searches(shuffling_spark, write_folder(tmp_path, searches_raw=[search()]))
-    plan = repeats._jdf.queryExecution().executedPlan().toString()
-    assert re.findall(r"\w+Join", plan) == ["SortMergeJoin"]
-    assert plan.count("Exchange") == 3
+def test_five_shuffles_and_one_join_on_its_own(shuffling_spark, tmp_path, monkeypatch):
+    plans = []
+
+    def record(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr(near_repeats, "materialize", record)
+    record(near_repeat_searches(shuffling_spark, write_folder(tmp_path, searches_raw=[search()])))
+    assert "".join(plans).count("Exchange") == 5
+    assert re.findall(r"\w+Join", "".join(plans)) == ["SortMergeJoin"]
+    assert not any("Join" in plan and "Aggregate" in plan for plan in plans)
 
 
 @pytest.mark.parametrize(("spots_per_side", "step"), [(5, 0.0004), (14, 0.0016)])
